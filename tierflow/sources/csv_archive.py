@@ -1,0 +1,74 @@
+"""Restoring CSV files from an archive that holds one row per text line.
+
+The archive's columns are `line_id`, `entity`, `drop_no`, `file_name` and `line_text`.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tierflow.functions.text import matches
+from tierflow.sources.csv_files import CSV_OPTIONS, text_schema
+from tierflow.sources.files import FileSystem
+from tierflow.sources.scratch import new_folder
+
+_PLAIN_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,60}"
+_PLAIN_FILE_NAME = _PLAIN_NAME + r"\.csv"
+
+# Names that a file system or Spark would treat specially (`..`, `_hidden`, `x.gz`) are replaced by a hash.
+ENTITY_FOLDER = f"if({matches('entity', _PLAIN_NAME)}, entity, sha2(entity, 256))"
+_FILE = f"if({matches('file_name', _PLAIN_FILE_NAME)}, file_name, concat(sha2(file_name, 256), '.csv'))"
+
+
+@dataclass(frozen=True)
+class ArchivedEntity:
+    """An entity of the archive, the name of its folder, and the drops that brought it files."""
+
+    name: str
+    folder: str
+    drops: list[int]
+
+
+class RestoredFiles:
+    """The files of a line archive, written to scratch space by the executors in one job."""
+
+    def __init__(self, lines: DataFrame):
+        self._lines = lines
+        self._root = new_folder(lines.sparkSession, "csv-files")
+        self._files = FileSystem(lines.sparkSession, self._root)
+        self._delivered: set[str] = set()
+        file = ["folder", "drop_no", "file"]
+        (
+            lines.selectExpr(f"{ENTITY_FOLDER} AS folder", "drop_no", f"{_FILE} AS file", "line_id", "line_text")
+            .repartition(*file)
+            .sortWithinPartitions(*file, "line_id")
+            .drop("line_id")
+            .write.partitionBy(*file)
+            .option("maxRecordsPerFile", 0)
+            .text(f"{self._root}/restored")
+        )
+
+    def entities(self) -> list[ArchivedEntity]:
+        listed = self._lines.groupBy("entity").agg({"drop_no": "collect_set"}).toDF("entity", "drops")
+        return [ArchivedEntity(*row) for row in listed.selectExpr("entity", ENTITY_FOLDER, "sort_array(drops)").collect()]
+
+    def read_fields(self, width: int) -> DataFrame:
+        """The first `width` fields of every data line as the array `fields`, with `folder` and `drop_no`."""
+        names = [f"field_{position}" for position in range(width)]
+        schema = text_schema(names).add("folder", "string").add("drop_no", "integer").add("file", "string")
+        rows = self._lines.sparkSession.read.options(**CSV_OPTIONS).schema(schema).csv(f"{self._root}/restored")
+        return rows.selectExpr("folder", "drop_no", f"array({', '.join(names)}) AS fields")
+
+    def inbox(self, entity: ArchivedEntity) -> str:
+        """The folder into which the entity's files are delivered."""
+        return f"{self._root}/inbox/{entity.folder}"
+
+    def deliver(self, entity: ArchivedEntity, drop_no: int) -> None:
+        """Move one drop's files into the inbox, in place of any that were delivered under the same name."""
+        self._files.make_folder(self.inbox(entity))
+        for part in self._files.glob(f"{self._root}/restored/folder={entity.folder}/drop_no={drop_no}/*/part-*"):
+            target = f"{self.inbox(entity)}/{part.split('/')[-2].removeprefix('file=')}"
+            if target in self._delivered:
+                self._files.remove(target)
+            self._files.move(part, target)
+            self._delivered.add(target)
