@@ -1,0 +1,114 @@
+"""A variant of the ride job that widens a column's type instead of turning misfits into null.
+
+Types only move along int -> bigint -> string, int -> double -> string, or from any other type to string,
+so every stored value can be cast without loss. Stored loads are cast on reading and never rewritten.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tierflow.functions.csv_fields import fitting_types, narrowest_type, type_set, typed_value
+from tierflow.functions.text import literal, matches
+from tierflow.operators.checks import stack_rows
+from tierflow.plans.ride.entities import TRIPS, UPDATED_AT, Entity
+from tierflow.plans.ride.layers import load_trips, refresh_silver, snapshot
+from tierflow.sources.csv_files import stream_fields, with_types
+from tierflow.sources.tables import Table
+from tierflow.sources.warehouse import LAYERS, Warehouse
+from tierflow.streaming.ingest import last_drop_no, with_drop_no
+from tierflow.streaming.sinks import Sink, holds_batch
+
+_RAGGED_LINE = "ragged_line"
+
+# Lines whose fields may have slipped, or that cannot be placed in time, must not decide any type.
+_UNUSABLE = f"{_RAGGED_LINE} IS NOT NULL OR {UPDATED_AT} IS NOT NULL AND {typed_value(UPDATED_AT, 'timestamp_ntz')} IS NULL"
+
+# A double holds any decimal number of this many digits exactly.
+_DOUBLE_DIGITS = 15
+
+
+@dataclass(frozen=True)
+class EvolvingJob:
+    """Keeps one entity's bronze, silver and history table, and a bronze table of the lines set aside."""
+
+    warehouse: Warehouse
+    entity: Entity
+    folder: str
+    checkpoint: str
+
+    def table(self, layer: str) -> Table:
+        return self.warehouse.table(layer, self.entity.history_table if layer == "gold" else self.entity.name)
+
+    def set_aside(self) -> Table:
+        """The unusable lines, with their fields as text."""
+        return self.warehouse.table("bronze", f"{self.entity.name}_set_aside")
+
+    def run(self) -> None:
+        """Ingest the new files, and carry their rows and any wider types into silver and gold."""
+        bronze, silver, gold = map(self.table, LAYERS)
+        fields = stream_fields(self.warehouse.spark, self.folder, list(self.entity.columns), _RAGGED_LINE)
+        sink = Sink(bronze, self.checkpoint)
+        sink.start_cached(fields, lambda batch, batch_id: self._append(bronze, batch, batch_id)).awaitTermination()
+        if not bronze.exists:
+            return
+        silver.retype(bronze.schema)
+        if self.entity.name == TRIPS.name:
+            load_trips(silver, bronze.read(), last_drop_no(bronze))
+        else:
+            refresh_silver(silver, self.entity, bronze.read(), last_drop_no(bronze))
+        gold.retype(bronze.schema)
+        snapshot(gold, silver, self.entity.key)
+
+    def column_report(self, first_schema: StructType) -> DataFrame:
+        """Per layer and source column: its type in `first_schema` and now, and how many values it holds."""
+
+        def reported(layer: str) -> DataFrame:
+            table = self.table(layer)
+            columns = ", ".join(
+                f"struct({literal(field.name)} AS column_name,"
+                f" {literal(first_schema[field.name].dataType.simpleString())} AS first_type,"
+                f" {literal(field.dataType.simpleString())} AS data_type,"
+                f" count(*) AS row_count, count({field.name}) AS value_count)"
+                for field in table.schema
+                if field.name in self.entity.columns
+            )
+            totals = table.read().selectExpr(f"array({columns}) AS totals")
+            return totals.selectExpr(f"{literal(self.entity.name)} AS entity", f"'{layer}' AS layer", "inline(totals)")
+
+        return stack_rows(map(reported, LAYERS))
+
+    def _append(self, bronze: Table, batch: DataFrame, batch_id: int) -> None:
+        typed = [name for name, declared in self.entity.columns.items() if declared != "string" and name != UPDATED_AT]
+        fitting = batch.selectExpr("*", f"{_UNUSABLE} AS unusable").selectExpr(
+            "count_if(unusable) AS unusable_lines",
+            *[f"bit_and({_lossless_types(name)}) FILTER (WHERE NOT unusable) AS {name}" for name in typed],
+        ).first()
+        types = {name: self._widened(bronze, name, fitting[name]) for name in typed}
+        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in {**self.entity.columns, **types}.items()))
+
+        set_aside = self.set_aside()
+        if fitting.unusable_lines and not holds_batch(set_aside, batch_id):
+            set_aside.append(with_drop_no(batch.where(_UNUSABLE), batch_id), batch_id)
+        bronze.retype(schema)
+        bronze.append(with_drop_no(with_types(batch.where(f"NOT ({_UNUSABLE})"), schema), batch_id), batch_id)
+
+    def _widened(self, bronze: Table, name: str, fitting: int | None) -> str:
+        """The narrowest type that holds both the column's stored values and new ones that fit `fitting`."""
+        stored = bronze.schema[name].dataType.simpleString() if bronze.exists else None
+        if fitting is None:
+            return stored or self.entity.columns[name]
+        if stored is not None:
+            fitting &= type_set("int", "bigint", "double") if stored == "int" else type_set(stored)
+        if name.endswith("_id"):
+            # An id that passed through double would end as the text "7.0" and no longer equal "7".
+            fitting &= ~type_set("double")
+        return narrowest_type(fitting)
+
+
+def _lossless_types(name: str) -> str:
+    """The types that keep a field's value: `007` and `+49` are codes, and long numbers overflow a double."""
+    too_precise = f"length(translate({name}, '-.', '')) > {_DOUBLE_DIGITS}"
+    types = f"({fitting_types(name)}) & if({too_precise}, {~type_set('double')}, -1)"
+    return f"if({matches(name, '(?:[+]|-?0[0-9])[0-9.]*')}, 0, {types})"
