@@ -9,6 +9,7 @@ from tierflow.operators.skew import hot_keys, salted_join
 from tierflow.sources.scratch import Stage, materialize
 
 _WALK_STEPS_PER_SAVE = 6
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -70,10 +71,18 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 8e-4)
 
     leaving = flows.withColumnRenamed("source", "node")
     hot = hot_keys(leaving, ["node"])
-    moves = salted_join(leaving, nodes, ["node"], hot).selectExpr("node", "target", f"{damping}D * weight / outflow AS share")
+    moves = salted_join(leaving, nodes, ["node"], hot).selectExpr(
+        "node", "target", f"{damping}D * weight / outflow AS share"
+    )
     # A move from each node to itself that carries nothing keeps the node and its totals in every step.
     stays = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow", "inflow")
-    moves = materialize(moves.unionByName(stays, allowMissingColumns=True), "moves")
+    moves, size = Stage("moves").save(
+        moves.unionByName(stays, allowMissingColumns=True),
+        bytes="sum(64 + octet_length(string(node)) + octet_length(string(target)))",
+    )
+    if size["bytes"] <= _MAX_BROADCAST_BYTES:
+        # Spark would broadcast the scores anew in every step; the moves can be reused by all of them.
+        moves, hot = F.broadcast(moves), None
 
     stage, jump = Stage("scores"), 1 - damping
     for step in count(1):

@@ -1,7 +1,7 @@
 """Deciding which incoming rows an upsert or an incremental load has to write."""
 
 from collections.abc import Iterable, Sequence
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -36,22 +36,19 @@ def accepted_rows(
         return incoming.selectExpr("*", f"true AS {IS_NEW}")
     known = stored.selectExpr(*map(quoted, keys), f"{quoted(version)} AS _stored_version", "true AS _stored")
     free = "_stored_version IS NULL" if replace_undated else "_stored IS NULL"
+    # Both sides have just been partitioned and sorted by key, so broadcasting one would only add a step.
     return (
-        incoming.join(known, list(keys), "left")
+        incoming.join(known.hint("merge"), list(keys), "left")
         .where(f"{free} OR {quoted(version)} >= _stored_version")
         .selectExpr(*map(quoted, incoming.columns), f"_stored IS NULL AS {IS_NEW}")
     )
 
 
 def above_high_water_mark(
-    incoming: DataFrame, stored: DataFrame, version: str, lookback: timedelta = timedelta(0)
+    incoming: DataFrame, version: str, mark: str | None, lookback: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Keep the incoming rows that are strictly later than the latest stored `version`, less `lookback`.
-
-    The mark is fetched first and used as a constant, so that the filter reaches the scan.
-    """
+    """Keep the rows whose `version` is strictly later than `lookback` before `mark`, an ISO local time."""
     if lookback < timedelta(0):
         raise ValueError("the lookback must not be negative")
-    reach = f"INTERVAL {lookback // timedelta(microseconds=1)} MICROSECONDS"
-    (mark,) = stored.selectExpr(f"string(max({quoted(version)}) - {reach})").first()
-    return incoming.where(f"{quoted(version)} > TIMESTAMP_NTZ '{mark or BEGINNING_OF_TIME}'")
+    limit = datetime.fromisoformat(mark) - lookback if mark else BEGINNING_OF_TIME
+    return incoming.where(f"{quoted(version)} > TIMESTAMP_NTZ '{limit}'")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.text import name_list
+from tierflow.session import estimated_bytes
 
 # A key with more rows than this setting is split over many tasks.
 HOT_KEY_ROWS_SETTING = "spark.tierflow.hotKeyRows"
@@ -30,7 +31,7 @@ def hot_keys(
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if derive is None:
         rows = rows.select(*keys)
-    if _estimated_bytes(rows) < limit * _BYTES_PER_ROW:
+    if estimated_bytes(rows) < limit * _BYTES_PER_ROW:
         return None
     rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / max(limit, 1))
     sample = rows.sample(rate, seed=0)
@@ -63,8 +64,3 @@ def salted_join(
     every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
     salted = rows.withColumn("_salt", own_salt)
     return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, the same on which it bases its choice of broadcast joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame
 
 from tierflow.plans.food.events import FEEDS
 from tierflow.plans.food.models import GOLD_MODELS, SILVER_MODELS
-from tierflow.session import in_parallel
-from tierflow.sources.archive import small_frame
+from tierflow.session import in_parallel, small_frame
 from tierflow.sources.topics import Topics
 from tierflow.sources.warehouse import LAYERS, Description, Warehouse
 
@@ -61,7 +60,7 @@ class FoodJob:
         if table.exists:
             return table.read()
         if layer == "bronze":
-            return self.warehouse.spark.createDataFrame([], "value string")
+            return small_frame(self.warehouse.spark, [], "value string")
         return _MODELS[name].build(self.read(_LAYER_BELOW[layer], _MODELS[name].source).limit(0))
 
     def summary(self) -> DataFrame:

@@ -15,7 +15,7 @@ from tierflow.plans.food import models
 from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES, Feed, archived_topics
 from tierflow.plans.food.job import FoodJob
 from tierflow.plans.food.publish import outgoing_events, priced_orders, publish
-from tierflow.session import in_parallel
+from tierflow.session import in_parallel, small_frame
 from tierflow.sources.archive import read_archived
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.topics import FolderTopics
@@ -40,7 +40,7 @@ def bronze_drain(spark: SparkSession, data_dir: str) -> DataFrame:
         replace(job, topics=archived_topics(data_dir, published_before)).run(["bronze"])
     tables = {name: job.warehouse.table("bronze", name) for name in job.feeds}
     stored = [table.read().selectExpr(f"'{name}' AS table_name", "value") for name, table in tables.items() if table.exists]
-    return stack_rows(stored) if stored else spark.createDataFrame([], "table_name string, value string")
+    return stack_rows(stored) if stored else small_frame(spark, [], "table_name string, value string")
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:

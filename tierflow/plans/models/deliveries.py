@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,8 +100,8 @@ def complaint_risks(orders: DataFrame, statuses: DataFrame, actions: DataFrame,
         cutoff=cutoff,
         label="int(complained)",
         features=COMPLAINT_FEATURES,
-        estimator=LogisticRegression(family="binomial", standardization=False, maxIter=30, tol=1e-4),
-        shrinkage=5,
+        estimator=GeneralizedLinearRegression(family="binomial", maxIter=15, tol=1e-2),
+        shrinkage=50,
         keep=["order_id", "complained"],
     )
     return predicted.withColumnRenamed("prediction", "risk")

@@ -6,7 +6,6 @@ from datetime import date
 
 from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from tierflow.sources.scratch import Stage
@@ -48,9 +47,9 @@ def predict_later(
 ) -> DataFrame:
     """Learn `label` from the examples before `cutoff`; return `keep` and `prediction` for all others.
 
-    Nothing about a later example reaches the model. A classifier's prediction is its probability of
-    label 1. `shrinkage` is the ridge penalty times the number of training examples, so it damps rare
-    categories and fades as data grows. Without training examples there are no predictions.
+    Nothing about a later example reaches the model. `shrinkage` is the ridge penalty times the number of
+    training examples, so it damps rare categories and fades as data grows. Without training examples
+    there are no predictions.
     """
     known = f"{time} < TIMESTAMP_NTZ '{cutoff.isoformat()}' AS known"
     described = examples.selectExpr(*keep, known, f"double({label}) AS label", *features.named())
@@ -60,7 +59,4 @@ def predict_later(
 
     vectors = features.assembled(described)
     model = estimator.fit(vectors.where("known"), {estimator.getParam("regParam"): shrinkage / measured["training"]})
-    scored = model.transform(vectors.where("NOT known"))
-    if "probability" in scored.columns:
-        scored = scored.withColumn("prediction", vector_to_array(scored["probability"])[1])
-    return scored.select(*keep, "prediction")
+    return model.transform(vectors.where("NOT known")).select(*keep, "prediction")

@@ -34,8 +34,9 @@ def upsert(
     """
     keys = key_columns(keys, incoming)
     wanted = (incoming if keys_from is None else keys_from).select(*keys)
-    stored = table.lookup(wanted) if table.exists else None
-    written = table.merge(accepted_rows(incoming, stored, keys, UPDATED_AT, replace_undated), keys, progress)
+    stored = table.lookup(wanted, others_allowed=True) if table.exists else None
+    accepted = accepted_rows(incoming, stored, keys, UPDATED_AT, replace_undated)
+    written = table.merge(accepted, keys, progress, changed_at=UPDATED_AT)
     log.info("%s: wrote %d rows, holds %d", table.path, written, table.count())
 
 
@@ -71,8 +72,7 @@ def load_trips(
     arrived = _unmerged(silver, bronze, through_drop)
     if arrived is not None:
         if silver.exists:
-            # A row is never replaced by an older one, so replaced rows cannot raise the mark.
-            arrived = above_high_water_mark(arrived, silver.read_with_replaced(), UPDATED_AT, lookback)
+            arrived = above_high_water_mark(arrived, UPDATED_AT, silver.high_water_mark, lookback)
         trips = latest_per_key(arrived, [TRIPS.key], RECENCY).selectExpr(*columns)
         upsert(silver, trips, [TRIPS.key], through_drop, replace_undated=True, keys_from=arrived)
 
@@ -82,7 +82,7 @@ def snapshot(history: Table, silver: Table, key: str) -> None:
     if history.progress == silver.version.number:
         return
     changed = silver.read(since=history.progress)
-    stored = history.lookup(changed.select(key)) if history.exists else None
+    stored = history.lookup(changed.select(key), others_allowed=True) if history.exists else None
     changes = snapshot_changes(changed, stored, [key], UPDATED_AT)
     written = history.merge(changes, [key, "valid_from"], silver.version.number)
     log.info("%s: wrote %d versions, holds %d", history.path, written, history.count())

@@ -15,8 +15,8 @@ from tierflow.plans.ride.entities import CUSTOMERS, DRIVERS, ENTITIES, LOCATIONS
 from tierflow.plans.ride.evolution import EvolvingJob
 from tierflow.plans.ride.job import RideJob
 from tierflow.plans.ride.layers import load_trips, refresh_silver, snapshot, upsert_newest
-from tierflow.session import in_parallel
-from tierflow.sources.archive import read_archived, small_frame
+from tierflow.session import in_parallel, small_frame
+from tierflow.sources.archive import read_archived
 from tierflow.sources.csv_archive import ArchivedEntity, RestoredFiles
 from tierflow.sources.csv_files import CsvLayout, export_csv
 from tierflow.sources.warehouse import Warehouse
@@ -78,7 +78,7 @@ def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
         for drop_no in entity.drops:
             files.deliver(entity, drop_no)
             ingest_csv(files.inbox(entity), f"{warehouse.root}/checkpoints/trips", bronze, TRIPS.schema)
-    return bronze.read().drop(DROP_NO) if bronze.exists else spark.createDataFrame([], TRIPS.schema)
+    return bronze.read().drop(DROP_NO) if bronze.exists else small_frame(spark, [], TRIPS.schema)
 
 
 def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

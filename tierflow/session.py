@@ -1,11 +1,14 @@
-"""Creating a Spark session and running independent steps on it side by side."""
+"""Creating a Spark session, and small helpers around it."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -33,3 +36,15 @@ def in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Iter
     with ThreadPoolExecutor(MAX_CONCURRENT_STEPS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     return [future.result() for future in running]
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
+    """Turn a run report, or no rows, into a DataFrame. Going through Arrow spares starting Python workers."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's size estimate, the same on which it bases its choice of broadcast joins."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,20 +1,9 @@
 """The archive: a folder with one `<name>.parquet` per raw table, from which jobs can be replayed."""
 
-from collections.abc import Sequence
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
 def read_archived(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Return the archived table `name`. Giving its `schema` spares the job that would look it up."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(f"{data_dir}/{name}.parquet")
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
-    """Turn a run report into a DataFrame. Passing it as Arrow spares starting Python on the executors."""
-    schema = StructType.fromDDL(columns)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)

@@ -24,12 +24,18 @@ from pyspark.sql.types import StructType
 
 from tierflow.functions.text import name_list, quoted
 from tierflow.operators.merge import IS_NEW
+from tierflow.session import small_frame
 from tierflow.sources.files import FileSystem
 from tierflow.sources.scratch import write_measured
 
 LOAD_NO = "load_no"
+
+# With more loads than this, a write also combines the newest ones.
 MAX_LOADS = 12
 
+# Up to this size, shuffling a table is cheaper than first picking out the rows of a batch.
+SMALL_TABLE_ROWS = 500_000
+
 
 @dataclass(frozen=True)
 class Load:
@@ -51,6 +57,7 @@ class Version:
     nulls_match: bool = False
     row_count: int | None = 0
     progress: int | None = None
+    high_water_mark: str | None = None
 
 
 class Table:
@@ -71,6 +78,11 @@ class Table:
         """How far the writer has consumed its input. It is stored in the same step as the rows."""
         return self.version.progress
 
+    @property
+    def high_water_mark(self) -> str | None:
+        """The latest time merged so far into the column `changed_at` (see `merge`), as ISO text."""
+        return self.version.high_water_mark
+
     @property
     def schema(self) -> StructType:
         if not self.exists:
@@ -94,16 +106,20 @@ class Table:
         """Return the current rows and any that they hide. It saves a join where those do no harm."""
         return self._scan(self.version.loads).drop(LOAD_NO)
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
+    def lookup(self, wanted: DataFrame, others_allowed: bool = False) -> DataFrame:
         """Return the current rows that equal a row of `wanted` in its columns, which are key columns.
 
-        Other rows are discarded first, so for a small batch the table is scanned but not shuffled.
+        Other rows are discarded first, so for a small batch the table is scanned but not shuffled. A caller
+        that joins on those columns anyway can set `others_allowed`, which spares a small table that step.
         """
-        rows = self._scan(self.version.loads).join(wanted, wanted.columns, "left_semi")
-        if self.version.keys and len(self.version.loads) > 1:
+        loads = self.version.loads
+        rows = self._scan(loads)
+        if not others_allowed or sum(load.rows for load in loads) > SMALL_TABLE_ROWS:
+            rows = rows.join(wanted, wanted.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
+        if self.version.keys and len(loads) > 1:
             last_load = f"max({LOAD_NO}) OVER (PARTITION BY {name_list(self.version.keys)})"
             rows = rows.selectExpr("*", f"{LOAD_NO} = {last_load} AS _current").where("_current")
-        return rows.selectExpr(*map(quoted, self.schema.names))
+        return rows.drop(LOAD_NO, "_current")
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its row count."""
@@ -119,18 +135,30 @@ class Table:
         return load.rows
 
     def merge(
-        self, rows: DataFrame, keys: Sequence[str], progress: int | None = None, nulls_match: bool = False
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        progress: int | None = None,
+        nulls_match: bool = False,
+        changed_at: str | None = None,
     ) -> int:
         """Insert `rows`, one per key, in place of the stored rows with their keys; return their number.
 
         As in SQL, a key that holds a null replaces nothing, unless `nulls_match` is set. If `rows` has
-        the column `IS_NEW`, it keeps the row count up to date and is not stored.
+        the column `IS_NEW`, it keeps the row count up to date and is not stored. If `changed_at` names a
+        time column, its greatest value is kept as the table's `high_water_mark`.
         """
         if self.version.keys and list(keys) != list(self.version.keys):
             raise ValueError(f"{self.path} is keyed by {list(self.version.keys)}, not by {list(keys)}")
         self._check_columns(rows)
-        load, inserted = self._write(rows)
-        self._add(load, inserted, keys=list(keys), nulls_match=nulls_match, progress=progress)
+        load, measured = self._write(
+            rows,
+            inserted=f"count_if({IS_NEW})" if IS_NEW in rows.columns else "bigint(NULL)",
+            latest=f"string(max({quoted(changed_at)}))" if changed_at else "string(NULL)",
+        )
+        mark = max(filter(None, [self.high_water_mark, measured["latest"]]), default=None)
+        settings = {"keys": list(keys), "nulls_match": nulls_match, "progress": progress, "high_water_mark": mark}
+        self._add(load, measured["inserted"], **settings)
         return load.rows
 
     def retype(self, schema: StructType) -> None:
@@ -183,7 +211,7 @@ class Table:
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         """All rows of `loads` in the table's current types, with the number of their load."""
         if not loads:
-            return self.spark.createDataFrame([], self.schema.add(LOAD_NO, "long"))
+            return small_frame(self.spark, [], self.schema.add(LOAD_NO, "long"))
         parts = []
         for written_as, alike in groupby(loads, key=lambda load: load.schema):
             schema = StructType.fromJson(written_as)
@@ -198,11 +226,10 @@ class Table:
         if self.exists and offered != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered}")
 
-    def _write(self, rows: DataFrame) -> tuple[Load, int | None]:
+    def _write(self, rows: DataFrame, **measures: str) -> tuple[Load, dict]:
         number = self._next_number()
-        inserted = f"count_if({IS_NEW})" if IS_NEW in rows.columns else "bigint(NULL)"
-        counts = write_measured(rows, self._folder(number), (IS_NEW,), written="count(*)", inserted=inserted)
-        return Load(number, counts["written"], _stored_schema(rows).jsonValue()), counts["inserted"]
+        measured = write_measured(rows, self._folder(number), (IS_NEW,), written="count(*)", **measures)
+        return Load(number, measured["written"], _stored_schema(rows).jsonValue()), measured
 
     def _add(self, load: Load, added: int | None, **changes) -> None:
         before = self.version

@@ -11,6 +11,7 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.session import small_frame
 from tierflow.sources.files import FileSystem
 
 MESSAGE_SCHEMA = "message_id bigint, published_at timestamp_ntz, value string"
@@ -80,7 +81,7 @@ class FolderTopics:
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
         if not FileSystem(spark, self.root).exists(self.path(topic)):
-            return spark.createDataFrame([], MESSAGE_SCHEMA)
+            return small_frame(spark, [], MESSAGE_SCHEMA)
         return self._visible(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path(topic)))
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:

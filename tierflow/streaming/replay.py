@@ -6,12 +6,16 @@ from itertools import pairwise, zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from tierflow.session import estimated_bytes
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.tables import Table
 from tierflow.streaming.sinks import Sink
 
 INSTALMENTS = 3
 
+# Every state partition writes checkpoint files in every batch, so there is one per this much input.
+_BYTES_PER_STATE_PARTITION = 8 << 20
+
 
 def instalments(rows: DataFrame, position: str, parts: int = INSTALMENTS) -> list[DataFrame]:
     """Cut `rows` into up to `parts` ranges of similar size along `position`, a non-null integer column."""
@@ -33,10 +37,13 @@ def replay(job: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) ->
     spark = inputs[0][0].sparkSession
     root = new_folder(spark, "replay")
     inboxes = [f"{root}/inbox-{number}" for number in range(len(inputs))]
+    input_bytes = sum(estimated_bytes(rows) for parts in inputs for rows in parts)
+    partitions = min(input_bytes // _BYTES_PER_STATE_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     for arriving in zip_longest(*inputs):
         for rows, inbox in zip(arriving, inboxes):
             if rows is not None:
                 rows.write.mode("append").parquet(inbox)
         streams = [spark.readStream.schema(parts[0].schema).parquet(inbox) for parts, inbox in zip(inputs, inboxes)]
-        job(*streams, Sink(Table(spark, f"{root}/table"), f"{root}/checkpoint")).awaitTermination()
+        sink = Sink(Table(spark, f"{root}/table"), f"{root}/checkpoint", state_partitions=partitions)
+        job(*streams, sink).awaitTermination()
     return Table(spark, f"{root}/table")

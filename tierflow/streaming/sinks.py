@@ -35,12 +35,14 @@ class Sink:
     """A table and the checkpoint of the stream that writes it.
 
     By default a query stops once it has read what is available. With an `interval` such as
-    `"1 minute"` it keeps running and starts a batch that often.
+    `"1 minute"` it keeps running and starts a batch that often. `state_partitions` overrides the session's
+    number of shuffle partitions for an aggregation's state; it is fixed by the query's first start.
     """
 
     table: Table
     checkpoint: str
     interval: str | None = None
+    state_partitions: int | None = None
 
     def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
         """Call `write(batch, batch_id)` for each new batch. It must commit the table with that progress."""
@@ -59,7 +61,11 @@ class Sink:
 
     def start_aggregate(self, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
         """Keep the table equal to a streaming aggregation by `keys`, writing only the groups that change."""
-        with _defaults(aggregate.sparkSession, STATE_ON_DISK):
+        spark = aggregate.sparkSession
+        settings = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with _settings(spark, settings):
             return self._start(
                 aggregate, lambda batch, batch_id: self.table.merge(batch, keys, batch_id, nulls_match=True), "update"
             )
@@ -94,14 +100,17 @@ def with_stored(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFram
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the user has not made. A query that starts meanwhile keeps a copy."""
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A query that starts meanwhile keeps its own copy of them."""
     with _changing_settings:
-        missing = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-        for name, value in missing.items():
-            spark.conf.set(name, value)
+        before = {name: spark.conf.get(name, None) for name in settings}
         try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
             yield
         finally:
-            for name in missing:
-                spark.conf.unset(name)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
