@@ -1 +1,5 @@
-"""Column expressions. All of them are built from Spark's own functions and run in the JVM."""
+"""Column expressions, all built from Spark's own functions and run in the JVM.
+
+They take and return SQL text. Spark parses a whole expression in one call, whereas each `Column` operation is
+a round trip from Python, and those add up to seconds in jobs that build a plan for every drop or batch.
+"""

@@ -2,10 +2,9 @@
 
 Ingest, type inference and quarantine all use these rules, so they agree on every line. The rules are
 stricter than a cast, which would take ` 12`, `12d` or `NaN` for numbers and `2025` for a date.
-The functions take and return SQL expressions, so that they can be nested cheaply.
 """
 
-from tierflow.functions.text import literal, matches
+from tierflow.functions.sql import case_when, literal, matches
 from tierflow.functions.times import CLOCK_PATTERN, DATE_PATTERN
 
 _INTEGER = "[+-]?[0-9]+"
@@ -20,10 +19,12 @@ TYPE_PATTERNS = {
     "boolean": "(?i:true|false)",
 }
 
-# A set of types is an integer with one bit per type, so `bit_and` finds the types that fit a column.
+# A set of types is an integer with one bit per type, so `bit_and` finds the types that fit a whole column.
 TYPE_BITS = {name: 1 << position for position, name in enumerate(TYPE_PATTERNS)}
 
-_INT_RANGE = f"BETWEEN {-(2**31)} AND {2**31 - 1}"
+# A double gives back any decimal number of this many digits.
+_DOUBLE_DIGITS = 15
+
 _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 
 
@@ -31,20 +32,19 @@ def split_fields(line: str) -> str:
     """The fields of a line as an array. A field in double quotes may hold commas and doubled quotes."""
     field = literal(f',("{_QUOTED_TEXT}"?[^,]*+|[^,]*+)')
     in_quotes = literal(rf'\A"({_QUOTED_TEXT})"?\z')
-    unquoted = f"""if(f RLIKE {in_quotes}, replace(regexp_extract(f, {in_quotes}, 1), '""', '"'), f)"""
-    with_quotes = f"transform(regexp_extract_all(concat(',', {line}), {field}, 1), f -> {unquoted})"
+    unquoted = f"""if(field RLIKE {in_quotes}, replace(regexp_extract(field, {in_quotes}), '""', '"'), field)"""
+    with_quotes = f"transform(regexp_extract_all(concat(',', {line}), {field}), field -> {unquoted})"
     return f"""if(contains({line}, '"'), {with_quotes}, split({line}, ','))"""
 
 
-def typed_value(text: str, data_type: str) -> str:
+def typed_value(field: str, data_type: str) -> str:
     """The field as a value of `data_type`, or null if it is empty or no valid value of that type."""
     if data_type == "string":
-        return text
-    valid = matches(text, TYPE_PATTERNS[data_type])
+        return field
+    valid = matches(field, TYPE_PATTERNS[data_type])
     if data_type == "int":
-        # A failing try_cast throws and catches internally, which is slow for a whole column of large ids.
-        valid += f" AND try_cast({text} AS bigint) {_INT_RANGE}"
-    return f"if({valid}, try_cast({text} AS {data_type}), NULL)"
+        valid += f" AND {_within_32_bits(field)}"
+    return f"if({valid}, try_cast({field} AS {data_type}), NULL)"
 
 
 def type_set(*names: str) -> int:
@@ -52,21 +52,31 @@ def type_set(*names: str) -> int:
     return sum(TYPE_BITS.get(name, 0) for name in names)
 
 
-def fitting_types(text: str) -> str:
-    """The set of types of which the field is a valid value; null for an empty field."""
-    others = " ".join(
-        f"WHEN {typed_value(text, name)} IS NOT NULL THEN {TYPE_BITS[name]}"
-        for name in ("double", "date", "timestamp_ntz", "boolean")
-    )
-    return f"""CASE
-        WHEN {matches(text, _INTEGER)} THEN CASE
-            WHEN try_cast({text} AS bigint) {_INT_RANGE} THEN {type_set("int", "bigint", "double")}
-            WHEN try_cast({text} AS bigint) IS NOT NULL THEN {type_set("bigint", "double")}
-            ELSE {type_set("double")} END
-        {others}
-        WHEN {text} != '' THEN 0 END"""
-
-
 def narrowest_type(types: int | None) -> str:
     """The narrowest type of a set; `string` if the set is empty or the column had no values."""
     return next((name for name, bit in TYPE_BITS.items() if (types or 0) & bit), "string")
+
+
+def fitting_types(field: str) -> str:
+    """The set of types of which the field is a valid value; null for an empty field."""
+    by_size = {
+        _within_32_bits(field): type_set("int", "bigint", "double"),
+        f"try_cast({field} AS bigint) IS NOT NULL": type_set("bigint", "double"),
+    }
+    sets = {matches(field, _INTEGER): case_when(by_size, type_set("double"))}
+    for name in ("double", "date", "timestamp_ntz", "boolean"):
+        sets[f"{typed_value(field, name)} IS NOT NULL"] = type_set(name)
+    return case_when({**sets, f"{field} != ''": type_set("string")})
+
+
+def lossless_types(field: str) -> str:
+    """The fitting types that also keep the field's value: `007` and `+49` are codes, and a double cuts digits."""
+    is_code = matches(field, "(?:[+]|-?0[0-9])[0-9.]*")
+    too_precise = f"length(replace(replace({field}, '-'), '.')) > {_DOUBLE_DIGITS}"
+    allowed = case_when({is_code: type_set("string"), too_precise: ~type_set("double")}, type_set(*TYPE_BITS))
+    return f"({fitting_types(field)} & {allowed})"
+
+
+def _within_32_bits(field: str) -> str:
+    """A failing `try_cast` throws and catches internally, which is slow for a whole column of large ids."""
+    return f"try_cast({field} AS bigint) BETWEEN {-(2**31)} AND {2**31 - 1}"

@@ -1,19 +1,16 @@
 """Positions given as `latitude` and `longitude` in degrees."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 EARTH_RADIUS_KM = 6371
 
 VALID_POSITION = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
 
 
-def great_circle_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> Column:
-    """Distance on a sphere by the haversine formula, which gives exactly 0 for equal positions."""
+def great_circle_km(latitude: str, longitude: str, other_latitude: str, other_longitude: str) -> str:
+    """The distance on a sphere by the haversine formula, which gives exactly 0 for equal positions."""
     haversine = (
         f"pow(sin(radians({other_latitude} - {latitude}) / 2), 2)"
         f" + cos(radians({latitude})) * cos(radians({other_latitude}))"
         f" * pow(sin(radians({other_longitude} - {longitude}) / 2), 2)"
     )
     # Unlike `least`, this clamp lets a missing position give null.
-    return F.expr(f"2 * {EARTH_RADIUS_KM} * asin(sqrt(if({haversine} > 1, 1, {haversine})))")
+    return f"(2 * {EARTH_RADIUS_KM} * asin(sqrt(if({haversine} > 1, 1, {haversine}))))"

@@ -1,36 +1,26 @@
-"""Cleaning text, and quoting it for use in SQL expressions."""
+"""Cleaning names, phone numbers and other text."""
 
-from collections.abc import Iterable
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tierflow.functions.sql import matches
 
 
-def quoted(name: str) -> str:
-    """Return `name` as a SQL identifier, whatever characters it holds."""
-    return "`" + name.replace("`", "``") + "`"
+def full_name(first: str, last: str) -> str:
+    """Two name parts joined by one space; null if either part is."""
+    return f"concat(string({first}), ' ', string({last}))"
 
 
-def name_list(names: Iterable[str]) -> str:
-    """Return `names` as a comma-separated list of SQL identifiers."""
-    return ", ".join(quoted(name) for name in names)
+def digits_only(text: str) -> str:
+    """The characters 0 to 9 of a text, so a phone's country code, number and extension run together."""
+    return f"regexp_replace(string({text}), '[^0-9]+', '')"
 
 
-def literal(text: str) -> str:
-    """Return `text` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def ascii_lower(text: str) -> str:
+    """The text with A to Z lowered. Unlike `lower`, it never makes different non-Latin texts equal."""
+    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
 
 
-def matches(expression: str, pattern: str) -> str:
-    """Return the SQL test that the whole of `expression` matches a regular expression."""
-    return f"{expression} RLIKE " + literal(rf"\A(?:{pattern})\z")
-
-
-def full_name(first: str, last: str) -> Column:
-    """Join two name columns with one space. The result is null if either part is."""
-    return F.expr(f"concat(string({quoted(first)}), ' ', string({quoted(last)}))")
-
-
-def digits_only(column: str) -> Column:
-    """Keep the characters 0 to 9, so a phone's country code, number and extension run together."""
-    return F.expr(f"regexp_replace(string({quoted(column)}), '[^0-9]+', '')")
+def is_blank(text: str) -> str:
+    """The test that a text is null, empty or only spaces, tabs and line breaks."""
+    white_space = matches(text, r"[ \t\r\n]*+")
+    return f"({text} IS NULL OR {white_space})"

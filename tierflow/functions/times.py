@@ -1,35 +1,36 @@
 """Arithmetic on local times (`timestamp_ntz`) that never consults the session's time zone."""
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from tierflow.functions.sql import local_time
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 CLOCK_PATTERN = "[0-9]{2}:[0-9]{2}:[0-9]{2}"
 
 # The `valid_to` of a version that has not been replaced yet.
-OPEN_END = "TIMESTAMP_NTZ '9999-12-31 00:00:00'"
+OPEN_END = local_time("9999-12-31")
 
+_ORIGIN = local_time("0001-01-01")
 
-def microseconds(start: str, end: str) -> str:
-    """SQL for the microseconds from one time to another. `timestampdiff` would be off when clocks change."""
+
+def microseconds_between(start: str, end: str) -> str:
+    """The microseconds from one time to another. `timestampdiff` would be off when clocks change."""
     return f"(({end} - {start}) DIV INTERVAL 1 MICROSECOND)"
 
 
-def seconds_between(start: str, end: str) -> Column:
-    """Seconds, with fractions, from one SQL time expression to another."""
-    return F.expr(f"{microseconds(start, end)} / 1e6")
+def seconds_between(start: str, end: str) -> str:
+    """The seconds, with fractions, from one time to another."""
+    return f"({microseconds_between(start, end)} / 1e6)"
 
 
-def minutes_between(start: str, end: str) -> Column:
-    """Minutes, with fractions, from one SQL time expression to another."""
-    return F.expr(f"{microseconds(start, end)} / 6e7")
+def minutes_between(start: str, end: str) -> str:
+    """The minutes, with fractions, from one time to another."""
+    return f"({microseconds_between(start, end)} / 6e7)"
 
 
-def time_cell(time: str, seconds: int | str) -> Column:
-    """Number of the cell, `seconds` wide, that a time falls in. Later times never get lower numbers."""
-    return F.expr(f"floor(bigint({time} - TIMESTAMP_NTZ '0001-01-01 00:00:00') / ({seconds}))")
+def time_cell(time: str, microseconds: int | str) -> str:
+    """The number of the cell that a time falls in, on a grid whose cells are `microseconds` wide."""
+    return f"({microseconds_between(_ORIGIN, time)} DIV ({microseconds}))"
 
 
-def week_start(time: str) -> Column:
-    """The Monday on or before a time."""
-    return F.expr(f"trunc(date({time}), 'week')")
+def week_start(time: str) -> str:
+    """The date of the Monday on or before a time."""
+    return f"trunc(date({time}), 'week')"

@@ -1,28 +1,18 @@
 """Joining each row to the version of a record that is nearest to it in time."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tierflow.functions.text import name_list
+from tierflow.frames import stack_rows
+from tierflow.functions.sql import name_list
 from tierflow.operators.dedup import earliest_per_key, latest_per_key
-from tierflow.operators.running import Running, time_slice, with_running
-
-# Rows without a time match nothing. They are spread over this many slices below all real ones.
-_UNTIMED_SLICES = 4096
-_BELOW_ALL_SLICES = -(2**60)
+from tierflow.operators.running import Running, with_running
+from tierflow.operators.skew import HotKeys
 
 
 def asof_join(
-    rows: DataFrame,
-    versions: DataFrame,
-    key: str,
-    time: str,
-    version_time: str,
-    into: str,
-    hot: Column | None,
-    forward: bool = False,
+    rows: DataFrame, versions: DataFrame, key: str, time: str, version_time: str, hot: HotKeys, forward: bool = False
 ) -> DataFrame:
-    """Add the struct `into` with the key's latest version at or before each row's `time`, or null.
+    """Add the struct `nearest` with the key's latest version at or before each row's `time`, or null.
 
     Among versions of one instant, the greatest other columns from left to right win. With `forward`, it
     is the earliest (and least) version at or after `time`. Both sides are sorted together in one shuffle
@@ -30,18 +20,20 @@ def asof_join(
     """
     versions = versions.where(f"{key} IS NOT NULL AND {version_time} IS NOT NULL")
     if hot is not None:
-        # Slicing by time cannot separate copies of one version, so they are collapsed first.
+        # Slicing cannot separate copies of one version, so they are collapsed first.
         versions = (earliest_per_key if forward else latest_per_key)(versions, [key, version_time], [])
-    fields = [version_time, *(name for name in versions.columns if name not in (key, version_time))]
-    timeline = rows.selectExpr("*", f"{time} AS _time").unionByName(
-        versions.selectExpr(key, f"{version_time} AS _time", f"struct({name_list(fields)}) AS _version"),
-        allowMissingColumns=True,
+    fields = name_list([version_time, *(name for name in versions.columns if name not in (key, version_time))])
+    # A version of the row's own instant counts, so it is placed on the side that the row looks at.
+    side = 1 if forward else -1
+    timeline = stack_rows(
+        [
+            rows.selectExpr("*", f"{time} AS _time", "0 AS _side"),
+            versions.selectExpr(key, f"{version_time} AS _time", f"{side} AS _side", f"struct({fields}) AS _version"),
+        ]
     )
-    order_by = [F.desc_nulls_first("_time") if forward else "_time", F.expr("_version IS NULL")]
-    slice_no = F.coalesce(
-        -time_slice("_time") if forward else time_slice("_time"),
-        F.expr(f"{_BELOW_ALL_SLICES} + pmod(hash({name_list(rows.columns)}), {_UNTIMED_SLICES})"),
+    nearest = {"_nearest": Running("min" if forward else "max", "_version", following=forward)}
+    return (
+        with_running(timeline, [key], ["_time", "_side"], nearest, hot)
+        .where("_side = 0")
+        .selectExpr("* EXCEPT (_time, _side, _version, _nearest)", "if(_time IS NULL, NULL, _nearest) AS nearest")
     )
-    nearest = {into: Running(F.min if forward else F.max, "_version")}
-    matched = with_running(timeline, [key], order_by, nearest, hot, slice_no)
-    return matched.where("_version IS NULL").drop("_time", "_version")

@@ -6,42 +6,37 @@ from pyspark.sql import functions as F
 from tierflow.operators.skew import hot_keys, salted_join
 from tierflow.sources.scratch import Stage, materialize
 
-# A basket with more items than this is pruned and spread over tasks before its pairs are counted.
+# A basket with more distinct items than this is never expanded as a whole, only in chunks of this size.
 LONG_BASKET = 32
 
 
-def frequent_pairs(baskets: DataFrame, min_baskets: int = 2) -> DataFrame:
-    """Return the pairs `item_a` < `item_b` that share at least `min_baskets` baskets.
+def repeated_pairs(baskets: DataFrame) -> DataFrame:
+    """Return the pairs `item_a` < `item_b` that share at least two baskets.
 
     `baskets` has one column, an array whose repeated and null items do not count. The result has the
     pair's number of `baskets`, its `support`, the `confidence` of a -> b and its `lift`.
 
-    The counts are exact, but little is enumerated: equal baskets are counted once with a weight, long
-    baskets lose the items that are too rare to be in any result, and pairs are summed up inside the task
-    that finds them, so only distinct pairs are shuffled.
+    The counts are exact, but little is enumerated: equal baskets are counted once with a weight, pairs are
+    summed up inside the task that finds them, and an item's longest basket is searched, not expanded.
     """
     sets = baskets.toDF("items").selectExpr("sort_array(array_distinct(array_compact(items))) AS items")
+    weighted = sets.groupBy("items").agg(F.expr("count(*) AS weight"))
     weighted, measured = Stage("baskets").save(
-        sets.groupBy("items").agg(F.expr("count(*) AS weight")).where("size(items) > 0"),
-        total="coalesce(sum(weight), 1)",
-        longest="coalesce(max(size(items)), 0)",
+        weighted.selectExpr("*", "array_size(items) AS size", "monotonically_increasing_id() AS basket"),
+        total="coalesce(sum(if(size > 0, weight, NULL)), 1)",
+        longest="coalesce(max(size), 0)",
     )
-    occurrences = weighted.selectExpr("explode(items) AS item", "weight").groupBy("item")
-    frequent = materialize(occurrences.agg(F.expr("sum(weight) AS held")).where(f"held >= {min_baskets}"), "items")
-
-    heads = _with_later_items(weighted.where(f"size(items) <= {LONG_BASKET}"))
+    short = weighted.where(f"size <= {LONG_BASKET}").selectExpr("*", "posexplode(items) AS (position, item_a)")
+    found = short.selectExpr("item_a", "explode(slice(items, position + 2, size)) AS item_b", "weight")
     if measured["longest"] > LONG_BASKET:
-        pruned = _only_frequent(weighted.where(f"size(items) > {LONG_BASKET}"), frequent)
-        heads = heads.union(_with_later_items(pruned).repartition("item_a", "later"))
-    pairs = materialize(
-        heads.selectExpr("item_a", "explode(later) AS item_b", "weight")
-        .groupBy("item_a", "item_b")
-        .agg(F.expr("sum(weight) AS baskets"))
-        .where(f"baskets >= {min_baskets}"),
-        "pairs",
-    )
-    with_a = salted_join(pairs, frequent.toDF("item_a", "held_a"), ["item_a"], hot_keys(pairs, ["item_a"]))
-    with_both = salted_join(with_a, frequent.toDF("item_b", "held_b"), ["item_b"], hot_keys(pairs, ["item_b"]))
+        pairs = _counted_with_long(found, weighted.where(f"size > {LONG_BASKET}"))
+    else:
+        pairs = _counted(found)
+    pairs = materialize(pairs.where("baskets >= 2"), "pairs")
+
+    held = weighted.selectExpr("explode(items) AS item", "weight").groupBy("item").sum("weight")
+    with_a = salted_join(pairs, held.toDF("item_a", "held_a"), ["item_a"], hot_keys(pairs, ["item_a"]))
+    with_both = salted_join(with_a, held.toDF("item_b", "held_b"), ["item_b"], hot_keys(pairs, ["item_b"]))
     return with_both.selectExpr(
         "item_a",
         "item_b",
@@ -52,12 +47,35 @@ def frequent_pairs(baskets: DataFrame, min_baskets: int = 2) -> DataFrame:
     )
 
 
-def _with_later_items(weighted: DataFrame) -> DataFrame:
-    placed = weighted.selectExpr("items", "weight", "posexplode(items) AS (position, item_a)")
-    return placed.selectExpr("item_a", "slice(items, position + 2, size(items)) AS later", "weight")
+def _counted(found: DataFrame) -> DataFrame:
+    return found.groupBy("item_a", "item_b").agg(F.expr("sum(weight) AS baskets"))
+
 
+def _counted_with_long(found: DataFrame, long: DataFrame) -> DataFrame:
+    """Count the pairs `found` in short baskets together with those of the `long` ones.
+
+    A pair that occurs twice shows up even if one basket of its first item is left out. So each item's longest
+    basket is spared, and afterwards only asked whether it holds the pairs that were found elsewhere.
+    """
+    lines = long.selectExpr("basket", "weight", "size", "posexplode(items) AS (position, item)")
+    lines = materialize(lines.selectExpr("*", f"position DIV {LONG_BASKET} AS chunk"), "lines")
+    spared = lines.where("weight = 1").groupBy("item").agg(F.expr("max_by(basket, (size, basket)) AS spared"))
+
+    chunk = ["basket", "chunk"]
+    chunks = lines.groupBy(*chunk).agg(F.expr("collect_list(item) AS partners"))
+    expanded = (
+        salted_join(lines, spared, ["item"], hot_keys(lines, ["item"]), "left")
+        .where("basket IS DISTINCT FROM spared")
+        .selectExpr("basket", "item", "weight", f"explode(sequence(chunk, (size - 1) DIV {LONG_BASKET})) AS chunk")
+        # Shuffling by chunk, rather than broadcasting, is what spreads one basket's pairs over the tasks.
+        .join(chunks.hint("merge"), chunk)
+        .selectExpr("item AS item_a", "explode(partners) AS item_b", "weight")
+        .where("item_a < item_b")
+    )
+    pairs = materialize(_counted(found.union(expanded)), "candidates")
 
-def _only_frequent(weighted: DataFrame, frequent: DataFrame) -> DataFrame:
-    lines = weighted.selectExpr("sha2(to_json(items), 256) AS basket", "weight", "explode(items) AS item")
-    kept = salted_join(lines, frequent, ["item"], hot_keys(lines, ["item"]))
-    return kept.groupBy("basket", "weight").agg(F.expr("sort_array(collect_list(item)) AS items"))
+    asked = salted_join(pairs, spared.toDF("item_a", "basket"), ["item_a"], hot_keys(pairs, ["item_a"]), "left")
+    line = ["basket", "item_b"]
+    members = lines.selectExpr("basket", "item AS item_b", "1 AS in_spared")
+    answered = salted_join(asked, members, line, hot_keys(asked, line), "left")
+    return answered.selectExpr("item_a", "item_b", "baskets + coalesce(in_spared, 0) AS baskets")

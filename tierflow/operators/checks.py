@@ -1,47 +1,50 @@
-"""Declared data tests. Each function runs a whole list of tests in one Spark query."""
+"""Declared data tests over named tables. Each function runs a whole list of tests in one Spark query."""
 
 import logging
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import literal, quoted
+from tierflow.frames import stack_rows
+from tierflow.functions.sql import array_of, is_in, literal, quoted, struct_of
 from tierflow.sources.scratch import Stage
 
 log = logging.getLogger(__name__)
 
+Tables = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
-class Unique:
-    """No non-null value of `column` occurs twice in `rows`."""
+class ColumnTest:
+    """A claim about one column of a table."""
 
-    name: str
-    rows: DataFrame
+    table: str
     column: str
 
+    @property
+    def name(self) -> str:
+        return f"{self.table}.{self.column}"
+
 
 @dataclass(frozen=True)
-class RefersTo:
-    """Every non-null value of `column` in `rows` occurs in the column of that name in `parent`."""
+class Unique(ColumnTest):
+    """No non-null value occurs twice."""
 
-    name: str
-    rows: DataFrame
-    column: str
-    parent: DataFrame
 
+@dataclass(frozen=True)
+class RefersTo(ColumnTest):
+    """Every non-null value occurs in the column of the same name in the table `parent`."""
 
-def stack_rows(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of frames that have the same column names, repeats included."""
-    return reduce(DataFrame.unionByName, frames)
+    parent: str
 
 
-def repeated_values(tests: Sequence[Unique]) -> tuple[DataFrame, dict[str, bool]]:
+def repeated_values(tables: Tables, tests: Sequence[Unique]) -> tuple[DataFrame, dict[str, bool]]:
     """Return the offending values (`test_name`, `key_value`, `row_count`) and whether each test passed."""
     failures = stack_rows(
-        test.rows.groupBy(F.expr(f"{quoted(test.column)} AS value"))
+        tables[test.table]
+        .groupBy(F.expr(f"{quoted(test.column)} AS value"))
         .count()
         .where("value IS NOT NULL AND count > 1")
         .selectExpr(f"{literal(test.name)} AS test_name", "string(value) AS key_value", "count AS row_count")
@@ -49,39 +52,40 @@ def repeated_values(tests: Sequence[Unique]) -> tuple[DataFrame, dict[str, bool]
     )
     tallies = {f"test_{number}": f"count_if(test_name = {literal(test.name)})" for number, test in enumerate(tests)}
     failures, measured = Stage("repeated-values").save(failures, **tallies)
-    passed = {}
-    for test, tally in zip(tests, tallies):
-        passed[test.name] = measured[tally] == 0
-        if passed[test.name]:
-            log.info("PASS unique %s", test.name)
+    repeated = {test.name: measured[tally] for test, tally in zip(tests, tallies)}
+    for name, values in repeated.items():
+        if values:
+            log.warning("FAIL unique %s: %d values are repeated", name, values)
         else:
-            log.warning("FAIL unique %s: %d values are repeated", test.name, measured[tally])
-    return failures, passed
+            log.info("PASS unique %s", name)
+    return failures, {name: values == 0 for name, values in repeated.items()}
 
 
-def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Test every column for nulls: `table_name`, `column_name`, `row_count`, `null_count`, `passed`."""
+def null_counts(tables: Tables) -> DataFrame:
+    """Test every column for nulls: `table_name`, `column_name`, `row_count`, `null_count` and `passed`."""
 
-    def counted(name: str, rows: DataFrame) -> DataFrame:
-        nulls = ", ".join(f"{literal(column)}, count(*) - count({quoted(column)})" for column in rows.columns)
-        totals = rows.selectExpr(f"{literal(name)} AS table_name", "count(*) AS row_count", f"map({nulls}) AS nulls")
-        return totals.selectExpr("table_name", "row_count", "explode(nulls) AS (column_name, null_count)")
+    def counted(table: str, rows: DataFrame) -> DataFrame:
+        columns = [
+            struct_of(column_name=literal(name), row_count="count(*)", null_count=f"count_if({quoted(name)} IS NULL)")
+            for name in rows.columns
+        ]
+        totals = rows.selectExpr(f"{array_of(columns)} AS columns")
+        return totals.selectExpr(f"{literal(table)} AS table_name", "inline(columns)")
 
-    counts = stack_rows(counted(name, rows) for name, rows in tables.items())
-    return counts.selectExpr("table_name", "column_name", "row_count", "null_count", "null_count = 0 AS passed")
+    counts = stack_rows(counted(table, rows) for table, rows in tables.items())
+    return counts.selectExpr("*", "null_count = 0 AS passed")
 
 
 def unaccepted_values(rows: DataFrame, accepted: Mapping[str, Sequence[str]], keep: Sequence[str] = ()) -> DataFrame:
     """Return `keep`, `field_name` and `bad_value` for every non-null value outside its column's list."""
-    outside = ", ".join(
-        f"{literal(name)}, if({quoted(name)} IN ({', '.join(map(literal, values))}), NULL, {quoted(name)})"
+    tested = [
+        struct_of(field_name=literal(name), bad_value=f"if({is_in(quoted(name), values)}, NULL, {quoted(name)})")
         for name, values in accepted.items()
-    )
-    tested = rows.selectExpr(*keep, f"stack({len(accepted)}, {outside}) AS (field_name, bad_value)")
-    return tested.where("bad_value IS NOT NULL")
+    ]
+    return rows.selectExpr(*keep, f"inline({array_of(tested)})").where("bad_value IS NOT NULL")
 
 
-def orphan_counts(tests: Sequence[RefersTo]) -> DataFrame:
+def orphan_counts(tables: Tables, tests: Sequence[RefersTo]) -> DataFrame:
     """Return `test_name`, `checked_rows`, `null_rows`, `orphan_rows` and `orphan_keys` for each test.
 
     Both sides are reduced to one row per value before they meet, so frequent values cost nothing extra.
@@ -89,14 +93,19 @@ def orphan_counts(tests: Sequence[RefersTo]) -> DataFrame:
 
     def counted(test: RefersTo) -> DataFrame:
         value = f"{quoted(test.column)} AS value"
-        both = test.rows.selectExpr(value, "1 AS uses").union(test.parent.selectExpr(value, "0 AS uses"))
-        values = both.groupBy("value").agg(F.expr("sum(uses) AS uses"), F.expr("min(uses) = 1 AS orphaned"))
-        return values.selectExpr(
-            f"{literal(test.name)} AS test_name",
-            "coalesce(sum(uses) FILTER (WHERE value IS NOT NULL), 0) AS checked_rows",
-            "coalesce(sum(uses) FILTER (WHERE value IS NULL), 0) AS null_rows",
-            "coalesce(sum(uses) FILTER (WHERE value IS NOT NULL AND orphaned), 0) AS orphan_rows",
-            "count(value) FILTER (WHERE orphaned) AS orphan_keys",
+        return (
+            tables[test.table]
+            .selectExpr(value, "1 AS uses")
+            .union(tables[test.parent].selectExpr(value, "0 AS uses"))
+            .groupBy("value")
+            .agg(F.expr("sum(uses) AS uses"), F.expr("min(uses) = 1 AS orphaned"))
+            .selectExpr(
+                f"{literal(test.name)} AS test_name",
+                "coalesce(sum(uses) FILTER (WHERE value IS NOT NULL), 0) AS checked_rows",
+                "coalesce(sum(uses) FILTER (WHERE value IS NULL), 0) AS null_rows",
+                "coalesce(sum(uses) FILTER (WHERE value IS NOT NULL AND orphaned), 0) AS orphan_rows",
+                "count(value) FILTER (WHERE orphaned) AS orphan_keys",
+            )
         )
 
     return stack_rows(map(counted, tests))

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.skew import hot_keys, salted_join
+from tierflow.operators.skew import HotKeys, hot_keys, salted_join
 from tierflow.sources.scratch import Stage, materialize
 
 _CELLS_PER_DEVIATION = 12
@@ -21,73 +21,92 @@ def cluster_points(points: DataFrame, key: str, k: int, tolerance: float) -> Dat
     Adds `cluster_no` (from 1), `centre_x` and `centre_y`. Every point belongs to its nearest centre, and
     every centre lies within `tolerance` of the mean of its points.
 
-    First centres are chosen on a coarse grid summary of each key, whose size does not grow with its
-    points. Lloyd's iterations then run over all points as a join and an aggregation.
+    First centres are chosen on a coarse grid summary of each key. Lloyd's iterations then run over all
+    points as a join and an aggregation. Each lowers the sum of squared distances, so they come to an end.
     """
+    if k < 1 or tolerance <= 0:
+        raise ValueError("k and the tolerance must be positive")
     points = materialize(points, "points")
     hot = hot_keys(points, [key])
+    seed_schema = points.select(key, "x", "y").schema
+    seeds = _grid_summary(points, key, hot).groupBy(key).applyInPandas(_seeding(key, k), seed_schema)
+
+    stage = Stage("centres")
+    centres, _ = stage.save(seeds.groupBy(key).agg(F.expr(f"{_centre_list('x', 'y')} AS centres")))
+    while True:
+        moved = _moved_centres(_assigned(points, centres, key, hot), key, tolerance)
+        centres, measured = stage.save(moved, unsettled="count_if(NOT settled)")
+        if not measured["unsettled"]:
+            return _assigned(points, centres, key, hot)
 
-    def assigned_to(centres: DataFrame) -> DataFrame:
-        distances = "transform(centres, (c, i) -> struct(hypot(x - c.x, y - c.y), i + 1 AS number, c.x, c.y))"
-        nearest = salted_join(points, centres, [key], hot).selectExpr(*points.columns, f"array_min({distances}) AS c")
-        return nearest.selectExpr(*points.columns, "c.number AS cluster_no", "c.x AS centre_x", "c.y AS centre_y")
 
+def _grid_summary(points: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """The mean `x` and `y` and the `weight` of the points in each grid cell.
+
+    Cells widen with the distance from the key's mean, so their number grows only with the logarithm of the
+    number of points, and far outliers do not blur the middle.
+    """
     extent = points.groupBy(key).agg(
-        F.expr("avg(x) AS mean_x"), F.expr("avg(y) AS mean_y"), F.expr("sqrt(var_pop(x) + var_pop(y)) + 1e-12 AS spread")
+        F.expr("avg(x) AS mean_x"),
+        F.expr("avg(y) AS mean_y"),
+        F.expr("sqrt(var_pop(x) + var_pop(y)) + 1e-12 AS deviation"),
     )
-    # Cells widen with the distance from the mean, so far outliers neither add many nor blur the middle.
-    cell = [F.expr(f"floor({_CELLS_PER_DEVIATION} * asinh(({axis} - mean_{axis}) / spread))") for axis in "xy"]
-    seeds = (
+    cell = [F.expr(f"floor({_CELLS_PER_DEVIATION} * asinh(({axis} - mean_{axis}) / deviation))") for axis in "xy"]
+    return (
         salted_join(points, extent, [key], hot)
         .groupBy(key, *cell)
         .agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"), F.expr("count(*) AS weight"))
-        .select(key, "x", "y", "weight")
-        .groupBy(key)
-        .applyInPandas(_seeding(key, k), points.select(key, "x", "y").schema)
+        .selectExpr(key, "x", "y", "weight")
     )
-    stage = Stage("centres")
-    centres, _ = stage.save(seeds.groupBy(key).agg(F.expr(f"{_sorted_centres('x', 'y')} AS centres")), keys="count(*)")
-    while True:
-        means = assigned_to(centres).groupBy(key, "centre_x", "centre_y").agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
-        settled = f"max(hypot(x - centre_x, y - centre_y)) <= {tolerance}"
-        moved = means.groupBy(key).agg(
-            F.expr(f"if({settled}, {_sorted_centres('centre_x', 'centre_y')}, {_sorted_centres('x', 'y')}) AS centres"),
-            F.expr(f"{settled} AS settled"),
-        )
-        centres, measured = stage.save(moved, unsettled="count_if(NOT settled)")
-        if not measured["unsettled"]:
-            return assigned_to(centres)
 
 
-def _sorted_centres(x: str, y: str) -> str:
+def _assigned(points: DataFrame, centres: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    by_distance = "transform(centres, (c, i) -> struct(hypot(x - c.x, y - c.y), i + 1 AS number, c.x, c.y))"
+    return (
+        salted_join(points, centres, [key], hot)
+        .selectExpr(*points.columns, f"array_min({by_distance}) AS nearest")
+        .selectExpr(*points.columns, "nearest.number AS cluster_no", "nearest.x AS centre_x", "nearest.y AS centre_y")
+    )
+
+
+def _moved_centres(assigned: DataFrame, key: str, tolerance: float) -> DataFrame:
+    """Move each key's `centres` to the means of their points, unless they have `settled` close to them."""
+    means = assigned.groupBy(key, "centre_x", "centre_y").agg(F.expr("avg(x) AS x"), F.expr("avg(y) AS y"))
+    settled = f"max(hypot(x - centre_x, y - centre_y)) <= {tolerance}"
+    centres = f"if({settled}, {_centre_list('centre_x', 'centre_y')}, {_centre_list('x', 'y')})"
+    return means.groupBy(key).agg(F.expr(f"{centres} AS centres"), F.expr(f"{settled} AS settled"))
+
+
+def _centre_list(x: str, y: str) -> str:
+    """Collects one row per centre, so at most `k`."""
     return f"sort_array(collect_list(struct({x} AS x, {y} AS y)))"
 
 
 def _seeding(key: str, k: int) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """Weighted k-means++ on one key's grid cells. A closure, so executors need not import this package."""
+    """Weighted k-means++ on one key's grid cells. Closures, so that executors need not import this package."""
+
+    def squared_distances(places: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        return ((places[:, None] - centres[None]) ** 2).sum(axis=2)
+
+    def attempt(places: np.ndarray, weights: np.ndarray, random: np.random.Generator) -> np.ndarray:
+        centres, odds = np.empty((0, 2)), weights
+        while len(centres) < k and odds.sum() > 0:
+            centres = np.vstack([centres, places[random.choice(len(places), p=odds / odds.sum())]])
+            odds = weights * squared_distances(places, centres).min(axis=1)
+        for _ in range(_SEEDING_STEPS):
+            owner, before = squared_distances(places, centres).argmin(axis=1), centres
+            members = (owner == np.unique(owner)[:, None]) * weights
+            centres = members @ places / members.sum(axis=1, keepdims=True)
+            if np.array_equal(centres, before):
+                break
+        return centres
 
     def best_centres(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["x", "y"])
         places, weights = cells[["x", "y"]].to_numpy(), cells["weight"].to_numpy(float)
         random = np.random.default_rng(0)
-
-        def squares(centres: np.ndarray) -> np.ndarray:
-            return ((places[:, None] - centres[None]) ** 2).sum(axis=2)
-
-        def attempt() -> np.ndarray:
-            centres, odds = np.empty((0, 2)), weights
-            while len(centres) < k and odds.sum() > 0:
-                centres = np.vstack([centres, places[random.choice(len(places), p=odds / odds.sum())]])
-                odds = weights * squares(centres).min(axis=1)
-            for _ in range(_SEEDING_STEPS):
-                owner, before = squares(centres).argmin(axis=1), centres
-                members = (owner == np.unique(owner)[:, None]) * weights
-                centres = members @ places / members.sum(axis=1, keepdims=True)
-                if np.array_equal(centres, before):
-                    break
-            return centres
-
-        best = min((attempt() for _ in range(_SEEDING_ATTEMPTS)), key=lambda c: weights @ squares(c).min(axis=1))
+        attempts = [attempt(places, weights, random) for _ in range(_SEEDING_ATTEMPTS)]
+        best = min(attempts, key=lambda centres: weights @ squared_distances(places, centres).min(axis=1))
         return pd.DataFrame({key: cells[key].iloc[0], "x": best[:, 0], "y": best[:, 1]})
 
     return best_centres

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import name_list, quoted
+from tierflow.functions.sql import name_list, quoted
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -15,17 +15,32 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     and a retried task picks the same row. Null is a key value like any other. This is an aggregation,
     not a window: each task passes on one row per key, however many copies it has.
     """
-    return _one_per_key(rows, keys, order_by, "max")
+    chosen = rows.groupBy(*map(quoted, keys)).agg(_extreme_row("max", rows.columns, keys, order_by))
+    return _unpacked(chosen, rows.columns, keys)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Like `latest_per_key`, but keep the least row."""
-    return _one_per_key(rows, keys, order_by, "min")
+    chosen = rows.groupBy(*map(quoted, keys)).agg(_extreme_row("min", rows.columns, keys, order_by))
+    return _unpacked(chosen, rows.columns, keys)
 
 
-def _one_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], extreme: str) -> DataFrame:
-    compared = [name for name in dict.fromkeys([*order_by, *rows.columns]) if name not in keys]
-    if not compared:
-        return rows.distinct()
-    chosen = rows.groupBy(*map(quoted, keys)).agg(F.expr(f"{extreme}(struct({name_list(compared)})) AS _row"))
-    return chosen.selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in rows.columns])
+def first_arrivals(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
+    """In update mode, emit each key once and for all: its earliest row in the first batch that has the key.
+
+    `dropDuplicates` would keep an arbitrary row, and would send all copies of a row to one task.
+    """
+    # Within a stream, the current time is that of the batch, also when the batch is run again.
+    stamped = stream.selectExpr("*", "current_timestamp() AS _batch_time")
+    unseen = F.expr("min(_batch_time) = max(_batch_time) AS _unseen")
+    chosen = stamped.groupBy(*map(quoted, keys)).agg(_extreme_row("min", stream.columns, keys, order_by), unseen)
+    return _unpacked(chosen.where("_unseen"), stream.columns, keys)
+
+
+def _extreme_row(extreme: str, columns: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    compared = [name for name in dict.fromkeys([*order_by, *columns]) if name not in keys]
+    return F.expr(f"{extreme}(struct({name_list(compared)})) AS _row" if compared else "count(*) AS _row")
+
+
+def _unpacked(chosen: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return chosen.selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in columns])

@@ -11,16 +11,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from tierflow.functions.text import literal, matches
+from tierflow.functions.sql import column_types, literal, matches, quoted
 from tierflow.functions.times import CLOCK_PATTERN, DATE_PATTERN
 
 TIME_FIELD = "timestamp"
 
-# True if a declared field had the wrong type, false if none had, and null if there was no document.
-WRONG_TYPE = "wrong_type"
-
 _ISO_TIME = rf"{DATE_PATTERN}T{CLOCK_PATTERN}(?:\.[0-9]{{1,6}})?"
-_STANDARD_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_raw')"
+
+# Spark puts the text of a document with any fault into this field.
+_FLAGGED = "_flagged"
+
+_STANDARD_JSON = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_FLAGGED}'
+)"""
 
 
 @dataclass(frozen=True)
@@ -35,22 +38,35 @@ class Document:
 
         Asking for fewer fields is faster, since the parser then skips the others.
         """
-        return self.inspect(messages, names, keep).drop(WRONG_TYPE)
-
-    def inspect(self, messages: DataFrame, names: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
-        """Like `parse`, with the column `WRONG_TYPE` added.
-
-        A sound message is parsed once. Only those that Spark flags get a second look, because it can
-        return the first fields of a cut-off document, and gives up a whole list for one bad element.
-        The result comes from a generator, so the optimizer cannot copy the parser into later filters.
-        """
-        wanted = {name: self.fields[name] for name in names or self.fields}
-        declared = ", ".join(f"{name} {data_type}" for name, data_type in wanted.items())
-        fields = ", ".join(f"{_field(name, data_type)} AS {name}" for name, data_type in wanted.items())
-        complete = f"doc._raw IS NULL OR {_from_json('doc._raw', '_raw string')}._raw IS NULL"
-        record = f"if(doc IS NOT NULL AND ({complete}), struct({fields}, doc._raw IS NOT NULL AS {WRONG_TYPE}), NULL)"
-        document = _from_json("value", f"{declared}, _raw string")
-        return messages.selectExpr(*keep, f"inline_outer(transform(array({document}), doc -> {record}))")
+        return self._parsed(messages, names or list(self.fields), keep)
+
+    def inspect(self, messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+        """Like `parse`, and tell whether a message that is not blank is `malformed` or has a `wrong_type`."""
+        faults = ["_malformed AS malformed", f"{_FLAGGED} IS NOT NULL AND NOT _malformed AS wrong_type"]
+        return self._parsed(messages, list(self.fields), keep, *faults)
+
+    def _parsed(self, messages: DataFrame, names: Sequence[str], keep: Sequence[str], *extra: str) -> DataFrame:
+        """A sound message is parsed once. Flagged ones get a second look, as Spark keeps part of a cut-off text."""
+        document = _from_json("value", column_types({name: self.fields[name] for name in names} | {_FLAGGED: "string"}))
+        without_fields = _from_json(_FLAGGED, f"{_FLAGGED} string")
+        fields = [f"if(_malformed, NULL, {self._field(name)}) AS {quoted(name)}" for name in names]
+        return (
+            # The fields come out of a generator, so the optimizer cannot copy the parser into later filters.
+            messages.selectExpr(*keep, f"inline_outer(array({document}))")
+            .selectExpr("*", f"{_FLAGGED} IS NOT NULL AND {without_fields}.{_FLAGGED} IS NOT NULL AS _malformed")
+            .selectExpr(*keep, *fields, *extra)
+        )
+
+    def _field(self, name: str) -> str:
+        field, data_type = quoted(name), self.fields[name]
+        if name == TIME_FIELD:
+            return f"if({matches(field, _ISO_TIME)}, try_cast({field} AS timestamp_ntz), NULL)"
+        if data_type.startswith("array<struct"):
+            # Spark gives up a whole list for one element that is no object, so such a list is read piecemeal.
+            element = _from_json("text", data_type.removeprefix("array<").removesuffix(">"))
+            texts = f"{_from_json(_FLAGGED, f'{field} array<string>')}.{field}"
+            return f"coalesce({field}, transform({texts}, text -> if(startswith(text, '{{'), {element}, NULL)))"
+        return field
 
 
 def may_mention(messages: DataFrame, word: str) -> DataFrame:
@@ -66,15 +82,3 @@ def may_mention(messages: DataFrame, word: str) -> DataFrame:
 
 def _from_json(text: str, schema: str) -> str:
     return f"from_json({text}, {literal(schema)}, {_STANDARD_JSON})"
-
-
-def _field(name: str, data_type: str) -> str:
-    """The SQL expression for one field of the parsed struct `doc`."""
-    if name == TIME_FIELD:
-        return f"if({matches(f'doc.{name}', _ISO_TIME)}, try_cast(doc.{name} AS timestamp_ntz), NULL)"
-    if data_type.startswith("array<struct"):
-        element_type = data_type.removeprefix("array<").removesuffix(">")
-        texts = f"{_from_json('doc._raw', f'{name} array<string>')}.{name}"
-        one_by_one = f"transform({texts}, text -> if(startswith(text, '{{'), {_from_json('text', element_type)}, NULL))"
-        return f"coalesce(doc.{name}, {one_by_one})"
-    return f"doc.{name}"

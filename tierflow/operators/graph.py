@@ -1,11 +1,10 @@
-"""Iterative graph algorithms made of joins and aggregations. Every pass is saved to shared storage."""
+"""Iterative graph algorithms made of joins and aggregations. Their progress is saved to shared storage."""
 
-from itertools import count
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.operators.skew import hot_keys, salted_join
+from tierflow.frames import stack_rows
+from tierflow.operators.skew import HotKeys, hot_keys, salted_join
 from tierflow.sources.scratch import Stage, materialize
 
 _WALK_STEPS_PER_SAVE = 6
@@ -40,10 +39,10 @@ def _star_steps(edges: DataFrame) -> DataFrame:
     return small.distinct()
 
 
-def _with_lowest(edges: DataFrame, hot: Column | None) -> DataFrame:
+def _with_lowest(edges: DataFrame, hot: HotKeys) -> DataFrame:
     if hot is None:
         return edges.selectExpr("*", "min(root) OVER (PARTITION BY node) AS lowest")
-    return salted_join(edges, edges.groupBy("node").agg(F.expr("min(root) AS lowest")), ["node"], hot)
+    return salted_join(edges.distinct(), edges.groupBy("node").agg(F.expr("min(root) AS lowest")), ["node"], hot)
 
 
 def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 8e-4) -> DataFrame:
@@ -59,49 +58,52 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 8e-4)
     """
     if not 0 <= damping < 1:
         raise ValueError("damping must be at least 0 and below 1")
-    flows = materialize(flows, "flows")
-    ends = flows.selectExpr("stack(2, source, weight, 0L, target, 0L, weight) AS (node, outflow, inflow)")
-    nodes, measured = Stage("nodes").save(
-        ends.groupBy("node").agg(F.expr("sum(outflow) AS outflow"), F.expr("sum(inflow) AS inflow")),
-        nodes="count(*)",
-    )
+    flows = materialize(flows.selectExpr("source AS node", "target", "weight"), "flows")
+    ends = flows.selectExpr("stack(2, node, weight, 0L, target, 0L, weight) AS (node, outflow, inflow)")
+    totals = ends.groupBy("node").agg(F.expr("sum(outflow) AS outflow"), F.expr("sum(inflow) AS inflow"))
+    nodes, graph = Stage("nodes").save(totals, nodes="count(*)")
     scores = nodes.selectExpr("*", "1D AS score")
-    if not measured["nodes"]:
+    if not graph["nodes"]:
         return scores
 
-    leaving = flows.withColumnRenamed("source", "node")
-    hot = hot_keys(leaving, ["node"])
-    moves = salted_join(leaving, nodes, ["node"], hot).selectExpr(
-        "node", "target", f"{damping}D * weight / outflow AS share"
-    )
-    # A move from each node to itself that carries nothing keeps the node and its totals in every step.
-    stays = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow", "inflow")
-    moves, size = Stage("moves").save(
-        moves.unionByName(stays, allowMissingColumns=True),
-        bytes="sum(64 + octet_length(string(node)) + octet_length(string(target)))",
-    )
+    moves, hot = _moves(flows, nodes, damping)
+    stage, jump = Stage("scores"), 1 - damping
+    while True:
+        for _ in range(_WALK_STEPS_PER_SAVE):
+            scores = _walk_step(scores, moves, hot, jump)
+        scores, walk = stage.save(
+            scores, total="sum(score)", moving="sum(if(outflow > 0, score, 0))", change="max(abs(score - before))"
+        )
+        # Dividing by the total can double the error.
+        if walk["change"] <= jump * tolerance / (2 + tolerance):
+            return scores.selectExpr("node", "outflow", "inflow", f"score / {walk['total']}D AS score")
+        # Choosing the jump that keeps the total constant removes the slowest part of the error.
+        jump = (walk["total"] - damping * walk["moving"]) / graph["nodes"]
+
+
+def _moves(flows: DataFrame, nodes: DataFrame, damping: float) -> tuple[DataFrame, HotKeys]:
+    """The `share` of its score that each `node` passes to each `target`, and the nodes with very many targets."""
+    hot = hot_keys(flows, ["node"])
+    share = f"{damping}D * weight / outflow AS share"
+    passing = salted_join(flows, nodes, ["node"], hot).selectExpr("node", "target", share)
+    # A move from each node to itself that passes nothing keeps the node and its totals in every step.
+    staying = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow", "inflow")
+    row_bytes = "64 + octet_length(string(node)) + octet_length(string(target))"
+    moves, size = Stage("moves").save(stack_rows([passing, staying]), bytes=f"sum({row_bytes})")
     if size["bytes"] <= _MAX_BROADCAST_BYTES:
         # Spark would broadcast the scores anew in every step; the moves can be reused by all of them.
-        moves, hot = F.broadcast(moves), None
-
-    stage, jump = Stage("scores"), 1 - damping
-    for step in count(1):
-        scores = (
-            salted_join(moves, scores.select("node", "score"), ["node"], hot)
-            .groupBy(F.expr("target AS node"))
-            .agg(
-                F.expr("max(outflow) AS outflow"),
-                F.expr("max(inflow) AS inflow"),
-                F.expr(f"{jump}D + sum(share * score) AS score"),
-                F.expr("max(score) FILTER (WHERE outflow IS NOT NULL) AS before"),
-            )
+        return F.broadcast(moves), None
+    return moves, hot
+
+
+def _walk_step(scores: DataFrame, moves: DataFrame, hot: HotKeys, jump: float) -> DataFrame:
+    return (
+        salted_join(moves, scores.selectExpr("node", "score"), ["node"], hot)
+        .groupBy(F.expr("target AS node"))
+        .agg(
+            F.expr("max(outflow) AS outflow"),
+            F.expr("max(inflow) AS inflow"),
+            F.expr(f"{jump}D + sum(share * score) AS score"),
+            F.expr("max(score) FILTER (WHERE outflow IS NOT NULL) AS before"),
         )
-        if step % _WALK_STEPS_PER_SAVE == 0:
-            scores, state = stage.save(
-                scores, total="sum(score)", moving="sum(if(outflow > 0, score, 0))", change="max(abs(score - before))"
-            )
-            # Dividing by the total can double the error.
-            if state["change"] <= jump * tolerance / (2 + tolerance):
-                return scores.selectExpr("node", "outflow", "inflow", f"score / {state['total']}D AS score")
-            # Choosing the jump that keeps the total constant removes the slowest part of the error.
-            jump = (state["total"] - damping * state["moving"]) / measured["nodes"]
+    )

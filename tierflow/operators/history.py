@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from tierflow.functions.text import name_list, quoted
+from tierflow.functions.sql import first_label, name_list, quoted
 from tierflow.functions.times import OPEN_END
-from tierflow.operators.merge import IS_NEW
-from tierflow.operators.running import Running, time_slice, with_running
+from tierflow.operators.dedup import latest_per_key
+from tierflow.operators.running import Running, with_running
+from tierflow.operators.skew import HotKeys
+from tierflow.sources.tables import IS_NEW
+
+_NEXT_START = {"_next_start": Running("min", "valid_from", following=True)}
+_VALID_TO = f"coalesce(_next_start, {OPEN_END}) AS valid_to"
 
 
 def snapshot_changes(current: DataFrame, history: DataFrame | None, keys: Sequence[str], updated_at: str) -> DataFrame:
@@ -16,8 +20,10 @@ def snapshot_changes(current: DataFrame, history: DataFrame | None, keys: Sequen
 
     An unseen key opens a version. An `updated_at` strictly later than the start of the key's open version
     closes that version and opens another; any other difference is ignored. Keys absent from `current`
-    stay open, and a row without a key has no history. Merging the result into `history` (None at first)
-    by key and `valid_from` completes the snapshot. `scd_id` is a hash of those columns.
+    stay open, and a row without a key has no history. Merging the result into `history` by key and
+    `valid_from` completes the snapshot; `scd_id` is a hash of those columns.
+
+    `history` is None at first. It may still hold the rows that earlier snapshots have replaced.
     """
     identity = ", ".join(f"hex(string({quoted(name)}))" for name in [*keys, updated_at])
     opened = current.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).selectExpr(
@@ -30,28 +36,48 @@ def snapshot_changes(current: DataFrame, history: DataFrame | None, keys: Sequen
     if history is None:
         return opened
 
-    kept = [name for name in opened.columns if name not in ("valid_to", IS_NEW)]
-    still_open = history.where(f"valid_to = {OPEN_END}").selectExpr(
-        *map(quoted, keys), f"struct({name_list(kept)}) AS _open"
-    )
+    unchanged = [name for name in opened.columns if name not in ("valid_to", IS_NEW)]
+    still_open = latest_per_key(history.where(f"valid_to = {OPEN_END}"), keys, ["valid_from"])
+    still_open = still_open.selectExpr(*map(quoted, keys), f"struct({name_list(unchanged)}) AS _open")
     new = f"struct({name_list(opened.columns)})"
-    closed = f"struct({', '.join(f'_open.{quoted(name)}' for name in kept)}, valid_from AS valid_to, false AS {IS_NEW})"
+    closed = f"struct(_open.*, valid_from AS valid_to, false AS {IS_NEW})"
     return (
-        opened.join(still_open, list(keys), "left")
+        opened.join(still_open.hint("merge"), list(keys), "left")
         .where("_open IS NULL OR valid_from > _open.valid_from")
         .selectExpr(f"inline(if(_open IS NULL, array({new}), array({new}, {closed})))")
     )
 
 
-def with_valid_to(versions: DataFrame, keys: Sequence[str], hot: Column | None) -> DataFrame:
+def with_valid_to(versions: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add `valid_to` to rows with one `valid_from` per version: the key's next start, or the open end."""
-    following = {"valid_to": Running(F.min, "valid_from")}
-    ended = with_running(versions, keys, [F.desc("valid_from")], following, hot, -time_slice("valid_from"))
-    return ended.withColumn("valid_to", F.expr(f"coalesce(valid_to, {OPEN_END})"))
+    followed = with_running(versions, keys, ["valid_from"], _NEXT_START, hot)
+    return followed.selectExpr("* EXCEPT (_next_start)", _VALID_TO)
 
 
-def with_version_no(versions: DataFrame, keys: Sequence[str], hot: Column | None) -> DataFrame:
-    """Number the versions of each key from 1 in the order of `valid_from`."""
-    earlier = {"version_no": Running(F.sum, "1L")}
-    counted = with_running(versions, keys, ["valid_from"], earlier, hot, time_slice("valid_from"))
-    return counted.withColumn("version_no", F.expr("int(coalesce(version_no, 0) + 1)"))
+def numbered_history(versions: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Like `with_valid_to`, with each version's `version_no`, from 1, and whether it `is_current`."""
+    neighbours = {"_earlier": Running("sum", "1L"), **_NEXT_START}
+    return with_running(versions, keys, ["valid_from"], neighbours, hot).selectExpr(
+        *map(quoted, keys),
+        "int(coalesce(_earlier, 0) + 1) AS version_no",
+        f"* EXCEPT (valid_from, {name_list([*keys, *neighbours])})",
+        "valid_from",
+        _VALID_TO,
+        "_next_start IS NULL AS is_current",
+    )
+
+
+def history_faults(history: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Add `fault`: null for a version that ends where the next begins or, as the last one, is open.
+
+    Otherwise it is `overlap`, `gap` or, if the key's last version is closed, `never_reopened`.
+    """
+    fault = first_label(
+        {
+            "overlap": "valid_to > _next_start",
+            "gap": "valid_to < _next_start",
+            "never_reopened": f"_next_start IS NULL AND valid_to IS DISTINCT FROM {OPEN_END}",
+        }
+    )
+    followed = with_running(history, keys, ["valid_from", "valid_to"], _NEXT_START, hot)
+    return followed.selectExpr("* EXCEPT (_next_start)", f"{fault} AS fault")

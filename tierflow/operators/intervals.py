@@ -1,59 +1,79 @@
-"""Rows that span a stretch of time: grouping them into sessions, and finding those that overlap."""
+"""Rows that span the time from `starts` to `ends`: uniting them into sessions, and finding those that overlap."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tierflow.functions.times import seconds_between, time_cell
-from tierflow.operators.running import Running, time_slice, with_running
+from tierflow.functions.sql import array_of
+from tierflow.functions.times import microseconds_between, seconds_between, time_cell
+from tierflow.operators.running import Running, with_running
+from tierflow.operators.skew import HotKeys, hot_keys, salted_join
 from tierflow.sources.scratch import Stage
 
-# The finest grid has cells of this width; each coarser one is `_GRID_STEP` times wider.
-_FINEST_CELL_SECONDS = 1800
-_GRID_STEP = 16
+_LENGTH = microseconds_between("starts", "ends")
+_EARLIER_END = {"_earlier_end": Running("max", "ends")}
 
+# Each level of the time grid has cells this many times wider than the one below.
+_GRID_STEP = 8
 
-def with_session_start(
-    rows: DataFrame, key: str, start: str, end: str, tie_breaker: str, gap_minutes: int, hot: Column | None
-) -> DataFrame:
-    """Add `session_start`, which identifies a row's session, and `covered_until`, the latest earlier end.
 
-    A row opens a session if it starts more than `gap_minutes` after every earlier row of its key has
-    ended. `tie_breaker` orders the rows that start in the same instant.
+def with_added_time(spans: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Add `added_microseconds`, the part of a span that no earlier one of its key covers."""
+    added = microseconds_between("greatest(starts, _earlier_end)", "ends")
+    preceded = with_running(spans, [key], ["starts"], _EARLIER_END, hot)
+    return preceded.selectExpr("* EXCEPT (_earlier_end)", f"greatest(0, {added}) AS added_microseconds")
+
+
+def condense(spans: DataFrame, key: str, gap_minutes: int) -> DataFrame:
+    """Unite the spans that start in one cell, `gap_minutes` wide, and sum up their other columns.
+
+    Such spans always share a session. However many rows a key has, it is left with at most one per cell.
     """
-    order_by, slice_no = [start, tie_breaker], time_slice(start)
-    covered = with_running(rows, [key], order_by, {"covered_until": Running(F.max, end)}, hot, slice_no)
-    own_start = f"if({start} <= covered_until + INTERVAL {gap_minutes} MINUTES, NULL, {start})"
-    opened = with_running(covered, [key], order_by, {"session_start": Running(F.max, own_start)}, hot, slice_no)
-    return opened.withColumn("session_start", F.expr(f"coalesce({own_start}, session_start)"))
+    amounts = [name for name in spans.columns if name not in (key, "starts", "ends")]
+    united = ["min(starts) AS starts", "max(ends) AS ends", *[f"sum({name}) AS {name}" for name in amounts]]
+    cell = F.expr(f"{time_cell('starts', gap_minutes * 60_000_000)} AS _cell")
+    return spans.groupBy(key, cell).agg(*map(F.expr, united)).drop("_cell")
 
 
-def overlapping_pairs(rows: DataFrame, key: str, row_id: str, start: str, end: str) -> DataFrame:
-    """Return `key`, `low_id`, `high_id` and `overlap_seconds` for rows of one key that overlap in time.
+def by_session(spans: DataFrame, key: str, gap_minutes: int) -> GroupedData:
+    """Group spans into sessions. A new one begins more than `gap_minutes` after all earlier spans have ended.
 
-    Rows must end after they start; those that merely touch do not overlap. Two rows overlap exactly if
-    one starts within the other. So each row is entered into the cells of a time grid that it covers, and
-    meets only the rows that start in those cells. That splits a busy key by time and finds every pair
-    once. Long rows use coarser grids, so none is entered more than 17 times.
+    One task sorts all spans of a key, so they should have been through `condense`.
     """
-    length = f"bigint({end} - {start}) + 1"
-    level = f"greatest(0, int(ceil(log({_GRID_STEP}, ({length}) / {_FINEST_CELL_SECONDS}))) - 1)"
-    spans, measured = Stage("intervals").save(
-        rows.selectExpr(key, f"{row_id} AS id", f"{start} AS starts", f"{end} AS ends", f"{level} AS level"),
-        levels="bit_or(shiftleft(1, level))",
+    reach = f"make_interval(0, 0, 0, 0, 0, {gap_minutes}, {_LENGTH} * 0.000001)"
+    return spans.groupBy(key, F.expr(f"session_window(starts, {reach})"))
+
+
+def overlapping_pairs(spans: DataFrame, key: str, hot: HotKeys) -> DataFrame:
+    """Return `key`, `low_id`, `high_id` and `overlap_seconds` for the spans of one key that overlap.
+
+    Spans have a unique `id` and end after they start; those that merely touch do not overlap. One sorted
+    pass discards the spans that overlap nothing. Two of the others overlap exactly if one starts within the
+    other. So each is entered into a time grid whose cells are about as long as it is, and meets only the
+    spans that start in its one or two cells. That splits a busy key by time and finds every pair once.
+    """
+    neighbours = {**_EARLIER_END, "_next_start": Running("min", "starts", following=True)}
+    involved, measured = Stage("overlaps").save(
+        with_running(spans, [key], ["starts", "id"], neighbours, hot)
+        .where("_earlier_end > starts OR _next_start < ends")
+        .selectExpr(key, "id", "starts", "ends", f"int(ceil(log({_GRID_STEP}, {_LENGTH}))) AS level"),
+        levels="coalesce(bit_or(shiftleft(1, level)), 1)",
+    )
+    levels = [level for level in range(measured["levels"].bit_length()) if measured["levels"] >> level & 1]
+    first_cell, last_cell = (time_cell(time, f"bigint(pow({_GRID_STEP}, level))") for time in ("starts", "ends"))
+
+    place = [key, "level", "cell"]
+    covering = involved.selectExpr(
+        key, "level", f"explode(sequence({first_cell}, {last_cell})) AS cell", "struct(starts, id, ends) AS earlier"
     )
-    in_use = measured["levels"] or 1
-    levels = [level for level in range(in_use.bit_length()) if in_use >> level & 1]
-    width = f"{_FINEST_CELL_SECONDS} * pow({_GRID_STEP}, level)"
-    covering = spans.withColumn("cell", F.explode(F.sequence(time_cell("starts", width), time_cell("ends", width))))
-    starting = spans.withColumn("level", F.explode(F.lit(levels))).withColumn("cell", time_cell("starts", width))
+    starting = involved.selectExpr(key, "id", "starts", "ends", f"explode({array_of(levels)}) AS level")
+    starting = starting.selectExpr("*", f"{first_cell} AS cell")
     return (
-        covering.alias("a")
-        .join(starting.alias("b"), [key, "level", "cell"])
-        .where("b.starts < a.ends AND (a.starts < b.starts OR a.starts = b.starts AND a.id < b.id)")
-        .select(
+        salted_join(starting, covering, place, hot_keys(starting, place))
+        .where("(earlier.starts, earlier.id) < (starts, id) AND starts < earlier.ends")
+        .selectExpr(
             key,
-            F.expr("least(a.id, b.id) AS low_id"),
-            F.expr("greatest(a.id, b.id) AS high_id"),
-            seconds_between("b.starts", "least(a.ends, b.ends)").alias("overlap_seconds"),
+            "least(id, earlier.id) AS low_id",
+            "greatest(id, earlier.id) AS high_id",
+            f"{seconds_between('starts', 'least(ends, earlier.ends)')} AS overlap_seconds",
         )
     )

@@ -1,14 +1,12 @@
 """Deciding which incoming rows an upsert or an incremental load has to write."""
 
 from collections.abc import Iterable, Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tierflow.functions.text import quoted
-
-# Marks a row that adds a key to a table, as opposed to one that replaces a stored row.
-IS_NEW = "_is_new"
+from tierflow.functions.sql import local_time, quoted
+from tierflow.sources.tables import IS_NEW
 
 # The high-water mark of a table that holds no timestamp yet.
 BEGINNING_OF_TIME = "1900-01-01 00:00:00"
@@ -35,11 +33,11 @@ def accepted_rows(
     if stored is None:
         return incoming.selectExpr("*", f"true AS {IS_NEW}")
     known = stored.selectExpr(*map(quoted, keys), f"{quoted(version)} AS _stored_version", "true AS _stored")
-    free = "_stored_version IS NULL" if replace_undated else "_stored IS NULL"
+    is_free = "_stored_version IS NULL" if replace_undated else "_stored IS NULL"
     # Both sides have just been partitioned and sorted by key, so broadcasting one would only add a step.
     return (
         incoming.join(known.hint("merge"), list(keys), "left")
-        .where(f"{free} OR {quoted(version)} >= _stored_version")
+        .where(f"{is_free} OR {quoted(version)} >= _stored_version")
         .selectExpr(*map(quoted, incoming.columns), f"_stored IS NULL AS {IS_NEW}")
     )
 
@@ -47,8 +45,13 @@ def accepted_rows(
 def above_high_water_mark(
     incoming: DataFrame, version: str, mark: str | None, lookback: timedelta = timedelta(0)
 ) -> DataFrame:
-    """Keep the rows whose `version` is strictly later than `lookback` before `mark`, an ISO local time."""
+    """Keep the rows whose `version` is strictly later than `lookback` before `mark`, an ISO local time.
+
+    The limit is a constant, so the scan skips the files and row groups that lie behind it.
+    """
     if lookback < timedelta(0):
         raise ValueError("the lookback must not be negative")
-    limit = datetime.fromisoformat(mark) - lookback if mark else BEGINNING_OF_TIME
-    return incoming.where(f"{quoted(version)} > TIMESTAMP_NTZ '{limit}'")
+    if mark is None:
+        return incoming.where(f"{quoted(version)} > {local_time(BEGINNING_OF_TIME)}")
+    behind = f"INTERVAL {lookback // timedelta(microseconds=1)} MICROSECONDS"
+    return incoming.where(f"{quoted(version)} > {local_time(mark)} - {behind}")

@@ -2,34 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import name_list
-from tierflow.operators.running import Running, number_slice, with_running
-from tierflow.operators.skew import hot_keys, salted_join
+from tierflow.functions.sql import name_list
+from tierflow.operators.running import Running, with_running
+from tierflow.operators.skew import HotKeys, hot_keys, salted_join
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int, into: str) -> DataFrame:
-    """Keep the first `k` rows of each key, numbered from 1. Spark trims each task's rows before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn(into, position).where(f"{into} <= {k}")
+def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: str, k: int, into: str) -> DataFrame:
+    """Keep each key's first `k` rows in a SQL order, numbered from 1. Tasks trim their rows before the shuffle."""
+    position = f"row_number() OVER (PARTITION BY {name_list(keys)} ORDER BY {order_by})"
+    return rows.selectExpr("*", f"{position} AS {into}").where(f"{into} <= {k}")
 
 
 def with_rows_below(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Add `rows_below`: how many rows of the same key have a strictly smaller `value`, a non-null number.
+    """Add `rows_below`: how many rows of the same key have a strictly smaller `value`, which is never null.
 
     Null is a key value like any other. `rows` is read several times, so it should be materialized.
     """
-    counts = rows.groupBy(*keys, value).count()
-    below = _with_count_below(counts, keys, value, hot_keys(rows, keys))
+    below = _with_count_below(rows.groupBy(*keys, value).count(), keys, value, hot_keys(rows, keys))
     place = f"struct({name_list([*keys, value])}) AS _place"
     placed = rows.selectExpr("*", place)
     ties = hot_keys(placed, ["_place"])
     return salted_join(placed, below.selectExpr(place, "rows_below"), ["_place"], ties).drop("_place")
 
 
-def exact_median(counts: DataFrame, keys: Sequence[str], value: str, hot: Column | None) -> DataFrame:
+def exact_median(counts: DataFrame, keys: Sequence[str], value: str, hot: HotKeys) -> DataFrame:
     """Return the `median` of each key, the mean of the middle two for an even number of rows.
 
     `counts` has one row per key and non-null value, with its `count` and the key's `total` count.
@@ -42,6 +41,6 @@ def exact_median(counts: DataFrame, keys: Sequence[str], value: str, hot: Column
     )
 
 
-def _with_count_below(counts: DataFrame, keys: Sequence[str], value: str, hot: Column | None) -> DataFrame:
-    below = with_running(counts, keys, [value], {"rows_below": Running(F.sum, "count")}, hot, number_slice(value))
-    return below.fillna({"rows_below": 0})
+def _with_count_below(counts: DataFrame, keys: Sequence[str], value: str, hot: HotKeys) -> DataFrame:
+    counted = with_running(counts, keys, [value], {"_below": Running("sum", "count")}, hot)
+    return counted.selectExpr("* EXCEPT (_below)", "coalesce(_below, 0) AS rows_below")

@@ -1,75 +1,89 @@
 """Running aggregates in key order that stay parallel when one key holds much of the table.
 
-A window function sorts each key in one task. Here the rows of a hot key are cut into slices along the
-sort order instead. Each slice is summed up, the small summaries are accumulated, and every slice starts
-from one extra row that stands for all slices before it. Other keys take the plain window.
+A window function sorts each key in one task. Here the rows of a hot key are range-partitioned into slices
+of similar size instead. Each slice is summed up, the summaries are accumulated, and every slice starts from
+one extra row that stands for all slices before it. Other keys take the plain window.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from typing import Literal, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.times import time_cell
+from tierflow.frames import stack_rows
+from tierflow.functions.sql import name_list, quoted
+from tierflow.operators.skew import PARTS_PER_TASK, HotKeys
+from tierflow.session import parallelism
 from tierflow.sources.scratch import materialize
 
-SLICE_SECONDS = 300
+# For inputs with so few keys that each of them is too large for a task.
+EVERY_KEY = "true"
 
 
 class Running(NamedTuple):
-    """`F.min`, `F.max` or `F.sum` of a SQL expression."""
+    """An aggregate of the SQL expression `value` over the rows before a row, or over those `following` it."""
 
-    aggregate: Callable[[Column | str], Column]
+    function: Literal["min", "max", "sum"]
     value: str
+    following: bool = False
 
 
 def previous_row(*columns: str) -> Running:
-    """The given columns of the previous row, as a struct. They must begin with the ascending sort order."""
-    return Running(F.max, f"struct({', '.join(columns)})")
-
-
-def time_slice(time: str) -> Column:
-    """Slices for rows sorted by ascending time."""
-    return time_cell(time, SLICE_SECONDS)
-
-
-def number_slice(number: str) -> Column:
-    """Slices for rows sorted by an ascending number of any magnitude; each spans about 0.1% of its value."""
-    return F.expr(f"floor(1000 * signum({number}) * log1p(abs({number})))")
+    """The given columns of the previous row, as a struct. They must begin with the sort order."""
+    return Running("max", f"struct({name_list(columns)})")
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[Column | str],
-    columns: Mapping[str, Running],
-    hot: Column | None,
-    slice_no: Column,
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Mapping[str, Running], hot: HotKeys
 ) -> DataFrame:
-    """Add `columns` that aggregate the rows strictly before each row of its key; null for the first.
+    """Add `columns` that aggregate other rows of the same key; null where there are none.
 
-    `hot` selects the keys to be sliced, and `slice_no` must never fall along `order_by`.
+    `order_by` names the columns by which a key's rows ascend, nulls first.
     """
-    values = {name: F.expr(running.value) for name, running in columns.items()}
-
-    def accumulated(partition: Sequence[str], order: Sequence[Column | str]) -> dict[str, Column]:
-        before = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        return {name: running.aggregate(name).over(before) for name, running in columns.items()}
-
     if hot is None:
-        return rows.withColumns(values).withColumns(accumulated(keys, order_by))
+        windows = [_window(running, running.value, keys, order_by, name) for name, running in columns.items()]
+        return rows.selectExpr("*", *windows)
 
-    sliced = materialize(rows, "sliced").withColumns({**values, "_slice": F.when(hot, slice_no), "_real": F.lit(True)})
+    valued = rows.selectExpr("*", *[f"{running.value} AS {name}" for name, running in columns.items()])
+    valued = materialize(valued, "unsliced")
+    sliced = _in_slices(valued.where(hot), [*keys, *order_by])
     carried = (
-        sliced.where("_slice IS NOT NULL")
-        .groupBy(*keys, "_slice")
-        .agg(*[running.aggregate(name).alias(name) for name, running in columns.items()])
-        .withColumns({**accumulated(keys, ["_slice"]), "_real": F.lit(False)})
+        sliced.groupBy(*map(quoted, keys), "_slice")
+        .agg(*[F.expr(f"{running.function}({name}) AS {name}") for name, running in columns.items()])
+        .selectExpr(
+            *map(quoted, keys),
+            "_slice",
+            "true AS _carried",
+            *[_window(running, name, keys, ["_slice"], name) for name, running in columns.items()],
+        )
     )
+    windows = [
+        _window(running, name, [*keys, "_slice"], order_by, name, first="_carried") for name, running in columns.items()
+    ]
     return (
-        sliced.unionByName(carried, allowMissingColumns=True)
-        .withColumns(accumulated([*keys, "_slice"], ["_real", *order_by]))
-        .where("_real")
-        .drop("_slice", "_real")
+        stack_rows([valued.where(f"NOT ({hot})"), sliced, carried])
+        .selectExpr(*map(quoted, rows.columns), *windows, "_carried")
+        .where("_carried IS NULL")
+        .drop("_carried")
     )
+
+
+def _in_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Number the ranges of the sort order. They are written down, since Spark finds their limits by sampling."""
+    slices = PARTS_PER_TASK * parallelism(rows.sparkSession)
+    tie_breaker = F.expr(f"xxhash64({name_list(rows.columns)})")
+    ranged = rows.repartitionByRange(slices, *map(quoted, order_by), tie_breaker)
+    return materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"), "sliced")
+
+
+def _window(
+    running: Running, value: str, keys: Sequence[str], order_by: Sequence[str], into: str, first: str | None = None
+) -> str:
+    """The window expression for `running`. Rows in which the column `first` is true precede all others."""
+    order = [f"{quoted(name)} {'DESC' if running.following else 'ASC'}" for name in order_by]
+    if first:
+        order.insert(0, f"{first} DESC")
+    return f"""{running.function}({value}) OVER (
+        PARTITION BY {name_list(keys)} ORDER BY {", ".join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+    ) AS {into}"""

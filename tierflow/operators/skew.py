@@ -1,66 +1,89 @@
-"""Finding keys that are too large for one task, and joining without putting them into one."""
+"""Spreading work evenly: finding the keys that are too large for one task, and joining without giving them one."""
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import name_list
-from tierflow.session import estimated_bytes
+from tierflow.frames import estimated_bytes
+from tierflow.functions.sql import name_list, quoted
+from tierflow.session import parallelism
 
-# A key with more rows than this setting is split over many tasks.
+# A SQL condition on key columns that selects the keys to be split over many tasks; None if there are none.
+HotKeys = str | None
+
+# No key is split unless it has more rows than this setting says.
 HOT_KEY_ROWS_SETTING = "spark.tierflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only the largest keys are split. Any other key then holds less than a thousandth of the rows.
-MAX_HOT_KEYS = 1000
+# A hot key is cut into this many parts per task, since parts are dealt to tasks by a hash.
+PARTS_PER_TASK = 4
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_ROW = 24
 
+# Inputs between these sizes per core are worth spreading before they are parsed.
+_LEAST_BYTES_PER_TASK = 128 << 10
+_BYTES_PER_SCAN_TASK = 2 << 20
+
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] | None = None
-) -> Column | None:
-    """Return a condition on `keys` that holds for the very frequent ones, or None if there are none.
+def hot_keys(rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame], DataFrame] | None = None) -> HotKeys:
+    """Find the keys that hold more than one task's share of `rows`. There are fewer of them than tasks.
 
     The answer only chooses how work is spread, never a result. So it comes from a thin sample, is skipped
     for inputs that Spark knows to be small, and `rows` may be a cheaper relative of the real input, such
     as a table before deduplication. If the keys are costly to compute, `derive` does so for the sample.
     """
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    spark = rows.sparkSession
+    least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
     if derive is None:
-        rows = rows.select(*keys)
-    if estimated_bytes(rows) < limit * _BYTES_PER_ROW:
+        rows = rows.selectExpr(*map(quoted, keys))
+    if estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
         return None
-    rate = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / max(limit, 1))
+
+    rate, tasks = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / max(least_rows, 1)), parallelism(spark)
     sample = rows.sample(rate, seed=0)
     fingerprint = f"xxhash64({name_list(keys)})"
-    largest = (
+    largest = dict(
         (derive(sample) if derive else sample)
-        .groupBy(F.expr(f"{fingerprint} AS fingerprint"))
+        .rollup(F.expr(fingerprint))
         .count()
-        .where(f"count > {limit * rate}")
+        .where(f"count > {least_rows * rate}")
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(tasks)
     )
-    return F.expr(f"{fingerprint} IN ({', '.join(str(key.fingerprint) for key in largest)})") if largest else None
+    sampled_rows = largest.pop(None, 0)
+    hot = [str(key) for key, count in largest.items() if count * tasks > sampled_rows]
+    return f"{fingerprint} IN ({', '.join(hot)})" if hot else None
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: Column | None, how: str = "inner"
-) -> DataFrame:
-    """Inner or left join to a `lookup` with few rows per key, spreading the `hot` keys over all cores.
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
+    """Inner or left join to a `lookup` with few rows per key, spreading the `hot` keys over all tasks.
 
-    Rows of a hot key get a salt and its lookup rows are repeated for every salt. The salt is a hash of
-    the row, not a random number, so a task that is run again sends each row to the same place.
+    Rows of a hot key get a salt and its lookup rows are repeated for every salt. The salt is a hash of the
+    row, not a random number, so a task that is run again sends each row to the same place. Exact copies
+    of a row share their salt, so they should be collapsed first.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     if hot is None:
         return rows.join(lookup, list(keys), how)
-    salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    own_salt = F.when(hot, F.expr(f"pmod(hash({name_list(rows.columns)}), {salts})")).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    salted = rows.withColumn("_salt", own_salt)
-    return salted.join(lookup.withColumn("_salt", every_salt), [*keys, "_salt"], how).drop("_salt")
+    salts = f"if({hot}, {PARTS_PER_TASK * parallelism(rows.sparkSession)}, 1)"
+    salted = rows.selectExpr("*", f"pmod(xxhash64({name_list(rows.columns)}), {salts}) AS _salt")
+    repeated = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1L)) AS _salt")
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def gather_unless_hot(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Bring each key's rows together once for all later steps, which then need no shuffle of their own.
+
+    With hot keys the rows stay where they are, and each step pre-aggregates or splits them itself.
+    """
+    return rows.repartition(*map(quoted, keys)) if hot is None else rows
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Deal out an input whose scan would keep only a few cores busy. It is for costly work on each row."""
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _LEAST_BYTES_PER_TASK, cores)
+    return rows.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_SCAN_TASK else rows

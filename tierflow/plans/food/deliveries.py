@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.geo import VALID_POSITION, great_circle_km
+from tierflow.functions.sql import array_of, literal, struct_of
 from tierflow.functions.times import minutes_between
-from tierflow.operators.running import previous_row, time_slice, with_running
-from tierflow.operators.skew import salted_join
+from tierflow.operators.running import previous_row, with_running
+from tierflow.operators.skew import gather_unless_hot, salted_join
 from tierflow.plans.food.events import STAGE_NO, STAGES, STATUS, delivery_times, hot_fields, placed_orders
 
 # The rank of an estimated quantile is off by at most one part in this many.
@@ -19,37 +20,46 @@ def funnel(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     An order's reports are reduced to one bit per stage. Higher stages have higher bits, so an order has
     reached a stage exactly if its bits, read as a number, are at least that stage's bit.
     """
+
+    def reached(stage_no: int) -> str:
+        return f"count_if(seen >= {1 << stage_no})" if stage_no else "count(*)"
+
+    stages = [
+        struct_of(
+            stage_no=stage_no,
+            status=literal(status),
+            orders="count(*)",
+            reached=reached(stage_no),
+            reported=f"count_if(getbit(seen, {stage_no}) = 1)",
+            conversion=f"try_divide({reached(stage_no)}, {reached(stage_no - 1)})",
+        )
+        for stage_no, status in enumerate(STAGES, 1)
+    ]
     stages_seen = (
         STATUS.parse(statuses, ["order_id", "status"])
         .groupBy("order_id")
         .agg(F.expr(f"bit_or(shiftleft(1, {STAGE_NO})) AS seen"))
     )
-    reached = ["count(*)", *[f"count_if(seen >= {1 << no})" for no in range(1, len(STAGES) + 1)]]
-    stages = ", ".join(
-        f"struct({no} AS stage_no, '{status}' AS status, count(*) AS orders, {reached[no]} AS reached,"
-        f" count_if(getbit(seen, {no}) = 1) AS reported, try_divide({reached[no]}, {reached[no - 1]}) AS conversion)"
-        for no, status in enumerate(STAGES, 1)
-    )
     return (
         placed_orders(orders, "city")
         .join(stages_seen, "order_id", "left")
         .groupBy("city")
-        .agg(F.expr(f"array({stages}) AS stages"))
+        .agg(F.expr(f"{array_of(stages)} AS stages"))
         .selectExpr("city", "inline(stages)")
     )
 
 
 def estimate_accuracy(statuses: DataFrame) -> DataFrame:
     """Per status, by how many minutes deliveries took longer than the courier estimated at that point."""
-    reports = (
-        STATUS.parse(statuses, ["order_id", "status", "timestamp", "estimated_delivery_minutes"])
-        .where("status IS NOT NULL AND estimated_delivery_minutes >= 0")
-        .distinct()
+    key = ["order_id"]
+    hot = hot_fields(statuses, STATUS, key)
+    estimates = STATUS.parse(statuses, [*key, "status", "timestamp", "estimated_delivery_minutes"]).where(
+        "status IS NOT NULL AND estimated_delivery_minutes >= 0"
     )
     return (
-        salted_join(reports, delivery_times(statuses), ["order_id"], hot_fields(statuses, STATUS, ["order_id"]))
+        salted_join(gather_unless_hot(estimates, key, hot).distinct(), delivery_times(statuses), key, hot)
         .where("timestamp < delivered_at")
-        .withColumn("error", minutes_between("timestamp", "delivered_at") - F.col("estimated_delivery_minutes"))
+        .selectExpr("status", f"{minutes_between('timestamp', 'delivered_at')} - estimated_delivery_minutes AS error")
         .groupBy("status")
         .agg(
             F.expr("count(*) AS reports"),
@@ -62,40 +72,34 @@ def estimate_accuracy(statuses: DataFrame) -> DataFrame:
 
 def daily_distance(statuses: DataFrame) -> DataFrame:
     """The kilometres that each partner covered per day between successive positions on the same order."""
-    trail = ["delivery_partner_id", "order_id"]
-    point = ["timestamp", "latitude", "longitude"]
-    points = (
-        STATUS.parse(statuses, [*trail, "timestamp", "location"])
-        .select(*trail, "timestamp", "location.*")
-        .dropna()
-        .where(VALID_POSITION)
-        .distinct()
-    )
+    trail, point = ["delivery_partner_id", "order_id"], ["timestamp", "latitude", "longitude"]
     hot = hot_fields(statuses, STATUS, trail)
+    positions = STATUS.parse(statuses, [*trail, "timestamp", "location"]).selectExpr(*trail, "timestamp", "location.*")
+    points = gather_unless_hot(positions.dropna().where(VALID_POSITION), trail, hot).distinct()
     step = great_circle_km("before.latitude", "before.longitude", "latitude", "longitude")
     return (
-        with_running(points, trail, point, {"before": previous_row(*point)}, hot, time_slice("timestamp"))
+        with_running(points, trail, point, {"before": previous_row(*point)}, hot)
         .groupBy("delivery_partner_id", F.expr("date(timestamp) AS report_date"))
         .agg(
             F.expr("count(*) AS points"),
             # Counting each order's first point of the day spares the extra shuffle of a distinct count.
             F.expr("count_if(date(before.timestamp) IS DISTINCT FROM date(timestamp)) AS orders"),
-            F.coalesce(F.sum(step), F.lit(0.0)).alias("distance_km"),
+            F.expr(f"coalesce(sum({step}), 0) AS distance_km"),
         )
     )
 
 
 def duration_percentiles(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of each city's minutes from order to delivery."""
+    minutes = minutes_between("timestamp", "delivered_at")
     return (
         placed_orders(orders, "city", "timestamp")
         .join(delivery_times(statuses), "order_id")
         .where("delivered_at > timestamp")
-        .withColumn("minutes", minutes_between("timestamp", "delivered_at"))
         .groupBy("city")
         .agg(
             F.expr("count(*) AS deliveries"),
-            F.expr(f"percentile_approx(minutes, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"),
+            F.expr(f"percentile_approx({minutes}, array(0.5, 0.9, 0.99), {_QUANTILE_ACCURACY}) AS quantiles"),
         )
         .selectExpr("city", "deliveries", "quantiles[0] AS p50", "quantiles[1] AS p90", "quantiles[2] AS p99")
     )

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierflow.functions.sql import case_when, literal
 from tierflow.operators.dedup import earliest_per_key
 from tierflow.operators.documents import Document, may_mention
-from tierflow.operators.skew import hot_keys
+from tierflow.operators.skew import HotKeys, hot_keys, spread_if_small
 from tierflow.sources.topics import FolderTopics
 
 # The declared fields of the four kinds of event.
@@ -79,16 +80,18 @@ ACTION_TYPES = ("RATING", "REVIEW", "COMPLAINT", "CANCELLATION")
 COMPLAINT_CATEGORIES = ("LATE_DELIVERY", "WRONG_ORDER", "COLD_FOOD")
 CANCELLATION_REASONS = ("LONG_WAIT", "CHANGED_MIND", "PAYMENT_ISSUE")
 
+RATING_FIELDS = ("food_rating", "delivery_rating")
+RATING_RANGE = "BETWEEN 1 AND 5"
+
 # When an action carries each of its optional fields.
 ACTION_CARRIES = {
-    "food_rating": "action_type IN ('RATING', 'REVIEW')",
-    "delivery_rating": "action_type IN ('RATING', 'REVIEW')",
+    **dict.fromkeys(RATING_FIELDS, "action_type IN ('RATING', 'REVIEW')"),
     "complaint_category": "action_type = 'COMPLAINT'",
     "cancellation_reason": "action_type = 'CANCELLATION'",
 }
 
 # The number, from 1, of the stage that `status` names; null for any other text.
-STAGE_NO = "CASE status " + " ".join(f"WHEN '{name}' THEN {no}" for no, name in enumerate(STAGES, 1)) + " END"
+STAGE_NO = case_when({f"status = {literal(stage)}": number for number, stage in enumerate(STAGES, 1)})
 
 
 @dataclass(frozen=True)
@@ -118,6 +121,11 @@ def archived_topics(data_dir: str, published_before: datetime | None = None) ->
     return FolderTopics(data_dir, ".parquet", published_before)
 
 
+def messages_to_parse(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
+    """The archived messages of each feed, spread so that even a small topic is parsed on all cores."""
+    return [spread_if_small(feed.archived(spark, data_dir)) for feed in feeds]
+
+
 def placed_orders(order_messages: DataFrame, *fields: str) -> DataFrame:
     """`order_id` and `fields` of each order, from its first message; later ones are retries or reused ids."""
     parsed = ORDER.parse(order_messages, ["order_id", *fields], keep=["message_id"]).where("order_id IS NOT NULL")
@@ -136,6 +144,6 @@ def delivery_times(status_messages: DataFrame) -> DataFrame:
     return timed.groupBy("order_id").agg(F.expr("min(timestamp) AS delivered_at"))
 
 
-def hot_fields(messages: DataFrame, document: Document, fields: Sequence[str]) -> Column | None:
+def hot_fields(messages: DataFrame, document: Document, fields: Sequence[str]) -> HotKeys:
     """`hot_keys` for fields of raw messages. Only the sampled messages are parsed."""
     return hot_keys(messages.select("value"), fields, derive=lambda sample: document.parse(sample, fields))

@@ -7,11 +7,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from tierflow.frames import small_frame
+from tierflow.operators.skew import spread_if_small
 from tierflow.plans.food.events import FEEDS
-from tierflow.plans.food.models import GOLD_MODELS, SILVER_MODELS
-from tierflow.session import in_parallel, small_frame
+from tierflow.plans.food.models import GOLD_MODELS, GOLD_VIEWS, SILVER_MODELS
+from tierflow.session import in_parallel
 from tierflow.sources.topics import Topics
-from tierflow.sources.warehouse import LAYERS, Description, Warehouse
+from tierflow.sources.warehouse import LAYERS, Description, Warehouse, in_layer_order
 
 log = logging.getLogger(__name__)
 
@@ -32,11 +34,9 @@ class FoodJob:
 
         `only` limits the run to the named tables and those they are built from.
         """
-        if not set(layers) <= set(LAYERS):
-            raise ValueError(f"layers must be among {LAYERS}, not {list(layers)}")
         needed = self._with_sources(only)
         counts = {}
-        for layer in (layer for layer in LAYERS if layer in layers):
+        for layer in in_layer_order(layers):
             names = [name for name in self.table_names(layer) if name in needed]
             step = self._drain if layer == "bronze" else partial(self._build, layer)
             for name, rows in zip(names, in_parallel(self.warehouse.spark, step, names)):
@@ -86,7 +86,12 @@ class FoodJob:
         if not source.exists:
             log.warning("%s does not exist, so %s is not built", model.source, name)
             return None
-        return self._replace(layer, name, model.build(source.read()), model.description)
+        rows = spread_if_small(source.read()) if layer == "silver" else source.read()
+        written = self._replace(layer, name, model.build(rows), model.description)
+        for view in GOLD_VIEWS:
+            if view.source == name and self.warehouse.catalog is not None:
+                view.define(self.warehouse)
+        return written
 
     def _replace(self, layer: str, name: str, rows: DataFrame, description: Description) -> int:
         written = self.warehouse.replace_table(layer, name, rows, description).count()

@@ -11,7 +11,28 @@ from pyspark.sql import DataFrame
 from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.documents import Document
 from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES
-from tierflow.sources.warehouse import Description
+from tierflow.sources.warehouse import Description, Warehouse
+
+# The columns of the gold tables, in the order that their readers expect.
+GOLD_COLUMNS = {
+    "dim_restaurant": (
+        "restaurant_id restaurant_name average_prep_time_minutes rating total_reviews is_accepting_orders"
+        " update_type update_timestamp"
+    ).split(),
+    "fact_orders": (
+        "order_id customer_id restaurant_id city cuisine_type total_amount subtotal taxes delivery_fee"
+        " order_timestamp payment_method"
+    ).split(),
+    "fact_order_items": "order_id item_id item_name price quantity total order_timestamp".split(),
+    "fact_delivery_status": (
+        "order_id delivery_partner_id delivery_partner_name status status_timestamp latitude longitude"
+        " estimated_delivery_minutes"
+    ).split(),
+    "fact_customer_actions": (
+        "order_id customer_id action_type action_timestamp food_rating delivery_rating complaint_category"
+        " cancellation_reason"
+    ).split(),
+}
 
 _ORDER_TIMES = ("timestamp AS order_timestamp", "date(timestamp) AS order_date")
 
@@ -82,28 +103,6 @@ def _flattened(raw: DataFrame, document: Document, *derived: str) -> DataFrame:
     return document.parse(raw).selectExpr(*plain, *derived)
 
 
-# The columns of the gold tables, in the order that their readers expect.
-GOLD_COLUMNS = {
-    "dim_restaurant": (
-        "restaurant_id restaurant_name average_prep_time_minutes rating total_reviews is_accepting_orders"
-        " update_type update_timestamp"
-    ).split(),
-    "fact_orders": (
-        "order_id customer_id restaurant_id city cuisine_type total_amount subtotal taxes delivery_fee"
-        " order_timestamp payment_method"
-    ).split(),
-    "fact_order_items": "order_id item_id item_name price quantity total order_timestamp".split(),
-    "fact_delivery_status": (
-        "order_id delivery_partner_id delivery_partner_name status status_timestamp latitude longitude"
-        " estimated_delivery_minutes"
-    ).split(),
-    "fact_customer_actions": (
-        "order_id customer_id action_type action_timestamp food_rating delivery_rating complaint_category"
-        " cancellation_reason"
-    ).split(),
-}
-
-
 @dataclass(frozen=True)
 class Model:
     """A table named after the function that builds it from `source`, a table of the layer below."""
@@ -120,6 +119,22 @@ class Model:
         return Description(self.build.__doc__ or "")
 
 
+@dataclass(frozen=True)
+class View:
+    """The rows of the gold table `source` that meet `condition`. It stores none, so it follows every rebuild."""
+
+    name: str
+    source: str
+    condition: str
+
+    def define(self, warehouse: Warehouse) -> None:
+        source = warehouse.catalog_name("gold", self.source)
+        warehouse.create_view("gold", self.name, f"SELECT * FROM {source} WHERE {self.condition}")
+
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        return warehouse.spark.table(warehouse.catalog_name("gold", self.name))
+
+
 SILVER_MODELS = (
     Model(orders, ORDERS.bronze_table),
     Model(order_items, ORDERS.bronze_table),
@@ -135,3 +150,6 @@ GOLD_MODELS = (
     Model(fact_delivery_status, "delivery_status"),
     Model(fact_customer_actions, "customer_actions"),
 )
+
+DELIVERED_STATUS = View("delivered_status", "fact_delivery_status", "status = 'DELIVERED'")
+GOLD_VIEWS = (DELIVERED_STATUS,)

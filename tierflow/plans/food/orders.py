@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.frames import stack_rows
+from tierflow.functions.sql import array_of, first_label, literal
 from tierflow.functions.times import minutes_between
 from tierflow.operators.asof import asof_join
-from tierflow.operators.checks import stack_rows
 from tierflow.operators.documents import Document, may_mention
 from tierflow.plans.food.events import ACTION, ORDER, RESTAURANT_UPDATE, STAGES, STATUS, hot_fields, placed_orders
 from tierflow.sources.warehouse import Description
@@ -33,7 +34,7 @@ def event_log(orders: DataFrame, statuses: DataFrame, actions: DataFrame) -> Dat
         return (
             document.parse(messages, fields, keep=["message_id"])
             .where("order_id IS NOT NULL")
-            .selectExpr(f"'{source}'", "message_id", "order_id", kind or "'ORDERED'", actor, "timestamp")
+            .selectExpr(literal(source), "message_id", "order_id", kind or "'ORDERED'", actor, "timestamp")
             .toDF(*EVENT_LOG_DESCRIPTION.columns)
         )
 
@@ -48,11 +49,11 @@ def event_log(orders: DataFrame, statuses: DataFrame, actions: DataFrame) -> Dat
 
 def lifecycle(orders: DataFrame, statuses: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per order with the first time of each stage, its outcome, and whether stages ran backwards."""
-    milestones = [f"{stage.lower()}_at" for stage in STAGES]
+    milestones = {f"{stage.lower()}_at": f"min(timestamp) FILTER (WHERE status = {literal(stage)})" for stage in STAGES}
     reached = (
         STATUS.parse(statuses, ["order_id", "status", "timestamp"])
         .groupBy("order_id")
-        .agg(*[F.expr(f"min(timestamp) FILTER (WHERE status = '{stage}') AS {at}") for stage, at in zip(STAGES, milestones)])
+        .agg(*[F.expr(f"{first_time} AS {name}") for name, first_time in milestones.items()])
     )
     cancelled = (
         ACTION.parse(may_mention(actions, "CANCELLATION"), ["order_id", "action_type", "timestamp"])
@@ -60,33 +61,34 @@ def lifecycle(orders: DataFrame, statuses: DataFrame, actions: DataFrame) -> Dat
         .groupBy("order_id")
         .agg(F.expr("min(timestamp) AS cancelled_at"))
     )
-    outcome = "CASE WHEN delivered_at IS NOT NULL THEN 'delivered' WHEN cancelled_at IS NOT NULL THEN 'cancelled' ELSE 'open' END"
-    known_times = f"array_compact(array({', '.join(milestones)}))"
+    outcomes = {"delivered": "delivered_at IS NOT NULL", "cancelled": "cancelled_at IS NOT NULL"}
+    known_times = f"array_compact({array_of(milestones)})"
     return (
         placed_orders(orders, "restaurant_id", "timestamp")
         .withColumnRenamed("timestamp", "ordered_at")
         .join(reached, "order_id", "left")
         .join(cancelled, "order_id", "left")
-        .select(
+        .selectExpr(
             "*",
-            F.expr(f"{outcome} AS outcome"),
-            minutes_between("ordered_at", "delivered_at").alias("delivery_minutes"),
-            F.expr(f"{known_times} != sort_array({known_times}) AS out_of_order"),
+            f"{first_label(outcomes, otherwise='open')} AS outcome",
+            f"{minutes_between('ordered_at', 'delivered_at')} AS delivery_minutes",
+            f"{known_times} != sort_array({known_times}) AS out_of_order",
         )
     )
 
 
 def with_restaurant_state(orders: DataFrame, updates: DataFrame, *fields: str) -> DataFrame:
     """Each order, with `fields`, and the last state that its restaurant had announced by the order's time."""
-    states = RESTAURANT_UPDATE.parse(updates, ["restaurant_id", "timestamp", *RESTAURANT_STATE], keep=["message_id"])
-    hot = hot_fields(orders.select("value").union(updates.select("value")), ORDER, ["restaurant_id"])
-    placed = placed_orders(orders, "restaurant_id", "timestamp", *fields)
-    return asof_join(placed, states, "restaurant_id", "timestamp", "timestamp", "state", hot).selectExpr(
+    key = "restaurant_id"
+    states = RESTAURANT_UPDATE.parse(updates, [key, "timestamp", *RESTAURANT_STATE], keep=["message_id"])
+    hot = hot_fields(orders.select("value").union(updates.select("value")), ORDER, [key])
+    placed = placed_orders(orders, key, "timestamp", *fields)
+    return asof_join(placed, states, key, "timestamp", "timestamp", hot).selectExpr(
         "order_id",
-        "restaurant_id",
+        key,
         "timestamp AS order_timestamp",
         *fields,
-        "state.timestamp AS update_timestamp",
-        *[f"state.{name}" for name in RESTAURANT_STATE],
-        "state.is_accepting_orders IS FALSE AS while_closed",
+        "nearest.timestamp AS update_timestamp",
+        *[f"nearest.{name}" for name in RESTAURANT_STATE],
+        "nearest.is_accepting_orders IS FALSE AS while_closed",
     )

@@ -2,50 +2,71 @@
 
 import logging
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import name_list, quoted
+from tierflow.functions.money import cents
+from tierflow.functions.sql import name_list, quoted, struct_of
 from tierflow.operators.documents import Document
-from tierflow.plans.food.events import ACTION_CARRIES, ORDER
+from tierflow.plans.food.events import ACTION_CARRIES, ORDER, ORDERS, Feed
 from tierflow.sources.topics import Topics
 
 log = logging.getLogger(__name__)
 
-TAX_RATE = "0.05"
+TAX_RATE = Decimal("0.05")
 
-_CART_HEADER = (
-    "customer_id, restaurant_id, restaurant_name, cuisine_type, city, ordered_at AS timestamp,"
-    " delivery_address, payment_method"
-)
+# One row per line of a checked-out cart. Every line also carries the header of its order.
+CART_SCHEMA = """
+    order_id string, line_no int, item_name string, quantity int, price double, customer_id string,
+    restaurant_id string, restaurant_name string, cuisine_type string, city string, ordered_at timestamp_ntz,
+    delivery_fee double, payment_method string, delivery_address struct<street: string, city: string, zip: string>
+"""
 
 # Null fields are left out, and times keep their microseconds, which Spark's default format would cut.
 _JSON_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def publish_carts(cart_lines: DataFrame, topics: Topics, topic: str = ORDERS.topic) -> int:
+    """Send one order message, without a key, for each cart. Returns their number once all are stored."""
+    return publish(priced_orders(cart_lines), topics, topic)
+
+
+def publish_events(records: DataFrame, topics: Topics, feed: Feed, key_field: str | None = None) -> int:
+    """Send typed records as messages of `feed`. Columns that its document does not declare stay beside it."""
+    beside = [name for name in records.columns if name not in feed.document.fields]
+    return publish(outgoing_events(records, feed.document), topics, feed.topic, key_field, beside)
+
+
 def priced_orders(cart_lines: DataFrame) -> DataFrame:
     """Assemble each cart into an order record with line totals, subtotal, tax and grand total.
 
-    Money is decimal and every amount is rounded to cents, so the order of addition cannot matter. The
-    header comes from the cart's first line. Copies of a line are collapsed before the one shuffle; the
-    distinct lines of a cart have to meet in one task, since they make up one message.
+    Every amount, given or computed, is rounded to cents. The header comes from the cart's first line.
+    Copies of a line are collapsed before the one shuffle; the distinct lines of a cart have to meet in
+    one task, since they make up one message.
     """
-    line = f"struct(line_no, item_name, quantity, {_cents('price')} AS price)"
-    item = (
-        "struct(concat('ITEM', position + 1) AS item_id, line.item_name AS name, line.quantity AS quantity,"
-        f" line.price AS price, {_cents('line.quantity * line.price')} AS total)"
+    header = f"""struct(
+        customer_id, restaurant_id, restaurant_name, cuisine_type, city, ordered_at AS timestamp,
+        {cents("delivery_fee")} AS delivery_fee, delivery_address, payment_method
+    )"""
+    lines = f"sort_array(collect_set(struct(line_no, item_name, quantity, {cents('price')} AS price)))"
+    item = struct_of(
+        item_id="concat('ITEM', position + 1)",
+        name="line.item_name",
+        quantity="line.quantity",
+        price="line.price",
+        total=cents("line.quantity * line.price"),
     )
-    added = _cents("so_far + coalesce(item.total, 0)")
+    subtotal = f"aggregate(items.total, {cents('0')}, (so_far, total) -> {cents('so_far + coalesce(total, 0)')})"
     return (
         cart_lines.groupBy("order_id")
         .agg(
-            F.expr(f"min_by(struct({_CART_HEADER}, {_cents('delivery_fee')} AS delivery_fee), line_no) AS header"),
-            F.expr(f"transform(sort_array(collect_set({line})), (line, position) -> {item}) AS items"),
+            F.expr(f"min_by({header}, line_no) AS header"),
+            F.expr(f"transform({lines}, (line, position) -> {item}) AS items"),
         )
-        .selectExpr("order_id", "header.*", "items")
-        .selectExpr("*", f"aggregate(items, {_cents('0')}, (so_far, item) -> {added}) AS subtotal")
-        .selectExpr("*", f"{_cents(f'subtotal * {TAX_RATE}')} AS taxes")
+        .selectExpr("order_id", "header.*", "items", f"{subtotal} AS subtotal")
+        .selectExpr("*", f"{cents(f'subtotal * {TAX_RATE}')} AS taxes")
         .selectExpr("*", "subtotal + delivery_fee + taxes AS total_amount")
         .selectExpr(*ORDER.fields)
     )
@@ -62,7 +83,8 @@ def outgoing_events(records: DataFrame, document: Document) -> DataFrame:
         records = records.withColumn("location", F.expr(f"if({located}, location, NULL)"))
     records = records.dropna(how="all", subset=list(document.fields))
     if "action_type" in document.fields:
-        records = records.withColumns({name: F.expr(f"if({when}, {name}, NULL)") for name, when in ACTION_CARRIES.items()})
+        carried = {name: F.expr(f"if({belongs}, {name}, NULL)") for name, belongs in ACTION_CARRIES.items()}
+        records = records.withColumns(carried)
     return records
 
 
@@ -77,15 +99,12 @@ def publish(
     document = F.expr(f"struct({name_list(name for name in records.columns if name not in beside)})")
     key = quoted(key_field) if key_field in records.columns else "NULL"
     messages = records.select(
-        *beside, F.expr(f"binary(string({key})) AS key"), F.to_json(document, _JSON_OPTIONS).cast("binary").alias("value")
+        F.expr(f"binary(string({key})) AS key"),
+        F.to_json(document, _JSON_OPTIONS).cast("binary").alias("value"),
+        *map(quoted, beside),
     )
     observation = Observation()
     topics.write(messages.observe(observation, F.expr("count(*) AS sent")), topic)
     sent = observation.get["sent"]
     log.info("sent %d messages to %s", sent, topic)
     return sent
-
-
-def _cents(amount: str) -> str:
-    """Round to cents, halves away from zero."""
-    return f"try_cast({amount} AS decimal(26, 2))"

@@ -9,13 +9,13 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.functions.text import literal
-from tierflow.operators.checks import stack_rows
+from tierflow.frames import stack_rows
+from tierflow.functions.sql import literal
+from tierflow.operators.skew import spread_if_small
 from tierflow.plans.food import models
-from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES, Feed, archived_topics
+from tierflow.plans.food.events import FEEDS, ORDER, ORDERS, STATUSES, archived_topics
 from tierflow.plans.food.job import FoodJob
-from tierflow.plans.food.publish import outgoing_events, priced_orders, publish
-from tierflow.session import in_parallel, small_frame
+from tierflow.plans.food.publish import CART_SCHEMA, publish_carts
 from tierflow.sources.archive import read_archived
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.topics import FolderTopics
@@ -38,9 +38,7 @@ def bronze_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     job = _job(spark, data_dir)
     for published_before in (EARLIER_RUN, None, datetime.min):
         replace(job, topics=archived_topics(data_dir, published_before)).run(["bronze"])
-    tables = {name: job.warehouse.table("bronze", name) for name in job.feeds}
-    stored = [table.read().selectExpr(f"'{name}' AS table_name", "value") for name, table in tables.items() if table.exists]
-    return stack_rows(stored) if stored else small_frame(spark, [], "table_name string, value string")
+    return stack_rows(job.read("bronze", name).selectExpr(f"{literal(name)} AS table_name", "*") for name in job.feeds)
 
 
 def silver_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,42 +102,24 @@ def delivered_status_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def rebuild_facts(published_before: datetime | None) -> None:
         messages = archived_topics(data_dir, published_before).read(spark, STATUSES.archived_as)
-        facts = models.fact_delivery_status(models.delivery_status(messages))
-        warehouse.replace_table("gold", "fact_delivery_status", facts)
+        facts = models.fact_delivery_status(models.delivery_status(spread_if_small(messages)))
+        warehouse.replace_table("gold", models.DELIVERED_STATUS.source, facts)
 
     rebuild_facts(EARLIER_RUN)
-    delivered = f"SELECT * FROM {warehouse.catalog_name('gold', 'fact_delivery_status')} WHERE status = 'DELIVERED'"
-    warehouse.create_view("gold", "delivered_status", delivered)
+    models.DELIVERED_STATUS.define(warehouse)
     rebuild_facts(None)
-    return spark.table(warehouse.catalog_name("gold", "delivered_status"))
+    return models.DELIVERED_STATUS.read(warehouse)
 
 
 def published_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price the archived carts, publish them as orders, and read the messages back with their totals."""
-    topics = FolderTopics(new_folder(spark, "topics"))
-    publish(priced_orders(read_archived(spark, data_dir, "cart_lines")), topics, ORDERS.topic)
+    topics = FolderTopics(new_folder(spark, "topics").path)
+    publish_carts(read_archived(spark, data_dir, "cart_lines", CART_SCHEMA), topics)
     totals = ["subtotal", "taxes", "total_amount"]
-    sent = ORDERS.document.parse(topics.read(spark, ORDERS.topic), ["order_id", "timestamp", "items", *totals], ["value"])
-    return sent.selectExpr("order_id", "timestamp AS order_timestamp", "array_size(items) AS item_count", *totals, "value")
-
-
-def published_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Republish the archived reports, updates and actions in clean form, keyed by their ids, and read them back."""
-    topics = FolderTopics(new_folder(spark, "topics"))
-
-    def republish(feed: Feed) -> DataFrame:
-        records = feed.document.parse(feed.archived(spark, data_dir), keep=["message_id"])
-        publish(outgoing_events(records, feed.document), topics, feed.topic, feed.document.id_field, ["message_id"])
-        sent = spark.read.schema("message_id bigint, key string, value string").parquet(topics.path(feed.topic))
-        return sent.selectExpr(
-            f"{literal(feed.topic)} AS topic",
-            "message_id",
-            "key AS message_key",
-            "array_join(sort_array(json_object_keys(value)), ',') AS field_names",
-            "value",
-        )
-
-    return stack_rows(in_parallel(spark, republish, [STATUSES, RESTAURANT_UPDATES, ACTIONS]))
+    sent = ORDER.parse(topics.read(spark, ORDERS.topic), ["order_id", "timestamp", "items", *totals], keep=["value"])
+    return sent.selectExpr(
+        "order_id", "timestamp AS order_timestamp", "array_size(items) AS item_count", *totals, "value"
+    )
 
 
 def _job(spark: SparkSession, data_dir: str, with_catalog: bool = False) -> FoodJob:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.functions.money import cents
+from tierflow.functions.sql import array_of, literal, struct_of
 from tierflow.functions.times import week_start
-from tierflow.operators.baskets import frequent_pairs
+from tierflow.operators.baskets import repeated_pairs
 from tierflow.operators.ranking import top_per_key, with_rows_below
-from tierflow.plans.food.events import ACTION, ACTION_CARRIES, placed_orders
+from tierflow.plans.food.events import ACTION, ACTION_CARRIES, RATING_RANGE, placed_orders
 from tierflow.sources.scratch import Stage
 
 
@@ -20,7 +22,11 @@ def cube(orders: DataFrame) -> DataFrame:
         placed_orders(orders, *dimensions, "customer_id", "total_amount")
         # The cube copies each row eight times, so a customer's repeat orders are summed up first.
         .groupBy(*dimensions, "customer_id")
-        .agg(F.expr("count(*) AS placed"), F.expr("sum(total_amount) AS spent"), F.expr("count(total_amount) AS priced"))
+        .agg(
+            F.expr("count(*) AS placed"),
+            F.expr("sum(total_amount) AS spent"),
+            F.expr("count(total_amount) AS priced"),
+        )
         .cube(*dimensions)
         .agg(
             F.expr("int(grouping_id()) AS omitted"),
@@ -35,7 +41,7 @@ def cube(orders: DataFrame) -> DataFrame:
 
 def restaurant_scorecard(orders: DataFrame, actions: DataFrame) -> DataFrame:
     """Sales, complaints, cancellations and ratings per restaurant. An order's latest valid rating counts."""
-    is_rating = f"{ACTION_CARRIES['food_rating']} AND food_rating BETWEEN 1 AND 5"
+    is_rating = f"{ACTION_CARRIES['food_rating']} AND food_rating {RATING_RANGE}"
     feedback = (
         ACTION.parse(actions, ["order_id", "timestamp", "action_type", "food_rating"], keep=["message_id"])
         .groupBy("order_id")
@@ -89,27 +95,31 @@ def top_dishes(orders: DataFrame, per_week: int = 5) -> DataFrame:
     dishes = (
         placed_orders(orders, "city", "timestamp", "items")
         .where("city IS NOT NULL AND timestamp IS NOT NULL")
-        .select("order_id", "city", week_start("timestamp").alias("week_start"), F.inline("items"))
+        .selectExpr("order_id", "city", f"{week_start('timestamp')} AS week_start", "inline(items)")
         .where("name IS NOT NULL AND quantity > 0")
+        # Orders are partitioned by id already, so this needs no shuffle and spares that of a distinct count.
+        .groupBy("order_id", "city", "week_start", "name")
+        .agg(F.expr("sum(quantity) AS quantity"), F.expr("sum(total) AS total"))
         .groupBy("city", "week_start", F.expr("name AS item_name"))
         .agg(
             F.expr("sum(quantity) AS units"),
-            F.expr("count(DISTINCT order_id) AS orders"),
+            F.expr("count(*) AS orders"),
             F.expr("coalesce(sum(total), 0) AS item_sales"),
         )
     )
-    best = top_per_key(dishes, ["city", "week_start"], [F.desc("units"), "item_name"], per_week, "dish_rank")
+    best = top_per_key(dishes, ["city", "week_start"], "units DESC, item_name", per_week, "dish_rank")
     return best.select("city", "week_start", "dish_rank", "item_name", "units", "orders", "item_sales")
 
 
 def dish_pairs(orders: DataFrame) -> DataFrame:
     """Dishes that share at least two orders, with support, confidence and lift."""
-    pairs = frequent_pairs(placed_orders(orders, "items").select("items.name"))
+    pairs = repeated_pairs(placed_orders(orders, "items").select("items.name"))
     return pairs.withColumnsRenamed({"item_a": "dish_a", "item_b": "dish_b"})
 
 
 def customer_value(orders: DataFrame) -> DataFrame:
     """Score customers from 1 to 5 on recency, frequency and spend by the share of customers who do worse."""
+    spend = cents(f"coalesce(sum({cents('total_amount')}), 0)", digits=18)
     customers, overall = Stage("customers").save(
         placed_orders(orders, "customer_id", "timestamp", "total_amount")
         .where("customer_id IS NOT NULL AND timestamp IS NOT NULL")
@@ -117,15 +127,15 @@ def customer_value(orders: DataFrame) -> DataFrame:
         .agg(
             F.expr("unix_date(date(max(timestamp))) AS last_day"),
             F.expr("count(*) AS orders"),
-            F.expr("try_cast(coalesce(sum(try_cast(total_amount AS decimal(18, 2))), 0) AS decimal(18, 2)) AS spend"),
+            F.expr(f"{spend} AS spend"),
         ),
         customers="greatest(count(*), 1)",
         today="coalesce(max(last_day), 0)",
     )
     # The three measures are ranked in one pass. More is better in each, and spend is counted in cents.
     measures = {"recency": "last_day", "frequency": "orders", "spend": "coalesce(spend, 0) * 100"}
-    stacked = ", ".join(f"'{name}', bigint({value})" for name, value in measures.items())
-    measured = customers.selectExpr("*", f"stack({len(measures)}, {stacked}) AS (measure, value)")
+    stacked = [struct_of(measure=literal(name), value=f"bigint({value})") for name, value in measures.items()]
+    measured = customers.selectExpr("*", f"inline({array_of(stacked)})")
     score = f"int(1 + 5 * rows_below DIV {overall['customers']})"
     return (
         with_rows_below(measured, ["measure"], "value")

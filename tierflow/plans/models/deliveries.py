@@ -10,7 +10,7 @@ from tierflow.functions.geo import VALID_POSITION
 from tierflow.functions.times import minutes_between
 from tierflow.operators.clustering import cluster_points
 from tierflow.operators.documents import may_mention
-from tierflow.operators.skew import salted_join
+from tierflow.operators.skew import gather_unless_hot, salted_join
 from tierflow.plans.food.events import ACTION, STATUS, delivery_reports, delivery_times, hot_fields, placed_orders
 from tierflow.plans.food.orders import with_restaurant_state
 from tierflow.plans.models.training import Features, predict_later
@@ -55,7 +55,7 @@ def predicted_durations(orders: DataFrame, statuses: DataFrame, updates: DataFra
     delivered = (
         with_restaurant_state(orders, updates, "city", "delivery_address", "items")
         .join(delivery_times(statuses), "order_id")
-        .withColumn("delivery_minutes", minutes_between("order_timestamp", "delivered_at"))
+        .selectExpr("*", f"{minutes_between('order_timestamp', 'delivered_at')} AS delivery_minutes")
         .where(f"delivery_minutes > 0 AND delivery_minutes <= {MAX_DELIVERY_MINUTES}")
     )
     predicted = predict_later(
@@ -92,7 +92,9 @@ def complaint_risks(orders: DataFrame, statuses: DataFrame, actions: DataFrame,
         .join(journeys, "order_id")
         .where("timestamp < delivered_at")
         .join(complaints, "order_id", "left")
-        .withColumns({"complained": F.expr("action_type IS NOT NULL"), "minutes": minutes_between("timestamp", "delivered_at")})
+        .selectExpr(
+            "*", "action_type IS NOT NULL AS complained", f"{minutes_between('timestamp', 'delivered_at')} AS minutes"
+        )
     )
     predicted = predict_later(
         delivered,
@@ -109,9 +111,11 @@ def complaint_risks(orders: DataFrame, statuses: DataFrame, actions: DataFrame,
 
 def zones(orders: DataFrame, statuses: DataFrame) -> DataFrame:
     """Split the places where each city's orders are handed over into up to `ZONES_PER_CITY` compact zones."""
-    handovers = delivery_reports(statuses, "location").select("order_id", "location.*").where(VALID_POSITION)
+    key = ["order_id"]
+    hot = hot_fields(statuses, STATUS, key)
+    handovers = delivery_reports(statuses, "location").select(*key, "location.*").where(VALID_POSITION)
     points = (
-        salted_join(handovers, placed_orders(orders, "city"), ["order_id"], hot_fields(statuses, STATUS, ["order_id"]))
+        salted_join(gather_unless_hot(handovers, key, hot).distinct(), placed_orders(orders, "city"), key, hot)
         .where("city IS NOT NULL")
         .selectExpr("city", "latitude AS x", "longitude AS y")
         .distinct()

@@ -34,11 +34,10 @@ def predicted_fares(trips: DataFrame, vehicles: DataFrame, cutoff: date) -> Data
     """
     priced = completed_trips(trips, "vehicle_id", "trip_start_time", "trip_end_time", "distance_km", "fare_amount")
     priced = priced.where("distance_km > 0 AND fare_amount > 0 AND trip_end_time > trip_start_time")
-    hot = hot_keys(trips, ["vehicle_id"])
+    key = ["vehicle_id"]
+    described = salted_join(priced, newest(vehicles, "vehicle_type"), key, hot_keys(trips, key), "left")
     predicted = predict_later(
-        salted_join(priced, newest(vehicles, "vehicle_type"), ["vehicle_id"], hot, "left").withColumn(
-            "minutes", minutes_between("trip_start_time", "trip_end_time")
-        ),
+        described.selectExpr("*", f"{minutes_between('trip_start_time', 'trip_end_time')} AS minutes"),
         time="trip_start_time",
         cutoff=cutoff,
         label="ln(fare_amount)",

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.functions.sql import local_time
 from tierflow.operators.ranking import top_per_key
 from tierflow.operators.running import Running, with_running
 from tierflow.operators.skew import hot_keys, salted_join
@@ -18,9 +19,6 @@ _SEGMENTS = """stack(3,
     to_json(array(city)), 0.5D,
     '[]', 0.001D) AS (segment, weight)"""
 
-# Equally popular restaurants are ordered by a hash, so that a long tail of them can be cut into slices.
-_TIE_SLICES = 1024
-
 
 def recommend(orders: DataFrame, cutoff: date, per_customer: int = 5) -> DataFrame:
     """Recommend untried restaurants to every customer who ordered before `cutoff`.
@@ -33,7 +31,7 @@ def recommend(orders: DataFrame, cutoff: date, per_customer: int = 5) -> DataFra
     """
     history = materialize(
         placed_orders(orders, "customer_id", "restaurant_id", "city", "cuisine_type", "timestamp")
-        .where(f"customer_id IS NOT NULL AND restaurant_id IS NOT NULL AND timestamp < TIMESTAMP_NTZ '{cutoff}'")
+        .where(f"customer_id IS NOT NULL AND restaurant_id IS NOT NULL AND timestamp < {local_time(cutoff)}")
         .groupBy("customer_id", "restaurant_id")
         .agg(F.expr("count(*) AS orders"), F.expr("max(struct(timestamp, city, cuisine_type)) AS latest"))
         .select("customer_id", "restaurant_id", "orders", "latest.city", "latest.cuisine_type"),
@@ -57,7 +55,7 @@ def recommend(orders: DataFrame, cutoff: date, per_customer: int = 5) -> DataFra
         .agg(F.expr("max(taste * share) AS score"))
         .join(visits, ["customer_id", "restaurant_id"], "left_anti")
     )
-    best = top_per_key(candidates, ["customer_id"], [F.desc("score"), "restaurant_id"], per_customer, "rec_rank")
+    best = top_per_key(candidates, ["customer_id"], "score DESC, restaurant_id", per_customer, "rec_rank")
     return best.select("customer_id", "rec_rank", "restaurant_id", "score")
 
 
@@ -76,7 +74,6 @@ def _charts(restaurants: DataFrame) -> DataFrame:
     """The restaurants of each segment with their `place` by popularity and their `share` of its customers."""
     hot = hot_keys(restaurants, ["segment"])
     totals = restaurants.groupBy("segment").agg(F.expr("sum(customers) AS total"))
-    shares = salted_join(restaurants, totals, ["segment"], hot)
-    standing = F.expr(f"pmod(hash(restaurant_id), {_TIE_SLICES}) - customers * {_TIE_SLICES}")
-    ranked = with_running(shares, ["segment"], [standing, "restaurant_id"], {"ahead": Running(F.sum, "1L")}, hot, standing)
+    shares = salted_join(restaurants, totals, ["segment"], hot).selectExpr("*", "-customers AS standing")
+    ranked = with_running(shares, ["segment"], ["standing", "restaurant_id"], {"ahead": Running("sum", "1L")}, hot)
     return ranked.selectExpr("segment", "coalesce(ahead, 0) + 1 AS place", "restaurant_id", "customers / total AS share")

@@ -8,6 +8,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import DataFrame
 
+from tierflow.functions.sql import local_time
 from tierflow.sources.scratch import Stage
 
 
@@ -51,7 +52,7 @@ def predict_later(
     training examples, so it damps rare categories and fades as data grows. Without training examples
     there are no predictions.
     """
-    known = f"{time} < TIMESTAMP_NTZ '{cutoff.isoformat()}' AS known"
+    known = f"{time} < {local_time(cutoff)} AS known"
     described = examples.selectExpr(*keep, known, f"double({label}) AS label", *features.named())
     described, measured = Stage("examples").save(described, training="count_if(known)")
     if not measured["training"]:

@@ -1,15 +1,12 @@
 """Faults in food messages. The functions take raw topics: `message_id`, `published_at`, `value`."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import literal, matches
-from tierflow.functions.times import seconds_between, time_cell
-from tierflow.operators.checks import stack_rows, unaccepted_values
-from tierflow.operators.documents import WRONG_TYPE, Document
-from tierflow.operators.running import Running, with_running
+from tierflow.functions.sql import array_of, first_label, is_in, literal, struct_of
+from tierflow.functions.text import is_blank
+from tierflow.operators.checks import unaccepted_values
+from tierflow.operators.documents import Document
 from tierflow.plans.food import events
 from tierflow.plans.food.publish import TAX_RATE
 from tierflow.sources.scratch import materialize
@@ -26,7 +23,12 @@ ACCEPTED_VALUES = {
 # An amount may be off by this much, which lets rounding to cents pass.
 AMOUNT_TOLERANCE = 0.006
 
-_EVENT_TIME = Document({"timestamp": "string"}, id_field="timestamp")
+# How each amount of an order follows from the stated amounts below it.
+_ORDER_AMOUNTS = {
+    "subtotal": "aggregate(items.total, 0D, (so_far, total) -> so_far + total)",
+    "taxes": f"subtotal * {TAX_RATE}D",
+    "total_amount": "subtotal + delivery_fee + taxes",
+}
 
 
 def unknown_codes(messages: DataFrame, document: Document) -> DataFrame:
@@ -42,81 +44,52 @@ def unknown_codes(messages: DataFrame, document: Document) -> DataFrame:
 def action_field_problems(actions: DataFrame) -> DataFrame:
     """Each field that is `missing`, `unexpected` or `out_of_range` for an action of a known type."""
 
-    def problem(name: str, carried: str) -> str:
-        rated = f"WHEN {name} NOT BETWEEN 1 AND 5 THEN 'out_of_range'" if name.endswith("_rating") else ""
-        unexpected = f"WHEN NOT ({carried}) THEN if({name} IS NULL, NULL, 'unexpected')"
-        return f"CASE {unexpected} WHEN {name} IS NULL THEN 'missing' {rated} END"
+    def verdict(name: str, belongs: str) -> str:
+        problems = {"missing": f"{belongs} AND {name} IS NULL", "unexpected": f"NOT {belongs} AND {name} IS NOT NULL"}
+        if name in events.RATING_FIELDS:
+            problems["out_of_range"] = f"{name} NOT {events.RATING_RANGE}"
+        return struct_of(field_name=literal(name), problem=first_label(problems))
 
-    problems = [f"'{name}', {problem(name, carried)}" for name, carried in events.ACTION_CARRIES.items()]
+    verdicts = [verdict(name, belongs) for name, belongs in events.ACTION_CARRIES.items()]
     return (
         events.ACTION.parse(actions, ["action_type", *events.ACTION_CARRIES], keep=["message_id"])
-        .where(F.col("action_type").isin(*events.ACTION_TYPES))
-        .selectExpr("message_id", "action_type", f"stack({len(problems)}, {', '.join(problems)}) AS (field_name, problem)")
+        .where(is_in("action_type", events.ACTION_TYPES))
+        .selectExpr("message_id", "action_type", f"inline({array_of(verdicts)})")
         .where("problem IS NOT NULL")
     )
 
 
 def wrong_totals(orders: DataFrame) -> DataFrame:
     """Each stated amount that does not follow from the stated amounts below it. A null skips the rule."""
-
-    def rule(name: str, item_no: str, stated: str, expected: str) -> str:
-        return f"struct('{name}' AS rule_name, {item_no} AS item_no, {stated} AS stated, {expected} AS expected)"
-
-    per_item = f"transform(items, (item, i) -> {rule('item_total', 'i + 1', 'item.total', 'item.quantity * item.price')})"
-    per_order = [
-        rule("subtotal", "0", "subtotal", "aggregate(items, 0D, (so_far, item) -> so_far + item.total)"),
-        rule("taxes", "0", "taxes", f"subtotal * {TAX_RATE}D"),
-        rule("total_amount", "0", "total_amount", "subtotal + delivery_fee + taxes"),
+    item_rule = struct_of(
+        rule_name="'item_total'", item_no="position + 1", stated="item.total", expected="item.quantity * item.price"
+    )
+    order_rules = [
+        struct_of(rule_name=literal(name), item_no=0, stated=name, expected=expected)
+        for name, expected in _ORDER_AMOUNTS.items()
     ]
-    fields = ["order_id", "items", "subtotal", "delivery_fee", "taxes", "total_amount"]
+    rules = f"coalesce(transform(items, (item, position) -> {item_rule}), array()) || {array_of(order_rules)}"
     return (
-        events.ORDER.parse(orders, fields, keep=["message_id"])
-        .selectExpr("message_id", "order_id", f"inline(coalesce({per_item}, array()) || array({', '.join(per_order)}))")
+        events.ORDER.parse(orders, ["order_id", "items", "delivery_fee", *_ORDER_AMOUNTS], keep=["message_id"])
+        .selectExpr("message_id", "order_id", f"inline({rules})")
         .where(f"abs(stated - expected) > {AMOUNT_TOLERANCE}")
     )
 
 
 def split_usable(messages: DataFrame, document: Document) -> tuple[DataFrame, DataFrame]:
     """Return the usable messages, parsed, and the others verbatim with the first `reason` that applies."""
-    reason = f"""CASE
-        WHEN value IS NULL OR {matches("value", r"[ \t\r\n]*+")} THEN 'empty'
-        WHEN {WRONG_TYPE} IS NULL THEN 'malformed'
-        WHEN {WRONG_TYPE} THEN 'wrong_type'
-        WHEN {document.id_field} IS NULL THEN 'missing_id'
-        WHEN timestamp IS NULL THEN 'bad_timestamp' END"""
-    judged = document.inspect(messages, keep=["message_id", "value"]).selectExpr("*", f"{reason} AS reason")
-    judged = materialize(judged.withColumn("value", F.expr("if(reason IS NULL, NULL, value)")), "judged")
-    usable = judged.where("reason IS NULL").selectExpr("message_id", *document.fields)
-    return usable, judged.where("reason IS NOT NULL").select("message_id", "reason", "value")
-
-
-def lateness(topics: Mapping[str, DataFrame]) -> DataFrame:
-    """Count each topic's messages by how long after their event they were published.
-
-    A message is `overtaken` if a later event was published strictly before it. That takes a running
-    maximum over the whole topic, which is computed in slices of one hour of publishing time.
-    """
-    timed = stack_rows(
-        _EVENT_TIME.parse(messages, keep=[f"{literal(name)} AS table_name", "published_at"])
-        for name, messages in topics.items()
-    )
-    # Within one instant of publishing, earlier events come first, so they cannot overtake each other.
-    order_by = ["published_at", "timestamp"]
-    latest = {"latest_event": Running(F.max, "timestamp")}
-    band = """CASE
-        WHEN lag IS NULL THEN 'unknown'
-        WHEN lag < 0 THEN 'early'
-        WHEN lag < 60 THEN 'minute'
-        WHEN lag < 3600 THEN 'hour'
-        WHEN lag < 86400 THEN 'day'
-        ELSE 'longer' END"""
-    return (
-        with_running(timed, ["table_name"], order_by, latest, F.lit(True), time_cell("published_at", 3600))
-        .withColumn("lag", seconds_between("timestamp", "published_at"))
-        .groupBy("table_name", F.expr(f"{band} AS band"))
-        .agg(
-            F.expr("count(*) AS messages"),
-            F.expr("count_if(latest_event > timestamp) AS overtaken"),
-            F.expr("max(lag) AS max_lag_seconds"),
-        )
+    reasons = {
+        "empty": is_blank("value"),
+        "malformed": "malformed",
+        "wrong_type": "wrong_type",
+        "missing_id": f"{document.id_field} IS NULL",
+        "bad_timestamp": "timestamp IS NULL",
+    }
+    judged = materialize(
+        document.inspect(messages, keep=["message_id", "value"])
+        .selectExpr("*", f"{first_label(reasons)} AS reason")
+        .selectExpr("message_id", *document.fields, "reason", "if(reason IS NULL, NULL, value) AS value"),
+        "judged",
     )
+    usable = judged.where("reason IS NULL").selectExpr("message_id", *document.fields)
+    return usable, judged.where("reason IS NOT NULL").selectExpr("message_id", "reason", "value")

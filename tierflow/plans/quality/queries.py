@@ -2,24 +2,44 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.operators.checks import RefersTo, Unique, null_counts, orphan_counts, repeated_values, stack_rows
-from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES, Feed
-from tierflow.plans.quality import csv_lines, messages
-from tierflow.plans.ride.entities import CUSTOMERS, DRIVERS, ENTITIES, PAYMENTS, TRIPS, VEHICLES, newest
+from tierflow.frames import stack_rows
+from tierflow.functions.sql import literal
+from tierflow.operators.checks import RefersTo, Unique, null_counts, orphan_counts, repeated_values
+from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES, Feed, messages_to_parse
+from tierflow.plans.quality import arrivals, csv_lines, messages
+from tierflow.plans.ride.entities import CUSTOMERS, DRIVERS, ENTITIES, TRIPS, newest
 from tierflow.session import in_parallel
 from tierflow.sources.archive import read_archived
+from tierflow.sources.scratch import materialize
 from tierflow.sources.warehouse import Warehouse
 
+UNIQUE_KEYS = (
+    Unique("orders", "order_id"),
+    Unique("trips", "trip_id"),
+    Unique("customers", "email"),
+    Unique("drivers", "vehicle_id"),
+)
+
+FOREIGN_KEYS = (
+    RefersTo("trips", "customer_id", parent="customers"),
+    RefersTo("trips", "driver_id", parent="drivers"),
+    RefersTo("trips", "vehicle_id", parent="vehicles"),
+    RefersTo("payments", "trip_id", parent="trips"),
+    RefersTo("status", "order_id", parent="orders"),
+    RefersTo("actions", "order_id", parent="orders"),
+    RefersTo("orders", "restaurant_id", parent="restaurants"),
+)
+
 
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The values that occur more than once in a column meant to be unique. Verdicts go to the log."""
-    tests = [
-        Unique("orders.order_id", ORDERS.document.parse(ORDERS.archived(spark, data_dir), ["order_id"]), "order_id"),
-        Unique("trips.trip_id", TRIPS.archived(spark, data_dir), "trip_id"),
-        Unique("customers.email", newest(CUSTOMERS.archived(spark, data_dir), "email"), "email"),
-        Unique("drivers.vehicle_id", newest(DRIVERS.archived(spark, data_dir), "vehicle_id"), "vehicle_id"),
-    ]
-    failures, _ = repeated_values(tests)
+    tables = {
+        "orders": _parsed(spark, data_dir, ORDERS, "order_id"),
+        "trips": TRIPS.archived(spark, data_dir),
+        "customers": newest(CUSTOMERS.archived(spark, data_dir), "email"),
+        "drivers": newest(DRIVERS.archived(spark, data_dir), "vehicle_id"),
+    }
+    failures, _ = repeated_values(tables, UNIQUE_KEYS)
     return failures
 
 
@@ -30,48 +50,40 @@ def null_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows name a customer, driver, vehicle, trip, order or restaurant that does not exist."""
-
-    def ids(feed: Feed, field: str) -> DataFrame:
-        return feed.document.parse(feed.archived(spark, data_dir), [field])
-
-    trips, order_ids = TRIPS.archived(spark, data_dir), ids(ORDERS, "order_id")
-    restaurant_ids = ids(RESTAURANT_UPDATES, "restaurant_id")
-    return orphan_counts(
-        [
-            RefersTo("trips.customer_id", trips, "customer_id", CUSTOMERS.archived(spark, data_dir)),
-            RefersTo("trips.driver_id", trips, "driver_id", DRIVERS.archived(spark, data_dir)),
-            RefersTo("trips.vehicle_id", trips, "vehicle_id", VEHICLES.archived(spark, data_dir)),
-            RefersTo("payments.trip_id", PAYMENTS.archived(spark, data_dir), "trip_id", trips),
-            RefersTo("status.order_id", ids(STATUSES, "order_id"), "order_id", order_ids),
-            RefersTo("actions.order_id", ids(ACTIONS, "order_id"), "order_id", order_ids),
-            RefersTo("orders.restaurant_id", ids(ORDERS, "restaurant_id"), "restaurant_id", restaurant_ids),
-        ]
-    )
+    tables = {
+        **{entity.name: entity.archived(spark, data_dir) for entity in ENTITIES},
+        "orders": materialize(_parsed(spark, data_dir, ORDERS, "order_id", "restaurant_id"), "order-keys"),
+        "status": _parsed(spark, data_dir, STATUSES, "order_id"),
+        "restaurants": _parsed(spark, data_dir, RESTAURANT_UPDATES, "restaurant_id"),
+        "actions": _parsed(spark, data_dir, ACTIONS, "order_id"),
+    }
+    return orphan_counts(tables, FOREIGN_KEYS)
 
 
 def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event values outside the declared code lists, how often they occur and since when."""
-    return stack_rows(messages.unknown_codes(feed.archived(spark, data_dir), feed.document) for feed in FEEDS)
+    topics = _all_topics(spark, data_dir)
+    return stack_rows(messages.unknown_codes(topics[feed.archived_as], feed.document) for feed in FEEDS)
 
 
 def action_field_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of customer actions that are missing, unexpected or out of range for their type."""
-    return messages.action_field_problems(ACTIONS.archived(spark, data_dir))
+    return messages.action_field_problems(*messages_to_parse(spark, data_dir, ACTIONS))
 
 
 def wrong_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line totals, subtotals, taxes and grand totals in order messages that do not add up."""
-    return messages.wrong_totals(ORDERS.archived(spark, data_dir))
+    return messages.wrong_totals(*messages_to_parse(spark, data_dir, ORDERS))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each topic's usable messages in a table of their own, and the rest in the returned quarantine."""
-    warehouse = Warehouse.in_scratch(spark, "food")
+    warehouse, topics = Warehouse.in_scratch(spark, "food"), _all_topics(spark, data_dir)
 
     def sort_out(feed: Feed) -> DataFrame:
-        usable, refused = messages.split_usable(feed.archived(spark, data_dir), feed.document)
+        usable, refused = messages.split_usable(topics[feed.archived_as], feed.document)
         warehouse.replace_table("silver", f"usable_{feed.archived_as}", usable)
-        return refused.selectExpr(f"'{feed.archived_as}' AS table_name", "*")
+        return refused.selectExpr(f"{literal(feed.archived_as)} AS table_name", "*")
 
     refused = stack_rows(in_parallel(spark, sort_out, FEEDS))
     return warehouse.replace_table("silver", "message_quarantine", refused).read()
@@ -79,15 +91,29 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late and how far out of order each topic's events arrive."""
-    return messages.lateness({feed.archived_as: feed.archived(spark, data_dir) for feed in FEEDS})
+    return arrivals.lateness(_all_topics(spark, data_dir))
+
+
+def message_retries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's events were published more than once, and how long after their first time."""
+    return arrivals.retries(_all_topics(spark, data_dir))
+
+
+def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each topic went for more than an hour without a message."""
+    return arrivals.silences({feed.archived_as: feed.archived(spark, data_dir) for feed in FEEDS})
 
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the CSV lines that do not fit their entity's schema, verbatim and with a reason."""
-    faulty = csv_lines.faulty_lines(read_archived(spark, data_dir, "ride_csv_lines"), ENTITIES)
+    faulty = csv_lines.faulty_lines(read_archived(spark, data_dir, "ride_csv_lines", csv_lines.LINE_SCHEMA), ENTITIES)
     return Warehouse.in_scratch(spark, "ride").replace_table("bronze", "line_quarantine", faulty).read()
 
 
-def csv_type_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inferred column types of every CSV drop, flagged where they differ from the first drop's."""
-    return csv_lines.type_drift(read_archived(spark, data_dir, "ride_csv_lines"))
+def _parsed(spark: SparkSession, data_dir: str, feed: Feed, *fields: str) -> DataFrame:
+    (raw,) = messages_to_parse(spark, data_dir, feed)
+    return feed.document.parse(raw, fields)
+
+
+def _all_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return dict(zip([feed.archived_as for feed in FEEDS], messages_to_parse(spark, data_dir, *FEEDS)))

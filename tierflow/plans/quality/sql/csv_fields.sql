@@ -12,6 +12,6 @@ SELECT
     ] AS fits
 FROM (
     SELECT *, unnest(fields) AS field, generate_subscripts(fields, 1)::INTEGER AS column_no
-    FROM {{ride/csv_lines}}
+    FROM {{quality/csv_lines}}
     WHERE is_data
 )

@@ -1,12 +1,13 @@
 """What the silver loads do with each drop, worked out from bronze in one pass instead of by running them."""
 
 from collections.abc import Mapping
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import literal
-from tierflow.operators.checks import stack_rows
+from tierflow.frames import stack_rows
+from tierflow.functions.sql import case_when, literal, local_time
 from tierflow.operators.merge import BEGINNING_OF_TIME
 from tierflow.plans.ride.entities import UPDATED_AT
 
@@ -14,7 +15,7 @@ from tierflow.plans.ride.entities import UPDATED_AT
 MAX_DROPS = 10_000
 
 
-def per_drop(records: DataFrame, aggregate: str = "count(*)") -> dict[int, object]:
+def per_drop(records: DataFrame, aggregate: str = "count(*)") -> dict[int, Any]:
     """One SQL aggregate for each drop of a bronze table, by ascending `drop_no`."""
     drops = records.groupBy("drop_no").agg(F.expr(aggregate)).orderBy("drop_no").take(MAX_DROPS + 1)
     if len(drops) > MAX_DROPS:
@@ -55,16 +56,8 @@ def upsert_runs(bronze: Mapping[str, DataFrame]) -> DataFrame:
 
 def missed_by_watermark(trips: DataFrame) -> DataFrame:
     """List the trips that a load without lookback leaves out (`missing`) or out of date (`stale`)."""
-    # ISO times sort as text, so the marks never pass through Python's time zone handling.
-    latest = per_drop(trips, f"string(max({UPDATED_AT}))") or {1: None}
-    first_drop, *later_drops = latest
-    mark, marks = latest[first_drop], [f"{first_drop}, CAST(NULL AS timestamp_ntz)"]
-    for drop_no in later_drops:
-        marks.append(f"{drop_no}, TIMESTAMP_NTZ '{mark or BEGINNING_OF_TIME}'")
-        if latest[drop_no] and latest[drop_no] > (mark or BEGINNING_OF_TIME):
-            mark = latest[drop_no]
     return (
-        trips.selectExpr("*", f"drop_no = {first_drop} OR {UPDATED_AT} > map({', '.join(marks)})[drop_no] AS loaded")
+        trips.selectExpr("*", f"{_is_loaded(trips)} AS loaded")
         .groupBy("trip_id")
         .agg(
             F.expr("if(count_if(loaded) = 0, 'missing', 'stale') AS reason"),
@@ -73,3 +66,42 @@ def missed_by_watermark(trips: DataFrame) -> DataFrame:
         )
         .where("reason = 'missing' OR loaded_timestamp IS DISTINCT FROM newest_timestamp")
     )
+
+
+def late_dimensions(trips: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
+    """List the ids that trips named in a drop before the id's own first record came, if it ever did.
+
+    `early_records` counts the trip records that had nothing to join to when they were loaded.
+    """
+    sightings = []
+    for name, records in dimensions.items():
+        labels = f"{literal(name)} AS dimension", f"{records.columns[0]} AS id", "drop_no"
+        sightings += [trips.selectExpr(*labels, "true AS is_trip"), records.selectExpr(*labels, "false AS is_trip")]
+    return (
+        stack_rows(sightings)
+        .where("id IS NOT NULL")
+        .groupBy("dimension", "id", "drop_no")
+        .agg(F.expr("count_if(is_trip) AS trip_records"), F.expr("any(NOT is_trip) AS delivered"))
+        .selectExpr("*", "min(if(delivered, drop_no, NULL)) OVER (PARTITION BY dimension, id) AS delivered_in")
+        .where("delivered_in IS NULL OR drop_no < delivered_in")
+        .groupBy("dimension", "id")
+        .agg(
+            F.expr("min(drop_no) AS needed_in"),
+            F.expr("min(delivered_in) AS delivered_in"),
+            F.expr("sum(trip_records) AS early_records"),
+        )
+    )
+
+
+def _is_loaded(trips: DataFrame) -> str:
+    """The test that a record is in the first drop or above the high-water mark that its drop meets."""
+    # ISO times sort as text, so the marks never pass through Python's time zone handling.
+    latest = per_drop(trips, f"string(max({UPDATED_AT}))")
+    if len(latest) < 2:
+        return "true"
+    first_drop, *later_drops = latest
+    mark, tests = latest[first_drop] or BEGINNING_OF_TIME, {}
+    for drop_no in later_drops:
+        tests[f"drop_no = {drop_no}"] = f"{UPDATED_AT} > {local_time(mark)}"
+        mark = max(mark, latest[drop_no] or mark)
+    return case_when(tests, otherwise="true")

@@ -3,64 +3,66 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.times import microseconds
-from tierflow.operators.intervals import overlapping_pairs, with_session_start
+from tierflow.operators.intervals import by_session, condense, overlapping_pairs, with_added_time
 from tierflow.operators.ranking import with_rows_below
-from tierflow.operators.skew import hot_keys
+from tierflow.operators.skew import HotKeys, hot_keys
 from tierflow.plans.ride.entities import newest
-from tierflow.plans.ride.trips import completed_trips
+from tierflow.plans.ride.trips import IS_COMPLETED, completed_trips
 from tierflow.sources.scratch import materialize
 
 SHIFT_BREAK_MINUTES = 60
 
 
 def scorecard(drivers: DataFrame, trips: DataFrame) -> DataFrame:
-    """Trips, cancellations and earnings of every driver, ranked within the city by completed trips."""
-    if_completed = "FILTER (WHERE trip_status = 'Completed')"
+    """Trips, cancellations and earnings of everyone who drives, ranked within the city by completed trips."""
     totals = (
         newest(trips, "driver_id", "trip_start_time", "fare_amount", "trip_status")
         .groupBy("driver_id")
         .agg(
             F.expr("count(*) AS trips"),
-            F.expr(f"count(*) {if_completed} AS completed"),
+            F.expr(f"count_if({IS_COMPLETED}) AS completed"),
             F.expr("count_if(trip_status = 'Cancelled') AS cancelled"),
-            F.expr(f"sum(fare_amount) {if_completed} AS revenue"),
-            F.expr("count(DISTINCT if(trip_status = 'Completed', date(trip_start_time), NULL)) AS active_days"),
+            F.expr(f"sum(fare_amount) FILTER (WHERE {IS_COMPLETED}) AS revenue"),
+            F.expr(f"count(DISTINCT if({IS_COMPLETED}, date(trip_start_time), NULL)) AS active_days"),
         )
     )
     cards = (
         newest(drivers, "city", "driver_rating")
         .join(totals, "driver_id", "left")
-        .fillna(0, totals.columns[1:])
+        .fillna(0, ["trips", "completed", "cancelled", "revenue", "active_days"])
         .selectExpr("*", "try_divide(cancelled, trips) AS cancel_rate", "-completed AS standing")
     )
     ranked = with_rows_below(materialize(cards, "scorecards"), ["city"], "standing")
-    return ranked.selectExpr(*cards.columns[:-1], "int(rows_below + 1) AS city_rank")
+    return ranked.selectExpr("* EXCEPT (standing, rows_below)", "int(rows_below + 1) AS city_rank")
 
 
 def shifts(trips: DataFrame, break_minutes: int = SHIFT_BREAK_MINUTES) -> DataFrame:
     """Group each driver's completed trips into shifts. `busy_seconds` counts overlapping time once."""
-    timed = _timed_trips(trips, "fare_amount")
-    hot = hot_keys(trips.where("driver_id IS NOT NULL"), ["driver_id"])
-    newly_covered = microseconds("greatest(trip_start_time, covered_until)", "trip_end_time")
-    return (
-        with_session_start(timed, "driver_id", "trip_start_time", "trip_end_time", "trip_id", break_minutes, hot)
-        .groupBy("driver_id", F.expr("session_start AS shift_start"))
-        .agg(
-            F.expr("max(trip_end_time) AS shift_end"),
-            F.expr("count(*) AS trips"),
-            F.expr(f"sum(greatest(0, {newly_covered})) / 1e6 AS busy_seconds"),
-            F.expr("coalesce(sum(fare_amount), 0) AS revenue"),
-        )
+    spans = with_added_time(_driven_spans(trips, "fare_amount"), "driver_id", _busiest(trips))
+    counted = spans.selectExpr("* EXCEPT (id)", "1L AS trips")
+    sessions = by_session(condense(counted, "driver_id", break_minutes), "driver_id", break_minutes).agg(
+        F.expr("min(starts) AS shift_start"),
+        F.expr("max(ends) AS shift_end"),
+        F.expr("sum(trips) AS trips"),
+        F.expr("sum(added_microseconds) / 1e6 AS busy_seconds"),
+        F.expr("coalesce(sum(fare_amount), 0) AS revenue"),
     )
+    return sessions.drop("session_window")
 
 
 def overlapping_trips(trips: DataFrame) -> DataFrame:
     """Pairs of completed trips that one driver supposedly drove at the same time."""
-    pairs = overlapping_pairs(_timed_trips(trips), "driver_id", "trip_id", "trip_start_time", "trip_end_time")
+    pairs = overlapping_pairs(_driven_spans(trips), "driver_id", _busiest(trips))
     return pairs.toDF("driver_id", "trip_id", "other_trip_id", "overlap_seconds")
 
 
-def _timed_trips(trips: DataFrame, *columns: str) -> DataFrame:
-    completed = completed_trips(trips, "driver_id", "trip_start_time", "trip_end_time", *columns)
-    return completed.where("driver_id IS NOT NULL AND trip_end_time > trip_start_time")
+def _driven_spans(trips: DataFrame, *columns: str) -> DataFrame:
+    return (
+        completed_trips(trips, "driver_id", "trip_start_time", "trip_end_time", *columns)
+        .selectExpr("driver_id", "trip_id AS id", "trip_start_time AS starts", "trip_end_time AS ends", *columns)
+        .where("driver_id IS NOT NULL AND ends > starts")
+    )
+
+
+def _busiest(trips: DataFrame) -> HotKeys:
+    return hot_keys(trips.where("driver_id IS NOT NULL"), ["driver_id"])

@@ -1,13 +1,12 @@
 """The entities of the ride service: their columns, how they are cleaned, and which record is newest."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tierflow.functions.text import digits_only, full_name, literal
+from tierflow.functions.sql import column_types, first_label, literal
+from tierflow.functions.text import digits_only, full_name
 from tierflow.operators.dedup import latest_per_key
 from tierflow.sources.archive import read_archived
 from tierflow.streaming.ingest import DROP_NO
@@ -24,17 +23,20 @@ ONLINE_STATUSES = {"Success": "online-sucess", "Failed": "online-failed", "Pendi
 
 def clean_person(records: DataFrame) -> DataFrame:
     """Replace the name parts by `full_name` and the phone by `cleaned_phone_number`."""
-    cleaned = {"full_name": full_name("first_name", "last_name"), "cleaned_phone_number": digits_only("phone_number")}
-    return records.withColumns(cleaned).drop("first_name", "last_name", "phone_number")
+    return records.selectExpr(
+        "* EXCEPT (first_name, last_name, phone_number)",
+        f"{full_name('first_name', 'last_name')} AS full_name",
+        f"{digits_only('phone_number')} AS cleaned_phone_number",
+    )
 
 
 def classify_payment(records: DataFrame) -> DataFrame:
     """Add `online_payment_status`. Anything but a card payment with a known status is `offline`."""
-    online = " ".join(
-        f"WHEN payment_method = 'Card' AND payment_status = {literal(status)} THEN {literal(label)}"
+    online = {
+        label: f"payment_method = 'Card' AND payment_status = {literal(status)}"
         for status, label in ONLINE_STATUSES.items()
-    )
-    return records.withColumn("online_payment_status", F.expr(f"CASE {online} ELSE 'offline' END"))
+    }
+    return records.selectExpr("*", f"{first_label(online, otherwise='offline')} AS online_payment_status")
 
 
 def _unchanged(records: DataFrame) -> DataFrame:
@@ -43,28 +45,31 @@ def _unchanged(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Entity:
-    """One kind of record. `columns` gives the types of its CSV fields; the first is the key."""
+    """One kind of record. `columns` gives the types of its CSV fields; the first is the key.
+
+    The silver table of an `incremental` entity takes only the records above its high-water mark.
+    """
 
     name: str
     history_table: str
-    columns: dict[str, str]
+    columns: Mapping[str, str]
     clean: Callable[[DataFrame], DataFrame] = _unchanged
+    incremental: bool = False
 
     @property
     def key(self) -> str:
         return next(iter(self.columns))
 
-    @property
-    def schema(self) -> StructType:
-        return StructType.fromDDL(", ".join(f"{name} {data_type}" for name, data_type in self.columns.items()))
-
     @property
     def archived_as(self) -> str:
         return f"ride_{self.name}"
 
+    def table_name(self, layer: str) -> str:
+        return self.history_table if layer == "gold" else self.name
+
     def archived(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The entity's bronze table in an archive folder: every delivered record with its `drop_no`."""
-        return read_archived(spark, data_dir, self.archived_as, self.schema.add(DROP_NO, "integer"))
+        return read_archived(spark, data_dir, self.archived_as, column_types({**self.columns, DROP_NO: "int"}))
 
 
 CUSTOMERS = Entity(
@@ -143,6 +148,7 @@ TRIPS = Entity(
         "trip_status": "string",
         UPDATED_AT: "timestamp_ntz",
     },
+    incremental=True,
 )
 VEHICLES = Entity(
     "vehicles",
@@ -180,7 +186,7 @@ def by_recency(records: DataFrame, *columns: str) -> DataFrame:
     return records.selectExpr(*dict.fromkeys([deciding[0], *RECENCY, *deciding]))
 
 
-def _deciding_columns(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+def _deciding_columns(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Ties are broken from left to right, so columns after the last wanted one need not be read."""
     names = records.columns
     last = max(map(names.index, columns), default=0)

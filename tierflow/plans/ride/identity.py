@@ -1,11 +1,9 @@
 """Finding the customer accounts that belong together."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.text import digits_only
+from tierflow.functions.text import ascii_lower, digits_only
 from tierflow.operators.graph import connected_components
 from tierflow.operators.skew import hot_keys, salted_join
 from tierflow.plans.ride.entities import newest
@@ -15,27 +13,29 @@ from tierflow.sources.scratch import materialize
 def identity_groups(customers: DataFrame) -> DataFrame:
     """Give each account the lowest id and the size of the group that shared emails and phones link it to.
 
-    Email case and padding and phone punctuation do not matter; blank emails and all-zero phones link
-    nothing. Accounts are linked only to the first holder of a contact, so a contact that n accounts share
-    makes n links rather than n squared.
+    Email case and padding and phone punctuation do not matter; blank emails and all-zero phones link nothing.
     """
-    contacts = newest(customers, "email", "phone_number").select(
-        "customer_id",
-        F.expr(f"translate(trim(email), '{ascii_uppercase}', '{ascii_lowercase}') AS email"),
-        digits_only("phone_number").alias("phone"),
+    contacts = newest(customers, "email", "phone_number").selectExpr(
+        "customer_id", f"{ascii_lower('trim(email)')} AS email", f"{digits_only('phone_number')} AS phone"
     )
     accounts = materialize(contacts, "accounts")
-    held = accounts.selectExpr(
-        "customer_id", "stack(2, 1, nullif(email, ''), 2, if(phone RLIKE '[1-9]', phone, NULL)) AS (kind, contact)"
-    ).where("contact IS NOT NULL")
-    contact = ["kind", "contact"]
-    holders = held.groupBy(*contact).agg(F.expr("min(customer_id) AS first_holder"), F.expr("count(*) AS holders"))
-    links = salted_join(held, holders.where("holders > 1"), contact, hot_keys(held, contact))
 
-    members = connected_components(links.select("customer_id", "first_holder")).toDF("customer_id", "group_id")
+    members = connected_components(_links(accounts)).toDF("customer_id", "group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = salted_join(members, sizes, ["group_id"], hot_keys(members, ["group_id"]))
     grouped = grouped.unionByName(sizes.selectExpr("*", "group_id AS customer_id"))
     return accounts.join(grouped, "customer_id", "left").selectExpr(
         "customer_id", "coalesce(group_id, customer_id) AS group_id", "coalesce(group_size, 1) AS group_size"
     )
+
+
+def _links(accounts: DataFrame) -> DataFrame:
+    """Link accounts only to the first holder of a contact, so n holders make n links rather than n squared."""
+    held = accounts.selectExpr(
+        "customer_id",
+        "posexplode(array(nullif(email, ''), if(phone RLIKE '[1-9]', phone, NULL))) AS (kind, contact)",
+    ).where("contact IS NOT NULL")
+    contact = ["kind", "contact"]
+    holders = held.groupBy(*contact).agg(F.expr("min(customer_id) AS first_holder"), F.expr("count(*) AS holders"))
+    shared = salted_join(held, holders.where("holders > 1"), contact, hot_keys(held, contact))
+    return shared.select("customer_id", "first_holder")

@@ -1,11 +1,11 @@
 """The steps from bronze to silver and from silver to gold.
 
-Each step reads only what its input gained since the step last ran, and records how far it got in the
-same commit as its rows. So it can be stopped or repeated at any time.
+Each step reads only what its input gained since the step last ran, and publishes how far it got together
+with its rows. So it can be stopped or repeated at any time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -13,84 +13,64 @@ from pyspark.sql import DataFrame
 from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.history import snapshot_changes
 from tierflow.operators.merge import above_high_water_mark, accepted_rows, key_columns
-from tierflow.plans.ride.entities import RECENCY, TRIPS, UPDATED_AT, Entity
+from tierflow.plans.ride.entities import RECENCY, UPDATED_AT, Entity
 from tierflow.sources.tables import Table
 from tierflow.streaming.ingest import DROP_NO
 
 log = logging.getLogger(__name__)
 
 
-def upsert(
+def upsert_newest(
     table: Table,
-    incoming: DataFrame,
+    records: DataFrame,
     keys: Sequence[str],
+    prepare: Callable[[DataFrame], DataFrame] = lambda newest: newest,
     progress: int | None = None,
     replace_undated: bool = False,
-    keys_from: DataFrame | None = None,
 ) -> None:
-    """Create `table` from `incoming`, which has one row per key, or merge in the rows that are not stale.
+    """Create `table` from the newest of `records` for each key, or merge in those that are not stale.
 
-    `keys_from` may give a frame with the same keys that is cheaper to compute than `incoming`.
+    `prepare` gives them the table's columns. `accepted_rows` says what is stale.
     """
-    keys = key_columns(keys, incoming)
-    wanted = (incoming if keys_from is None else keys_from).select(*keys)
-    stored = table.lookup(wanted, others_allowed=True) if table.exists else None
-    accepted = accepted_rows(incoming, stored, keys, UPDATED_AT, replace_undated)
+    keys = key_columns(keys, records)
+    incoming = prepare(latest_per_key(records, keys, RECENCY))
+    accepted = accepted_rows(incoming, table.lookup(records.select(*keys)), keys, UPDATED_AT, replace_undated)
     written = table.merge(accepted, keys, progress, changed_at=UPDATED_AT)
     log.info("%s: wrote %d rows, holds %d", table.path, written, table.count())
 
 
-def upsert_newest(table: Table, records: DataFrame, keys: Sequence[str]) -> None:
-    """Upsert the newest of `records` for each value of `keys`."""
-    upsert(table, latest_per_key(records, key_columns(keys, records), RECENCY), keys, keys_from=records)
-
-
-def refresh_silver(silver: Table, entity: Entity, bronze: DataFrame, through_drop: int) -> None:
-    """Upsert the cleaned newest record of each id, stamped with the time of this run.
+def refresh_silver(
+    silver: Table, entity: Entity, bronze: DataFrame, through_drop: int, lookback: timedelta = timedelta(0)
+) -> None:
+    """Merge the drops of `bronze` up to `through_drop` into the entity's silver table.
 
     Records of drops that are merged already cannot beat what is stored, so they are not read again.
-    """
-    arrived = _unmerged(silver, bronze, through_drop)
-    if arrived is not None:
-        cleaned = entity.clean(latest_per_key(arrived, [entity.key], RECENCY).drop(DROP_NO))
-        stamped = cleaned.selectExpr("*", "localtimestamp() AS process_timestamp")
-        upsert(silver, stamped, [entity.key], through_drop, keys_from=arrived)
-
-
-def load_trips(
-    silver: Table,
-    bronze: DataFrame,
-    through_drop: int,
-    lookback: timedelta = timedelta(0),
-    columns: Sequence[str] = tuple(TRIPS.columns),
-) -> None:
-    """Merge the trips that changed after the table's high-water mark, less `lookback`.
 
-    The first run takes every trip. Later ones leave out records that arrive behind the mark, even of
-    unknown trips; `audits.missed_by_watermark` shows what that costs.
+    Most entities are cleaned and stamped with the time of the run. An incremental one keeps its declared
+    columns, and after its first run takes only what changed later than `lookback` before the table's
+    high-water mark, even for unknown ids; `audits.missed_by_watermark` shows what that costs.
     """
-    arrived = _unmerged(silver, bronze, through_drop)
-    if arrived is not None:
-        if silver.exists:
-            arrived = above_high_water_mark(arrived, UPDATED_AT, silver.high_water_mark, lookback)
-        trips = latest_per_key(arrived, [TRIPS.key], RECENCY).selectExpr(*columns)
-        upsert(silver, trips, [TRIPS.key], through_drop, replace_undated=True, keys_from=arrived)
+    if silver.has_reached(through_drop):
+        return
+    arrived = bronze.where(f"{DROP_NO} <= {through_drop}")
+    if silver.progress is not None:
+        arrived = arrived.where(f"{DROP_NO} > {silver.progress}")
+    if entity.incremental and silver.exists:
+        arrived = above_high_water_mark(arrived, UPDATED_AT, silver.high_water_mark, lookback)
+
+    def prepare(newest: DataFrame) -> DataFrame:
+        if entity.incremental:
+            return newest.selectExpr(*entity.columns)
+        return entity.clean(newest).selectExpr(f"* EXCEPT ({DROP_NO})", "localtimestamp() AS process_timestamp")
+
+    upsert_newest(silver, arrived, [entity.key], prepare, through_drop, replace_undated=entity.incremental)
 
 
 def snapshot(history: Table, silver: Table, key: str) -> None:
     """Open and close versions in `history` for the silver rows written since the last snapshot."""
-    if history.progress == silver.version.number:
+    if silver.progress is not None and history.has_reached(silver.progress):
         return
-    changed = silver.read(since=history.progress)
-    stored = history.lookup(changed.select(key), others_allowed=True) if history.exists else None
-    changes = snapshot_changes(changed, stored, [key], UPDATED_AT)
-    written = history.merge(changes, [key, "valid_from"], silver.version.number)
+    changed = silver.read(after=history.progress)
+    changes = snapshot_changes(changed, history.lookup(changed.select(key), with_replaced=True), [key], UPDATED_AT)
+    written = history.merge(changes, [key, "valid_from"], silver.progress)
     log.info("%s: wrote %d versions, holds %d", history.path, written, history.count())
-
-
-def _unmerged(silver: Table, bronze: DataFrame, through_drop: int) -> DataFrame | None:
-    if silver.progress is None:
-        return bronze.where(f"{DROP_NO} <= {through_drop}")
-    if silver.progress >= through_drop:
-        return None
-    return bronze.where(f"{DROP_NO} > {silver.progress} AND {DROP_NO} <= {through_drop}")

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.functions.sql import first_label
 from tierflow.functions.times import seconds_between
-from tierflow.operators.running import previous_row, time_slice, with_running
-from tierflow.operators.skew import hot_keys
+from tierflow.operators.running import previous_row, with_running
+from tierflow.operators.skew import gather_unless_hot, hot_keys
 from tierflow.plans.ride.entities import classify_payment, newest, versions
 
 # A payment settles a fare if they differ by no more than half a cent.
@@ -24,20 +25,24 @@ def daily_outcomes(payments: DataFrame) -> DataFrame:
 
 def status_transitions(payments: DataFrame) -> DataFrame:
     """How often one payment status leads to another, and how long the first one lasted."""
-    hot = hot_keys(payments, ["payment_id"])
+    key = ["payment_id"]
+    hot = hot_keys(payments, key)
 
     def with_before(states: DataFrame) -> DataFrame:
-        before = {"before": previous_row("valid_from", "payment_status")}
-        return with_running(states, ["payment_id"], ["valid_from"], before, hot, time_slice("valid_from"))
+        return with_running(states, key, ["valid_from"], {"before": previous_row("valid_from", "payment_status")}, hot)
 
-    states = versions(payments, "payment_status").where("payment_status IS NOT NULL")
+    states = versions(gather_unless_hot(payments, key, hot), "payment_status").where("payment_status IS NOT NULL")
     spells = with_before(states).where("before.payment_status IS DISTINCT FROM payment_status").drop("before")
     lasted = seconds_between("before.valid_from", "valid_from")
     return (
         with_before(spells)
         .where("before IS NOT NULL")
         .groupBy(F.expr("before.payment_status AS from_status"), F.expr("payment_status AS to_status"))
-        .agg(F.expr("count(*) AS transitions"), F.avg(lasted).alias("avg_seconds"), F.max(lasted).alias("max_seconds"))
+        .agg(
+            F.expr("count(*) AS transitions"),
+            F.expr(f"avg({lasted}) AS avg_seconds"),
+            F.expr(f"max({lasted}) AS max_seconds"),
+        )
     )
 
 
@@ -53,17 +58,17 @@ def reconciliation(trips: DataFrame, payments: DataFrame) -> DataFrame:
             F.expr("sum(amount) FILTER (WHERE payment_status = 'Success') AS paid"),
         )
     )
-    outcome = f"""CASE
-        WHEN known IS NULL THEN 'no_trip'
-        WHEN fare_amount IS NULL THEN 'no_fare'
-        WHEN abs(paid - fare_amount) <= {SETTLEMENT_TOLERANCE} THEN 'settled'
-        WHEN paid > fare_amount THEN 'overpaid'
-        WHEN successes = 0 THEN 'unpaid'
-        ELSE 'underpaid' END"""
+    outcomes = {
+        "no_trip": "known IS NULL",
+        "no_fare": "fare_amount IS NULL",
+        "settled": f"abs(paid - fare_amount) <= {SETTLEMENT_TOLERANCE}",
+        "overpaid": "paid > fare_amount",
+        "unpaid": "successes = 0",
+    }
     return (
         newest(trips, "fare_amount")
         .selectExpr("*", "true AS known")
         .join(paid, "trip_id", "full")
         .fillna(0, ["payments", "successes", "paid"])
-        .selectExpr("trip_id", "fare_amount", "payments", "paid", f"{outcome} AS outcome")
+        .selectExpr("trip_id", "fare_amount", "payments", "paid", f"{first_label(outcomes, 'underpaid')} AS outcome")
     )

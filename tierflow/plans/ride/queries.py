@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.operators.dedup import latest_per_key
-from tierflow.plans.ride import audits, drivers, identity, payments, sketches, timeline, trips
+from tierflow.plans.ride import audits, drivers, identity, payments, sketches, star, timeline, trips
 from tierflow.plans.ride.entities import (
     CUSTOMERS,
     DRIVERS,
@@ -41,6 +41,12 @@ def trips_missed_by_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.missed_by_watermark(TRIPS.archived(spark, data_dir))
 
 
+def late_arriving_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers, drivers and vehicles that trips named before any record of them was delivered."""
+    dimensions = {entity.name: entity.archived(spark, data_dir) for entity in star.DIMENSIONS}
+    return audits.late_dimensions(TRIPS.archived(spark, data_dir), dimensions)
+
+
 def driver_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the stored history of drivers from every state in bronze."""
     history = Warehouse.in_scratch(spark, "ride").table("gold", "driver_history")

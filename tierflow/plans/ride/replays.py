@@ -1,175 +1,108 @@
-"""The ride job, or a part of it, run drop by drop over an archive of past deliveries.
+"""The silver and gold steps of the ride job, run drop by drop over an archive of bronze tables.
 
 Every public function takes a session and the archive folder, builds its tables in a new scratch warehouse,
 and returns what is stored there after the last drop.
 """
 
-from dataclasses import astuple
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.operators.checks import stack_rows
+from tierflow.plans.ride import star
 from tierflow.plans.ride.audits import per_drop
 from tierflow.plans.ride.entities import CUSTOMERS, DRIVERS, ENTITIES, LOCATIONS, PAYMENTS, TRIPS, VEHICLES, Entity
-from tierflow.plans.ride.evolution import EvolvingJob
-from tierflow.plans.ride.job import RideJob
-from tierflow.plans.ride.layers import load_trips, refresh_silver, snapshot, upsert_newest
-from tierflow.session import in_parallel, small_frame
-from tierflow.sources.archive import read_archived
-from tierflow.sources.csv_archive import ArchivedEntity, RestoredFiles
-from tierflow.sources.csv_files import CsvLayout, export_csv
+from tierflow.plans.ride.layers import refresh_silver, snapshot, upsert_newest
+from tierflow.session import in_parallel
 from tierflow.sources.warehouse import Warehouse
-from tierflow.streaming.ingest import DROP_NO, ingest_csv
+from tierflow.streaming.ingest import DROP_NO
 
 TRIP_LOOKBACK = timedelta(days=3)
 
-_INGEST_REPORT = "entity string, drop_no int, files_read bigint, rows_added bigint, rows_total bigint"
-_EVOLUTION_REPORT = (
-    "entity string, layer string, column_name string, first_type string, data_type string,"
-    " row_count bigint, value_count bigint"
-)
-
-
-def whole_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver every drop as CSV files, run all layers after each, and summarise the 18 stored tables.
-
-    The last drop's run is stopped after bronze and started again, as it would be after a failure.
-    """
-    warehouse = Warehouse.in_scratch(spark, "ride")
-    job = RideJob(warehouse, f"{warehouse.root}/inbox", f"{warehouse.root}/checkpoints", layout=CsvLayout.EXPORT)
-    deliveries = in_parallel(spark, lambda entity: _deliveries(entity.archived(spark, data_dir)), ENTITIES)
-    drops = sorted({drop_no for by_drop in deliveries for drop_no in by_drop})
-    for drop_no in drops:
-        files = [
-            (by_drop[drop_no].drop(DROP_NO), f"{job.source_root}/{entity.name}")
-            for entity, by_drop in zip(ENTITIES, deliveries)
-            if drop_no in by_drop
-        ]
-        in_parallel(spark, lambda rows_and_folder: export_csv(*rows_and_folder), files)
-        if drop_no == drops[-1]:
-            job.run(["bronze"])
-        job.run()
-    return job.summary()
-
-
-def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest each entity's archived CSV files under an inferred schema, and report on every run."""
-    warehouse = Warehouse.in_scratch(spark, "ride")
-    files = RestoredFiles(read_archived(spark, data_dir, "ride_csv_lines"))
-
-    def ingest(entity: ArchivedEntity) -> list[tuple]:
-        checkpoint, runs = f"{warehouse.root}/checkpoints/{entity.folder}", []
-        for drop_no in entity.drops:
-            files.deliver(entity, drop_no)
-            report = ingest_csv(files.inbox(entity), checkpoint, warehouse.table("bronze", entity.folder))
-            runs.append((entity.name, drop_no, *astuple(report)))
-        return runs
-
-    return small_frame(spark, [run for runs in in_parallel(spark, ingest, files.entities()) for run in runs], _INGEST_REPORT)
-
-
-def bronze_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze table that the archived trip files give under the declared schema: one row per data line."""
-    warehouse = Warehouse.in_scratch(spark, "ride")
-    bronze = warehouse.table("bronze", TRIPS.name)
-    files = RestoredFiles(read_archived(spark, data_dir, "ride_csv_lines").where(f"entity = '{TRIPS.name}'"))
-    for entity in files.entities():
-        for drop_no in entity.drops:
-            files.deliver(entity, drop_no)
-            ingest_csv(files.inbox(entity), f"{warehouse.root}/checkpoints/trips", bronze, TRIPS.schema)
-    return bronze.read().drop(DROP_NO) if bronze.exists else small_frame(spark, [], TRIPS.schema)
-
-
-def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the archived CSV files with widening types; report each column's first and final type per layer."""
-    warehouse = Warehouse.in_scratch(spark, "ride")
-    declared = {entity.name: entity for entity in ENTITIES}
-    files = RestoredFiles(read_archived(spark, data_dir, "ride_csv_lines"))
-
-    def evolve(entity: ArchivedEntity) -> DataFrame:
-        checkpoint, first_schema = f"{warehouse.root}/checkpoints/{entity.folder}", None
-        job = EvolvingJob(warehouse, declared[entity.name], files.inbox(entity), checkpoint)
-        for drop_no in entity.drops:
-            files.deliver(entity, drop_no)
-            job.run()
-            first_schema = first_schema or job.table("bronze").schema
-        return job.column_report(first_schema)
-
-    reports = in_parallel(spark, evolve, [entity for entity in files.entities() if entity.name in declared])
-    return stack_rows(reports) if reports else small_frame(spark, [], _EVOLUTION_REPORT)
-
 
 def silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's latest record, with a full name and a phone number of digits only."""
-    return _replay(spark, data_dir, CUSTOMERS)
+    return _replay(spark, data_dir, CUSTOMERS, "silver")
 
 
 def silver_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's latest record, with a full name and a phone number of digits only."""
-    return _replay(spark, data_dir, DRIVERS)
+    return _replay(spark, data_dir, DRIVERS, "silver")
 
 
 def silver_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each location's latest record."""
-    return _replay(spark, data_dir, LOCATIONS)
+    return _replay(spark, data_dir, LOCATIONS, "silver")
 
 
 def silver_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's latest record, classified as online or offline."""
-    return _replay(spark, data_dir, PAYMENTS)
+    return _replay(spark, data_dir, PAYMENTS, "silver")
 
 
 def silver_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vehicle's latest record."""
-    return _replay(spark, data_dir, VEHICLES)
+    return _replay(spark, data_dir, VEHICLES, "silver")
 
 
 def silver_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip's latest record among those that were newer than the table when they arrived."""
-    return _replay(spark, data_dir, TRIPS)
+    return _replay(spark, data_dir, TRIPS, "silver")
 
 
-def silver_trips_with_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like `silver_trips`, but records up to `TRIP_LOOKBACK` behind the high-water mark still count."""
-    return _replay(spark, data_dir, TRIPS, lookback=TRIP_LOOKBACK)
+def silver_trips_with_lookback(spark: SparkSession, data_dir: str, lookback: timedelta = TRIP_LOOKBACK) -> DataFrame:
+    """Like `silver_trips`, but records up to `lookback` behind the high-water mark still count."""
+    return _replay(spark, data_dir, TRIPS, "silver", lookback)
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each customer that a snapshot of silver after every drop has seen."""
-    return _replay(spark, data_dir, CUSTOMERS, with_history=True)
+    return _replay(spark, data_dir, CUSTOMERS, "gold")
 
 
 def dim_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each driver that a snapshot of silver after every drop has seen."""
-    return _replay(spark, data_dir, DRIVERS, with_history=True)
+    return _replay(spark, data_dir, DRIVERS, "gold")
 
 
 def dim_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each location that a snapshot of silver after every drop has seen."""
-    return _replay(spark, data_dir, LOCATIONS, with_history=True)
+    return _replay(spark, data_dir, LOCATIONS, "gold")
 
 
 def dim_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each payment that a snapshot of silver after every drop has seen."""
-    return _replay(spark, data_dir, PAYMENTS, with_history=True)
+    return _replay(spark, data_dir, PAYMENTS, "gold")
 
 
 def dim_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each vehicle that a snapshot of silver after every drop has seen."""
-    return _replay(spark, data_dir, VEHICLES, with_history=True)
+    return _replay(spark, data_dir, VEHICLES, "gold")
 
 
 def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each trip that a snapshot of the incrementally loaded silver table has seen."""
-    return _replay(spark, data_dir, TRIPS, with_history=True)
+    return _replay(spark, data_dir, TRIPS, "gold")
+
+
+def star_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current gold trips with the `scd_id` of the customer, driver and vehicle version at their start."""
+    entities = [TRIPS, *star.DIMENSIONS]
+    trips, *dimensions = in_parallel(spark, lambda entity: _replay(spark, data_dir, entity, "gold"), entities)
+    return star.keyed_trips(trips, dimensions)
+
+
+def history_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the versions of every id in the six gold tables follow each other without gaps or overlaps."""
+    histories = in_parallel(spark, lambda entity: _replay(spark, data_dir, entity, "gold"), ENTITIES)
+    return star.chain_report({entity.history_table: history for entity, history in zip(ENTITIES, histories)})
 
 
 def payments_by_trip_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest payment per trip and method, upserted drop by drop. A key with a null never matches."""
     table = Warehouse.in_scratch(spark, "ride").table("silver", "payments_by_trip_and_method")
-    for records in _deliveries(PAYMENTS.archived(spark, data_dir)).values():
-        upsert_newest(table, records, ["trip_id", "payment_method"])
+    bronze = PAYMENTS.archived(spark, data_dir)
+    for drop_no in _drops(bronze):
+        upsert_newest(table, bronze.where(f"{DROP_NO} = {drop_no}"), ["trip_id", "payment_method"])
     return table.read()
 
 
@@ -178,21 +111,14 @@ def _drops(bronze: DataFrame) -> list[int]:
     return list(per_drop(bronze)) or [1]
 
 
-def _deliveries(bronze: DataFrame) -> dict[int, DataFrame]:
-    return {drop_no: bronze.where(f"{DROP_NO} = {drop_no}") for drop_no in _drops(bronze)}
-
-
 def _replay(
-    spark: SparkSession, data_dir: str, entity: Entity, with_history: bool = False, lookback: timedelta = timedelta(0)
+    spark: SparkSession, data_dir: str, entity: Entity, layer: str, lookback: timedelta = timedelta(0)
 ) -> DataFrame:
     warehouse = Warehouse.in_scratch(spark, "ride")
     bronze = entity.archived(spark, data_dir)
-    silver, history = warehouse.table("silver", entity.name), warehouse.table("gold", entity.history_table)
+    silver, gold = warehouse.table("silver", entity.name), warehouse.table("gold", entity.history_table)
     for drop_no in _drops(bronze):
-        if entity is TRIPS:
-            load_trips(silver, bronze, drop_no, lookback)
-        else:
-            refresh_silver(silver, entity, bronze, drop_no)
-        if with_history:
-            snapshot(history, silver, entity.key)
-    return (history if with_history else silver).read()
+        refresh_silver(silver, entity, bronze, drop_no, lookback)
+        if layer == "gold":
+            snapshot(gold, silver, entity.key)
+    return (gold if layer == "gold" else silver).read()

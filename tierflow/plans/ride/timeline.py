@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.functions.times import OPEN_END, microseconds
+from tierflow.functions.sql import array_of, literal, local_time, struct_of
+from tierflow.functions.times import microseconds_between
 from tierflow.operators.asof import asof_join
 from tierflow.operators.dedup import latest_per_key
-from tierflow.operators.history import with_valid_to, with_version_no
-from tierflow.operators.running import previous_row, time_slice, with_running
-from tierflow.operators.skew import hot_keys
+from tierflow.operators.history import numbered_history
+from tierflow.operators.running import previous_row, with_running
+from tierflow.operators.skew import gather_unless_hot, hot_keys
 from tierflow.plans.ride.entities import RECENCY, UPDATED_AT, by_recency, clean_person, newest, versions
 
 TRACKED_ATTRIBUTES = ("email", "city", "full_name", "cleaned_phone_number")
@@ -22,39 +23,30 @@ def driver_history(drivers: DataFrame) -> DataFrame:
     """The complete type-2 history of drivers, including the states that fell between two snapshots."""
     key = ["driver_id"]
     hot = hot_keys(drivers, key)
-    states = versions(drivers, "vehicle_id", "driver_rating", "city")
-    return with_version_no(with_valid_to(states, key, hot), key, hot).selectExpr(
-        "driver_id",
-        "version_no",
-        "vehicle_id",
-        "driver_rating",
-        "city",
-        "valid_from",
-        "valid_to",
-        f"valid_to = {OPEN_END} AS is_current",
-    )
+    states = versions(gather_unless_hot(drivers, key, hot), "vehicle_id", "driver_rating", "city")
+    return numbered_history(states, key, hot)
 
 
 def customer_changes(customers: DataFrame) -> DataFrame:
     """An audit trail with one row per tracked attribute that differs from the customer's previous version."""
-    states = clean_person(versions(customers, "first_name", "last_name", "email", "phone_number", "city"))
+    key = ["customer_id"]
+    hot = hot_keys(customers, key)
+    gathered = gather_unless_hot(customers, key, hot)
+    states = clean_person(versions(gathered, "first_name", "last_name", "email", "phone_number", "city"))
     before = {"before": previous_row("valid_from", *TRACKED_ATTRIBUTES)}
-    hot = hot_keys(customers, ["customer_id"])
-    pairs = ", ".join(f"'{name}', before.{name}, {name}" for name in TRACKED_ATTRIBUTES)
+    compared = [
+        struct_of(attribute=literal(name), old_value=f"before.{name}", new_value=name) for name in TRACKED_ATTRIBUTES
+    ]
     return (
-        with_running(states, ["customer_id"], ["valid_from"], before, hot, time_slice("valid_from"))
+        with_running(states, key, ["valid_from"], before, hot)
         .where("before IS NOT NULL")
-        .selectExpr(
-            "customer_id",
-            "valid_from AS changed_at",
-            f"stack({len(TRACKED_ATTRIBUTES)}, {pairs}) AS (attribute, old_value, new_value)",
-        )
+        .selectExpr("customer_id", "valid_from AS changed_at", f"inline({array_of(compared)})")
         .where("old_value IS DISTINCT FROM new_value")
     )
 
 
 def trips_as_started(trips: DataFrame, customers: DataFrame, drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Each trip with the customer's city, the driver's rating and the vehicle's type at its start."""
+    """Each trip with its customer's city, its driver's rating and its vehicle's type at its start."""
     joined = newest(trips, "driver_id", "customer_id", "vehicle_id", "trip_start_time", "fare_amount")
     for name, records, attribute, renamed in (
         ("customer", customers, "city", "customer_city"),
@@ -63,39 +55,44 @@ def trips_as_started(trips: DataFrame, customers: DataFrame, drivers: DataFrame,
     ):
         key = f"{name}_id"
         hot = hot_keys(trips.select(key).union(records.select(key)), [key])
-        kept = [column for column in joined.columns if column != key]
-        joined = asof_join(joined, by_recency(records, attribute), key, "trip_start_time", UPDATED_AT, "valid", hot)
-        joined = joined.selectExpr(*kept, f"valid.{attribute} AS {renamed}", f"valid.{UPDATED_AT} AS {name}_valid_from")
+        joined = asof_join(joined, by_recency(records, attribute), key, "trip_start_time", UPDATED_AT, hot).selectExpr(
+            f"* EXCEPT ({key}, nearest)",
+            f"nearest.{attribute} AS {renamed}",
+            f"nearest.{UPDATED_AT} AS {name}_valid_from",
+        )
     return joined
 
 
 def fleet_by_week(drivers: DataFrame, vehicles: DataFrame, first_day: date, weeks: int) -> DataFrame:
     """Drivers, vehicles and mean rating per vehicle type at midnight of `first_day` and of each week after."""
-    start = f"TIMESTAMP_NTZ '{first_day.isoformat()}'"
-
-    def weekly_states(records: DataFrame, *columns: str) -> DataFrame:
-        """One row per id and week. Only an id's last state before each instant is ever shuffled."""
-        key = records.columns[0]
-        elapsed = f"greatest(0, {microseconds(start, UPDATED_AT)})"
-        first_week = f"int(({elapsed} + {_MICROSECONDS_PER_WEEK - 1}) DIV {_MICROSECONDS_PER_WEEK}) AS first_week"
-        dated = by_recency(records, *columns).where(f"{UPDATED_AT} IS NOT NULL").selectExpr("*", first_week)
-        return (
-            latest_per_key(dated.where(f"first_week < {weeks}"), [key, "first_week"], RECENCY)
-            .selectExpr("*", f"lead(first_week, 1, {weeks}) OVER (PARTITION BY {key} ORDER BY first_week) AS next_week")
-            .selectExpr(key, *columns, "explode(sequence(first_week, next_week - 1)) AS week")
-        )
-
     per_vehicle = (
-        weekly_states(drivers, "vehicle_id", "driver_rating")
-        .groupBy("vehicle_id", "week")
-        .agg(F.expr("count(*) AS drivers"), F.expr("sum(driver_rating) AS stars"), F.expr("count(driver_rating) AS rated"))
+        _weekly_states(drivers, first_day, weeks, "vehicle_id", "driver_rating")
+        .groupBy("vehicle_id", "week_no")
+        .agg(
+            F.expr("count(*) AS drivers"),
+            F.expr("sum(driver_rating) AS stars"),
+            F.expr("count(driver_rating) AS rated"),
+        )
     )
     return (
-        per_vehicle.join(weekly_states(vehicles, "vehicle_type"), ["vehicle_id", "week"], "left")
-        .groupBy(F.expr(f"{start} + make_dt_interval(7 * week) AS as_of"), "vehicle_type")
+        per_vehicle.join(_weekly_states(vehicles, first_day, weeks, "vehicle_type"), ["vehicle_id", "week_no"], "left")
+        .groupBy(F.expr(f"{local_time(first_day)} + make_dt_interval(7 * week_no) AS as_of"), "vehicle_type")
         .agg(
             F.expr("sum(drivers) AS drivers"),
             F.expr("count(vehicle_id) AS vehicles"),
             F.expr("try_divide(sum(stars), sum(rated)) AS avg_rating"),
         )
     )
+
+
+def _weekly_states(records: DataFrame, first_day: date, weeks: int, *columns: str) -> DataFrame:
+    """One row per id and `week_no`, from 0. Only an id's last state before each week is ever shuffled."""
+    key = records.columns[0]
+    elapsed = f"greatest(0, {microseconds_between(local_time(first_day), UPDATED_AT)})"
+    first_week = f"int(({elapsed} + {_MICROSECONDS_PER_WEEK - 1}) DIV {_MICROSECONDS_PER_WEEK}) AS first_week"
+    dated = by_recency(records, *columns).where(f"{UPDATED_AT} IS NOT NULL").selectExpr("*", first_week)
+    return (
+        latest_per_key(dated.where(f"first_week < {weeks}"), [key, "first_week"], RECENCY)
+        .selectExpr("*", f"lead(first_week, 1, {weeks}) OVER (PARTITION BY {key} ORDER BY first_week) AS next_week")
+        .selectExpr(key, *columns, "explode(sequence(first_week, next_week - 1)) AS week_no")
+    )

@@ -10,10 +10,12 @@ from tierflow.operators.skew import hot_keys, salted_join
 from tierflow.plans.ride.entities import newest
 from tierflow.sources.scratch import materialize
 
+IS_COMPLETED = "trip_status = 'Completed'"
+
 
 def completed_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """`trip_id` and `columns` of the trips whose newest record says that they were completed."""
-    return newest(trips, *columns, "trip_status").where("trip_status = 'Completed'").drop("trip_status")
+    return newest(trips, *columns, "trip_status").where(IS_COMPLETED).drop("trip_status")
 
 
 def revenue_rollup(trips: DataFrame, locations: DataFrame) -> DataFrame:
@@ -54,7 +56,7 @@ def top_routes(trips: DataFrame, per_start: int = 3) -> DataFrame:
         F.expr("sum(count) AS trips"), F.expr("sum(count) FILTER (WHERE fare_amount IS NOT NULL) AS total")
     )
     departures = fares.groupBy("start_location").agg(F.expr("sum(count) AS departures"))
-    best = top_per_key(routes, ["start_location"], [F.desc("trips"), "end_location"], per_start, "route_rank")
+    best = top_per_key(routes, ["start_location"], "trips DESC, end_location", per_start, "route_rank")
     best = materialize(best.join(departures, "start_location"), "routes")
 
     hot = hot_keys(fares, route)
@@ -69,10 +71,10 @@ def cohort_retention(trips: DataFrame) -> DataFrame:
     return (
         completed_trips(trips, "customer_id", "trip_start_time")
         .where("customer_id IS NOT NULL AND trip_start_time IS NOT NULL")
-        .groupBy("customer_id", week_start("trip_start_time").alias("week"))
+        .groupBy("customer_id", F.expr(f"{week_start('trip_start_time')} AS ride_week"))
         .count()
-        .selectExpr("*", "min(week) OVER (PARTITION BY customer_id) AS cohort_week")
-        .groupBy("cohort_week", F.expr("int(datediff(`week`, cohort_week) DIV 7) AS week_no"))
+        .selectExpr("*", "min(ride_week) OVER (PARTITION BY customer_id) AS cohort_week")
+        .groupBy("cohort_week", F.expr("int(datediff(ride_week, cohort_week) DIV 7) AS week_no"))
         .agg(F.expr("count(*) AS riders"), F.expr("sum(count) AS trips"))
         .selectExpr("*", "riders / first(riders) OVER (PARTITION BY cohort_week ORDER BY week_no) AS retention")
     )

@@ -7,8 +7,8 @@ import re
 from importlib.resources import files
 
 
-def statement(name: str) -> str:
-    """Return the statement `package/name` with the statements that it uses filled in."""
+def statement(name: str, root: str = "tierflow.plans") -> str:
+    """The statement `package/name` below the package `root`, with the statements that it uses filled in."""
     package, stem = name.split("/")
-    text = (files("tierflow.plans") / package / "sql" / f"{stem}.sql").read_text(encoding="utf-8")
+    text = (files(root) / package / "sql" / f"{stem}.sql").read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+/\w+)\}\}", lambda used: f"(\n{statement(used[1])})", text)

@@ -1,38 +1,67 @@
-"""Jobs that Spark's own state store can carry. Their tables are written but never read back."""
+"""Jobs that remember events in Spark's state store, so a batch costs the same however many came before it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierflow.operators.dedup import first_arrivals
 from tierflow.operators.documents import may_mention
 from tierflow.plans.food.events import ACTION, ORDER, STAGE_NO, STATUS
-from tierflow.streaming.sinks import Sink
+from tierflow.streaming.sinks import Sink, add_to_totals, cached_batch
+
+
+def first_orders(orders: DataFrame, sink: Sink) -> StreamingQuery:
+    """Append each order once, from its first message. Later messages with its id are discarded for good."""
+    fields = ["order_id", "customer_id", "restaurant_id", "timestamp", "total_amount", "items"]
+    parsed = ORDER.parse(orders, fields, keep=["message_id"]).selectExpr(
+        "order_id",
+        "message_id",
+        "customer_id",
+        "restaurant_id",
+        "timestamp AS order_timestamp",
+        "total_amount",
+        "array_size(items) AS item_count",
+    )
+    new_orders = first_arrivals(parsed.where("order_id IS NOT NULL"), ["order_id"], ["message_id"])
+    return sink.start_stateful(new_orders, sink.table.append)
 
 
 def hourly_sales(orders: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep orders and sales per city and clock hour of the event time. Retries count once."""
-    sales = (
-        ORDER.parse(orders, ["order_id", "timestamp", "city", "total_amount"])
-        .where("order_id IS NOT NULL AND timestamp IS NOT NULL")
-        .distinct()
-        .groupBy(F.window("timestamp", "1 hour"), "city")
-        .agg(F.expr("count(*) AS orders"), F.expr("coalesce(sum(total_amount), 0) AS gross_sales"))
-        .selectExpr("window.start AS window_start", "city", "orders", "gross_sales")
-    )
-    return sink.start_aggregate(sales, ["window_start", "city"])
+    event = ["order_id", "timestamp", "city", "total_amount"]
+    events = ORDER.parse(orders, event).where("order_id IS NOT NULL AND timestamp IS NOT NULL")
+
+    @cached_batch
+    def write(new_events: DataFrame, batch_no: int) -> None:
+        sales = (
+            new_events.groupBy(F.window("timestamp", "1 hour"), "city")
+            .agg(F.expr("count(*) AS orders"), F.expr("coalesce(sum(total_amount), 0) AS gross_sales"))
+            .selectExpr("window.start AS window_start", "city", "orders", "gross_sales")
+        )
+        add_to_totals(sink.table, sales, ["window_start", "city"], batch_no)
+
+    return sink.start_stateful(first_arrivals(events, event), write)
 
 
 def complaint_windows(actions: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep complaints per category in windows of 24 hours that start every 6 hours. Retries count once."""
-    complaints = (
-        ACTION.parse(may_mention(actions, "COMPLAINT"), ["order_id", "timestamp", "action_type", "complaint_category"])
+    event = ["order_id", "timestamp", "complaint_category"]
+    events = (
+        ACTION.parse(may_mention(actions, "COMPLAINT"), [*event, "action_type"])
         .where("action_type = 'COMPLAINT' AND timestamp IS NOT NULL")
-        .distinct()
-        .groupBy(F.window("timestamp", "24 hours", "6 hours"), "complaint_category")
-        .agg(F.expr("count(*) AS complaints"))
-        .selectExpr("window.start AS window_start", "window.end AS window_end", "complaint_category", "complaints")
+        .drop("action_type")
     )
-    return sink.start_aggregate(complaints, ["window_start", "complaint_category"])
+
+    @cached_batch
+    def write(new_events: DataFrame, batch_no: int) -> None:
+        complaints = (
+            new_events.groupBy(F.window("timestamp", "24 hours", "6 hours"), "complaint_category")
+            .agg(F.expr("count(*) AS complaints"))
+            .selectExpr("window.start AS window_start", "window.end AS window_end", "complaint_category", "complaints")
+        )
+        add_to_totals(sink.table, complaints, ["window_start", "window_end", "complaint_category"], batch_no)
+
+    return sink.start_stateful(first_arrivals(events, event), write)
 
 
 def order_tracker(statuses: DataFrame, sink: Sink) -> StreamingQuery:
@@ -64,4 +93,4 @@ def order_tracker(statuses: DataFrame, sink: Sink) -> StreamingQuery:
             "furthest_stage",
         )
     )
-    return sink.start_aggregate(states, ["order_id"])
+    return sink.start_stateful(states, lambda changed, batch_no: sink.table.merge(changed, ["order_id"], batch_no))

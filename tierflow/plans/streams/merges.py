@@ -1,58 +1,40 @@
 """Jobs whose table is their state. A batch reads the stored rows of its keys and writes what changed.
 
-Spark's session windows and outer stream joins would need a watermark, and so would drop late events.
+Spark's streaming session windows and outer stream joins would need a watermark, and so would drop late events.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tierflow.functions.times import time_cell
+from tierflow.frames import stack_rows
 from tierflow.operators.asof import asof_join
-from tierflow.operators.dedup import earliest_per_key, latest_per_key
+from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.history import with_valid_to
-from tierflow.operators.intervals import with_session_start
-from tierflow.operators.skew import hot_keys
+from tierflow.operators.intervals import by_session, condense
+from tierflow.operators.skew import HotKeys, gather_unless_hot
 from tierflow.plans.food.events import ORDER, RESTAURANT_UPDATE, STATUS, delivery_reports
 from tierflow.plans.food.orders import RESTAURANT_STATE
 from tierflow.plans.ride.entities import RECENCY, classify_payment
 from tierflow.sources.tables import Table
-from tierflow.streaming.sinks import Sink, holds_batch, with_stored
+from tierflow.streaming.sinks import Sink, cached_batch, hot_in_batch_or_stored
 
 SESSION_GAP_MINUTES = 30
 PROMISED_MINUTES = 60
 
+_PARTNER = "delivery_partner_id"
+
 
 def upsert_payments(payments: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each payment's newest bronze record, classified, in whatever order the records arrive."""
+    key = ["payment_id"]
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        records = with_stored(batch, sink.table, ["payment_id"]).selectExpr(*batch.columns)
-        sink.table.merge(classify_payment(latest_per_key(records, ["payment_id"], RECENCY)), ["payment_id"], batch_id)
-
-    return sink.start_cached(payments, write)
-
-
-def first_orders(orders: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append each order once, from its first message. Later messages with its id are discarded for good."""
-    fields = ["order_id", "customer_id", "restaurant_id", "timestamp", "total_amount", "items"]
-    parsed = ORDER.parse(orders, fields, keep=["message_id"]).selectExpr(
-        "order_id",
-        "message_id",
-        "customer_id",
-        "restaurant_id",
-        "timestamp AS order_timestamp",
-        "total_amount",
-        "array_size(items) AS item_count",
-    )
+    @cached_batch
+    def write(batch: DataFrame, batch_no: int) -> None:
+        newest = latest_per_key(_with_stored(batch, sink.table, key), key, RECENCY)
+        sink.table.merge(newest.where("NOT stored").drop("stored"), key, batch_no)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        first = earliest_per_key(batch, ["order_id"], ["message_id"])
-        if sink.table.exists:
-            first = first.join(sink.table.lookup(batch.select("order_id")), "order_id", "left_anti")
-        sink.table.append(first, batch_id)
-
-    return sink.start_cached(parsed.where("order_id IS NOT NULL"), write)
+    return sink.start(classify_payment(payments), write)
 
 
 def restaurant_history(updates: DataFrame, sink: Sink) -> StreamingQuery:
@@ -62,20 +44,21 @@ def restaurant_history(updates: DataFrame, sink: Sink) -> StreamingQuery:
     """
     key, version_key = ["restaurant_id"], ["restaurant_id", "valid_from"]
     state = ["restaurant_name", *RESTAURANT_STATE]
-    parsed = (
+    versions = (
         RESTAURANT_UPDATE.parse(updates, [*key, "timestamp", *state], keep=["message_id"])
         .where("restaurant_id IS NOT NULL AND timestamp IS NOT NULL")
         .selectExpr(*key, "timestamp AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to", *state, "message_id")
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        known = latest_per_key(with_stored(batch, sink.table, key), version_key, ["message_id"])
-        hot = hot_keys(_all_keys(batch, key, sink.table), key)
-        chained = with_valid_to(known.withColumnRenamed("valid_to", "stored_to"), key, hot)
-        changed = chained.where("valid_to IS DISTINCT FROM stored_to").selectExpr(*batch.columns)
-        sink.table.merge(changed, version_key, batch_id)
+    @cached_batch
+    def write(batch: DataFrame, batch_no: int) -> None:
+        hot = hot_in_batch_or_stored(batch, key, sink.table)
+        offered = gather_unless_hot(_with_stored(batch, sink.table, key), key, hot)
+        known = latest_per_key(offered, version_key, ["message_id"]).withColumnRenamed("valid_to", "stored_to")
+        changed = with_valid_to(known, key, hot).where("valid_to IS DISTINCT FROM stored_to")
+        sink.table.merge(changed.selectExpr(*batch.columns), version_key, batch_no)
 
-    return sink.start_cached(parsed, write)
+    return sink.start(versions, write)
 
 
 def match_deliveries(orders: DataFrame, statuses: DataFrame, sink: Sink) -> StreamingQuery:
@@ -83,60 +66,39 @@ def match_deliveries(orders: DataFrame, statuses: DataFrame, sink: Sink) -> Stre
 
     A delivery may be reported before its order arrives, so all of them are kept in a side table.
     """
-    key = ["order_id"]
+    key, placement = ["order_id"], ["order_id", "order_timestamp"]
     deliveries = Table(sink.table.spark, f"{sink.table.path}_deliveries")
-    placed = ORDER.parse(orders, ["order_id", "timestamp"]).selectExpr("*", "false AS is_delivery")
-    delivered = delivery_reports(statuses, "timestamp").selectExpr("*", "true AS is_delivery")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if not holds_batch(deliveries, batch_id):
-            deliveries.append(batch.where("is_delivery").select("order_id", "timestamp"), batch_id)
-        touched = batch.selectExpr("order_id", "if(is_delivery, NULL, timestamp) AS order_timestamp")
-        placements = with_stored(touched, sink.table, key).select(*touched.columns).dropna().distinct()
-        reports = deliveries.lookup(batch.select(*key))
-        hot = hot_keys(_all_keys(batch, key, sink.table, deliveries), key)
-        in_time = f"next.timestamp <= order_timestamp + INTERVAL {PROMISED_MINUTES} MINUTES"
-        matches = asof_join(placements, reports, "order_id", "order_timestamp", "timestamp", "next", hot, forward=True)
-        outcomes = matches.selectExpr(
-            *touched.columns, f"if({in_time}, next.timestamp, NULL) AS delivered_at", f"({in_time}) IS TRUE AS on_time"
+    placed = ORDER.parse(orders, ["order_id", "timestamp"]).toDF(*placement).dropna()
+    delivered = delivery_reports(statuses, "timestamp").toDF("order_id", "delivered_at").dropna()
+
+    @cached_batch
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if not deliveries.has_reached(batch_no):
+            deliveries.append(batch.select("order_id", "delivered_at").dropna(), batch_no)
+        changed = _changed_matches(
+            placements=_with_stored(batch, sink.table, key).where("order_timestamp IS NOT NULL"),
+            reports=deliveries.lookup(batch.select(*key)),
+            hot=hot_in_batch_or_stored(batch, key, sink.table, deliveries),
         )
-        sink.table.merge(outcomes, touched.columns, batch_id)
+        sink.table.merge(changed, placement, batch_no)
 
-    return sink.start_cached(placed.unionByName(delivered).dropna(), write)
+    return sink.start(stack_rows([placed, delivered]), write)
 
 
 def partner_sessions(statuses: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each partner's sessions, which end after more than `SESSION_GAP_MINUTES` without a report.
 
-    A late report can move a session's start or unite two sessions. The row under the start that no longer
+    A late report can move a session's start or unite two sessions. The row under a start that no longer
     exists is then set to zero messages, so that readers of the changes see it go; `live_sessions` hides it.
     """
-    partner = "delivery_partner_id"
-    key = [partner, "session_start"]
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Reports within one cell as wide as the gap always share a session. Reducing them first leaves a
-        # partner at most 48 rows a day, however many reports the partner sends.
-        spans = batch.groupBy(partner, time_cell("timestamp", 60 * SESSION_GAP_MINUTES)).agg(
-            F.expr("min(timestamp) AS session_start"), F.expr("max(timestamp) AS last_seen"), F.expr("count(*) AS messages")
-        )
-        spans = spans.selectExpr(*key, "last_seen", "messages", "true AS fresh")
-        if sink.table.exists:
-            spans = spans.union(live_sessions(sink.table.lookup(batch.select(partner))).selectExpr("*", "false"))
-        spans = spans.withColumnRenamed("session_start", "first_seen")
-        joined = with_session_start(spans, partner, "first_seen", "last_seen", "fresh", SESSION_GAP_MINUTES, hot=None)
-        into_session = "session_start, last_seen, messages, fresh"
-        vacated = "if(fresh, NULL, first_seen), last_seen, 0L, first_seen != session_start"
-        changed = (
-            joined.selectExpr(partner, f"stack(2, {into_session}, {vacated}) AS (session_start, last_seen, messages, changed)")
-            .where("session_start IS NOT NULL")
-            .groupBy(*key)
-            .agg(F.expr("max(last_seen) AS last_seen"), F.expr("sum(messages) AS messages"), F.expr("any(changed) AS changed"))
-            .where("changed")
-        )
-        sink.table.merge(changed.drop("changed"), key, batch_id)
+    reports = STATUS.parse(statuses, [_PARTNER, "timestamp"]).dropna()
+
+    @cached_batch
+    def write(batch: DataFrame, batch_no: int) -> None:
+        changed = _changed_sessions(batch, sink.table.lookup(batch.select(_PARTNER)))
+        sink.table.merge(changed, [_PARTNER, "session_start"], batch_no)
 
-    return sink.start_cached(STATUS.parse(statuses, [partner, "timestamp"]).dropna(), write)
+    return sink.start(reports, write)
 
 
 def live_sessions(stored: DataFrame) -> DataFrame:
@@ -144,10 +106,43 @@ def live_sessions(stored: DataFrame) -> DataFrame:
     return stored.where("messages > 0")
 
 
-def _all_keys(batch: DataFrame, keys: list[str], *tables: Table) -> DataFrame:
-    """The key of every row of the batch and the tables: a key can be hot in any of them."""
-    found = batch.select(*keys)
-    for table in tables:
-        if table.exists:
-            found = found.union(table.read_with_replaced().select(*keys))
-    return found
+def _with_stored(batch: DataFrame, table: Table, keys: list[str]) -> DataFrame:
+    """The batch and at least the table's rows with its keys, told apart by the last column, `stored`."""
+    stored = table.lookup(batch.select(*keys))
+    arrived = batch.selectExpr("*", "false AS stored")
+    return arrived if stored is None else stack_rows([arrived, stored.selectExpr("*", "true AS stored")])
+
+
+def _changed_matches(placements: DataFrame, reports: DataFrame, hot: HotKeys) -> DataFrame:
+    """The placements that are new, or whose stored delivery is beaten by one of the `reports`."""
+    known = placements.groupBy("order_id", "order_timestamp").agg(
+        F.expr("any(stored) AS stored"), F.expr("min(delivered_at) AS stored_at")
+    )
+    in_time = f"nearest.delivered_at <= order_timestamp + INTERVAL {PROMISED_MINUTES} MINUTES"
+    return (
+        asof_join(known, reports, "order_id", "order_timestamp", "delivered_at", hot, forward=True)
+        .selectExpr("*", f"least(stored_at, if({in_time}, nearest.delivered_at, NULL)) AS delivered_at")
+        .where("NOT stored OR delivered_at IS DISTINCT FROM stored_at")
+        .selectExpr("order_id", "order_timestamp", "delivered_at", "delivered_at IS NOT NULL AS on_time")
+    )
+
+
+def _changed_sessions(reports: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The sessions that `reports` open or extend, and an empty one for each stored start that they take away."""
+    instants = reports.selectExpr(_PARTNER, "timestamp AS starts", "timestamp AS ends", "1L AS messages")
+    spans = condense(instants, _PARTNER, SESSION_GAP_MINUTES).selectExpr("*", "false AS stored")
+    if stored is not None:
+        spans = spans.union(live_sessions(stored).selectExpr("*", "true"))
+    sessions = by_session(spans, _PARTNER, SESSION_GAP_MINUTES).agg(
+        F.expr("min(starts) AS first_seen"),
+        F.expr("max(ends) AS last_seen"),
+        F.expr("sum(messages) AS messages"),
+        F.expr("every(stored) AS unchanged"),
+        # Stored sessions lie more than the gap apart, so this list grows with time, not with reports.
+        F.expr("collect_list(starts) FILTER (WHERE stored) AS stored_starts"),
+    )
+    return (
+        sessions.where("NOT unchanged")
+        .selectExpr("*", "explode(array_union(array(first_seen), stored_starts)) AS session_start")
+        .selectExpr(_PARTNER, "session_start", "last_seen", "if(session_start = first_seen, messages, 0) AS messages")
+    )

@@ -23,7 +23,7 @@ def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order once, without the producers' retries."""
-    return replay(merges.first_orders, _in_order(spark, data_dir, ORDERS)).read()
+    return replay(aggregates.first_orders, _in_order(spark, data_dir, ORDERS)).read()
 
 
 def delivery_matches(spark: SparkSession, data_dir: str) -> DataFrame:

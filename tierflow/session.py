@@ -1,14 +1,13 @@
-"""Creating a Spark session, and small helpers around it."""
+"""Creating a Spark session and sharing it between steps."""
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import TypeVar
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -19,15 +18,24 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One run of a job compiles more stages than the default 100, and the next run needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_changing_settings = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session for the jobs. No result depends on these settings, so any session will do."""
+    """Return a session for the jobs. No result depends on its settings, so any other session will do too."""
     builder = SparkSession.builder.appName("tierflow").config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a large stage."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+
+
 def in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run `step` for every item at the same time, so that small tables do not leave the cluster idle.
 
@@ -38,13 +46,18 @@ def in_parallel(spark: SparkSession, step: Callable[[Item], Result], items: Iter
     return [future.result() for future in running]
 
 
-def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
-    """Turn a run report, or no rows, into a DataFrame. Going through Arrow spares starting Python workers."""
-    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, the same on which it bases its choice of broadcast joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for a moment. A stream that starts meanwhile keeps its own copy of them."""
+    with _changing_settings:
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

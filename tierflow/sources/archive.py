@@ -1,9 +1,8 @@
-"""The archive: a folder with one `<name>.parquet` per raw table, from which jobs can be replayed."""
+"""The archive: a folder with one `<name>.parquet` per raw table, for reports and for replaying the jobs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 
-def read_archived(spark: SparkSession, data_dir: str, name: str, schema: StructType | None = None) -> DataFrame:
-    """Return the archived table `name`. Giving its `schema` spares the job that would look it up."""
-    return (spark.read.schema(schema) if schema else spark.read).parquet(f"{data_dir}/{name}.parquet")
+def read_archived(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """The archived table `name`. Declaring its schema spares the job that would look it up."""
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet")

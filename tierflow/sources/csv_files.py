@@ -1,13 +1,12 @@
-"""Reading and writing folders of CSV files with a header line."""
+"""Reading folders of CSV files that begin with a header line. Column types are given as `{name: SQL type}`."""
 
-from collections.abc import Sequence
-from enum import Enum
+from collections.abc import Iterable, Mapping
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tierflow.functions.csv_fields import fitting_types, narrowest_type, typed_value
-from tierflow.functions.text import quoted
+from tierflow.functions.sql import column_types, quoted
 
 # A quote inside a quoted field is doubled, and text is never trimmed.
 CSV_OPTIONS = {
@@ -18,58 +17,51 @@ CSV_OPTIONS = {
 }
 
 # A file stream forgets names after a week by default, and would then read an overwritten file again.
-_REMEMBER_FILES = {"maxFileAge": "36500d"}
+_STREAM_OPTIONS = {**CSV_OPTIONS, "maxFileAge": "36500d"}
 
 
-class CsvLayout(Enum):
+class CsvLayout(StrEnum):
     """The two kinds of CSV file that can be ingested."""
 
     # One record per line, plain decimals, whole seconds. Large files are read by many tasks, and a
     # damaged line cannot affect the next.
     LINES = "lines"
-    # What `export_csv` writes: text may hold line breaks, numbers exponents and times microseconds.
+    # A database export: quoted text may hold line breaks, numbers exponents and times microseconds.
     EXPORT = "export"
 
 
-def text_schema(names: Sequence[str]) -> StructType:
+def text_schema(names: Iterable[str]) -> str:
     """A schema that reads every field as it is written."""
-    return StructType([StructField(name, StringType()) for name in names])
+    return column_types(dict.fromkeys(names, "string"))
 
 
-def infer_schema(spark: SparkSession, folder: str) -> StructType:
+def infer_types(spark: SparkSession, folder: str) -> dict[str, str]:
     """Give each column of the folder's files the narrowest type that fits all its values."""
     fields = spark.read.options(**CSV_OPTIONS).csv(folder)
-    names = [quoted(name) for name in fields.columns]
-    fitting = fields.selectExpr(*[f"bit_and({fitting_types(name)}) AS {name}" for name in names]).first()
-    return StructType.fromDDL(", ".join(f"{name} {narrowest_type(types)}" for name, types in zip(names, fitting)))
+    if not fields.columns:
+        raise ValueError(f"the files in {folder} have no header")
+    fitting = fields.selectExpr(*[f"bit_and({fitting_types(name)}) AS {name}" for name in map(quoted, fields.columns)])
+    return dict(zip(fields.columns, map(narrowest_type, fitting.first())))
 
 
-def with_types(fields: DataFrame, schema: StructType) -> DataFrame:
-    """Convert text columns to the types of `schema`. A value that does not fit becomes null."""
-    return fields.selectExpr(
-        *[f"{typed_value(quoted(f.name), f.dataType.simpleString())} AS {quoted(f.name)}" for f in schema]
-    )
+def typed_columns(types: Mapping[str, str]) -> list[str]:
+    """Expressions that convert text columns to `types`. A value that does not fit becomes null."""
+    return [f"{typed_value(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()]
 
 
-def stream_fields(spark: SparkSession, folder: str, names: Sequence[str], ragged: str | None = None) -> DataFrame:
+def stream_fields(spark: SparkSession, folder: str, names: Iterable[str], ragged: str | None = None) -> DataFrame:
     """Stream the folder's lines as text columns. Missing fields are null and surplus ones ignored.
 
     If `ragged` is given, a column of that name holds each line that has too few or too many fields.
     """
-    reader = spark.readStream.options(**CSV_OPTIONS, **_REMEMBER_FILES)
+    reader = spark.readStream.options(**_STREAM_OPTIONS)
     if ragged:
         reader, names = reader.option("columnNameOfCorruptRecord", ragged), [*names, ragged]
     return reader.schema(text_schema(names)).csv(folder)
 
 
-def stream_csv(spark: SparkSession, folder: str, schema: StructType, layout: CsvLayout) -> DataFrame:
-    """Stream the folder's records under `schema`. Each file name is read once, and no line is an error."""
-    if layout is CsvLayout.EXPORT:
-        return spark.readStream.options(**CSV_OPTIONS, **_REMEMBER_FILES, multiLine="true").schema(schema).csv(folder)
-    return with_types(stream_fields(spark, folder, schema.names), schema)
-
-
-def export_csv(rows: DataFrame, folder: str) -> None:
-    """Add `rows` to the folder as new CSV files, with nulls as empty fields."""
-    writer = rows.write.options(**CSV_OPTIONS, timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS")
-    writer.mode("append").csv(folder)
+def stream_csv(spark: SparkSession, folder: str, types: Mapping[str, str], layout: CsvLayout) -> DataFrame:
+    """Stream the folder's records as typed columns. Each file name is read once, and no line is an error."""
+    if layout == CsvLayout.EXPORT:
+        return spark.readStream.options(**_STREAM_OPTIONS, multiLine="true").schema(column_types(types)).csv(folder)
+    return stream_fields(spark, folder, types).selectExpr(*typed_columns(types))

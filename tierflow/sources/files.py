@@ -10,8 +10,7 @@ class FileSystem:
     """The file system that holds `root`, reached with the session's own credentials."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -21,11 +20,11 @@ class FileSystem:
         self._fs.mkdirs(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
-        """Return the paths that match `pattern`, in order."""
+        """The paths that match `pattern`, in order."""
         return [status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or ()]
 
     def last(self, pattern: str) -> str | None:
-        """Return the last path that matches `pattern`, without fetching the others."""
+        """The last path that matches `pattern`, without fetching the others."""
         found = self._fs.globStatus(self._path(pattern))
         return found[-1].getPath().toString() if found else None
 
@@ -38,21 +37,31 @@ class FileSystem:
 
     def create_text(self, path: str, text: str) -> None:
         """Create a small file that appears whole or not at all. Fails if the file exists."""
-        draft = posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(self._path(draft), False)
+        draft = self._path(posixpath.join(posixpath.dirname(path), f"_draft-{uuid.uuid4().hex}"))
+        stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.move(draft, path)
-
-    def move(self, source: str, target: str) -> None:
-        """Rename a file. Fails if `target` exists."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
-
-    def remove(self, path: str) -> None:
-        """Remove a file or folder. Callers pass only paths that they made themselves in this run."""
-        self._fs.delete(self._path(path), True)
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+
+class TemporaryFolder(FileSystem):
+    """A new folder with a random name inside `parent`. It is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent)
+        self._own = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.make_folder(self._own)
+        self._fs.deleteOnExit(self._path(self._own))
+
+    @property
+    def path(self) -> str:
+        return self._own
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        folder = self._path(self._own)
+        self._fs.delete(folder, True)
+        self._fs.cancelDeleteOnExit(folder)

@@ -1,48 +1,57 @@
-"""Scratch space in the cluster's shared checkpoint folder.
+"""Scratch space in the cluster's shared checkpoint folder, kept until the application ends.
 
 Intermediate results are written there as Parquet. That cuts their lineage in a way that survives lost
 executors, and tells the optimizer their true size, so it broadcasts them only when they are small.
 """
 
 import tempfile
-import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.sources.files import FileSystem
+from tierflow.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path that every executor can reach."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tierflow-"))
-        root = spark.sparkContext.getCheckpointDir()
-    return f"{root.rstrip('/')}/tierflow/{label}-{uuid.uuid4().hex}"
+
+def new_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """Make an empty folder that every executor can reach."""
+    folder = TemporaryFolder(spark, _shared_root(spark), f"tierflow-{label}")
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the folders that this thread makes inside the block at its end, so that a stream piles up none."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
-def write_measured(rows: DataFrame, folder: str, omit: tuple[str, ...] = (), **measures: str) -> dict[str, Any]:
+def write_measured(rows: DataFrame, folder: str, omit: Sequence[str] = (), **measures: str) -> dict[str, Any]:
     """Write `rows` to a new Parquet folder and compute SQL aggregates over them in the same pass.
 
     The columns in `omit` can be measured but are not written.
     """
     observation = Observation()
-    observed = rows.observe(observation, *[F.expr(f"{sql} AS {name}") for name, sql in measures.items()])
-    (observed.drop(*omit) if omit else observed).write.parquet(folder)
-    return observation.get
+    if measures:
+        rows = rows.observe(observation, *[F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()])
+    (rows.drop(*omit) if omit else rows).write.parquet(folder)
+    return observation.get if measures else {}
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, for a plan that reads them several times."""
-    folder = new_folder(rows.sparkSession, label)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    saved, _ = Stage(label).save(rows)
+    return saved
 
 
 class Stage:
@@ -50,14 +59,25 @@ class Stage:
 
     def __init__(self, label: str):
         self._label = label
-        self._folder: str | None = None
+        self._folder: TemporaryFolder | None = None
 
     def save(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Materialize and measure `rows`, then remove what this stage saved before."""
         spark = rows.sparkSession
-        folder = new_folder(spark, self._label)
-        measured = write_measured(rows, folder, **measures)
-        if self._folder:
-            FileSystem(spark, folder).remove(self._folder)
-        self._folder = folder
-        return spark.read.schema(rows.schema).parquet(folder), measured
+        earlier, self._folder = self._folder, new_folder(spark, self._label)
+        path = f"{self._folder.path}/rows"
+        measured = write_measured(rows, path, **measures)
+        if earlier:
+            earlier.remove()
+        return spark.read.schema(rows.schema).parquet(path), measured
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tierflow-"))
+        root = context.getCheckpointDir()
+    return root.rstrip("/")

@@ -1,35 +1,36 @@
 """Parquet tables that can be replaced, appended to and merged into without ever being half written.
 
-Every write goes to a new folder, a *load*. It takes effect when a small version file that lists the
-table's loads appears, so a run that stops earlier leaves the previous table as it was::
+Spark cannot merge into plain Parquet, nor overwrite a table that it is reading. So every write goes to a new
+folder, a *load*, and takes effect only when a version file names it. A run that stops earlier changes nothing::
 
     <table>/load_no=1/*.parquet
     <table>/load_no=2/*.parquet
     <table>/versions/0000000002.json
 
-A merge writes only the rows that changed; on reading, they hide the older rows with their keys. So a
-run costs what its batch costs, not what the table does. A table has one writer at a time. No file is
-ever changed or removed: `expired_folders` tells a retention job what is no longer needed.
+A merge writes only the changed rows, and an anti-join hides the rows that they replace. A table has one
+writer at a time. No file is ever changed or removed: `expired_paths` lists what is no longer needed.
 """
 
-import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
-from functools import reduce
+from dataclasses import replace
 from itertools import groupby
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tierflow.functions.text import name_list, quoted
-from tierflow.operators.merge import IS_NEW
-from tierflow.session import small_frame
+from tierflow.frames import small_frame, stack_rows
+from tierflow.functions.sql import name_list, quoted
 from tierflow.sources.files import FileSystem
 from tierflow.sources.scratch import write_measured
+from tierflow.sources.versions import Load, Version, newest_version, publish_version, version_files
 
 LOAD_NO = "load_no"
 
+# Marks a merged row that adds a key to the table, as opposed to one that replaces a stored row.
+IS_NEW = "_is_new"
+
 # With more loads than this, a write also combines the newest ones.
 MAX_LOADS = 12
 
@@ -37,37 +38,14 @@ MAX_LOADS = 12
 SMALL_TABLE_ROWS = 500_000
 
 
-@dataclass(frozen=True)
-class Load:
-    """One written folder."""
-
-    number: int
-    rows: int
-    schema: dict
-
-
-@dataclass(frozen=True)
-class Version:
-    """The content of a version file. A table without loads does not exist."""
-
-    number: int = 0
-    loads: Sequence[Load] = ()
-    schema: dict | None = None
-    keys: Sequence[str] = ()
-    nulls_match: bool = False
-    row_count: int | None = 0
-    progress: int | None = None
-    high_water_mark: str | None = None
-
-
 class Table:
-    """A stored table in the folder `path`."""
+    """The table in the folder `path`, as it was when this object was made or last wrote to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
         self._files = FileSystem(spark, self.path)
-        self.version = self._newest_version()
+        self.version = newest_version(self._files, self.path)
 
     @property
     def exists(self) -> bool:
@@ -75,12 +53,12 @@ class Table:
 
     @property
     def progress(self) -> int | None:
-        """How far the writer has consumed its input. It is stored in the same step as the rows."""
+        """The last drop or batch that the writer has consumed. It is published together with the rows."""
         return self.version.progress
 
     @property
     def high_water_mark(self) -> str | None:
-        """The latest time merged so far into the column `changed_at` (see `merge`), as ISO text."""
+        """The greatest stored time in the column that `merge` was given as `changed_at`, as ISO text."""
         return self.version.high_water_mark
 
     @property
@@ -89,49 +67,72 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         return StructType.fromJson(self.version.schema)
 
+    @property
+    def oldest_schema(self) -> StructType:
+        """The types in which the oldest rows are stored; see `retype`."""
+        return StructType.fromJson(self.version.loads[0].schema) if self.exists else self.schema
+
+    def has_reached(self, progress: int) -> bool:
+        """Whether the table already holds the effect of that drop or batch."""
+        return self.progress is not None and progress <= self.progress
+
     def count(self) -> int:
-        """The number of rows; it needs no scan if every write knew how many rows it added."""
+        """The number of rows. It needs no scan if every write knew how many rows it added."""
         return self.read().count() if self.version.row_count is None else self.version.row_count
 
-    def read(self, since: int | None = None) -> DataFrame:
-        """Return the current rows. `since` leaves out the loads that a version of that number had."""
-        loads = [load for load in self.version.loads if load.number > (since or 0)]
-        rows = self._scan(loads)
-        if self.version.keys and len(loads) > 1:
-            later = self._scan(loads[1:]).alias("later")
-            rows = rows.alias("stored").join(later, F.expr(self._hidden_by_later()), "left_anti")
-        return rows.drop(LOAD_NO)
+    def read(self, after: int | None = None) -> DataFrame:
+        """The current rows. `after` skips the loads that hold nothing newer than that progress."""
+        loads = [load for load in self.version.loads if None in (after, load.progress) or load.progress > after]
+        return self._current_rows(loads)
 
     def read_with_replaced(self) -> DataFrame:
-        """Return the current rows and any that they hide. It saves a join where those do no harm."""
+        """The current rows and some that they have replaced. It saves a join where those do no harm."""
         return self._scan(self.version.loads).drop(LOAD_NO)
 
-    def lookup(self, wanted: DataFrame, others_allowed: bool = False) -> DataFrame:
-        """Return the current rows that equal a row of `wanted` in its columns, which are key columns.
+    def lookup(self, wanted: DataFrame, with_replaced: bool = False) -> DataFrame | None:
+        """At least the rows that equal a row of `wanted` in its columns, which are keys; None without a table.
 
-        Other rows are discarded first, so for a small batch the table is scanned but not shuffled. A caller
-        that joins on those columns anyway can set `others_allowed`, which spares a small table that step.
+        Other rows are discarded first, so for a small batch a large table is scanned but not shuffled.
         """
+        if not self.exists:
+            return None
         loads = self.version.loads
         rows = self._scan(loads)
-        if not others_allowed or sum(load.rows for load in loads) > SMALL_TABLE_ROWS:
-            rows = rows.join(wanted, wanted.columns, "left_semi").selectExpr(*map(quoted, rows.columns))
-        if self.version.keys and len(loads) > 1:
+        if sum(load.rows for load in loads) > SMALL_TABLE_ROWS:
+            same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in map(quoted, wanted.columns))
+            rows = rows.alias("stored").join(wanted.distinct().alias("wanted"), F.expr(same), "left_semi")
+        if self.version.keys and len(loads) > 1 and not with_replaced:
             last_load = f"max({LOAD_NO}) OVER (PARTITION BY {name_list(self.version.keys)})"
             rows = rows.selectExpr("*", f"{LOAD_NO} = {last_load} AS _current").where("_current")
         return rows.drop(LOAD_NO, "_current")
 
+    def as_sql(self) -> str:
+        """A query over the table's folders that returns what `read` does, for defining a view."""
+
+        def stacked(loads: Sequence[Load]) -> str:
+            columns = ", ".join(self._typed_columns())
+            return " UNION ALL ".join(
+                f"SELECT {columns}, {load.number} AS {LOAD_NO} FROM parquet.{quoted(self._folder(load.number))}"
+                for load in loads
+            )
+
+        loads = self.version.loads
+        query = f"SELECT {name_list(self.schema.names)} FROM ({stacked(loads)}) stored"
+        if self.version.keys and len(loads) > 1:
+            query += f" LEFT ANTI JOIN ({stacked(loads[1:])}) later ON {self._is_replaced()}"
+        return query
+
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its row count."""
-        load, _ = self._write(rows)
-        self._commit(Version(load.number, [load], load.schema, row_count=load.rows))
+        load, _ = self._write(rows, None)
+        self._publish(Version(loads=[load], schema=load.schema, row_count=load.rows))
         return load.rows
 
     def append(self, rows: DataFrame, progress: int | None = None) -> int:
         """Add rows, creating the table if need be, and return their number."""
-        self._check_columns(rows)
-        load, _ = self._write(rows)
-        self._add(load, load.rows, progress=progress)
+        self._check_fit(rows, keys=())
+        load, _ = self._write(rows, progress)
+        self._add(load, load.rows)
         return load.rows
 
     def merge(
@@ -144,142 +145,118 @@ class Table:
     ) -> int:
         """Insert `rows`, one per key, in place of the stored rows with their keys; return their number.
 
-        As in SQL, a key that holds a null replaces nothing, unless `nulls_match` is set. If `rows` has
-        the column `IS_NEW`, it keeps the row count up to date and is not stored. If `changed_at` names a
-        time column, its greatest value is kept as the table's `high_water_mark`.
+        As in SQL, a key that holds a null replaces nothing, unless `nulls_match` is set. If `rows` has the
+        column `IS_NEW`, it keeps the row count up to date and is not stored.
         """
-        if self.version.keys and list(keys) != list(self.version.keys):
-            raise ValueError(f"{self.path} is keyed by {list(self.version.keys)}, not by {list(keys)}")
-        self._check_columns(rows)
+        self._check_fit(rows, keys)
         load, measured = self._write(
             rows,
+            progress,
             inserted=f"count_if({IS_NEW})" if IS_NEW in rows.columns else "bigint(NULL)",
             latest=f"string(max({quoted(changed_at)}))" if changed_at else "string(NULL)",
         )
         mark = max(filter(None, [self.high_water_mark, measured["latest"]]), default=None)
-        settings = {"keys": list(keys), "nulls_match": nulls_match, "progress": progress, "high_water_mark": mark}
-        self._add(load, measured["inserted"], **settings)
+        self._add(load, measured["inserted"], keys=list(keys), nulls_match=nulls_match, high_water_mark=mark)
         return load.rows
 
     def retype(self, schema: StructType) -> None:
         """Give columns the types they have in `schema`. Stored loads are cast on reading, not rewritten."""
         if self.exists:
-            fields = [schema[field.name] if field.name in schema.names else field for field in self.schema]
-            if StructType(fields).simpleString() != self.schema.simpleString():
-                retyped = StructType(fields).jsonValue()
-                self._commit(replace(self.version, number=self._next_number(), schema=retyped))
+            retyped = StructType([schema[field.name] if field.name in schema.names else field for field in self.schema])
+            if retyped.simpleString() != self.schema.simpleString():
+                self._publish(replace(self.version, schema=retyped.jsonValue()))
 
     def drop(self) -> None:
-        """Make the table cease to exist, if it does. Its folders become expired."""
+        """Make the table cease to exist, if it does."""
         if self.exists:
-            self._commit(Version(self._next_number()))
+            self._publish(Version())
 
     def folders(self) -> list[str]:
         """The folders of the current loads."""
         return [self._folder(load.number) for load in self.version.loads]
 
-    def expired_folders(self) -> list[str]:
-        """The folders of replaced, combined and failed loads, which only older readers can still need."""
-        current = {load.number for load in self.version.loads}
-        numbered = {int(path.rpartition("=")[2]): path for path in self._files.glob(f"{self.path}/{LOAD_NO}=*")}
-        return [path for no, path in sorted(numbered.items()) if no < self.version.number and no not in current]
+    def expired_paths(self) -> list[str]:
+        """The earlier version files and the folders of replaced or failed loads, which only older readers need.
 
-    def as_sql(self) -> str:
-        """A query over the table's folders that returns what `read` does."""
-
-        def stacked(loads: Sequence[Load]) -> str:
-            return " UNION ALL ".join(
-                f"SELECT {', '.join(self._casts())}, {load.number} AS {LOAD_NO}"
-                f" FROM parquet.{quoted(self._folder(load.number))}"
-                for load in loads
-            )
+        A folder after the newest load is never listed, since a running write may be filling it.
+        """
+        current = {load.number for load in self.version.loads}
+        written = {int(path.rpartition("=")[2]): path for path in self._files.glob(f"{self.path}/{LOAD_NO}=*")}
+        unused = [written[number] for number in sorted(written.keys() - current) if number < max(current, default=0)]
+        return unused + self._files.glob(version_files(self.path))[:-1]
 
-        loads = self.version.loads
-        query = f"SELECT {name_list(self.schema.names)} FROM ({stacked(loads)}) stored"
-        if self.version.keys and len(loads) > 1:
-            query += f" LEFT ANTI JOIN ({stacked(loads[1:])}) later ON {self._hidden_by_later()}"
-        return query
+    def _folder(self, number: int) -> str:
+        return f"{self.path}/{LOAD_NO}={number}"
 
-    def _hidden_by_later(self) -> str:
+    def _is_replaced(self) -> str:
         equals = "<=>" if self.version.nulls_match else "="
         same_key = [f"stored.{key} {equals} later.{key}" for key in map(quoted, self.version.keys)]
         return " AND ".join([*same_key, f"stored.{LOAD_NO} < later.{LOAD_NO}"])
 
-    def _casts(self) -> list[str]:
+    def _typed_columns(self) -> list[str]:
         return [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema]
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
         """All rows of `loads` in the table's current types, with the number of their load."""
-        if not loads:
-            return small_frame(self.spark, [], self.schema.add(LOAD_NO, "long"))
         parts = []
         for written_as, alike in groupby(loads, key=lambda load: load.schema):
             schema = StructType.fromJson(written_as)
             needs_cast = schema.simpleString() != self.schema.simpleString()
             reader = self.spark.read.schema(schema.add(LOAD_NO, "long")).option("basePath", self.path)
             part = reader.parquet(*[self._folder(load.number) for load in alike])
-            parts.append(part.selectExpr(*self._casts(), LOAD_NO) if needs_cast else part)
-        return reduce(DataFrame.union, parts)
+            parts.append(part.selectExpr(*self._typed_columns(), LOAD_NO) if needs_cast else part)
+        return stack_rows(parts) if parts else small_frame(self.spark, [], self.schema.add(LOAD_NO, "long"))
 
-    def _check_columns(self, rows: DataFrame) -> None:
+    def _current_rows(self, loads: Sequence[Load]) -> DataFrame:
+        rows = self._scan(loads)
+        if self.version.keys and len(loads) > 1:
+            later = self._scan(loads[1:]).alias("later")
+            rows = rows.alias("stored").join(later, F.expr(self._is_replaced()), "left_anti")
+        return rows.drop(LOAD_NO)
+
+    def _check_fit(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        if self.version.keys and list(keys) != list(self.version.keys):
+            raise ValueError(f"{self.path} is keyed by {list(self.version.keys)}, not by {list(keys)}")
         offered = _stored_schema(rows).simpleString()
         if self.exists and offered != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered}")
 
-    def _write(self, rows: DataFrame, **measures: str) -> tuple[Load, dict]:
-        number = self._next_number()
-        measured = write_measured(rows, self._folder(number), (IS_NEW,), written="count(*)", **measures)
-        return Load(number, measured["written"], _stored_schema(rows).jsonValue()), measured
+    def _write(self, rows: DataFrame, progress: int | None, **measures: str) -> tuple[Load, dict[str, Any]]:
+        """Write a load under the next free number, passing over the folders that failed runs left behind."""
+        number = max([self.version.number, *(load.number for load in self.version.loads)]) + 1
+        while self._files.exists(self._folder(number)):
+            number += 1
+        omit = [IS_NEW] if IS_NEW in rows.columns else []
+        measured = write_measured(rows, self._folder(number), omit, written="count(*)", **measures)
+        return Load(number, measured["written"], _stored_schema(rows).jsonValue(), progress), measured
 
-    def _add(self, load: Load, added: int | None, **changes) -> None:
+    def _add(self, load: Load, added_rows: int | None, **changes: Any) -> None:
         before = self.version
         loads = [*before.loads, load] if load.rows or not self.exists else before.loads
-        row_count = None if None in (before.row_count, added) else before.row_count + added
-        changes.update(number=load.number, loads=loads, schema=load.schema, row_count=row_count)
-        self._commit(replace(before, **changes))
+        row_count = None if None in (before.row_count, added_rows) else before.row_count + added_rows
+        changes.update(loads=loads, schema=load.schema, row_count=row_count, progress=load.progress)
+        self._publish(replace(before, **changes))
         if len(loads) > MAX_LOADS:
             self._combine_loads()
 
     def _combine_loads(self) -> None:
-        """Rewrite the newest loads as one. A large load is left alone until later ones outgrow it."""
+        """Rewrite the newest loads as one.
+
+        A load is left alone until later ones outgrow it, and for good if it is large and nothing can replace its rows.
+        """
         loads = self.version.loads
         for first, load in enumerate(loads[:-1]):
-            if load.rows <= sum(later.rows for later in loads[first + 1 :]):
-                combined, _ = self._write(self.read(since=load.number - 1).hint("rebalance"))
-                self._commit(replace(self.version, number=combined.number, loads=[*loads[:first], combined]))
+            outgrown = load.rows <= sum(later.rows for later in loads[first + 1 :])
+            if outgrown and (self.version.keys or load.rows <= SMALL_TABLE_ROWS):
+                combined, _ = self._write(self._current_rows(loads[first:]).hint("rebalance"), self.progress)
+                self._publish(replace(self.version, loads=[*loads[:first], combined]))
                 return
 
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{LOAD_NO}={number}"
-
-    def _next_number(self) -> int:
-        """The next version number, passing over the folders that failed runs left behind."""
-        number = self.version.number + 1
-        while self._files.exists(self._folder(number)):
-            number += 1
-        return number
-
-    def _newest_version_file(self) -> str | None:
-        return self._files.last(f"{self.path}/versions/*.json")
-
-    def _newest_version(self) -> Version:
-        newest = self._newest_version_file()
-        if newest is None:
-            return Version()
-        stored = json.loads(self._files.read_text(newest))
-        return Version(**{**stored, "loads": [Load(**load) for load in stored["loads"]]})
-
-    def _commit(self, version: Version) -> None:
-        newest = self._newest_version_file()
-        if newest and not newest.endswith(_version_name(self.version)):
-            raise RuntimeError(f"{self.path} was changed by another writer")
-        self._files.create_text(f"{self.path}/versions/{_version_name(version)}", json.dumps(asdict(version)))
+    def _publish(self, version: Version) -> None:
+        version = replace(version, number=self.version.number + 1)
+        publish_version(self._files, self.path, version)
         self.version = version
 
 
-def _version_name(version: Version) -> str:
-    return f"{version.number:010d}.json"
-
-
 def _stored_schema(rows: DataFrame) -> StructType:
     return StructType([field for field in rows.schema if field.name != IS_NEW]).toNullable()

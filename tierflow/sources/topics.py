@@ -11,7 +11,8 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.session import small_frame
+from tierflow.frames import small_frame
+from tierflow.functions.sql import local_time
 from tierflow.sources.files import FileSystem
 
 MESSAGE_SCHEMA = "message_id bigint, published_at timestamp_ntz, value string"
@@ -24,10 +25,10 @@ class Topics(Protocol):
     """A place that holds topics."""
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        """Return the messages from the topic's beginning to its current end."""
+        """The messages from the topic's beginning to its current end."""
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        """Return the topic as a stream that starts at its beginning."""
+        """The topic as a stream that starts at its beginning."""
 
     def write(self, messages: DataFrame, topic: str) -> None:
         """Append messages to the topic and return when all of them are stored."""
@@ -41,19 +42,20 @@ class KafkaTopics:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.read_options(topic), endingOffsets="latest")
-        return self.as_messages(reader.load())
+        reader = spark.read.format("kafka").options(**self.read_options(spark, topic))
+        return self.as_messages(reader.option("endingOffsets", "latest").load())
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return self.as_messages(spark.readStream.format("kafka").options(**self.read_options(topic)).load())
+        return self.as_messages(spark.readStream.format("kafka").options(**self.read_options(spark, topic)).load())
 
     def write(self, messages: DataFrame, topic: str) -> None:
         options = {**self.options, "kafka.bootstrap.servers": self.servers, "topic": topic}
         messages.select("key", "value").write.format("kafka").options(**options).mode("append").save()
 
-    def read_options(self, topic: str) -> dict[str, str]:
-        position = {"subscribe": topic, "startingOffsets": "earliest"}
-        return {**self.options, "kafka.bootstrap.servers": self.servers, **position}
+    def read_options(self, spark: SparkSession, topic: str) -> dict[str, str]:
+        """The connector's options. `minPartitions` has it split a crowded partition over several tasks."""
+        defaults = {"startingOffsets": "earliest", "minPartitions": str(spark.sparkContext.defaultParallelism)}
+        return {**defaults, **self.options, "kafka.bootstrap.servers": self.servers, "subscribe": topic}
 
     @staticmethod
     def as_messages(records: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ class KafkaTopics:
 
 @dataclass(frozen=True)
 class FolderTopics:
-    """Topics kept as Parquet at `<root>/<topic><suffix>`. A topic that is not there is empty.
+    """Topics kept as Parquet at `<root>/<topic><suffix>`, each with one writer. A missing topic is empty.
 
     `published_before` shows the topics as they were at that time.
     """
@@ -88,9 +90,17 @@ class FolderTopics:
         return self._visible(spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path(topic)))
 
     def write(self, messages: DataFrame, topic: str) -> None:
-        messages.selectExpr("*", "localtimestamp() AS published_at").write.mode("append").parquet(self.path(topic))
+        message_id = f"{self._next_id(messages.sparkSession, topic)} + monotonically_increasing_id() AS message_id"
+        stamped = messages.selectExpr(message_id, "localtimestamp() AS published_at", "*")
+        stamped.write.mode("append").parquet(self.path(topic))
+
+    def _next_id(self, spark: SparkSession, topic: str) -> int:
+        if not FileSystem(spark, self.root).exists(self.path(topic)):
+            return 0
+        stored = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path(topic))
+        return stored.selectExpr("coalesce(max(message_id) + 1, 0)").first()[0]
 
     def _visible(self, messages: DataFrame) -> DataFrame:
         if self.published_before is None:
             return messages
-        return messages.where(f"published_at < TIMESTAMP_NTZ '{self.published_before.isoformat()}'")
+        return messages.where(f"published_at < {local_time(self.published_before)}")

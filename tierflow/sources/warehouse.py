@@ -1,18 +1,25 @@
 """Finding tables by layer and name, and making them visible to SQL users through Spark's catalog."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.functions.text import literal, quoted
+from tierflow.functions.sql import literal, quoted
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
 
 
+def in_layer_order(layers: Collection[str]) -> list[str]:
+    """The given layers in the order in which they are built."""
+    if not set(layers) <= set(LAYERS):
+        raise ValueError(f"layers must be among {LAYERS}, not {list(layers)}")
+    return [layer for layer in LAYERS if layer in layers]
+
+
 @dataclass(frozen=True)
 class Description:
     """What a table and its columns mean. It is stored as comments in the catalog."""
@@ -41,7 +48,7 @@ class Warehouse:
     @classmethod
     def in_scratch(cls, spark: SparkSession, label: str, with_catalog: bool = False) -> "Warehouse":
         """An empty warehouse in scratch space, with schema names of its own if it uses the catalog."""
-        root = new_folder(spark, label)
+        root = new_folder(spark, label).path
         if not with_catalog:
             return cls(spark, root)
         suffix = uuid.uuid4().hex[:12]
@@ -69,8 +76,8 @@ class Warehouse:
 
     def register_loads(self, layer: str, name: str) -> None:
         """Show a table that grows by appends or merges as a view, since it spans several folders."""
-        if self.catalog is not None:
-            self.create_view(layer, name, self.table(layer, name).as_sql())
+        if self.catalog is not None and (table := self.table(layer, name)).exists:
+            self.create_view(layer, name, table.as_sql())
 
     def create_view(self, layer: str, name: str, query: str) -> None:
         """Define a model that stores no rows, or replace its definition."""

@@ -6,7 +6,8 @@ from itertools import pairwise, zip_longest
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierflow.session import estimated_bytes
+from tierflow.frames import estimated_bytes
+from tierflow.session import parallelism
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.tables import Table
 from tierflow.streaming.sinks import Sink
@@ -14,7 +15,7 @@ from tierflow.streaming.sinks import Sink
 INSTALMENTS = 3
 
 # Every state partition writes checkpoint files in every batch, so there is one per this much input.
-_BYTES_PER_STATE_PARTITION = 8 << 20
+_BYTES_PER_STATE_PARTITION = 1 << 20
 
 
 def instalments(rows: DataFrame, position: str, parts: int = INSTALMENTS) -> list[DataFrame]:
@@ -35,10 +36,10 @@ def replay(job: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) ->
     first resumes from the checkpoint.
     """
     spark = inputs[0][0].sparkSession
-    root = new_folder(spark, "replay")
+    root = new_folder(spark, "replay").path
     inboxes = [f"{root}/inbox-{number}" for number in range(len(inputs))]
     input_bytes = sum(estimated_bytes(rows) for parts in inputs for rows in parts)
-    partitions = min(input_bytes // _BYTES_PER_STATE_PARTITION + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    partitions = min(input_bytes // _BYTES_PER_STATE_PARTITION + 2, parallelism(spark))
     for arriving in zip_longest(*inputs):
         for rows, inbox in zip(arriving, inboxes):
             if rows is not None:

@@ -1,24 +1,27 @@
 """Writing a stream into a stored table.
 
-The id of a batch is committed together with its rows. A batch that Spark repeats after a crash is
-recognised by that id and changes nothing, which makes every sink here exactly-once.
+The number of a batch, from 1, is published together with its rows as the table's progress. A batch that Spark
+repeats after a crash is recognised by that number and changes nothing, which makes every sink exactly-once.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tierflow.frames import stack_rows
+from tierflow.operators.skew import HotKeys, hot_keys
+from tierflow.session import temporary_settings
 from tierflow.sources.files import FileSystem
+from tierflow.sources.scratch import scratch_scope
 from tierflow.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, int], object]
 
-# Late events always count, so state is never evicted. It has to live on disk rather than on the heap,
-# and a batch must upload only what it changed.
+# Late events always count, so state is never evicted. Unless the session says otherwise, it therefore lives
+# on disk rather than on the heap, and a batch uploads only what it changed.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -27,16 +30,14 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_changing_settings = Lock()
-
 
 @dataclass(frozen=True)
 class Sink:
     """A table and the checkpoint of the stream that writes it.
 
-    By default a query stops once it has read what is available. With an `interval` such as
-    `"1 minute"` it keeps running and starts a batch that often. `state_partitions` overrides the session's
-    number of shuffle partitions for an aggregation's state; it is fixed by the query's first start.
+    By default a query stops once it has read what is available. With an `interval` such as `"1 minute"` it
+    keeps running and starts a batch that often. `state_partitions` overrides the session's number of shuffle
+    partitions for a stateful stream; it is fixed by the query's first start.
     """
 
     table: Table
@@ -45,39 +46,25 @@ class Sink:
     state_partitions: int | None = None
 
     def start(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
-        """Call `write(batch, batch_id)` for each new batch. It must commit the table with that progress."""
+        """Call `write(batch, batch_no)` for each new batch. It must write the table with that progress."""
         return self._start(stream, write, "append")
 
-    def start_cached(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
-        """Like `start`, for a `write` that reads its batch more than once."""
-
-        def write_cached(batch: DataFrame, batch_id: int) -> None:
-            try:
-                write(batch.persist(), batch_id)
-            finally:
-                batch.unpersist()
-
-        return self.start(stream, write_cached)
-
-    def start_aggregate(self, aggregate: DataFrame, keys: Sequence[str]) -> StreamingQuery:
-        """Keep the table equal to a streaming aggregation by `keys`, writing only the groups that change."""
-        spark = aggregate.sparkSession
+    def start_stateful(self, stream: DataFrame, write: BatchWriter) -> StreamingQuery:
+        """Like `start`, for a stream that aggregates. A batch holds the groups that have changed."""
+        spark = stream.sparkSession
         settings = {name: spark.conf.get(name, default) for name, default in STATE_ON_DISK.items()}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
-        with _settings(spark, settings):
-            return self._start(
-                aggregate, lambda batch, batch_id: self.table.merge(batch, keys, batch_id, nulls_match=True), "update"
-            )
+        with temporary_settings(spark, settings):
+            return self._start(stream, write, "update")
 
     def _start(self, stream: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
-        files = FileSystem(stream.sparkSession, self.checkpoint)
-        if self.table.progress is not None and not files.exists(f"{self.checkpoint}/offsets/{self.table.progress}"):
-            raise ValueError(f"{self.table.path} was not written from the checkpoint {self.checkpoint}")
+        self._check_checkpoint()
 
         def write_once(batch: DataFrame, batch_id: int) -> None:
-            if not holds_batch(self.table, batch_id):
-                write(batch, batch_id)
+            if not self.table.has_reached(batch_id + 1):
+                with scratch_scope():
+                    write(batch, batch_id + 1)
             elif mode == "update":
                 # The rows are stored already, but the state advances only if the batch is computed.
                 batch.write.format("noop").mode("overwrite").save()
@@ -86,31 +73,39 @@ class Sink:
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(write_once).start()
 
+    def _check_checkpoint(self) -> None:
+        """A fresh checkpoint would count from 1 again, and its batches would be skipped as repeats."""
+        if self.table.progress is not None:
+            last_batch = f"{self.checkpoint}/offsets/{self.table.progress - 1}"
+            if not FileSystem(self.table.spark, self.checkpoint).exists(last_batch):
+                raise ValueError(f"{self.table.path} was not written from the checkpoint {self.checkpoint}")
 
-def holds_batch(table: Table, batch_id: int) -> bool:
-    """Whether the table already holds the effect of a batch."""
-    return table.progress is not None and batch_id <= table.progress
-
-
-def with_stored(batch: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """The batch together with the stored rows of its keys. Columns that one side lacks are null."""
-    if not table.exists:
-        return batch
-    return batch.unionByName(table.lookup(batch.select(*keys)), allowMissingColumns=True)
 
+def cached_batch(write: BatchWriter) -> BatchWriter:
+    """Decorate a writer that reads its batch more than once."""
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a moment. A query that starts meanwhile keeps its own copy of them."""
-    with _changing_settings:
-        before = {name: spark.conf.get(name, None) for name in settings}
+    def write_cached(batch: DataFrame, batch_no: int) -> None:
         try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
+            write(batch.persist(), batch_no)
         finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+            batch.unpersist()
+
+    return write_cached
+
+
+def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_no: int) -> None:
+    """Add the other columns of `increments` to those stored under the same `keys`; null is a key value."""
+    amounts = [name for name in increments.columns if name not in keys]
+    totals = (
+        stack_rows([increments.selectExpr("*", "true AS changed"), table.lookup(increments.selectExpr(*keys))])
+        .groupBy(*keys)
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts], F.expr("any(changed) AS changed"))
+        .where("changed")
+    )
+    table.merge(totals.drop("changed"), keys, batch_no, nulls_match=True)
+
+
+def hot_in_batch_or_stored(batch: DataFrame, keys: Sequence[str], *tables: Table) -> HotKeys:
+    """`hot_keys` for work on a batch together with the stored rows of its keys."""
+    parts = [batch, *(table.read_with_replaced() for table in tables if table.exists)]
+    return hot_keys(stack_rows(part.selectExpr(*keys) for part in parts), keys)
