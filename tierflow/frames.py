@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierflow.functions.sql import quoted
+
+# A side of a join is broadcast on request only if it was measured to be no larger than this.
+MAX_BROADCAST_BYTES = 16 << 20
+
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
     """Turn a run report, or no rows, into a DataFrame. Going through Arrow spares starting Python workers."""
@@ -22,6 +27,11 @@ def stack_rows(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), present)
 
 
+def row_bytes(columns: Iterable[str]) -> str:
+    """A SQL expression for the memory that these columns of a row take in a broadcast, generously counted."""
+    return " + ".join(["64", *(f"coalesce(octet_length(string({quoted(name)})), 0)" for name in columns)])
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, the same on which it bases its choice of broadcast joins."""
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,12 +1,17 @@
 """Joining each row to the version of a record that is nearest to it in time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from tierflow.frames import stack_rows
 from tierflow.functions.sql import name_list
 from tierflow.operators.dedup import earliest_per_key, latest_per_key
 from tierflow.operators.running import Running, with_running
-from tierflow.operators.skew import HotKeys
+from tierflow.operators.skew import SALT, HotKeys, with_salts
+
+# Up to this many versions of hot keys are copied to every task, which is cheaper than slicing the keys.
+MAX_COPIED_VERSIONS = 2000
 
 
 def asof_join(
@@ -20,20 +25,25 @@ def asof_join(
     """
     versions = versions.where(f"{key} IS NOT NULL AND {version_time} IS NOT NULL")
     if hot is not None:
+        if versions.where(hot).count() <= MAX_COPIED_VERSIONS:
+            rows, versions = with_salts(rows, versions, hot)
+            return _carry_nearest(rows, versions, [key, SALT], time, version_time, None, forward).drop(SALT)
         # Slicing cannot separate copies of one version, so they are collapsed first.
         versions = (earliest_per_key if forward else latest_per_key)(versions, [key, version_time], [])
-    fields = name_list([version_time, *(name for name in versions.columns if name not in (key, version_time))])
+    return _carry_nearest(rows, versions, [key], time, version_time, hot, forward)
+
+
+def _carry_nearest(
+    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, version_time: str, hot: HotKeys, forward: bool
+) -> DataFrame:
+    fields = name_list([version_time, *(name for name in versions.columns if name not in (*keys, version_time))])
     # A version of the row's own instant counts, so it is placed on the side that the row looks at.
     side = 1 if forward else -1
-    timeline = stack_rows(
-        [
-            rows.selectExpr("*", f"{time} AS _time", "0 AS _side"),
-            versions.selectExpr(key, f"{version_time} AS _time", f"{side} AS _side", f"struct({fields}) AS _version"),
-        ]
-    )
+    asking = rows.selectExpr("*", f"{time} AS _time", "0 AS _side")
+    known = versions.selectExpr(*keys, f"{version_time} AS _time", f"{side} AS _side", f"struct({fields}) AS _version")
     nearest = {"_nearest": Running("min" if forward else "max", "_version", following=forward)}
     return (
-        with_running(timeline, [key], ["_time", "_side"], nearest, hot)
+        with_running(stack_rows([asking, known]), keys, ["_time", "_side"], nearest, hot)
         .where("_side = 0")
         .selectExpr("* EXCEPT (_time, _side, _version, _nearest)", "if(_time IS NULL, NULL, _nearest) AS nearest")
     )

@@ -1,28 +1,27 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.sql import name_list, quoted
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def latest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], **aggregates: str) -> DataFrame:
     """Keep the row with the greatest `order_by` columns of each key; null is lowest.
 
     Ties go to the greatest other columns from left to right, so the result never depends on row order
     and a retried task picks the same row. Null is a key value like any other. This is an aggregation,
-    not a window: each task passes on one row per key, however many copies it has.
+    not a window: each task passes on one row per key, however many copies it has. Any named SQL
+    `aggregates` over all rows of the key become further columns.
     """
-    chosen = rows.groupBy(*map(quoted, keys)).agg(_extreme_row("max", rows.columns, keys, order_by))
-    return _unpacked(chosen, rows.columns, keys)
+    return _one_per_key(rows, rows.columns, keys, order_by, "max", aggregates)
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Like `latest_per_key`, but keep the least row."""
-    chosen = rows.groupBy(*map(quoted, keys)).agg(_extreme_row("min", rows.columns, keys, order_by))
-    return _unpacked(chosen, rows.columns, keys)
+    return _one_per_key(rows, rows.columns, keys, order_by, "min", {})
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], order_by: Sequence[str] = ()) -> DataFrame:
@@ -32,15 +31,22 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], order_by: Sequence[st
     """
     # Within a stream, the current time is that of the batch, also when the batch is run again.
     stamped = stream.selectExpr("*", "current_timestamp() AS _batch_time")
-    unseen = F.expr("min(_batch_time) = max(_batch_time) AS _unseen")
-    chosen = stamped.groupBy(*map(quoted, keys)).agg(_extreme_row("min", stream.columns, keys, order_by), unseen)
-    return _unpacked(chosen.where("_unseen"), stream.columns, keys)
-
-
-def _extreme_row(extreme: str, columns: Sequence[str], keys: Sequence[str], order_by: Sequence[str]) -> Column:
+    unseen = {"_unseen": "min(_batch_time) = max(_batch_time)"}
+    return _one_per_key(stamped, stream.columns, keys, order_by, "min", unseen).where("_unseen").drop("_unseen")
+
+
+def _one_per_key(
+    rows: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    extreme: str,
+    aggregates: Mapping[str, str],
+) -> DataFrame:
     compared = [name for name in dict.fromkeys([*order_by, *columns]) if name not in keys]
-    return F.expr(f"{extreme}(struct({name_list(compared)})) AS _row" if compared else "count(*) AS _row")
-
-
-def _unpacked(chosen: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    return chosen.selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in columns])
+    wanted = {"_row": f"{extreme}(struct({name_list(compared)}))" if compared else "count(*)", **aggregates}
+    return (
+        rows.groupBy(*map(quoted, keys))
+        .agg(*[F.expr(f"{aggregate} AS {name}") for name, aggregate in wanted.items()])
+        .selectExpr(*[quoted(name) if name in keys else f"_row.{quoted(name)}" for name in columns], *aggregates)
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from tierflow.functions.sql import column_types, literal, matches, quoted
 from tierflow.functions.times import CLOCK_PATTERN, DATE_PATTERN
+from tierflow.operators.skew import spread_if_small
 
 TIME_FIELD = "timestamp"
 
@@ -51,8 +52,9 @@ class Document:
         without_fields = _from_json(_FLAGGED, f"{_FLAGGED} string")
         fields = [f"if(_malformed, NULL, {self._field(name)}) AS {quoted(name)}" for name in names]
         return (
+            spread_if_small(messages)
             # The fields come out of a generator, so the optimizer cannot copy the parser into later filters.
-            messages.selectExpr(*keep, f"inline_outer(array({document}))")
+            .selectExpr(*keep, f"inline_outer(array({document}))")
             .selectExpr("*", f"{_FLAGGED} IS NOT NULL AND {without_fields}.{_FLAGGED} IS NOT NULL AS _malformed")
             .selectExpr(*keep, *fields, *extra)
         )

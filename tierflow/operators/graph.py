@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.frames import stack_rows
+from tierflow.frames import MAX_BROADCAST_BYTES, row_bytes, stack_rows
 from tierflow.operators.skew import HotKeys, hot_keys, salted_join
 from tierflow.sources.scratch import Stage, materialize
 
 _WALK_STEPS_PER_SAVE = 6
-_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -88,9 +87,8 @@ def _moves(flows: DataFrame, nodes: DataFrame, damping: float) -> tuple[DataFram
     passing = salted_join(flows, nodes, ["node"], hot).selectExpr("node", "target", share)
     # A move from each node to itself that passes nothing keeps the node and its totals in every step.
     staying = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow", "inflow")
-    row_bytes = "64 + octet_length(string(node)) + octet_length(string(target))"
-    moves, size = Stage("moves").save(stack_rows([passing, staying]), bytes=f"sum({row_bytes})")
-    if size["bytes"] <= _MAX_BROADCAST_BYTES:
+    moves, size = Stage("moves").save(stack_rows([passing, staying]), bytes=f"sum({row_bytes(['node', 'target'])})")
+    if size["bytes"] <= MAX_BROADCAST_BYTES:
         # Spark would broadcast the scores anew in every step; the moves can be reused by all of them.
         return F.broadcast(moves), None
     return moves, hot

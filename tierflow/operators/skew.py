@@ -19,6 +19,8 @@ DEFAULT_HOT_KEY_ROWS = 100_000
 # A hot key is cut into this many parts per task, since parts are dealt to tasks by a hash.
 PARTS_PER_TASK = 4
 
+SALT = "_salt"
+
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _BYTES_PER_ROW = 24
 
@@ -58,20 +60,24 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame],
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
-    """Inner or left join to a `lookup` with few rows per key, spreading the `hot` keys over all tasks.
-
-    Rows of a hot key get a salt and its lookup rows are repeated for every salt. The salt is a hash of the
-    row, not a random number, so a task that is run again sends each row to the same place. Exact copies
-    of a row share their salt, so they should be collapsed first.
-    """
+    """Inner or left join to a `lookup` with few rows per key, spreading the `hot` keys over all tasks."""
     if how not in ("inner", "left"):
         raise ValueError(f"a salted join is 'inner' or 'left', not {how!r}")
     if hot is None:
         return rows.join(lookup, list(keys), how)
+    salted, repeated = with_salts(rows, lookup, hot)
+    return salted.join(repeated, [*keys, SALT], how).drop(SALT)
+
+
+def with_salts(rows: DataFrame, lookup: DataFrame, hot: str) -> tuple[DataFrame, DataFrame]:
+    """Add `SALT` to both sides: one of many to each row of a hot key, and every one to copies of its lookup rows.
+
+    The salt is a hash of the row, not a random number, so a task that is run again sends each row to the
+    same place. Exact copies of a row share their salt, so they should be collapsed first.
+    """
     salts = f"if({hot}, {PARTS_PER_TASK * parallelism(rows.sparkSession)}, 1)"
-    salted = rows.selectExpr("*", f"pmod(xxhash64({name_list(rows.columns)}), {salts}) AS _salt")
-    repeated = lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1L)) AS _salt")
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.selectExpr("*", f"pmod(xxhash64({name_list(rows.columns)}), {salts}) AS {SALT}")
+    return salted, lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1L)) AS {SALT}")
 
 
 def gather_unless_hot(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
@@ -84,6 +90,8 @@ def gather_unless_hot(rows: DataFrame, keys: Sequence[str], hot: HotKeys) -> Dat
 
 def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out an input whose scan would keep only a few cores busy. It is for costly work on each row."""
+    if rows.isStreaming:
+        return rows
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // _LEAST_BYTES_PER_TASK, cores)
     return rows.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_SCAN_TASK else rows

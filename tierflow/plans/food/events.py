@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.sql import case_when, literal
 from tierflow.operators.dedup import earliest_per_key
 from tierflow.operators.documents import Document, may_mention
-from tierflow.operators.skew import HotKeys, hot_keys, spread_if_small
+from tierflow.operators.skew import HotKeys, hot_keys
 from tierflow.sources.topics import FolderTopics
 
 # The declared fields of the four kinds of event.
@@ -121,9 +121,9 @@ def archived_topics(data_dir: str, published_before: datetime | None = None) ->
     return FolderTopics(data_dir, ".parquet", published_before)
 
 
-def messages_to_parse(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
-    """The archived messages of each feed, spread so that even a small topic is parsed on all cores."""
-    return [spread_if_small(feed.archived(spark, data_dir)) for feed in feeds]
+def archived_messages(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[DataFrame]:
+    """The messages of each of `feeds` in an archive folder."""
+    return [feed.archived(spark, data_dir) for feed in feeds]
 
 
 def placed_orders(order_messages: DataFrame, *fields: str) -> DataFrame:

@@ -8,7 +8,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from tierflow.frames import small_frame
-from tierflow.operators.skew import spread_if_small
 from tierflow.plans.food.events import FEEDS
 from tierflow.plans.food.models import GOLD_MODELS, GOLD_VIEWS, SILVER_MODELS
 from tierflow.session import in_parallel
@@ -86,8 +85,7 @@ class FoodJob:
         if not source.exists:
             log.warning("%s does not exist, so %s is not built", model.source, name)
             return None
-        rows = spread_if_small(source.read()) if layer == "silver" else source.read()
-        written = self._replace(layer, name, model.build(rows), model.description)
+        written = self._replace(layer, name, model.build(source.read()), model.description)
         for view in GOLD_VIEWS:
             if view.source == name and self.warehouse.catalog is not None:
                 view.define(self.warehouse)

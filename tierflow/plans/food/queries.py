@@ -3,72 +3,72 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.plans.food import deliveries, orders, sales
-from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES, messages_to_parse
+from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES, archived_messages
 from tierflow.sources.warehouse import Warehouse
 
 
 def order_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store everything that happened to each order as one table, described in the catalog."""
-    events = orders.event_log(*messages_to_parse(spark, data_dir, ORDERS, STATUSES, ACTIONS))
+    events = orders.event_log(*archived_messages(spark, data_dir, ORDERS, STATUSES, ACTIONS))
     warehouse = Warehouse.in_scratch(spark, "food", with_catalog=True)
     return warehouse.replace_table("gold", "order_event_log", events, orders.EVENT_LOG_DESCRIPTION).read()
 
 
 def order_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's milestones, outcome and delivery time."""
-    return orders.lifecycle(*messages_to_parse(spark, data_dir, ORDERS, STATUSES, ACTIONS))
+    return orders.lifecycle(*archived_messages(spark, data_dir, ORDERS, STATUSES, ACTIONS))
 
 
 def orders_with_restaurant_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its restaurant's state at that moment, flagged if the restaurant was closed."""
-    return orders.with_restaurant_state(*messages_to_parse(spark, data_dir, ORDERS, RESTAURANT_UPDATES))
+    return orders.with_restaurant_state(*archived_messages(spark, data_dir, ORDERS, RESTAURANT_UPDATES))
 
 
 def delivery_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each city's orders get as far as each delivery stage."""
-    return deliveries.funnel(*messages_to_parse(spark, data_dir, ORDERS, STATUSES))
+    return deliveries.funnel(*archived_messages(spark, data_dir, ORDERS, STATUSES))
 
 
 def delivery_estimate_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the couriers' estimates are off, per status."""
-    return deliveries.estimate_accuracy(*messages_to_parse(spark, data_dir, STATUSES))
+    return deliveries.estimate_accuracy(STATUSES.archived(spark, data_dir))
 
 
 def partner_distance_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance that each delivery partner covers per day."""
-    return deliveries.daily_distance(*messages_to_parse(spark, data_dir, STATUSES))
+    return deliveries.daily_distance(STATUSES.archived(spark, data_dir))
 
 
 def delivery_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median and slow tail of delivery times per city."""
-    return deliveries.duration_percentiles(*messages_to_parse(spark, data_dir, ORDERS, STATUSES))
+    return deliveries.duration_percentiles(*archived_messages(spark, data_dir, ORDERS, STATUSES))
 
 
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, customers and sales over every combination of city, cuisine and payment method."""
-    return sales.cube(*messages_to_parse(spark, data_dir, ORDERS))
+    return sales.cube(ORDERS.archived(spark, data_dir))
 
 
 def restaurant_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, ratings, complaints and cancellations per restaurant."""
-    return sales.restaurant_scorecard(*messages_to_parse(spark, data_dir, ORDERS, ACTIONS))
+    return sales.restaurant_scorecard(*archived_messages(spark, data_dir, ORDERS, ACTIONS))
 
 
 def restaurant_rolling_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily sales series without gaps for each restaurant, with trailing seven-day totals."""
-    return sales.rolling_sales(*messages_to_parse(spark, data_dir, ORDERS))
+    return sales.rolling_sales(ORDERS.archived(spark, data_dir))
 
 
 def top_dishes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five best-selling dishes of each city and week."""
-    return sales.top_dishes(*messages_to_parse(spark, data_dir, ORDERS))
+    return sales.top_dishes(ORDERS.archived(spark, data_dir))
 
 
 def dish_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dishes that are ordered together, with support, confidence and lift."""
-    return sales.dish_pairs(*messages_to_parse(spark, data_dir, ORDERS))
+    return sales.dish_pairs(ORDERS.archived(spark, data_dir))
 
 
 def customer_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's scores from 1 to 5 for recency, frequency and spend."""
-    return sales.customer_value(*messages_to_parse(spark, data_dir, ORDERS))
+    return sales.customer_value(ORDERS.archived(spark, data_dir))

@@ -28,7 +28,9 @@ SELECT
         OR ready_for_pickup_at < greatest(placed_at, confirmed_at, preparing_at)
         OR picked_up_at < greatest(placed_at, confirmed_at, preparing_at, ready_for_pickup_at)
         OR out_for_delivery_at < greatest(placed_at, confirmed_at, preparing_at, ready_for_pickup_at, picked_up_at)
-        OR delivered_at < greatest(placed_at, confirmed_at, preparing_at, ready_for_pickup_at, picked_up_at, out_for_delivery_at)
+        OR delivered_at < greatest(
+            placed_at, confirmed_at, preparing_at, ready_for_pickup_at, picked_up_at, out_for_delivery_at
+        )
     ) IS TRUE AS out_of_order
 FROM {{food/placed_orders}}
 LEFT JOIN milestones USING (order_id)

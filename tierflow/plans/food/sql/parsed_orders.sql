@@ -9,7 +9,8 @@ SELECT
     doc->>'$.city' AS city,
     try_cast(regexp_extract(doc->>'$.timestamp', '^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?$') AS TIMESTAMP)
         AS event_time,
-    if(json_type(doc, '$.items') = 'ARRAY', list_transform(json_extract(doc, '$.items[*]'), lambda item: if(item LIKE '{%', {
+    if(json_type(doc, '$.items') = 'ARRAY',
+    list_transform(json_extract(doc, '$.items[*]'), lambda item: if(item LIKE '{%', {
         'item_id': item->>'$.item_id',
         'name': item->>'$.name',
         'quantity': if(json_type(item, '$.quantity') LIKE '%BIGINT', try_cast(item->>'$.quantity' AS INTEGER), NULL),

@@ -11,6 +11,6 @@ SELECT
         AS latitude,
     if(json_type(doc, '$.location.longitude') != 'VARCHAR', try_cast(doc->>'$.location.longitude' AS DOUBLE), NULL)
         AS longitude,
-    if(json_type(doc, '$.estimated_delivery_minutes') LIKE '%BIGINT', try_cast(doc->>'$.estimated_delivery_minutes' AS INTEGER), NULL)
-        AS estimated_delivery_minutes
+    if(json_type(doc, '$.estimated_delivery_minutes') LIKE '%BIGINT',
+        try_cast(doc->>'$.estimated_delivery_minutes' AS INTEGER), NULL) AS estimated_delivery_minutes
 FROM (SELECT *, try_cast(value AS JSON) AS doc FROM status_messages)

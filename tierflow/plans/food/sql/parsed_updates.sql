@@ -8,8 +8,8 @@ SELECT
     doc->>'$.update_type' AS update_type,
     if(json_type(doc, '$.is_accepting_orders') = 'BOOLEAN', (doc->>'$.is_accepting_orders') = 'true', NULL)
         AS is_accepting_orders,
-    if(json_type(doc, '$.average_prep_time_minutes') LIKE '%BIGINT', try_cast(doc->>'$.average_prep_time_minutes' AS INTEGER), NULL)
-        AS average_prep_time_minutes,
+    if(json_type(doc, '$.average_prep_time_minutes') LIKE '%BIGINT',
+        try_cast(doc->>'$.average_prep_time_minutes' AS INTEGER), NULL) AS average_prep_time_minutes,
     if(json_type(doc, '$.rating') != 'VARCHAR', try_cast(doc->>'$.rating' AS DOUBLE), NULL) AS rating,
     if(json_type(doc, '$.total_reviews') LIKE '%BIGINT', try_cast(doc->>'$.total_reviews' AS INTEGER), NULL)
         AS total_reviews

@@ -2,7 +2,6 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from tierflow.operators.documents import may_mention
 from tierflow.operators.skew import gather_unless_hot, salted_join
 from tierflow.plans.food.events import ACTION, STATUS, delivery_reports, delivery_times, hot_fields, placed_orders
 from tierflow.plans.food.orders import with_restaurant_state
-from tierflow.plans.models.training import Features, predict_later
+from tierflow.plans.models.training import LinearModel
 
 # A longer time between order and delivery means that the order id was used twice.
 MAX_DELIVERY_MINUTES = 240
@@ -26,27 +25,33 @@ ZONES_PER_CITY = 5
 ZONE_TOLERANCE_DEGREES = 0.0005
 
 # Beyond a handful, more lines on an order make little difference.
-_LINES = "least(coalesce(array_size(items), 0), 8) / 2"
+_LINES = "least(coalesce(array_size(items), 0), 8)"
 
-DURATION_FEATURES = Features(
+DURATION_MODEL = LinearModel(
+    label=f"ln(delivery_minutes + {_LOG_OFFSET})",
+    family="gaussian",
     numbers=[
-        "least(greatest(average_prep_time_minutes, 0), 120) / 10",
-        "2 * int(average_prep_time_minutes IS NULL)",
+        "least(greatest(average_prep_time_minutes, 0), 120)",
+        "int(average_prep_time_minutes IS NULL)",
         _LINES,
     ],
-    categories=["hour(order_timestamp)", "city", "delivery_address.zip", "restaurant_id"],
-    buckets=1 << 15,
+    categories=["hour(order_timestamp)", "city", "delivery_address.zip"],
+    buckets=512,
+    shrinkage=20,
 )
 
-COMPLAINT_FEATURES = Features(
+COMPLAINT_MODEL = LinearModel(
+    label="int(complained)",
+    family="binomial",
     numbers=[
-        "least(minutes, 90) / 10",
+        "least(minutes, 90)",
         f"int(minutes > {MAX_DELIVERY_MINUTES})",
-        "least(greatest(minutes - first_estimate, 0), 30) / 10",
+        "least(greatest(minutes - first_estimate, 0), 30)",
         _LINES,
     ],
     categories=["cuisine_type"],
     buckets=64,
+    shrinkage=50,
 )
 
 
@@ -58,16 +63,7 @@ def predicted_durations(orders: DataFrame, statuses: DataFrame, updates: DataFra
         .selectExpr("*", f"{minutes_between('order_timestamp', 'delivered_at')} AS delivery_minutes")
         .where(f"delivery_minutes > 0 AND delivery_minutes <= {MAX_DELIVERY_MINUTES}")
     )
-    predicted = predict_later(
-        delivered,
-        time="order_timestamp",
-        cutoff=cutoff,
-        label=f"ln(delivery_minutes + {_LOG_OFFSET})",
-        features=DURATION_FEATURES,
-        estimator=LinearRegression(solver="l-bfgs", standardization=False, maxIter=30, tol=1e-4),
-        shrinkage=1.5,
-        keep=["order_id", "delivery_minutes"],
-    )
+    predicted = DURATION_MODEL.predict_later(delivered, "order_timestamp", cutoff, ["order_id", "delivery_minutes"])
     minutes = f"least(greatest(exp(prediction) - {_LOG_OFFSET}, 0), {MAX_DELIVERY_MINUTES})"
     return predicted.selectExpr("order_id", "delivery_minutes", f"{minutes} AS predicted_minutes")
 
@@ -96,16 +92,7 @@ def complaint_risks(orders: DataFrame, statuses: DataFrame, actions: DataFrame,
             "*", "action_type IS NOT NULL AS complained", f"{minutes_between('timestamp', 'delivered_at')} AS minutes"
         )
     )
-    predicted = predict_later(
-        delivered,
-        time="timestamp",
-        cutoff=cutoff,
-        label="int(complained)",
-        features=COMPLAINT_FEATURES,
-        estimator=GeneralizedLinearRegression(family="binomial", maxIter=15, tol=1e-2),
-        shrinkage=50,
-        keep=["order_id", "complained"],
-    )
+    predicted = COMPLAINT_MODEL.predict_later(delivered, "timestamp", cutoff, ["order_id", "complained"])
     return predicted.withColumnRenamed("prediction", "risk")
 
 

@@ -2,12 +2,11 @@
 
 from datetime import date
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 
 from tierflow.functions.times import minutes_between
 from tierflow.operators.skew import hot_keys, salted_join
-from tierflow.plans.models.training import Features, predict_later
+from tierflow.plans.models.training import LinearModel
 from tierflow.plans.ride.entities import newest
 from tierflow.plans.ride.trips import completed_trips
 
@@ -19,31 +18,24 @@ _LOG_MINUTES = "log1p(minutes)"
 # Keeps the prediction finite for an absurd distance or duration.
 _MAX_LOG_FARE = 20
 
-FEATURES = Features(
+# Vehicle class and rush hour multiply a fare, so the model is linear in its logarithm.
+FARE_MODEL = LinearModel(
+    label="ln(fare_amount)",
+    family="gaussian",
     numbers=[_LOG_KM, _LOG_MINUTES, f"pow({_LOG_KM}, 2)", f"pow({_LOG_MINUTES}, 2)", f"{_LOG_KM} * {_LOG_MINUTES}"],
     categories=["lower(trim(vehicle_type))", "hour(trip_start_time)", "weekday(date(trip_start_time)) >= 5"],
     buckets=512,
+    shrinkage=0.05,
 )
 
 
 def predicted_fares(trips: DataFrame, vehicles: DataFrame, cutoff: date) -> DataFrame:
-    """Learn from completed trips before `cutoff` and predict the fares of the later ones.
-
-    Vehicle class and rush hour multiply a fare, so the model is linear in its logarithm. It is small
-    enough to be solved exactly from one pass over the trips.
-    """
-    priced = completed_trips(trips, "vehicle_id", "trip_start_time", "trip_end_time", "distance_km", "fare_amount")
-    priced = priced.where("distance_km > 0 AND fare_amount > 0 AND trip_end_time > trip_start_time")
+    """Learn from completed trips before `cutoff` and predict the fares of the later ones."""
     key = ["vehicle_id"]
-    described = salted_join(priced, newest(vehicles, "vehicle_type"), key, hot_keys(trips, key), "left")
-    predicted = predict_later(
-        described.selectExpr("*", f"{minutes_between('trip_start_time', 'trip_end_time')} AS minutes"),
-        time="trip_start_time",
-        cutoff=cutoff,
-        label="ln(fare_amount)",
-        features=FEATURES,
-        estimator=LinearRegression(solver="normal", standardization=False),
-        shrinkage=0.05,
-        keep=["trip_id", "fare_amount"],
+    completed = completed_trips(trips, *key, "trip_start_time", "trip_end_time", "distance_km", "fare_amount")
+    priced = completed.where("distance_km > 0 AND fare_amount > 0 AND trip_end_time > trip_start_time")
+    examples = salted_join(priced, newest(vehicles, "vehicle_type"), key, hot_keys(trips, key), "left").selectExpr(
+        "*", f"{minutes_between('trip_start_time', 'trip_end_time')} AS minutes"
     )
+    predicted = FARE_MODEL.predict_later(examples, "trip_start_time", cutoff, keep=["trip_id", "fare_amount"])
     return predicted.selectExpr("trip_id", "fare_amount", f"exp(least(prediction, {_MAX_LOG_FARE})) AS predicted_fare")

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES, messages_to_parse
+from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES, archived_messages
 from tierflow.plans.models import deliveries, fares, recommendations
 from tierflow.plans.ride.entities import TRIPS, VEHICLES
 
@@ -19,21 +19,21 @@ def predicted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predicted_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actual minutes of each later delivery, and those predicted at ordering time."""
-    topics = messages_to_parse(spark, data_dir, ORDERS, STATUSES, RESTAURANT_UPDATES)
+    topics = archived_messages(spark, data_dir, ORDERS, STATUSES, RESTAURANT_UPDATES)
     return deliveries.predicted_durations(*topics, TRAINING_CUTOFF)
 
 
 def complaint_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each later delivery drew a complaint, and how likely that was."""
-    topics = messages_to_parse(spark, data_dir, ORDERS, STATUSES, ACTIONS)
+    topics = archived_messages(spark, data_dir, ORDERS, STATUSES, ACTIONS)
     return deliveries.complaint_risks(*topics, TRAINING_CUTOFF)
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every hand-over point with the delivery zone of its city that it belongs to."""
-    return deliveries.zones(*messages_to_parse(spark, data_dir, ORDERS, STATUSES))
+    return deliveries.zones(*archived_messages(spark, data_dir, ORDERS, STATUSES))
 
 
 def recommended_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five untried restaurants for each customer."""
-    return recommendations.recommend(*messages_to_parse(spark, data_dir, ORDERS), TRAINING_CUTOFF)
+    return recommendations.recommend(ORDERS.archived(spark, data_dir), TRAINING_CUTOFF)

@@ -76,4 +76,6 @@ def _charts(restaurants: DataFrame) -> DataFrame:
     totals = restaurants.groupBy("segment").agg(F.expr("sum(customers) AS total"))
     shares = salted_join(restaurants, totals, ["segment"], hot).selectExpr("*", "-customers AS standing")
     ranked = with_running(shares, ["segment"], ["standing", "restaurant_id"], {"ahead": Running("sum", "1L")}, hot)
-    return ranked.selectExpr("segment", "coalesce(ahead, 0) + 1 AS place", "restaurant_id", "customers / total AS share")
+    return ranked.selectExpr(
+        "segment", "coalesce(ahead, 0) + 1 AS place", "restaurant_id", "customers / total AS share"
+    )

@@ -1,11 +1,12 @@
-"""Training a linear MLlib model on earlier examples and applying it to later ones."""
+"""Training a generalised linear model with MLlib on earlier examples and applying it to later ones."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Literal
 
-from pyspark.ml import Estimator
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 
 from tierflow.functions.sql import local_time
@@ -13,51 +14,39 @@ from tierflow.sources.scratch import Stage
 
 
 @dataclass(frozen=True)
-class Features:
-    """SQL expressions that describe an example.
+class LinearModel:
+    """What is to be learned from what, as SQL expressions over an example.
 
-    `numbers` should be of similar size; a missing one counts as 0. `categories` are hashed into `buckets`
-    columns, so there is no dictionary to build or broadcast, and a null or unseen value has no effect.
+    A missing one of the `numbers` counts as 0. `categories` are hashed into `buckets` columns, so there is no
+    dictionary to build or broadcast, and the model has a fixed size whose least squares take one pass.
+    `shrinkage` is the ridge penalty times the number of training examples, so it fades as data grows.
     """
 
+    label: str
+    family: Literal["gaussian", "binomial"]
     numbers: Sequence[str]
     categories: Sequence[str]
     buckets: int
-
-    def named(self) -> list[str]:
-        numbers = [f"coalesce(double({sql}), 0) AS number_{at}" for at, sql in enumerate(self.numbers)]
-        return numbers + [f"string({sql}) AS category_{at}" for at, sql in enumerate(self.categories)]
-
-    def assembled(self, examples: DataFrame) -> DataFrame:
-        """Add the vector `features` to rows that have the `named` columns."""
-        numbers = [f"number_{at}" for at in range(len(self.numbers))]
-        categories = [f"category_{at}" for at in range(len(self.categories))]
-        hashed = FeatureHasher(numFeatures=self.buckets, inputCols=categories, outputCol="hashed").transform(examples)
-        return VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features").transform(hashed)
-
-
-def predict_later(
-    examples: DataFrame,
-    time: str,
-    cutoff: date,
-    label: str,
-    features: Features,
-    estimator: Estimator,
-    shrinkage: float,
-    keep: Sequence[str],
-) -> DataFrame:
-    """Learn `label` from the examples before `cutoff`; return `keep` and `prediction` for all others.
-
-    Nothing about a later example reaches the model. `shrinkage` is the ridge penalty times the number of
-    training examples, so it damps rare categories and fades as data grows. Without training examples
-    there are no predictions.
-    """
-    known = f"{time} < {local_time(cutoff)} AS known"
-    described = examples.selectExpr(*keep, known, f"double({label}) AS label", *features.named())
-    described, measured = Stage("examples").save(described, training="count_if(known)")
-    if not measured["training"]:
-        return described.selectExpr(*keep, "double(NULL) AS prediction").limit(0)
-
-    vectors = features.assembled(described)
-    model = estimator.fit(vectors.where("known"), {estimator.getParam("regParam"): shrinkage / measured["training"]})
-    return model.transform(vectors.where("NOT known")).select(*keep, "prediction")
+    shrinkage: float
+
+    def predict_later(self, examples: DataFrame, time: str, cutoff: date, keep: Sequence[str]) -> DataFrame:
+        """Learn from the examples whose `time` is before `cutoff`; return `keep` and `prediction` for the others.
+
+        Nothing about a later example reaches the model. Without training examples there are no predictions.
+        """
+        numbers = {f"number_{at}": f"coalesce(double({sql}), 0)" for at, sql in enumerate(self.numbers)}
+        categories = {f"category_{at}": f"string({sql})" for at, sql in enumerate(self.categories)}
+        columns = {"known": f"{time} < {local_time(cutoff)}", "label": f"double({self.label})", **numbers, **categories}
+        described, measured = Stage("examples").save(
+            examples.selectExpr(*keep, *[f"{sql} AS {name}" for name, sql in columns.items()]),
+            training="count_if(known)",
+        )
+        if not measured["training"]:
+            return described.selectExpr(*keep, "double(NULL) AS prediction").limit(0)
+
+        hasher = FeatureHasher(numFeatures=self.buckets, inputCols=list(categories), outputCol="hashed")
+        assembler = VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features")
+        vectors = assembler.transform(hasher.transform(described))
+        penalty = self.shrinkage / measured["training"]
+        estimator = GeneralizedLinearRegression(family=self.family, regParam=penalty, maxIter=15, tol=1e-2)
+        return estimator.fit(vectors.where("known")).transform(vectors.where("NOT known")).select(*keep, "prediction")

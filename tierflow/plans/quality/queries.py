@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierflow.frames import stack_rows
 from tierflow.functions.sql import literal
 from tierflow.operators.checks import RefersTo, Unique, null_counts, orphan_counts, repeated_values
-from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES, Feed, messages_to_parse
+from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES, Feed
 from tierflow.plans.quality import arrivals, csv_lines, messages
 from tierflow.plans.ride.entities import CUSTOMERS, DRIVERS, ENTITIES, TRIPS, newest
 from tierflow.session import in_parallel
@@ -68,12 +68,12 @@ def unknown_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def action_field_problems(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields of customer actions that are missing, unexpected or out of range for their type."""
-    return messages.action_field_problems(*messages_to_parse(spark, data_dir, ACTIONS))
+    return messages.action_field_problems(ACTIONS.archived(spark, data_dir))
 
 
 def wrong_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The line totals, subtotals, taxes and grand totals in order messages that do not add up."""
-    return messages.wrong_totals(*messages_to_parse(spark, data_dir, ORDERS))
+    return messages.wrong_totals(ORDERS.archived(spark, data_dir))
 
 
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def message_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each topic went for more than an hour without a message."""
-    return arrivals.silences({feed.archived_as: feed.archived(spark, data_dir) for feed in FEEDS})
+    return arrivals.silences(_all_topics(spark, data_dir))
 
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,9 +111,8 @@ def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parsed(spark: SparkSession, data_dir: str, feed: Feed, *fields: str) -> DataFrame:
-    (raw,) = messages_to_parse(spark, data_dir, feed)
-    return feed.document.parse(raw, fields)
+    return feed.document.parse(feed.archived(spark, data_dir), fields)
 
 
 def _all_topics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    return dict(zip([feed.archived_as for feed in FEEDS], messages_to_parse(spark, data_dir, *FEEDS)))
+    return {feed.archived_as: feed.archived(spark, data_dir) for feed in FEEDS}

@@ -12,7 +12,8 @@ fields (message_id, action_type, field_name, needed, absent, stars) AS (
     SELECT message_id, action_type, 'complaint_category', action_type = 'COMPLAINT', complaint_category IS NULL, NULL
     FROM actions
     UNION ALL
-    SELECT message_id, action_type, 'cancellation_reason', action_type = 'CANCELLATION', cancellation_reason IS NULL, NULL
+    SELECT message_id, action_type, 'cancellation_reason', action_type = 'CANCELLATION',
+        cancellation_reason IS NULL, NULL
     FROM actions
 )
 SELECT message_id, action_type, field_name, if(absent, 'missing', if(needed, 'out_of_range', 'unexpected')) AS problem

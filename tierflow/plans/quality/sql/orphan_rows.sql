@@ -19,7 +19,8 @@ tested (test_name, id, known) AS (
     SELECT 'actions.order_id', order_id::VARCHAR, order_id IN (SELECT order_id FROM placed)
     FROM {{food/parsed_actions}}
     UNION ALL
-    SELECT 'orders.restaurant_id', restaurant_id::VARCHAR, restaurant_id IN (SELECT restaurant_id FROM {{food/parsed_updates}})
+    SELECT 'orders.restaurant_id', restaurant_id::VARCHAR,
+        restaurant_id IN (SELECT restaurant_id FROM {{food/parsed_updates}})
     FROM placed
 ),
 tests AS (

@@ -64,12 +64,16 @@ class Entity:
     def archived_as(self) -> str:
         return f"ride_{self.name}"
 
+    @property
+    def bronze_schema(self) -> str:
+        return column_types({**self.columns, DROP_NO: "int"})
+
     def table_name(self, layer: str) -> str:
         return self.history_table if layer == "gold" else self.name
 
     def archived(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The entity's bronze table in an archive folder: every delivered record with its `drop_no`."""
-        return read_archived(spark, data_dir, self.archived_as, column_types({**self.columns, DROP_NO: "int"}))
+        return read_archived(spark, data_dir, self.archived_as, self.bronze_schema)
 
 
 CUSTOMERS = Entity(

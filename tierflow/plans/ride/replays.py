@@ -5,6 +5,8 @@ and returns what is stored there after the last drop.
 """
 
 from datetime import timedelta
+from functools import partial
+from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -118,7 +120,12 @@ def _replay(
     bronze = entity.archived(spark, data_dir)
     silver, gold = warehouse.table("silver", entity.name), warehouse.table("gold", entity.history_table)
     for drop_no in _drops(bronze):
-        refresh_silver(silver, entity, bronze, drop_no, lookback)
-        if layer == "gold":
-            snapshot(gold, silver, entity.key)
-    return (gold if layer == "gold" else silver).read()
+        steps = [partial(refresh_silver, silver, entity, bronze, drop_no, lookback)]
+        if layer == "gold" and silver.exists:
+            # An opened table keeps its state, so the last drop's snapshot can run while this drop is merged.
+            steps.append(partial(snapshot, gold, warehouse.table("silver", entity.name), entity.key))
+        in_parallel(spark, call, steps)
+    if layer == "silver":
+        return silver.read()
+    snapshot(gold, silver, entity.key)
+    return gold.read()

@@ -1,7 +1,7 @@
 -- Groups of accounts, by following shared emails and phones as far as they lead.
 WITH RECURSIVE accounts AS {{ride/newest_customers}},
-contacts AS (
-    SELECT id, 'email ' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
+contacts (id, contact) AS (
+    SELECT id, 'email ' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
     FROM accounts
     WHERE trim(email, ' ') != ''
     UNION ALL

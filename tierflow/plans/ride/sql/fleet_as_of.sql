@@ -12,6 +12,8 @@ cars AS (
     FROM {{ride/ranked_vehicles}} JOIN mondays ON last_updated_timestamp <= as_of
     QUALIFY recency = max(recency) OVER (PARTITION BY id, as_of)
 )
-SELECT as_of, vehicle_type, count(*) AS drivers, count(DISTINCT vehicle_id) AS vehicles, avg(driver_rating) AS avg_rating
+SELECT
+    as_of, vehicle_type,
+    count(*) AS drivers, count(DISTINCT vehicle_id) AS vehicles, avg(driver_rating) AS avg_rating
 FROM people LEFT JOIN cars USING (as_of, vehicle_id)
 GROUP BY ALL

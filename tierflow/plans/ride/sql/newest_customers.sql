@@ -1,2 +1,2 @@
--- The newest record of each of the customers.
+-- The newest record of each customer_id.
 SELECT * FROM {{ride/ranked_customers}} QUALIFY recency = max(recency) OVER (PARTITION BY id)

@@ -1,2 +1,2 @@
--- The newest record of each of the drivers.
+-- The newest record of each driver_id.
 SELECT * FROM {{ride/ranked_drivers}} QUALIFY recency = max(recency) OVER (PARTITION BY id)

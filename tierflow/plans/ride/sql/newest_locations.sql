@@ -1,2 +1,2 @@
--- The newest record of each of the locations.
+-- The newest record of each location_id.
 SELECT * FROM {{ride/ranked_locations}} QUALIFY recency = max(recency) OVER (PARTITION BY id)

@@ -1,2 +1,2 @@
--- The newest record of each of the payments.
+-- The newest record of each payment_id.
 SELECT * FROM {{ride/ranked_payments}} QUALIFY recency = max(recency) OVER (PARTITION BY id)

@@ -1,2 +1,2 @@
--- The newest record of each of the trips.
+-- The newest record of each trip_id.
 SELECT * FROM {{ride/ranked_trips}} QUALIFY recency = max(recency) OVER (PARTITION BY id)

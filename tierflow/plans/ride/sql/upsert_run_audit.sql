@@ -19,7 +19,7 @@ replayed AS (
     SELECT
         offered.*,
         if(offered.incoming >= held, offered.incoming, held),
-        CASE WHEN offered.incoming > held THEN 'updated' WHEN offered.incoming = held THEN 'rewritten' ELSE 'rejected' END
+        if(offered.incoming > held, 'updated', if(offered.incoming = held, 'rewritten', 'rejected'))
     FROM replayed JOIN offered USING (entity, id)
     WHERE offered.step = replayed.step + 1
 )

@@ -16,22 +16,22 @@ from tierflow.operators.skew import HotKeys, gather_unless_hot
 from tierflow.plans.food.events import ORDER, RESTAURANT_UPDATE, STATUS, delivery_reports
 from tierflow.plans.food.orders import RESTAURANT_STATE
 from tierflow.plans.ride.entities import RECENCY, classify_payment
-from tierflow.sources.tables import Table
+from tierflow.sources.tables import IS_NEW, Table
 from tierflow.streaming.sinks import Sink, cached_batch, hot_in_batch_or_stored
 
 SESSION_GAP_MINUTES = 30
 PROMISED_MINUTES = 60
 
 _PARTNER = "delivery_partner_id"
+_NONE_STORED = {IS_NEW: "NOT any(stored)"}
 
 
 def upsert_payments(payments: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each payment's newest bronze record, classified, in whatever order the records arrive."""
     key = ["payment_id"]
 
-    @cached_batch
     def write(batch: DataFrame, batch_no: int) -> None:
-        newest = latest_per_key(_with_stored(batch, sink.table, key), key, RECENCY)
+        newest = latest_per_key(_with_stored(batch, sink.table, key), key, RECENCY, **_NONE_STORED)
         sink.table.merge(newest.where("NOT stored").drop("stored"), key, batch_no)
 
     return sink.start(classify_payment(payments), write)
@@ -54,9 +54,10 @@ def restaurant_history(updates: DataFrame, sink: Sink) -> StreamingQuery:
     def write(batch: DataFrame, batch_no: int) -> None:
         hot = hot_in_batch_or_stored(batch, key, sink.table)
         offered = gather_unless_hot(_with_stored(batch, sink.table, key), key, hot)
-        known = latest_per_key(offered, version_key, ["message_id"]).withColumnRenamed("valid_to", "stored_to")
-        changed = with_valid_to(known, key, hot).where("valid_to IS DISTINCT FROM stored_to")
-        sink.table.merge(changed.selectExpr(*batch.columns), version_key, batch_no)
+        known = latest_per_key(offered, version_key, ["message_id"], **_NONE_STORED)
+        chained = with_valid_to(known.withColumnRenamed("valid_to", "stored_to"), key, hot)
+        changed = chained.where("valid_to IS DISTINCT FROM stored_to")
+        sink.table.merge(changed.selectExpr(*batch.columns, IS_NEW), version_key, batch_no)
 
     return sink.start(versions, write)
 
@@ -116,14 +117,14 @@ def _with_stored(batch: DataFrame, table: Table, keys: list[str]) -> DataFrame:
 def _changed_matches(placements: DataFrame, reports: DataFrame, hot: HotKeys) -> DataFrame:
     """The placements that are new, or whose stored delivery is beaten by one of the `reports`."""
     known = placements.groupBy("order_id", "order_timestamp").agg(
-        F.expr("any(stored) AS stored"), F.expr("min(delivered_at) AS stored_at")
+        F.expr(f"NOT any(stored) AS {IS_NEW}"), F.expr("min(delivered_at) AS stored_at")
     )
     in_time = f"nearest.delivered_at <= order_timestamp + INTERVAL {PROMISED_MINUTES} MINUTES"
     return (
         asof_join(known, reports, "order_id", "order_timestamp", "delivered_at", hot, forward=True)
         .selectExpr("*", f"least(stored_at, if({in_time}, nearest.delivered_at, NULL)) AS delivered_at")
-        .where("NOT stored OR delivered_at IS DISTINCT FROM stored_at")
-        .selectExpr("order_id", "order_timestamp", "delivered_at", "delivered_at IS NOT NULL AS on_time")
+        .where(f"{IS_NEW} OR delivered_at IS DISTINCT FROM stored_at")
+        .selectExpr("order_id", "order_timestamp", "delivered_at", "delivered_at IS NOT NULL AS on_time", IS_NEW)
     )
 
 
@@ -144,5 +145,11 @@ def _changed_sessions(reports: DataFrame, stored: DataFrame | None) -> DataFrame
     return (
         sessions.where("NOT unchanged")
         .selectExpr("*", "explode(array_union(array(first_seen), stored_starts)) AS session_start")
-        .selectExpr(_PARTNER, "session_start", "last_seen", "if(session_start = first_seen, messages, 0) AS messages")
+        .selectExpr(
+            _PARTNER,
+            "session_start",
+            "last_seen",
+            "if(session_start = first_seen, messages, 0) AS messages",
+            f"NOT array_contains(stored_starts, session_start) AS {IS_NEW}",
+        )
     )

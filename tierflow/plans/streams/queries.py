@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES, Feed
 from tierflow.plans.ride.entities import PAYMENTS
 from tierflow.plans.streams import aggregates, merges
-from tierflow.streaming.replay import instalments, replay
+from tierflow.streaming.replay import Instalments, replay
 
 
 def upserted_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's newest record, kept current by merging only the rows that arrive."""
-    return replay(merges.upsert_payments, instalments(PAYMENTS.archived(spark, data_dir), "drop_no")).read()
+    return replay(merges.upsert_payments, Instalments.along(PAYMENTS.archived(spark, data_dir), "drop_no")).read()
 
 
 def restaurant_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,5 +52,5 @@ def order_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(aggregates.order_tracker, _in_order(spark, data_dir, STATUSES)).read()
 
 
-def _in_order(spark: SparkSession, data_dir: str, feed: Feed) -> list[DataFrame]:
-    return instalments(feed.archived(spark, data_dir), "message_id")
+def _in_order(spark: SparkSession, data_dir: str, feed: Feed) -> Instalments:
+    return Instalments.along(feed.archived(spark, data_dir), "message_id")

@@ -5,7 +5,7 @@ executors, and tells the optimizer their true size, so it broadcasts them only w
 """
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -36,15 +36,12 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def write_measured(rows: DataFrame, folder: str, omit: Sequence[str] = (), **measures: str) -> dict[str, Any]:
-    """Write `rows` to a new Parquet folder and compute SQL aggregates over them in the same pass.
-
-    The columns in `omit` can be measured but are not written.
-    """
+def write_measured(rows: DataFrame, folder: str, **measures: str) -> dict[str, Any]:
+    """Write `rows` to a new Parquet folder and compute SQL aggregates over them in the same pass."""
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *[F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()])
-    (rows.drop(*omit) if omit else rows).write.parquet(folder)
+    rows.write.parquet(folder)
     return observation.get if measures else {}
 
 

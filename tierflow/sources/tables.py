@@ -18,9 +18,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tierflow.frames import small_frame, stack_rows
+from tierflow.frames import MAX_BROADCAST_BYTES, row_bytes, small_frame, stack_rows
 from tierflow.functions.sql import name_list, quoted
 from tierflow.sources.files import FileSystem
 from tierflow.sources.scratch import write_measured
@@ -31,6 +31,8 @@ LOAD_NO = "load_no"
 # Marks a merged row that adds a key to the table, as opposed to one that replaces a stored row.
 IS_NEW = "_is_new"
 
+_BOOKKEEPING = {IS_NEW: BooleanType(), LOAD_NO: LongType()}
+
 # With more loads than this, a write also combines the newest ones.
 MAX_LOADS = 12
 
@@ -83,11 +85,11 @@ class Table:
     def read(self, after: int | None = None) -> DataFrame:
         """The current rows. `after` skips the loads that hold nothing newer than that progress."""
         loads = [load for load in self.version.loads if None in (after, load.progress) or load.progress > after]
-        return self._current_rows(loads)
+        return self._current_rows(loads).drop(*_BOOKKEEPING)
 
     def read_with_replaced(self) -> DataFrame:
         """The current rows and some that they have replaced. It saves a join where those do no harm."""
-        return self._scan(self.version.loads).drop(LOAD_NO)
+        return self._scan(self.version.loads).drop(*_BOOKKEEPING)
 
     def lookup(self, wanted: DataFrame, with_replaced: bool = False) -> DataFrame | None:
         """At least the rows that equal a row of `wanted` in its columns, which are keys; None without a table.
@@ -101,25 +103,25 @@ class Table:
         if sum(load.rows for load in loads) > SMALL_TABLE_ROWS:
             same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in map(quoted, wanted.columns))
             rows = rows.alias("stored").join(wanted.distinct().alias("wanted"), F.expr(same), "left_semi")
-        if self.version.keys and len(loads) > 1 and not with_replaced:
+        if _replacing(loads) and not with_replaced:
             last_load = f"max({LOAD_NO}) OVER (PARTITION BY {name_list(self.version.keys)})"
             rows = rows.selectExpr("*", f"{LOAD_NO} = {last_load} AS _current").where("_current")
-        return rows.drop(LOAD_NO, "_current")
+        return rows.drop(*_BOOKKEEPING, "_current")
 
     def as_sql(self) -> str:
         """A query over the table's folders that returns what `read` does, for defining a view."""
 
-        def stacked(loads: Sequence[Load]) -> str:
-            columns = ", ".join(self._typed_columns())
+        def stacked(loads: Sequence[Load], condition: str = "true") -> str:
             return " UNION ALL ".join(
-                f"SELECT {columns}, {load.number} AS {LOAD_NO} FROM parquet.{quoted(self._folder(load.number))}"
+                f"SELECT {', '.join(self._typed_columns())}, {load.number} AS {LOAD_NO}"
+                f" FROM parquet.{quoted(self._folder(load.number))} WHERE {condition}"
                 for load in loads
             )
 
         loads = self.version.loads
         query = f"SELECT {name_list(self.schema.names)} FROM ({stacked(loads)}) stored"
-        if self.version.keys and len(loads) > 1:
-            query += f" LEFT ANTI JOIN ({stacked(loads[1:])}) later ON {self._is_replaced()}"
+        if replacing := _replacing(loads):
+            query += f" LEFT ANTI JOIN ({stacked(replacing, f'NOT {IS_NEW}')}) later ON {self._is_replaced()}"
         return query
 
     def replace(self, rows: DataFrame) -> int:
@@ -146,13 +148,15 @@ class Table:
         """Insert `rows`, one per key, in place of the stored rows with their keys; return their number.
 
         As in SQL, a key that holds a null replaces nothing, unless `nulls_match` is set. If `rows` has the
-        column `IS_NEW`, it keeps the row count up to date and is not stored.
+        column `IS_NEW`, it keeps the row count up to date and spares readers a join for the new rows.
         """
         self._check_fit(rows, keys)
+        flagged = IS_NEW in rows.columns
         load, measured = self._write(
-            rows,
+            rows if flagged else rows.selectExpr("*", f"false AS {IS_NEW}"),
             progress,
-            inserted=f"count_if({IS_NEW})" if IS_NEW in rows.columns else "bigint(NULL)",
+            keys,
+            inserted=f"count_if({IS_NEW})" if flagged else "bigint(NULL)",
             latest=f"string(max({quoted(changed_at)}))" if changed_at else "string(NULL)",
         )
         mark = max(filter(None, [self.high_water_mark, measured["latest"]]), default=None)
@@ -197,22 +201,24 @@ class Table:
         return [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema]
 
     def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        """All rows of `loads` in the table's current types, with the number of their load."""
+        """All rows of `loads` in the table's current types, followed by the bookkeeping columns."""
         parts = []
         for written_as, alike in groupby(loads, key=lambda load: load.schema):
             schema = StructType.fromJson(written_as)
             needs_cast = schema.simpleString() != self.schema.simpleString()
-            reader = self.spark.read.schema(schema.add(LOAD_NO, "long")).option("basePath", self.path)
+            reader = self.spark.read.schema(_with_bookkeeping(schema)).option("basePath", self.path)
             part = reader.parquet(*[self._folder(load.number) for load in alike])
-            parts.append(part.selectExpr(*self._typed_columns(), LOAD_NO) if needs_cast else part)
-        return stack_rows(parts) if parts else small_frame(self.spark, [], self.schema.add(LOAD_NO, "long"))
+            parts.append(part.selectExpr(*self._typed_columns(), *_BOOKKEEPING) if needs_cast else part)
+        return stack_rows(parts) if parts else small_frame(self.spark, [], _with_bookkeeping(self.schema))
 
     def _current_rows(self, loads: Sequence[Load]) -> DataFrame:
         rows = self._scan(loads)
-        if self.version.keys and len(loads) > 1:
-            later = self._scan(loads[1:]).alias("later")
+        if replacing := _replacing(loads):
+            later = self._scan(replacing).where(f"NOT {IS_NEW}").alias("later")
+            if sum(load.replacing_bytes for load in replacing) <= MAX_BROADCAST_BYTES:
+                later = F.broadcast(later)
             rows = rows.alias("stored").join(later, F.expr(self._is_replaced()), "left_anti")
-        return rows.drop(LOAD_NO)
+        return rows
 
     def _check_fit(self, rows: DataFrame, keys: Sequence[str]) -> None:
         if self.version.keys and list(keys) != list(self.version.keys):
@@ -221,14 +227,17 @@ class Table:
         if self.exists and offered != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered}")
 
-    def _write(self, rows: DataFrame, progress: int | None, **measures: str) -> tuple[Load, dict[str, Any]]:
+    def _write(
+        self, rows: DataFrame, progress: int | None, keys: Sequence[str] = (), **measures: str
+    ) -> tuple[Load, dict[str, Any]]:
         """Write a load under the next free number, passing over the folders that failed runs left behind."""
         number = max([self.version.number, *(load.number for load in self.version.loads)]) + 1
         while self._files.exists(self._folder(number)):
             number += 1
-        omit = [IS_NEW] if IS_NEW in rows.columns else []
-        measured = write_measured(rows, self._folder(number), omit, written="count(*)", **measures)
-        return Load(number, measured["written"], _stored_schema(rows).jsonValue(), progress), measured
+        replacing = f"sum(if({IS_NEW}, 0, {row_bytes(keys)}))" if keys else "0"
+        measured = write_measured(rows, self._folder(number), written="count(*)", replacing=replacing, **measures)
+        schema = _stored_schema(rows).jsonValue()
+        return Load(number, measured["written"], measured["replacing"] or 0, schema, progress), measured
 
     def _add(self, load: Load, added_rows: int | None, **changes: Any) -> None:
         before = self.version
@@ -248,7 +257,8 @@ class Table:
         for first, load in enumerate(loads[:-1]):
             outgrown = load.rows <= sum(later.rows for later in loads[first + 1 :])
             if outgrown and (self.version.keys or load.rows <= SMALL_TABLE_ROWS):
-                combined, _ = self._write(self._current_rows(loads[first:]).hint("rebalance"), self.progress)
+                rows = self._current_rows(loads[first:]).drop(LOAD_NO).hint("rebalance")
+                combined, _ = self._write(rows, self.progress, self.version.keys)
                 self._publish(replace(self.version, loads=[*loads[:first], combined]))
                 return
 
@@ -258,5 +268,14 @@ class Table:
         self.version = version
 
 
+def _replacing(loads: Sequence[Load]) -> list[Load]:
+    """Those of `loads` that may hide rows of an earlier one."""
+    return [load for load in loads[1:] if load.replacing_bytes]
+
+
+def _with_bookkeeping(schema: StructType) -> StructType:
+    return StructType([*schema, *(StructField(*column) for column in _BOOKKEEPING.items())])
+
+
 def _stored_schema(rows: DataFrame) -> StructType:
     return StructType([field for field in rows.schema if field.name != IS_NEW]).toNullable()

@@ -13,10 +13,11 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Load:
-    """The folder that one write produced."""
+    """The folder that one write produced. `replacing_bytes` is the size of the keys that hide earlier rows."""
 
     number: int
     rows: int
+    replacing_bytes: int
     schema: dict
     progress: int | None
 

@@ -87,19 +87,19 @@ class Warehouse:
     def drop_table(self, layer: str, name: str) -> None:
         """Drop a replaceable table if it exists. Its files stay until they are expired."""
         self.table(layer, name).drop()
-        if self.catalog is not None and self.spark.catalog.tableExists(self.catalog_name(layer, name)):
-            self._unregister_table(self.catalog_name(layer, name))
+        if self.catalog is not None and self._is_registered(self.catalog_name(layer, name)):
+            self.spark.sql(f"DROP TABLE {self.catalog_name(layer, name)}")
 
     def _register_table(self, target: str, table: Table, description: Description) -> None:
         (folder,) = table.folders()
-        if self.spark.catalog.tableExists(target):
+        if self._is_registered(target):
             registered = self.spark.table(target).schema
             comments = {f.name: f.metadata["comment"] for f in registered if "comment" in f.metadata}
             described = Description(self.spark.catalog.getTable(target).description or "", comments)
             if registered.simpleString() == table.schema.simpleString() and described == description:
                 self.spark.sql(f"ALTER TABLE {target} SET LOCATION {literal(folder)}")
                 return
-            self._unregister_table(target)
+            self.spark.sql(f"DROP TABLE {target}")
         columns = ", ".join(
             f"{quoted(f.name)} {f.dataType.simpleString()}{description.comment_on(f.name)}" for f in table.schema
         )
@@ -108,10 +108,13 @@ class Warehouse:
             f" COMMENT {literal(description.table)} LOCATION {literal(folder)}"
         )
 
-    def _unregister_table(self, target: str) -> None:
+    def _is_registered(self, target: str) -> bool:
+        """Whether the catalog has the table. It must be external, so that dropping its entry deletes no file."""
+        if not self.spark.catalog.tableExists(target):
+            return False
         if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
-            raise ValueError(f"{target} was not registered by this warehouse; dropping it could delete data")
-        self.spark.sql(f"DROP TABLE IF EXISTS {target}")
+            raise ValueError(f"{target} exists but was not registered by this warehouse")
+        return True
 
     def _namespace(self, layer: str) -> str:
         if self.catalog is None:

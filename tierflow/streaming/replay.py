@@ -1,12 +1,13 @@
 """Feeding archived rows to a streaming job, to backfill its table or to rehearse it."""
 
 from collections.abc import Callable, Sequence
-from itertools import pairwise, zip_longest
+from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tierflow.frames import estimated_bytes
+from tierflow.functions.sql import array_of
 from tierflow.session import parallelism
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.tables import Table
@@ -14,37 +15,50 @@ from tierflow.streaming.sinks import Sink
 
 INSTALMENTS = 3
 
-# Every state partition writes checkpoint files in every batch, so there is one per this much input.
-_BYTES_PER_STATE_PARTITION = 1 << 20
+# Smaller files, or more state partitions, would cost more in bookkeeping than their tasks gain.
+_LEAST_ROWS_PER_FILE = 3000
+_ROWS_PER_STATE_PARTITION = 50_000
 
 
-def instalments(rows: DataFrame, position: str, parts: int = INSTALMENTS) -> list[DataFrame]:
-    """Cut `rows` into up to `parts` ranges of similar size along `position`, a non-null integer column."""
-    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    (cuts,) = rows.selectExpr(f"percentile_approx({position}, array({shares}), 100)").first() if shares else (None,)
-    if not cuts:
-        return [rows]
-    cuts = sorted(set(cuts))
-    between = [f"{position} > {low} AND {position} <= {high}" for low, high in pairwise(cuts)]
-    return [rows.where(within) for within in [f"{position} <= {cuts[0]}", *between, f"{position} > {cuts[-1]}"]]
+@dataclass(frozen=True)
+class Instalments:
+    """Archived rows in the order in which they are to arrive, and roughly how many there are in each part."""
 
+    parts: Sequence[DataFrame]
+    rows_each: int = 0
 
-def replay(job: Callable[..., StreamingQuery], *inputs: Sequence[DataFrame]) -> Table:
+    @classmethod
+    def along(cls, rows: DataFrame, position: str, parts: int = INSTALMENTS) -> "Instalments":
+        """Cut `rows` into up to `parts` ranges of similar size along `position`, a non-null integer column."""
+        shares = array_of(f"{(part + 1) / parts}D" for part in range(parts))
+        count, ends = rows.selectExpr("count(*)", f"percentile_approx({position}, {shares}, 100)").first()
+        cuts = sorted(set(ends[:-1])) if count else []
+        if not cuts:
+            return cls([rows], count)
+        between = [f"{position} > {low} AND {position} <= {high}" for low, high in pairwise(cuts)]
+        ranges = [f"{position} <= {cuts[0]}", *between, f"{position} > {cuts[-1]}"]
+        return cls([rows.where(within) for within in ranges], count // len(ranges))
+
+    def arrive(self, number: int, inbox: str) -> DataFrame:
+        """Add part `number`, if there is one, to the folder in enough files for all cores; return its stream."""
+        spark = self.parts[0].sparkSession
+        if number < len(self.parts):
+            rows_per_file = max(self.rows_each // parallelism(spark), _LEAST_ROWS_PER_FILE)
+            self.parts[number].write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(inbox)
+        return spark.readStream.schema(self.parts[0].schema).parquet(inbox)
+
+
+def replay(job: Callable[..., StreamingQuery], *inputs: Instalments) -> Table:
     """Run `job(*streams, sink)` over the instalments of each input, and return the table it wrote.
 
     The job is started once per instalment and stops when it has caught up, so every instalment but the
     first resumes from the checkpoint.
     """
-    spark = inputs[0][0].sparkSession
+    spark = inputs[0].parts[0].sparkSession
     root = new_folder(spark, "replay").path
-    inboxes = [f"{root}/inbox-{number}" for number in range(len(inputs))]
-    input_bytes = sum(estimated_bytes(rows) for parts in inputs for rows in parts)
-    partitions = min(input_bytes // _BYTES_PER_STATE_PARTITION + 2, parallelism(spark))
-    for arriving in zip_longest(*inputs):
-        for rows, inbox in zip(arriving, inboxes):
-            if rows is not None:
-                rows.write.mode("append").parquet(inbox)
-        streams = [spark.readStream.schema(parts[0].schema).parquet(inbox) for parts, inbox in zip(inputs, inboxes)]
+    partitions = min(2 + sum(source.rows_each for source in inputs) // _ROWS_PER_STATE_PARTITION, parallelism(spark))
+    for number in range(max(len(source.parts) for source in inputs)):
+        streams = [source.arrive(number, f"{root}/inbox-{index}") for index, source in enumerate(inputs)]
         sink = Sink(Table(spark, f"{root}/table"), f"{root}/checkpoint", state_partitions=partitions)
         job(*streams, sink).awaitTermination()
     return Table(spark, f"{root}/table")

@@ -16,7 +16,7 @@ from tierflow.operators.skew import HotKeys, hot_keys
 from tierflow.session import temporary_settings
 from tierflow.sources.files import FileSystem
 from tierflow.sources.scratch import scratch_scope
-from tierflow.sources.tables import Table
+from tierflow.sources.tables import IS_NEW, Table
 
 BatchWriter = Callable[[DataFrame, int], object]
 
@@ -96,10 +96,11 @@ def cached_batch(write: BatchWriter) -> BatchWriter:
 def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_no: int) -> None:
     """Add the other columns of `increments` to those stored under the same `keys`; null is a key value."""
     amounts = [name for name in increments.columns if name not in keys]
+    is_new = F.expr(f"count(added) = count(*) AS {IS_NEW}")
     totals = (
-        stack_rows([increments.selectExpr("*", "true AS changed"), table.lookup(increments.selectExpr(*keys))])
+        stack_rows([increments.selectExpr("*", "true AS added"), table.lookup(increments.selectExpr(*keys))])
         .groupBy(*keys)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts], F.expr("any(changed) AS changed"))
+        .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts], F.expr("any(added) AS changed"), is_new)
         .where("changed")
     )
     table.merge(totals.drop("changed"), keys, batch_no, nulls_match=True)
