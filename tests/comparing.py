@@ -1,6 +1,10 @@
-"""Comparing a Spark result with a DuckDB statement over the same archive."""
+"""Comparing a Spark result with expected rows, or with a DuckDB statement over the same archive."""
 
+import io
 import math
+from collections import Counter
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -16,6 +20,18 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
+    """The result must be exactly these rows, in any order."""
+    assert Counter(zip(*(column.to_pylist() for column in result.toArrow().columns))) == Counter(expected)
+
+
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Names, types and rows must agree. Row order is free, and doubles may differ by rounding errors."""
     result, expected = (side.toArrow() if isinstance(side, DataFrame) else side for side in (result, expected))
