@@ -76,6 +76,14 @@ def test_a_lookup_in_a_large_table_leaves_out_other_keys(table, frame, monkeypat
     assert_rows(table.lookup(wanted), [(2, "b"), (None, "a")])
 
 
+def test_a_lookup_skips_by_key_range_and_does_not_shuffle_the_table(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
+    table.append(frame([(number, "a") for number in range(9)], ROW))
+    plan = plan_of(table.lookup(frame([(4,), (6,)], "id int")))
+    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,6)" in plan
+    assert "hashpartitioning" not in plan
+
+
 def test_small_loads_are_combined_without_rewriting_a_large_one(table, frame, monkeypatch):
     monkeypatch.setattr(tables, "MAX_LOADS", 3)
     expected = dict.fromkeys(range(50), "first")

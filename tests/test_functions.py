@@ -28,6 +28,10 @@ def test_any_text_can_be_a_literal_or_a_name(spark, text):
     assert spark.sql(f"SELECT {literal(text)} AS {quoted(text)}").first().asDict() == {text: text}
 
 
+def test_a_literal_is_not_taken_for_a_variable(spark):
+    assert spark.range(1).selectExpr(literal("${env:PATH}")).first()[0] == "${env:PATH}"
+
+
 def test_a_full_name_needs_both_parts(frame):
     names = frame([("Ada", " Moor"), ("Ada", None), (None, "Moor"), ("", "")], "first string, last string")
     assert_rows(names.selectExpr(full_name("first", "last")), [("Ada  Moor",), (None,), (None,), (" ",)])

@@ -1,17 +1,23 @@
-"""Small helpers for making, stacking and sizing DataFrames."""
+"""Small helpers for making, stacking and measuring DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from queue import Empty, SimpleQueue
+from threading import Thread
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tierflow.functions.sql import quoted
 
 # A side of a join is broadcast on request only if it was measured to be no larger than this.
-MAX_BROADCAST_BYTES = 16 << 20
+MAX_BROADCAST_BYTES = 64 << 20
+
+_OBSERVATION_WAIT_SECONDS = 120
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], columns: StructType | str) -> DataFrame:
@@ -27,6 +33,30 @@ def stack_rows(frames: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), present)
 
 
+def measure_during(action: Callable[[DataFrame], object], rows: DataFrame, /, **measures: str) -> dict[str, Any]:
+    """Apply `action`, such as a write, to `rows` and compute named SQL aggregates over them in the same pass.
+
+    The values come through Spark's event queue, which drops events when a large job floods it. They are then
+    computed in a pass of their own rather than awaited for ever.
+    """
+    if not measures:
+        action(rows)
+        return {}
+    aggregates = [F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()]
+    observation, delivered = Observation(), SimpleQueue()
+    action(rows.observe(observation, *aggregates))
+    Thread(target=lambda: delivered.put(observation.get), daemon=True).start()
+    try:
+        return delivered.get(timeout=_OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return rows.agg(*aggregates).first().asDict()
+
+
+def broadcast_if_small(rows: DataFrame, measured_bytes: int | None) -> DataFrame:
+    """Ask for a broadcast of rows that are known to be small enough, and leave larger ones to a shuffle."""
+    return F.broadcast(rows) if (measured_bytes or 0) <= MAX_BROADCAST_BYTES else rows
+
+
 def row_bytes(columns: Iterable[str]) -> str:
     """A SQL expression for the memory that these columns of a row take in a broadcast, generously counted."""
     return " + ".join(["64", *(f"coalesce(octet_length(string({quoted(name)})), 0)" for name in columns)])

@@ -22,6 +22,8 @@ TYPE_PATTERNS = {
 # A set of types is an integer with one bit per type, so `bit_and` finds the types that fit a whole column.
 TYPE_BITS = {name: 1 << position for position, name in enumerate(TYPE_PATTERNS)}
 
+_WIDER_TYPES = {"int": ("bigint", "double"), "bigint": ("double",), "date": ("timestamp_ntz",)}
+
 # A double gives back any decimal number of this many digits.
 _DOUBLE_DIGITS = 15
 
@@ -47,25 +49,34 @@ def typed_value(field: str, data_type: str) -> str:
     return f"if({valid}, try_cast({field} AS {data_type}), NULL)"
 
 
+def fitted_value(field: str, data_type: str) -> str:
+    """Like `typed_value`, for a type that was inferred: a date in a column of times is its midnight."""
+    if data_type == "timestamp_ntz":
+        return f"coalesce({typed_value(field, data_type)}, CAST({typed_value(field, 'date')} AS timestamp_ntz))"
+    return typed_value(field, data_type)
+
+
 def type_set(*names: str) -> int:
     """The set of the given types. `string` adds nothing, because it always fits."""
     return sum(TYPE_BITS.get(name, 0) for name in names)
 
 
+def holding(name: str) -> int:
+    """The set of the types that can hold the values of type `name`."""
+    return type_set(name, *_WIDER_TYPES.get(name, ()))
+
+
 def narrowest_type(types: int | None) -> str:
     """The narrowest type of a set; `string` if the set is empty or the column had no values."""
     return next((name for name, bit in TYPE_BITS.items() if (types or 0) & bit), "string")
 
 
 def fitting_types(field: str) -> str:
-    """The set of types of which the field is a valid value; null for an empty field."""
-    by_size = {
-        _within_32_bits(field): type_set("int", "bigint", "double"),
-        f"try_cast({field} AS bigint) IS NOT NULL": type_set("bigint", "double"),
-    }
-    sets = {matches(field, _INTEGER): case_when(by_size, type_set("double"))}
+    """The set of types that a column with this field can have; null for an empty field."""
+    by_size = {_within_32_bits(field): holding("int"), f"try_cast({field} AS bigint) IS NOT NULL": holding("bigint")}
+    sets = {matches(field, _INTEGER): case_when(by_size, holding("double"))}
     for name in ("double", "date", "timestamp_ntz", "boolean"):
-        sets[f"{typed_value(field, name)} IS NOT NULL"] = type_set(name)
+        sets[f"{typed_value(field, name)} IS NOT NULL"] = holding(name)
     return case_when({**sets, f"{field} != ''": type_set("string")})
 
 

@@ -15,8 +15,8 @@ def name_list(names: Iterable[str]) -> str:
 
 
 def literal(text: str) -> str:
-    """`text` as a string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """`text` as a string literal. Spark would take an unescaped `${name}` for a variable."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
 
 
 def local_time(time: date | str) -> str:

@@ -26,25 +26,20 @@ def snapshot_changes(current: DataFrame, history: DataFrame | None, keys: Sequen
     `history` is None at first. It may still hold the rows that earlier snapshots have replaced.
     """
     identity = ", ".join(f"hex(string({quoted(name)}))" for name in [*keys, updated_at])
-    opened = current.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).selectExpr(
-        "*",
-        f"md5(concat_ws('|', {identity})) AS scd_id",
-        f"{quoted(updated_at)} AS valid_from",
-        f"{OPEN_END} AS valid_to",
-        f"true AS {IS_NEW}",
-    )
+    opened = f"""struct(
+        {name_list(current.columns)}, md5(concat_ws('|', {identity})) AS scd_id,
+        {quoted(updated_at)} AS valid_from, {OPEN_END} AS valid_to, true AS {IS_NEW}
+    )"""
+    keyed = current.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
     if history is None:
-        return opened
+        return keyed.selectExpr(f"{opened} AS version").select("version.*")
 
-    unchanged = [name for name in opened.columns if name not in ("valid_to", IS_NEW)]
-    still_open = latest_per_key(history.where(f"valid_to = {OPEN_END}"), keys, ["valid_from"])
-    still_open = still_open.selectExpr(*map(quoted, keys), f"struct({name_list(unchanged)}) AS _open")
-    new = f"struct({name_list(opened.columns)})"
-    closed = f"struct(_open.*, valid_from AS valid_to, false AS {IS_NEW})"
+    still_open = latest_per_key(history.where(f"valid_to = {OPEN_END}").drop("valid_to"), keys, ["valid_from"])
+    closed = f"struct(_open.*, {quoted(updated_at)} AS valid_to, false AS {IS_NEW})"
     return (
-        opened.join(still_open.hint("merge"), list(keys), "left")
-        .where("_open IS NULL OR valid_from > _open.valid_from")
-        .selectExpr(f"inline(if(_open IS NULL, array({new}), array({new}, {closed})))")
+        keyed.join(still_open.selectExpr(*map(quoted, keys), "struct(*) AS _open").hint("merge"), list(keys), "left")
+        .where(f"_open IS NULL OR {quoted(updated_at)} > _open.valid_from")
+        .selectExpr(f"inline(if(_open IS NULL, array({opened}), array({opened}, {closed})))")
     )
 
 

@@ -1,0 +1,30 @@
+"""Picking the rows of a batch's keys out of a much larger table."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tierflow.frames import broadcast_if_small, row_bytes
+from tierflow.functions.sql import quoted
+from tierflow.sources.scratch import Stage
+
+
+def matching_rows(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The `rows` that equal a row of `wanted` in its columns; null equals null.
+
+    The range of the first column is pushed to the scan. Ids and times tend to rise, so that skips most old
+    files of a growing table. If the keys are few enough to be broadcast, the rest is not shuffled either.
+    """
+    leading = wanted.schema[0]
+    name = quoted(leading.name)
+    keys, measured = Stage("keys").save(
+        wanted.distinct(),
+        bytes=f"sum({row_bytes(wanted.columns)})",
+        low=f"string(min({name}))",
+        high=f"string(max({name}))",
+        has_null=f"any({name} IS NULL)",
+    )
+    in_range = F.col(name).between(*(F.lit(measured[end]).cast(leading.dataType) for end in ("low", "high")))
+    candidates = rows.where(in_range | F.col(name).isNull() if measured["has_null"] else in_range)
+    equal = " AND ".join(f"candidate.{column} <=> wanted.{column}" for column in map(quoted, wanted.columns))
+    keys = broadcast_if_small(keys.alias("wanted"), measured["bytes"])
+    return candidates.alias("candidate").join(keys, F.expr(equal), "left_semi")

@@ -15,11 +15,14 @@ from tierflow.frames import stack_rows
 from tierflow.functions.sql import name_list, quoted
 from tierflow.operators.skew import PARTS_PER_TASK, HotKeys
 from tierflow.session import parallelism
-from tierflow.sources.scratch import materialize
+from tierflow.sources.scratch import Stage, materialize
 
 # For inputs with so few keys that each of them is too large for a task.
 EVERY_KEY = "true"
 
+_LEAST_SLICES = 8
+_ROWS_PER_SLICE = 25_000
+
 
 class Running(NamedTuple):
     """An aggregate of the SQL expression `value` over the rows before a row, or over those `following` it."""
@@ -46,8 +49,8 @@ def with_running(
         return rows.selectExpr("*", *windows)
 
     valued = rows.selectExpr("*", *[f"{running.value} AS {name}" for name, running in columns.items()])
-    valued = materialize(valued, "unsliced")
-    sliced = _in_slices(valued.where(hot), [*keys, *order_by])
+    valued, measured = Stage("unsliced").save(valued, hot_rows=f"count_if({hot})")
+    sliced = _in_slices(valued.where(hot), [*keys, *order_by], measured["hot_rows"])
     carried = (
         sliced.groupBy(*map(quoted, keys), "_slice")
         .agg(*[F.expr(f"{running.function}({name}) AS {name}") for name, running in columns.items()])
@@ -69,9 +72,9 @@ def with_running(
     )
 
 
-def _in_slices(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def _in_slices(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
     """Number the ranges of the sort order. They are written down, since Spark finds their limits by sampling."""
-    slices = PARTS_PER_TASK * parallelism(rows.sparkSession)
+    slices = min(_LEAST_SLICES + count // _ROWS_PER_SLICE, PARTS_PER_TASK * parallelism(rows.sparkSession))
     tie_breaker = F.expr(f"xxhash64({name_list(rows.columns)})")
     ranged = rows.repartitionByRange(slices, *map(quoted, order_by), tie_breaker)
     return materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"), "sliced")

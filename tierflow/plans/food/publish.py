@@ -4,9 +4,10 @@ import logging
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.frames import measure_during
 from tierflow.functions.money import cents
 from tierflow.functions.sql import name_list, quoted, struct_of
 from tierflow.operators.documents import Document
@@ -103,8 +104,6 @@ def publish(
         F.to_json(document, _JSON_OPTIONS).cast("binary").alias("value"),
         *map(quoted, beside),
     )
-    observation = Observation()
-    topics.write(messages.observe(observation, F.expr("count(*) AS sent")), topic)
-    sent = observation.get["sent"]
+    sent = measure_during(lambda counted: topics.write(counted, topic), messages, sent="count(*)")["sent"]
     log.info("sent %d messages to %s", sent, topic)
     return sent

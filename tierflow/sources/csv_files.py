@@ -1,6 +1,6 @@
 """Reading folders of CSV files that begin with a header line. Column types are given as `{name: SQL type}`."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +44,9 @@ def infer_types(spark: SparkSession, folder: str) -> dict[str, str]:
     return dict(zip(fields.columns, map(narrowest_type, fitting.first())))
 
 
-def typed_columns(types: Mapping[str, str]) -> list[str]:
+def typed_columns(types: Mapping[str, str], convert: Callable[[str, str], str] = typed_value) -> list[str]:
     """Expressions that convert text columns to `types`. A value that does not fit becomes null."""
-    return [f"{typed_value(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()]
+    return [f"{convert(quoted(name), data_type)} AS {quoted(name)}" for name, data_type in types.items()]
 
 
 def stream_fields(spark: SparkSession, folder: str, names: Iterable[str], ragged: str | None = None) -> DataFrame:

@@ -10,9 +10,9 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.frames import measure_during
 from tierflow.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -36,15 +36,6 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def write_measured(rows: DataFrame, folder: str, **measures: str) -> dict[str, Any]:
-    """Write `rows` to a new Parquet folder and compute SQL aggregates over them in the same pass."""
-    observation = Observation()
-    if measures:
-        rows = rows.observe(observation, *[F.expr(f"{aggregate} AS {name}") for name, aggregate in measures.items()])
-    rows.write.parquet(folder)
-    return observation.get if measures else {}
-
-
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, for a plan that reads them several times."""
     saved, _ = Stage(label).save(rows)
@@ -58,12 +49,12 @@ class Stage:
         self._label = label
         self._folder: TemporaryFolder | None = None
 
-    def save(self, rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
+    def save(self, rows: DataFrame, /, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
         """Materialize and measure `rows`, then remove what this stage saved before."""
         spark = rows.sparkSession
         earlier, self._folder = self._folder, new_folder(spark, self._label)
         path = f"{self._folder.path}/rows"
-        measured = write_measured(rows, path, **measures)
+        measured = measure_during(lambda observed: observed.write.parquet(path), rows, **measures)
         if earlier:
             earlier.remove()
         return spark.read.schema(rows.schema).parquet(path), measured

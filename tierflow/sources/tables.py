@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tierflow.frames import MAX_BROADCAST_BYTES, row_bytes, small_frame, stack_rows
+from tierflow.frames import broadcast_if_small, measure_during, row_bytes, small_frame, stack_rows
 from tierflow.functions.sql import name_list, quoted
+from tierflow.operators.lookup import matching_rows
 from tierflow.sources.files import FileSystem
-from tierflow.sources.scratch import write_measured
 from tierflow.sources.versions import Load, Version, newest_version, publish_version, version_files
 
 LOAD_NO = "load_no"
@@ -94,15 +94,14 @@ class Table:
     def lookup(self, wanted: DataFrame, with_replaced: bool = False) -> DataFrame | None:
         """At least the rows that equal a row of `wanted` in its columns, which are keys; None without a table.
 
-        Other rows are discarded first, so for a small batch a large table is scanned but not shuffled.
+        A small table is returned whole. `with_replaced` is for callers that can tell the current rows themselves.
         """
         if not self.exists:
             return None
         loads = self.version.loads
         rows = self._scan(loads)
         if sum(load.rows for load in loads) > SMALL_TABLE_ROWS:
-            same = " AND ".join(f"stored.{name} <=> wanted.{name}" for name in map(quoted, wanted.columns))
-            rows = rows.alias("stored").join(wanted.distinct().alias("wanted"), F.expr(same), "left_semi")
+            rows = matching_rows(rows, wanted)
         if _replacing(loads) and not with_replaced:
             last_load = f"max({LOAD_NO}) OVER (PARTITION BY {name_list(self.version.keys)})"
             rows = rows.selectExpr("*", f"{LOAD_NO} = {last_load} AS _current").where("_current")
@@ -215,8 +214,7 @@ class Table:
         rows = self._scan(loads)
         if replacing := _replacing(loads):
             later = self._scan(replacing).where(f"NOT {IS_NEW}").alias("later")
-            if sum(load.replacing_bytes for load in replacing) <= MAX_BROADCAST_BYTES:
-                later = F.broadcast(later)
+            later = broadcast_if_small(later, sum(load.replacing_bytes for load in replacing))
             rows = rows.alias("stored").join(later, F.expr(self._is_replaced()), "left_anti")
         return rows
 
@@ -234,8 +232,8 @@ class Table:
         number = max([self.version.number, *(load.number for load in self.version.loads)]) + 1
         while self._files.exists(self._folder(number)):
             number += 1
-        replacing = f"sum(if({IS_NEW}, 0, {row_bytes(keys)}))" if keys else "0"
-        measured = write_measured(rows, self._folder(number), written="count(*)", replacing=replacing, **measures)
+        measures.update(written="count(*)", replacing=f"sum(if({IS_NEW}, 0, {row_bytes(keys)}))" if keys else "0")
+        measured = measure_during(lambda observed: observed.write.parquet(self._folder(number)), rows, **measures)
         schema = _stored_schema(rows).jsonValue()
         return Load(number, measured["written"], measured["replacing"] or 0, schema, progress), measured
 

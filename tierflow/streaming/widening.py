@@ -1,7 +1,7 @@
 """Giving a batch of CSV fields types that lose no value, old or new.
 
-A column's type only moves along int -> bigint -> string, int -> double -> string, or from any other type to
-string. So whatever is stored under an earlier type can be cast on reading, and nothing is loaded again.
+A column's type only moves from int to bigint or double, from date to timestamp, or from any type to string.
+So whatever is stored under an earlier type can be cast on reading, and nothing is loaded again.
 """
 
 from collections.abc import Collection, Mapping
@@ -9,7 +9,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from tierflow.functions.csv_fields import lossless_types, narrowest_type, type_set, typed_value
+from tierflow.functions.csv_fields import fitted_value, holding, lossless_types, narrowest_type, type_set, typed_value
 from tierflow.functions.sql import name_list, quoted
 from tierflow.sources.csv_files import typed_columns
 
@@ -34,7 +34,7 @@ def with_widened_types(
         for name, candidates in zip(free, fitting.first()):
             if candidates is not None:
                 types[name] = narrowest_type(candidates & _reachable(name, types[name] if stored else None))
-    return usable.selectExpr(*typed_columns(types), RESCUED_LINE)
+    return usable.selectExpr(*typed_columns(types, fitted_value), RESCUED_LINE)
 
 
 def _with_rescued_lines(fields: DataFrame, declared: Mapping[str, str], fixed: Collection[str]) -> DataFrame:
@@ -50,7 +50,6 @@ def _with_rescued_lines(fields: DataFrame, declared: Mapping[str, str], fixed: C
 
 def _reachable(name: str, stored_type: str | None) -> int:
     """The set of types that a column may take next."""
-    widenings = {None: ~type_set(), "int": type_set("int", "bigint", "double")}
-    reachable = widenings[stored_type] if stored_type in widenings else type_set(stored_type)
-    # An id that passed through double would end as the text "7.0" and no longer equal "7".
-    return reachable & ~type_set("double") if name.endswith("_id") else reachable
+    reachable = ~type_set() if stored_type is None else holding(stored_type)
+    # A double would cut a stored bigint's digits, and would turn the id 7 into a later text "7.0".
+    return reachable & ~type_set("double") if stored_type == "bigint" or name.endswith("_id") else reachable
