@@ -25,7 +25,8 @@ SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    session = build_session("local[*]", SETTINGS)
+    """A local session that, like a cluster, runs a failed task again."""
+    session = build_session("local[*,2]", SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

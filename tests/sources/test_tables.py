@@ -1,6 +1,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
@@ -50,6 +51,16 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, frame)
     assert_rows(table.read(after=2), [])
 
 
+def test_tasks_that_die_half_way_neither_double_rows_nor_counts(spark, table):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    assert table.append(spark.range(1000, numPartitions=2).mapInArrow(dying_once, "id bigint")) == 1000
+    assert_rows(table.read(), [(number,) for number in range(1000)])
+
+
 @pytest.mark.parametrize(("nulls_match", "kept"), [(False, [(None, "a")]), (True, [])])
 def test_a_merge_replaces_rows_by_key(spark, table, frame, nulls_match, kept):
     table.merge(frame([(1, "a"), (2, "a"), (None, "a")], ROW), ["id"], nulls_match=nulls_match)
@@ -131,3 +142,5 @@ def test_replaced_files_are_listed_but_kept(table, frame):
     expired = [Path(path.removeprefix("file:")) for path in table.expired_paths()]
     assert [path.name for path in expired] == ["load_no=1", "0000000001.json"]
     assert all(path.exists() for path in expired)
+    table.drop()
+    assert len(table.expired_paths()) == 4

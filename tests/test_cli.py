@@ -1,8 +1,10 @@
 import inspect
 import json
+from functools import partial
 
 import pytest
 
+from tests.archives import at
 from tierflow.cli import REPORTS, main
 
 
@@ -34,6 +36,7 @@ def test_published_orders_reach_tables_and_streams(run, small_archive, tmp_path)
     assert run("food", "--reset", warehouse=warehouse, topic_folders=topics)["gold.fact_orders"] == sent
     sink = {"table": tmp_path / "first", "checkpoint": tmp_path / "checkpoint"}
     assert list(run("stream", "first_orders", topic_folders=topics, **sink).values()) == [sent]
+    run("report", "quality.wrong_order_totals", "--strict", archive=topics, output=tmp_path / "report")
     assert run("expired", str(warehouse / "gold" / "fact_orders")) == []
 
 
@@ -48,6 +51,26 @@ def test_a_report_is_written_as_parquet(spark, run, small_archive, tmp_path):
     assert spark.read.parquet(str(tmp_path / "report")).count() == 51
 
 
+def test_reports_read_the_ride_jobs_own_tables_and_can_fail_a_run(run, tmp_path):
+    (tmp_path / "trips").mkdir()
+    report = partial(run, "report", "ride.trips_missed_by_watermark", "--strict", archive=tmp_path / "bronze")
+
+    def load(trip_id, changed):
+        (tmp_path / "trips" / f"{trip_id}.csv").write_text(f"header\n{trip_id}{',' * 12}{changed}\n")
+        run("ride", source=tmp_path, warehouse=tmp_path, checkpoints=tmp_path / "checkpoints", layers="bronze")
+
+    load(1, at(5))
+    report(output=tmp_path / "on time")
+    load(2, at(0))
+    with pytest.raises(SystemExit, match="has findings"):
+        report(output=tmp_path / "late")
+
+
+def test_a_wrong_archive_is_an_error_not_an_empty_report(run, tmp_path):
+    with pytest.raises(FileNotFoundError, match="order_messages"):
+        run("report", "food.sales_cube", archive=tmp_path)
+
+
 def test_every_report_is_described_and_takes_an_archive():
     for report in REPORTS.values():
         assert report.__doc__ and list(inspect.signature(report).parameters)[:2] == ["spark", "data_dir"]

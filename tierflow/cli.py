@@ -122,8 +122,11 @@ def report(spark: SparkSession, options: Namespace) -> None:
     result = REPORTS[options.name](spark, options.archive)
     if options.output:
         result.write.parquet(options.output)
+        result = spark.read.parquet(options.output)
     else:
         result.show()
+    if options.strict and not (result.where("NOT passed") if "passed" in result.columns else result).isEmpty():
+        raise SystemExit(f"{options.name} has findings")
 
 
 def expired(spark: SparkSession, options: Namespace) -> list[str]:
@@ -173,8 +176,9 @@ def build_parser() -> ArgumentParser:
 
     add = command(report)
     add("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
-    add("--archive", required=True, help="a folder with one <table>.parquet per raw table")
+    add("--archive", required=True, help="an archive, a warehouse's bronze folder or a folder of topics")
     add("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    add("--strict", action="store_true", help="fail if there are rows, other than those marked as passed")
 
     add = command(expired)
     add("table", help="the table's folder")

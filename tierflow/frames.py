@@ -62,6 +62,7 @@ def row_bytes(columns: Iterable[str]) -> str:
     return " + ".join(["64", *(f"coalesce(octet_length(string({quoted(name)})), 0)" for name in columns)])
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate, the same on which it bases its choice of broadcast joins."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files or other sources that `rows` comes from. An unknown size counts as huge."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))

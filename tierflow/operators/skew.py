@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.frames import estimated_bytes
+from tierflow.frames import input_bytes
 from tierflow.functions.sql import name_list, quoted
 from tierflow.session import parallelism
 
@@ -22,7 +22,9 @@ PARTS_PER_TASK = 4
 SALT = "_salt"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
-_BYTES_PER_ROW = 24
+
+# About what a compressed record takes in a file.
+_BYTES_PER_ROW = 40
 
 # Inputs between these sizes per core are worth spreading before they are parsed.
 _LEAST_BYTES_PER_TASK = 128 << 10
@@ -38,9 +40,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame],
     """
     spark = rows.sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if derive is None:
-        rows = rows.selectExpr(*map(quoted, keys))
-    if estimated_bytes(rows) < least_rows * _BYTES_PER_ROW:
+    if input_bytes(rows) < least_rows * _BYTES_PER_ROW:
         return None
 
     rate, tasks = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / max(least_rows, 1)), parallelism(spark)
@@ -92,6 +92,6 @@ def spread_if_small(rows: DataFrame) -> DataFrame:
     """Deal out an input whose scan would keep only a few cores busy. It is for costly work on each row."""
     if rows.isStreaming:
         return rows
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(size // _LEAST_BYTES_PER_TASK, cores)
     return rows.repartition(tasks) if tasks > 2 and size < cores * _BYTES_PER_SCAN_TASK else rows

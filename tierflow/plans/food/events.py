@@ -104,8 +104,11 @@ class Feed:
     bronze_table: str
 
     def archived(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The feed's messages in an archive folder."""
-        return archived_topics(data_dir).read(spark, self.archived_as)
+        """The feed's messages, from an archive or from a folder of topics."""
+        for topics, name in ((archived_topics(data_dir), self.archived_as), (FolderTopics(data_dir), self.topic)):
+            if topics.exists(spark, name):
+                return topics.read(spark, name)
+        raise FileNotFoundError(f"{data_dir} holds neither the table {self.archived_as} nor the topic {self.topic}")
 
 
 ORDERS = Feed(ORDER, "orders", "order_messages", "raw_orders")

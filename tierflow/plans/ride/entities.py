@@ -9,7 +9,9 @@ from tierflow.functions.sql import column_types, first_label, literal
 from tierflow.functions.text import digits_only, full_name
 from tierflow.operators.dedup import latest_per_key
 from tierflow.sources.archive import read_archived
+from tierflow.sources.tables import Table
 from tierflow.streaming.ingest import DROP_NO
+from tierflow.streaming.widening import without_rescued
 
 # When the source system changed a record.
 UPDATED_AT = "last_updated_timestamp"
@@ -72,7 +74,9 @@ class Entity:
         return self.history_table if layer == "gold" else self.name
 
     def archived(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The entity's bronze table in an archive folder: every delivered record with its `drop_no`."""
+        """Every delivered record with its `drop_no`, from an archive or from a warehouse's bronze folder."""
+        if (bronze := Table(spark, f"{data_dir}/{self.name}")).exists:
+            return without_rescued(bronze.read())
         return read_archived(spark, data_dir, self.archived_as, self.bronze_schema)
 
 

@@ -181,13 +181,16 @@ class Table:
     def expired_paths(self) -> list[str]:
         """The earlier version files and the folders of replaced or failed loads, which only older readers need.
 
-        A folder after the newest load is never listed, since a running write may be filling it.
+        A folder that a running write may be filling is never listed.
         """
         current = {load.number for load in self.version.loads}
         written = {int(path.rpartition("=")[2]): path for path in self._files.glob(f"{self.path}/{LOAD_NO}=*")}
-        unused = [written[number] for number in sorted(written.keys() - current) if number < max(current, default=0)]
+        unused = [written[number] for number in sorted(written.keys() - current) if number < self._next_number()]
         return unused + self._files.glob(version_files(self.path))[:-1]
 
+    def _next_number(self) -> int:
+        return max([self.version.number, *(load.number for load in self.version.loads)]) + 1
+
     def _folder(self, number: int) -> str:
         return f"{self.path}/{LOAD_NO}={number}"
 
@@ -229,7 +232,7 @@ class Table:
         self, rows: DataFrame, progress: int | None, keys: Sequence[str] = (), **measures: str
     ) -> tuple[Load, dict[str, Any]]:
         """Write a load under the next free number, passing over the folders that failed runs left behind."""
-        number = max([self.version.number, *(load.number for load in self.version.loads)]) + 1
+        number = self._next_number()
         while self._files.exists(self._folder(number)):
             number += 1
         measures.update(written="count(*)", replacing=f"sum(if({IS_NEW}, 0, {row_bytes(keys)}))" if keys else "0")

@@ -81,8 +81,11 @@ class FolderTopics:
     def path(self, topic: str) -> str:
         return f"{self.root}/{topic}{self.suffix}"
 
+    def exists(self, spark: SparkSession, topic: str) -> bool:
+        return FileSystem(spark, self.root).exists(self.path(topic))
+
     def read(self, spark: SparkSession, topic: str) -> DataFrame:
-        if not FileSystem(spark, self.root).exists(self.path(topic)):
+        if not self.exists(spark, topic):
             return small_frame(spark, [], MESSAGE_SCHEMA)
         return self._visible(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path(topic)))
 
@@ -95,7 +98,7 @@ class FolderTopics:
         stamped.write.mode("append").parquet(self.path(topic))
 
     def _next_id(self, spark: SparkSession, topic: str) -> int:
-        if not FileSystem(spark, self.root).exists(self.path(topic)):
+        if not self.exists(spark, topic):
             return 0
         stored = spark.read.schema(MESSAGE_SCHEMA).parquet(self.path(topic))
         return stored.selectExpr("coalesce(max(message_id) + 1, 0)").first()[0]

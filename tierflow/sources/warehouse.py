@@ -47,7 +47,7 @@ class Warehouse:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, label: str, with_catalog: bool = False) -> "Warehouse":
-        """An empty warehouse in scratch space, with schema names of its own if it uses the catalog."""
+        """An empty warehouse in scratch space. In the catalog it has schemas of its own, which are not dropped."""
         root = new_folder(spark, label).path
         if not with_catalog:
             return cls(spark, root)

@@ -37,6 +37,11 @@ def with_widened_types(
     return usable.selectExpr(*typed_columns(types, fitted_value), RESCUED_LINE)
 
 
+def without_rescued(bronze: DataFrame) -> DataFrame:
+    """The records of a bronze table, leaving out any rows that only hold a rescued line."""
+    return bronze.where(f"{RESCUED_LINE} IS NULL").drop(RESCUED_LINE) if RESCUED_LINE in bronze.columns else bronze
+
+
 def _with_rescued_lines(fields: DataFrame, declared: Mapping[str, str], fixed: Collection[str]) -> DataFrame:
     misfits = [f"{quoted(name)} IS NOT NULL AND {typed_value(quoted(name), declared[name])} IS NULL" for name in fixed]
     as_line = f"""to_csv(struct({name_list(declared)}), map(
