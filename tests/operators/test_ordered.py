@@ -57,7 +57,7 @@ def test_rows_of_one_instant_are_still_counted_one_by_one(spark):
 
 
 @pytest.mark.parametrize("forward", [False, True])
-@pytest.mark.parametrize(("hot", "copied"), [(None, 0), ("key <=> 1 OR key IS NULL", 0), ("key <=> 1", 1000)])
+@pytest.mark.parametrize(("hot", "copied"), [(None, 0), ("key <=> 1 OR key IS NULL", 0), ("key <=> 1", 10**6)])
 def test_the_nearest_version(frame, chance, monkeypatch, hot, copied, forward):
     monkeypatch.setattr(asof, "MAX_COPIED_VERSIONS", copied)
     times = [None, *map(at, range(40))]

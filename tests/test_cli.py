@@ -1,6 +1,7 @@
 import inspect
 import json
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -72,7 +73,9 @@ def test_a_wrong_archive_is_an_error_not_an_empty_report(run, tmp_path):
 
 
 def test_every_report_is_described_and_takes_an_archive():
-    for report in REPORTS.values():
+    guide = (Path(__file__).parents[1] / "docs" / "reports.md").read_text(encoding="utf-8")
+    for name, report in REPORTS.items():
+        assert f"`{name}`" in guide
         assert report.__doc__ and list(inspect.signature(report).parameters)[:2] == ["spark", "data_dir"]
 
 

@@ -8,10 +8,10 @@ from tierflow.frames import stack_rows
 from tierflow.functions.sql import name_list
 from tierflow.operators.dedup import earliest_per_key, latest_per_key
 from tierflow.operators.running import Running, with_running
-from tierflow.operators.skew import SALT, HotKeys, with_salts
+from tierflow.operators.skew import SALT, HotKeys, parts_per_hot_key, with_salts
 
-# Up to this many versions of hot keys are copied to every task, which is cheaper than slicing the keys.
-MAX_COPIED_VERSIONS = 2000
+# Giving each part of a hot key all its versions is cheaper than slicing the key, up to this many copies in all.
+MAX_COPIED_VERSIONS = 5_000_000
 
 
 def asof_join(
@@ -25,7 +25,7 @@ def asof_join(
     """
     versions = versions.where(f"{key} IS NOT NULL AND {version_time} IS NOT NULL")
     if hot is not None:
-        if versions.where(hot).count() <= MAX_COPIED_VERSIONS:
+        if versions.where(hot).count() * parts_per_hot_key(rows.sparkSession) <= MAX_COPIED_VERSIONS:
             rows, versions = with_salts(rows, versions, hot)
             return _carry_nearest(rows, versions, [key, SALT], time, version_time, None, forward).drop(SALT)
         # Slicing cannot separate copies of one version, so they are collapsed first.

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from tierflow.frames import stack_rows
 from tierflow.functions.sql import name_list, quoted
-from tierflow.operators.skew import PARTS_PER_TASK, HotKeys
-from tierflow.session import parallelism
+from tierflow.operators.skew import HotKeys, parts_per_hot_key
 from tierflow.sources.scratch import Stage, materialize
 
 # For inputs with so few keys that each of them is too large for a task.
@@ -74,7 +73,7 @@ def with_running(
 
 def _in_slices(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
     """Number the ranges of the sort order. They are written down, since Spark finds their limits by sampling."""
-    slices = min(_LEAST_SLICES + count // _ROWS_PER_SLICE, PARTS_PER_TASK * parallelism(rows.sparkSession))
+    slices = min(_LEAST_SLICES + count // _ROWS_PER_SLICE, parts_per_hot_key(rows.sparkSession))
     tie_breaker = F.expr(f"xxhash64({name_list(rows.columns)})")
     ranged = rows.repartitionByRange(slices, *map(quoted, order_by), tie_breaker)
     return materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice"), "sliced")

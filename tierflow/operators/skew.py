@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierflow.frames import input_bytes
@@ -16,9 +16,6 @@ HotKeys = str | None
 HOT_KEY_ROWS_SETTING = "spark.tierflow.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# A hot key is cut into this many parts per task, since parts are dealt to tasks by a hash.
-PARTS_PER_TASK = 4
-
 SALT = "_salt"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -59,6 +56,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame],
     return f"{fingerprint} IN ({', '.join(hot)})" if hot else None
 
 
+def parts_per_hot_key(spark: SparkSession) -> int:
+    """Several per task, since parts are dealt to tasks by a hash and so not evenly."""
+    return 4 * parallelism(spark)
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot: HotKeys, how: str = "inner") -> DataFrame:
     """Inner or left join to a `lookup` with few rows per key, spreading the `hot` keys over all tasks."""
     if how not in ("inner", "left"):
@@ -75,7 +77,7 @@ def with_salts(rows: DataFrame, lookup: DataFrame, hot: str) -> tuple[DataFrame,
     The salt is a hash of the row, not a random number, so a task that is run again sends each row to the
     same place. Exact copies of a row share their salt, so they should be collapsed first.
     """
-    salts = f"if({hot}, {PARTS_PER_TASK * parallelism(rows.sparkSession)}, 1)"
+    salts = f"if({hot}, {parts_per_hot_key(rows.sparkSession)}, 1)"
     salted = rows.selectExpr("*", f"pmod(xxhash64({name_list(rows.columns)}), {salts}) AS {SALT}")
     return salted, lookup.selectExpr("*", f"explode(sequence(0L, {salts} - 1L)) AS {SALT}")
 

@@ -72,6 +72,13 @@ ACTION = Document(
     id_field="order_id",
 )
 
+# Small parts of an order's nested fields, as (field, expression). Taking them early keeps shuffles narrow.
+ORDER_EXTRACTS = {
+    "item_count": ("items", "array_size(items)"),
+    "dish_names": ("items", "items.name"),
+    "delivery_zip": ("delivery_address", "delivery_address.zip"),
+}
+
 # The codes that producers send. Delivery stages are in the order in which they happen.
 STAGES = ("PLACED", "CONFIRMED", "PREPARING", "READY_FOR_PICKUP", "PICKED_UP", "OUT_FOR_DELIVERY", "DELIVERED")
 PAYMENT_METHODS = ("CREDIT_CARD", "DEBIT_CARD", "UPI", "WALLET", "COD")
@@ -129,10 +136,20 @@ def archived_messages(spark: SparkSession, data_dir: str, *feeds: Feed) -> list[
     return [feed.archived(spark, data_dir) for feed in feeds]
 
 
+def order_fields(order_messages: DataFrame, *fields: str) -> DataFrame:
+    """`order_id`, `message_id` and `fields`, which may be `ORDER_EXTRACTS`, of each message that names an order."""
+    wanted = {name: ORDER_EXTRACTS.get(name, (name, name)) for name in fields}
+    declared = dict.fromkeys(["order_id", *(source for source, _ in wanted.values())])
+    return (
+        ORDER.parse(order_messages, list(declared), keep=["message_id"])
+        .where("order_id IS NOT NULL")
+        .selectExpr("order_id", "message_id", *[f"{value} AS {name}" for name, (_, value) in wanted.items()])
+    )
+
+
 def placed_orders(order_messages: DataFrame, *fields: str) -> DataFrame:
     """`order_id` and `fields` of each order, from its first message; later ones are retries or reused ids."""
-    parsed = ORDER.parse(order_messages, ["order_id", *fields], keep=["message_id"]).where("order_id IS NOT NULL")
-    return earliest_per_key(parsed, ["order_id"], ["message_id"]).drop("message_id")
+    return earliest_per_key(order_fields(order_messages, *fields), ["order_id"], ["message_id"]).drop("message_id")
 
 
 def delivery_reports(status_messages: DataFrame, *fields: str) -> DataFrame:

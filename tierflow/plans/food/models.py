@@ -16,22 +16,49 @@ from tierflow.sources.warehouse import Description, Warehouse
 # The columns of the gold tables, in the order that their readers expect.
 GOLD_COLUMNS = {
     "dim_restaurant": (
-        "restaurant_id restaurant_name average_prep_time_minutes rating total_reviews is_accepting_orders"
-        " update_type update_timestamp"
-    ).split(),
+        "restaurant_id",
+        "restaurant_name",
+        "average_prep_time_minutes",
+        "rating",
+        "total_reviews",
+        "is_accepting_orders",
+        "update_type",
+        "update_timestamp",
+    ),
     "fact_orders": (
-        "order_id customer_id restaurant_id city cuisine_type total_amount subtotal taxes delivery_fee"
-        " order_timestamp payment_method"
-    ).split(),
-    "fact_order_items": "order_id item_id item_name price quantity total order_timestamp".split(),
+        "order_id",
+        "customer_id",
+        "restaurant_id",
+        "city",
+        "cuisine_type",
+        "total_amount",
+        "subtotal",
+        "taxes",
+        "delivery_fee",
+        "order_timestamp",
+        "payment_method",
+    ),
+    "fact_order_items": ("order_id", "item_id", "item_name", "price", "quantity", "total", "order_timestamp"),
     "fact_delivery_status": (
-        "order_id delivery_partner_id delivery_partner_name status status_timestamp latitude longitude"
-        " estimated_delivery_minutes"
-    ).split(),
+        "order_id",
+        "delivery_partner_id",
+        "delivery_partner_name",
+        "status",
+        "status_timestamp",
+        "latitude",
+        "longitude",
+        "estimated_delivery_minutes",
+    ),
     "fact_customer_actions": (
-        "order_id customer_id action_type action_timestamp food_rating delivery_rating complaint_category"
-        " cancellation_reason"
-    ).split(),
+        "order_id",
+        "customer_id",
+        "action_type",
+        "action_timestamp",
+        "food_rating",
+        "delivery_rating",
+        "complaint_category",
+        "cancellation_reason",
+    ),
 }
 
 _ORDER_TIMES = ("timestamp AS order_timestamp", "date(timestamp) AS order_date")

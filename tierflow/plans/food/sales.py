@@ -113,7 +113,7 @@ def top_dishes(orders: DataFrame, per_week: int = 5) -> DataFrame:
 
 def dish_pairs(orders: DataFrame) -> DataFrame:
     """Dishes that share at least two orders, with support, confidence and lift."""
-    pairs = repeated_pairs(placed_orders(orders, "items").select("items.name"))
+    pairs = repeated_pairs(placed_orders(orders, "dish_names").select("dish_names"))
     return pairs.withColumnsRenamed({"item_a": "dish_a", "item_b": "dish_b"})
 
 

@@ -25,7 +25,7 @@ ZONES_PER_CITY = 5
 ZONE_TOLERANCE_DEGREES = 0.0005
 
 # Beyond a handful, more lines on an order make little difference.
-_LINES = "least(coalesce(array_size(items), 0), 8)"
+_LINES = "least(coalesce(item_count, 0), 8)"
 
 DURATION_MODEL = LinearModel(
     label=f"ln(delivery_minutes + {_LOG_OFFSET})",
@@ -35,7 +35,7 @@ DURATION_MODEL = LinearModel(
         "int(average_prep_time_minutes IS NULL)",
         _LINES,
     ],
-    categories=["hour(order_timestamp)", "city", "delivery_address.zip"],
+    categories=["hour(order_timestamp)", "city", "delivery_zip"],
     buckets=512,
     shrinkage=20,
 )
@@ -58,7 +58,7 @@ COMPLAINT_MODEL = LinearModel(
 def predicted_durations(orders: DataFrame, statuses: DataFrame, updates: DataFrame, cutoff: date) -> DataFrame:
     """Learn from orders before `cutoff` how long a delivery takes, using only what is known when ordering."""
     delivered = (
-        with_restaurant_state(orders, updates, "city", "delivery_address", "items")
+        with_restaurant_state(orders, updates, "city", "delivery_zip", "item_count")
         .join(delivery_times(statuses), "order_id")
         .selectExpr("*", f"{minutes_between('order_timestamp', 'delivered_at')} AS delivery_minutes")
         .where(f"delivery_minutes > 0 AND delivery_minutes <= {MAX_DELIVERY_MINUTES}")
@@ -84,7 +84,7 @@ def complaint_risks(orders: DataFrame, statuses: DataFrame, actions: DataFrame,
         .distinct()
     )
     delivered = (
-        placed_orders(orders, "timestamp", "cuisine_type", "items")
+        placed_orders(orders, "timestamp", "cuisine_type", "item_count")
         .join(journeys, "order_id")
         .where("timestamp < delivered_at")
         .join(complaints, "order_id", "left")

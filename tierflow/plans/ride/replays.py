@@ -1,7 +1,8 @@
 """The silver and gold steps of the ride job, run drop by drop over an archive of bronze tables.
 
 Every public function takes a session and the archive folder, builds its tables in a new scratch warehouse,
-and returns what is stored there after the last drop.
+and returns what is stored there after the last drop. Each run's filter on `drop_no` reaches the scan, so it
+skips the other drops of a table that was written as they arrived.
 """
 
 from datetime import timedelta

@@ -6,24 +6,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.operators.dedup import first_arrivals
 from tierflow.operators.documents import may_mention
-from tierflow.plans.food.events import ACTION, ORDER, STAGE_NO, STATUS
+from tierflow.plans.food.events import ACTION, ORDER, STAGE_NO, STATUS, order_fields
 from tierflow.streaming.sinks import Sink, add_to_totals, cached_batch
 
 
 def first_orders(orders: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each order once, from its first message. Later messages with its id are discarded for good."""
-    fields = ["order_id", "customer_id", "restaurant_id", "timestamp", "total_amount", "items"]
-    parsed = ORDER.parse(orders, fields, keep=["message_id"]).selectExpr(
-        "order_id",
-        "message_id",
-        "customer_id",
-        "restaurant_id",
-        "timestamp AS order_timestamp",
-        "total_amount",
-        "array_size(items) AS item_count",
-    )
-    new_orders = first_arrivals(parsed.where("order_id IS NOT NULL"), ["order_id"], ["message_id"])
-    return sink.start_stateful(new_orders, sink.table.append)
+    parsed = order_fields(orders, "customer_id", "restaurant_id", "timestamp", "total_amount", "item_count")
+    new_orders = first_arrivals(parsed, ["order_id"], ["message_id"])
+    return sink.start_stateful(new_orders.withColumnRenamed("timestamp", "order_timestamp"), sink.table.append)
 
 
 def hourly_sales(orders: DataFrame, sink: Sink) -> StreamingQuery:
