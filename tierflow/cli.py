@@ -6,7 +6,7 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -119,7 +119,7 @@ def stream_payments(spark: SparkSession, options: Namespace) -> dict[str, int]:
 
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run a report, data test, model or replay over an archive folder."""
-    result = REPORTS[options.name](spark, options.archive)
+    result = REPORTS[options.name](spark, options.archive, **_report_settings(options))
     if options.output:
         result.write.parquet(options.output)
         result = spark.read.parquet(options.output)
@@ -178,6 +178,7 @@ def build_parser() -> ArgumentParser:
     add("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     add("--archive", required=True, help="an archive, a warehouse's bronze folder or a folder of topics")
     add("--output", help="a new folder for the result as Parquet; without it the first rows are shown")
+    add("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="such as cutoff=2025-06-01")
     add("--strict", action="store_true", help="fail if there are rows, other than those marked as passed")
 
     add = command(expired)
@@ -225,6 +226,15 @@ def _sink(spark: SparkSession, options: Namespace) -> Sink:
     return Sink(Table(spark, options.table), options.checkpoint, options.interval)
 
 
+def _report_settings(options: Namespace) -> dict[str, object]:
+    """The `--set` values in the types of the report's parameters. A duration is given in hours."""
+    readers = {int: int, date: date.fromisoformat, timedelta: lambda hours: timedelta(hours=float(hours))}
+    types = {name: kind for name, kind in inspect.get_annotations(REPORTS[options.name]).items() if kind in readers}
+    if unknown := dict(options.set).keys() - types.keys():
+        raise SystemExit(f"{options.name} takes the settings {sorted(types)}, not {sorted(unknown)}")
+    return {name: readers[types[name]](value) for name, value in options.set}
+
+
 def _pair(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:

@@ -8,25 +8,25 @@ from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STAT
 from tierflow.plans.models import deliveries, fares, recommendations
 from tierflow.plans.ride.entities import TRIPS, VEHICLES
 
-# Models learn from what happened before this day and are applied to the rest.
+# By default, models learn from what happened before this day and are applied to the rest.
 TRAINING_CUTOFF = date(2025, 4, 14)
 
 
-def predicted_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_fares(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The actual and the usual fare of each later trip."""
-    return fares.predicted_fares(TRIPS.archived(spark, data_dir), VEHICLES.archived(spark, data_dir), TRAINING_CUTOFF)
+    return fares.predicted_fares(TRIPS.archived(spark, data_dir), VEHICLES.archived(spark, data_dir), cutoff)
 
 
-def predicted_delivery_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def predicted_delivery_times(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """The actual minutes of each later delivery, and those predicted at ordering time."""
     topics = archived_messages(spark, data_dir, ORDERS, STATUSES, RESTAURANT_UPDATES)
-    return deliveries.predicted_durations(*topics, TRAINING_CUTOFF)
+    return deliveries.predicted_durations(*topics, cutoff)
 
 
-def complaint_risks(spark: SparkSession, data_dir: str) -> DataFrame:
+def complaint_risks(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Whether each later delivery drew a complaint, and how likely that was."""
     topics = archived_messages(spark, data_dir, ORDERS, STATUSES, ACTIONS)
-    return deliveries.complaint_risks(*topics, TRAINING_CUTOFF)
+    return deliveries.complaint_risks(*topics, cutoff)
 
 
 def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,6 @@ def delivery_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.zones(*archived_messages(spark, data_dir, ORDERS, STATUSES))
 
 
-def recommended_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommended_restaurants(spark: SparkSession, data_dir: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
     """Five untried restaurants for each customer."""
-    return recommendations.recommend(ORDERS.archived(spark, data_dir), TRAINING_CUTOFF)
+    return recommendations.recommend(ORDERS.archived(spark, data_dir), cutoff)

@@ -19,9 +19,6 @@ from tierflow.plans.ride.entities import (
 )
 from tierflow.sources.warehouse import Warehouse
 
-FIRST_FLEET_DAY = date(2025, 3, 3)
-FLEET_WEEKS = 9
-
 TRIP_JOIN_KEYS = ("customer_id", "driver_id", "vehicle_id", "start_location")
 
 
@@ -59,9 +56,9 @@ def customer_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.customer_changes(CUSTOMERS.archived(spark, data_dir))
 
 
-def fleet_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fleet by vehicle type at the start of each of `FLEET_WEEKS` weeks from `FIRST_FLEET_DAY`."""
-    return timeline.fleet_by_week(*_bronze(spark, data_dir, DRIVERS, VEHICLES), FIRST_FLEET_DAY, FLEET_WEEKS)
+def fleet_as_of(spark: SparkSession, data_dir: str, first_day: date = date(2025, 3, 3), weeks: int = 9) -> DataFrame:
+    """The fleet by vehicle type at the start of each of `weeks` weeks from `first_day`."""
+    return timeline.fleet_by_week(*_bronze(spark, data_dir, DRIVERS, VEHICLES), first_day, weeks)
 
 
 def trips_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,12 +12,12 @@ from tierflow.operators.asof import asof_join
 from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.history import with_valid_to
 from tierflow.operators.intervals import by_session, condense
-from tierflow.operators.skew import HotKeys, gather_unless_hot
+from tierflow.operators.skew import gather_unless_hot, hot_keys
 from tierflow.plans.food.events import ORDER, RESTAURANT_UPDATE, STATUS, delivery_reports
 from tierflow.plans.food.orders import RESTAURANT_STATE
 from tierflow.plans.ride.entities import RECENCY, classify_payment
 from tierflow.sources.tables import IS_NEW, Table
-from tierflow.streaming.sinks import Sink, cached_batch, hot_in_batch_or_stored
+from tierflow.streaming.sinks import Sink, cached_batch
 
 SESSION_GAP_MINUTES = 30
 PROMISED_MINUTES = 60
@@ -52,9 +52,9 @@ def restaurant_history(updates: DataFrame, sink: Sink) -> StreamingQuery:
 
     @cached_batch
     def write(batch: DataFrame, batch_no: int) -> None:
-        hot = hot_in_batch_or_stored(batch, key, sink.table)
-        offered = gather_unless_hot(_with_stored(batch, sink.table, key), key, hot)
-        known = latest_per_key(offered, version_key, ["message_id"], **_NONE_STORED)
+        offered = _with_stored(batch, sink.table, key)
+        hot = hot_keys(offered, key)
+        known = latest_per_key(gather_unless_hot(offered, key, hot), version_key, ["message_id"], **_NONE_STORED)
         chained = with_valid_to(known.withColumnRenamed("valid_to", "stored_to"), key, hot)
         changed = chained.where("valid_to IS DISTINCT FROM stored_to")
         sink.table.merge(changed.selectExpr(*batch.columns, IS_NEW), version_key, batch_no)
@@ -76,12 +76,8 @@ def match_deliveries(orders: DataFrame, statuses: DataFrame, sink: Sink) -> Stre
     def write(batch: DataFrame, batch_no: int) -> None:
         if not deliveries.has_reached(batch_no):
             deliveries.append(batch.select("order_id", "delivered_at").dropna(), batch_no)
-        changed = _changed_matches(
-            placements=_with_stored(batch, sink.table, key).where("order_timestamp IS NOT NULL"),
-            reports=deliveries.lookup(batch.select(*key)),
-            hot=hot_in_batch_or_stored(batch, key, sink.table, deliveries),
-        )
-        sink.table.merge(changed, placement, batch_no)
+        placements = _with_stored(batch, sink.table, key).where("order_timestamp IS NOT NULL")
+        sink.table.merge(_changed_matches(placements, deliveries.lookup(batch.select(*key))), placement, batch_no)
 
     return sink.start(stack_rows([placed, delivered]), write)
 
@@ -96,8 +92,9 @@ def partner_sessions(statuses: DataFrame, sink: Sink) -> StreamingQuery:
 
     @cached_batch
     def write(batch: DataFrame, batch_no: int) -> None:
-        changed = _changed_sessions(batch, sink.table.lookup(batch.select(_PARTNER)))
-        sink.table.merge(changed, [_PARTNER, "session_start"], batch_no)
+        reach = batch.selectExpr(f"min(timestamp) - INTERVAL {SESSION_GAP_MINUTES} MINUTES").scalar()
+        stored = sink.table.lookup(batch.select(_PARTNER), recent=F.col("last_seen") >= reach)
+        sink.table.merge(_changed_sessions(batch, stored), [_PARTNER, "session_start"], batch_no)
 
     return sink.start(reports, write)
 
@@ -114,11 +111,12 @@ def _with_stored(batch: DataFrame, table: Table, keys: list[str]) -> DataFrame:
     return arrived if stored is None else stack_rows([arrived, stored.selectExpr("*", "true AS stored")])
 
 
-def _changed_matches(placements: DataFrame, reports: DataFrame, hot: HotKeys) -> DataFrame:
+def _changed_matches(placements: DataFrame, reports: DataFrame) -> DataFrame:
     """The placements that are new, or whose stored delivery is beaten by one of the `reports`."""
     known = placements.groupBy("order_id", "order_timestamp").agg(
         F.expr(f"NOT any(stored) AS {IS_NEW}"), F.expr("min(delivered_at) AS stored_at")
     )
+    hot = hot_keys(stack_rows([placements, reports]), ["order_id"])
     in_time = f"nearest.delivered_at <= order_timestamp + INTERVAL {PROMISED_MINUTES} MINUTES"
     return (
         asof_join(known, reports, "order_id", "order_timestamp", "delivered_at", hot, forward=True)

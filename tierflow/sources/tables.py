@@ -16,7 +16,7 @@ from dataclasses import replace
 from itertools import groupby
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
@@ -87,21 +87,19 @@ class Table:
         loads = [load for load in self.version.loads if None in (after, load.progress) or load.progress > after]
         return self._current_rows(loads).drop(*_BOOKKEEPING)
 
-    def read_with_replaced(self) -> DataFrame:
-        """The current rows and some that they have replaced. It saves a join where those do no harm."""
-        return self._scan(self.version.loads).drop(*_BOOKKEEPING)
-
-    def lookup(self, wanted: DataFrame, with_replaced: bool = False) -> DataFrame | None:
+    def lookup(self, wanted: DataFrame, recent: Column | None = None, with_replaced: bool = False) -> DataFrame | None:
         """At least the rows that equal a row of `wanted` in its columns, which are keys; None without a table.
 
-        A small table is returned whole. `with_replaced` is for callers that can tell the current rows themselves.
+        A small table is returned whole. In a large one, rows that are not `recent` are skipped, so a recent
+        row must only ever be replaced by another. `with_replaced` is for callers that can tell the current
+        rows themselves.
         """
         if not self.exists:
             return None
         loads = self.version.loads
         rows = self._scan(loads)
         if sum(load.rows for load in loads) > SMALL_TABLE_ROWS:
-            rows = matching_rows(rows, wanted)
+            rows = matching_rows(rows if recent is None else rows.where(recent), wanted)
         if _replacing(loads) and not with_replaced:
             last_load = f"max({LOAD_NO}) OVER (PARTITION BY {name_list(self.version.keys)})"
             rows = rows.selectExpr("*", f"{LOAD_NO} = {last_load} AS _current").where("_current")

@@ -55,10 +55,11 @@ def replay(job: Callable[..., StreamingQuery], *inputs: Instalments) -> Table:
     first resumes from the checkpoint.
     """
     spark = inputs[0].parts[0].sparkSession
-    root = new_folder(spark, "replay").path
+    root, inboxes = new_folder(spark, "replay").path, new_folder(spark, "inboxes")
     partitions = min(2 + sum(source.rows_each for source in inputs) // _ROWS_PER_STATE_PARTITION, parallelism(spark))
     for number in range(max(len(source.parts) for source in inputs)):
-        streams = [source.arrive(number, f"{root}/inbox-{index}") for index, source in enumerate(inputs)]
+        streams = [source.arrive(number, f"{inboxes.path}/{index}") for index, source in enumerate(inputs)]
         sink = Sink(Table(spark, f"{root}/table"), f"{root}/checkpoint", state_partitions=partitions)
         job(*streams, sink).awaitTermination()
+    inboxes.remove()
     return Table(spark, f"{root}/table")

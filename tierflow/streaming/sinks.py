@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.frames import stack_rows
-from tierflow.operators.skew import HotKeys, hot_keys
 from tierflow.session import temporary_settings
 from tierflow.sources.files import FileSystem
 from tierflow.sources.scratch import scratch_scope
@@ -104,9 +103,3 @@ def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batc
         .where("changed")
     )
     table.merge(totals.drop("changed"), keys, batch_no, nulls_match=True)
-
-
-def hot_in_batch_or_stored(batch: DataFrame, keys: Sequence[str], *tables: Table) -> HotKeys:
-    """`hot_keys` for work on a batch together with the stored rows of its keys."""
-    parts = [batch, *(table.read_with_replaced() for table in tables if table.exists)]
-    return hot_keys(stack_rows(part.selectExpr(*keys) for part in parts), keys)
