@@ -7,13 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.archives import at, event, messages
+from tests.archives import at, event
 from tests.comparing import assert_rows, assert_same_rows, run_sql
-from tierflow.plans.models import queries
+from tierflow.plans.models import deliveries, queries
+from tierflow.plans.models.fares import predicted_fares
 from tierflow.plans.models.recommendations import recommend
 from tierflow.plans.models.training import LinearModel
+from tierflow.plans.ride.entities import TRIPS, VEHICLES
 from tierflow.plans.statements import statement
-from tierflow.sources.topics import MESSAGE_SCHEMA
 
 CUTOFF = pd.Timestamp(queries.TRAINING_CUTOFF)
 NEXT_DAY = date(2025, 3, 10)
@@ -109,13 +110,62 @@ def test_recommendations_double_the_hits_of_the_most_popular(spark, archive):
     assert hits >= 2 * baseline_hits
 
 
-def test_every_untried_restaurant_is_offered_if_there_are_few(frame, split_hot_keys):
+def test_an_odd_fare_stands_out_and_odd_trips_get_a_prediction(bronze):
+    def trip(start, km, fare, vehicle=0):
+        return ("Completed", at(start), at(start + 30), km, fare, vehicle)
+
+    usual = [trip(0, float(km), 2.0 * km) for km in range(2, 40)]
+    later = [trip(1440, 10.0, 90.0), trip(1440, 10_000.0, 20.0), trip(1440, 1e300, 1.0, None), trip(1440, None, 1.0)]
+    trips = bronze(TRIPS, "trip_status trip_start_time trip_end_time distance_km fare_amount vehicle_id", usual + later)
+    found = predicted_fares(trips, bronze(VEHICLES, "vehicle_type", [("Van",)]), NEXT_DAY).orderBy("trip_id")
+    overcharged, in_metres, absurd = found.toPandas().predicted_fare
+    assert (overcharged, in_metres) == pytest.approx((20, 20), rel=0.1)
+    assert 0 <= absurd < np.inf
+
+
+@pytest.fixture
+def slow_and_fast(topic):
+    """Orders and deliveries of a slow and a fast town over two days, and a last order that says nothing else."""
+    placed = [(number, 0 if number < 200 else 1440, ["slow", "fast"][number % 2]) for number in range(202)]
+    placed.append((202, 1440, None))
+    orders = [event(minute, order_id=number, city=city) for number, minute, city in placed]
+    statuses = [
+        event(minute + (70 if city == "slow" else 20), order_id=number, status="DELIVERED")
+        for number, minute, city in placed
+    ]
+    return topic(orders), topic(statuses)
+
+
+def test_a_slow_town_is_learned(topic, slow_and_fast):
+    found = deliveries.predicted_durations(*slow_and_fast, topic([]), NEXT_DAY).orderBy("order_id")
+    slow, fast, unknown = found.toPandas().predicted_minutes
+    assert (slow, fast) == pytest.approx((70, 20), rel=0.1)
+    assert fast < unknown < slow
+
+
+def test_slow_deliveries_are_learned_to_draw_complaints(topic, slow_and_fast):
+    complaints = topic([event(order_id=number, action_type="COMPLAINT") for number in [*range(0, 200, 4), 201, 201]])
+    slow, fast, _ = deliveries.complaint_risks(*slow_and_fast, complaints, NEXT_DAY).orderBy("order_id").collect()
+    assert (slow.complained, fast.complained) == (False, True)
+    assert slow.risk > 2 * fast.risk
+
+
+def test_only_real_positions_of_known_cities_form_zones(topic):
+    def handover(order_id, latitude):
+        return event(order_id=order_id, status="DELIVERED", location={"latitude": latitude, "longitude": 2})
+
+    orders = topic([event(order_id="A", city="X"), event(order_id="B")])
+    statuses = topic([handover("A", 1), handover("A", 1), handover("A", 999), handover("A", None), handover("B", 5)])
+    assert_rows(deliveries.zones(orders, statuses), [("X", 1, 2, 1, 1, 2)])
+
+
+def test_every_untried_restaurant_is_offered_if_there_are_few(topic, split_hot_keys):
     visits = [("all", "A", "X"), ("all", "B", "X"), ("all", "C", None), ("one", "A", "X")]
     orders = [
         event(0, order_id=str(number), customer_id=customer, restaurant_id=restaurant, city=city)
         for number, (customer, restaurant, city) in enumerate(visits)
     ]
-    found = recommend(frame(messages(orders), MESSAGE_SCHEMA), NEXT_DAY)
+    found = recommend(topic(orders), NEXT_DAY)
     assert_rows(found.drop("score"), [("one", 1, "B"), ("one", 2, "C")])
 
 

@@ -14,8 +14,9 @@ from tierflow.streaming.replay import Instalments, replay
 
 @pytest.fixture(autouse=True)
 def large_tables(monkeypatch):
-    """Has each batch pick out the stored rows of its own keys, as it does in a large table."""
+    """Has each batch pick out the stored rows of its own keys and combine loads, as in a large, old table."""
     monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
+    monkeypatch.setattr(tables, "MAX_LOADS", 1)
 
 
 @pytest.fixture

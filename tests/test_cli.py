@@ -67,6 +67,14 @@ def test_reports_read_the_ride_jobs_own_tables_and_can_fail_a_run(run, tmp_path)
         report(output=tmp_path / "late")
 
 
+def test_a_report_takes_its_own_settings(spark, run, small_archive, tmp_path):
+    fleet = partial(run, "report", "ride.fleet_as_of", archive=small_archive, output=tmp_path / "fleet")
+    with pytest.raises(SystemExit, match="takes the settings"):
+        fleet(set="colour=red")
+    fleet("--set=first_day=2025-03-09", "--set=weeks=1")
+    assert {row.as_of for row in spark.read.parquet(str(tmp_path / "fleet")).collect()} == {at(0)}
+
+
 def test_a_wrong_archive_is_an_error_not_an_empty_report(run, tmp_path):
     with pytest.raises(FileNotFoundError, match="order_messages"):
         run("report", "food.sales_cube", archive=tmp_path)
