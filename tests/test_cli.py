@@ -30,6 +30,15 @@ def test_csv_files_reach_the_warehouse(run, tmp_path):
     assert reports == {"locations": {"files_read": 1, "rows_added": 2, "rows_total": 2}}
 
 
+def test_drifted_columns_are_listed(run, tmp_path):
+    for drop_no, line in enumerate(["1,2", "1,2.5"]):
+        folder = tmp_path / "entity=shops" / f"drop_no={drop_no}"
+        folder.mkdir(parents=True)
+        (folder / "a.csv").write_text(f"id,size\n{line}\n")
+    (column,) = run("drift", str(tmp_path))
+    assert (column["drop_no"], column["column_name"], column["data_type"]) == (1, "size", "double")
+
+
 def test_published_orders_reach_tables_and_streams(run, small_archive, tmp_path):
     topics, warehouse = tmp_path / "topics", tmp_path / "tables"
     sent = run("publish", carts=f"{small_archive}/cart_lines.parquet", topic_folders=topics)["orders"]

@@ -18,6 +18,7 @@ from tierflow.plans.food.job import FoodJob
 from tierflow.plans.food.publish import CART_SCHEMA, publish_carts
 from tierflow.plans.models import queries as model_queries
 from tierflow.plans.quality import queries as quality_queries
+from tierflow.plans.quality.csv_lines import type_drift
 from tierflow.plans.ride import queries as ride_queries
 from tierflow.plans.ride import replays as ride_replays
 from tierflow.plans.ride.entities import ENTITIES, PAYMENTS
@@ -129,6 +130,12 @@ def report(spark: SparkSession, options: Namespace) -> None:
         raise SystemExit(f"{options.name} has findings")
 
 
+def drift(spark: SparkSession, options: Namespace) -> list[dict]:
+    """List the columns of CSV drops whose name or inferred type differs from the entity's first drop."""
+    changed = type_drift(spark, options.drops).where("changed").drop("changed")
+    return [column.asDict() for column in changed.orderBy("entity", "drop_no", "column_no").collect()]
+
+
 def expired(spark: SparkSession, options: Namespace) -> list[str]:
     """List the paths of a table that a retention job may remove once older readers have finished."""
     return Table(spark, options.table).expired_paths()
@@ -181,6 +188,9 @@ def build_parser() -> ArgumentParser:
     add("--set", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="such as cutoff=2025-06-01")
     add("--strict", action="store_true", help="fail if there are rows, other than those marked as passed")
 
+    add = command(drift)
+    add("drops", help="holds the files below entity=<name>/drop_no=<number>/")
+
     add = command(expired)
     add("table", help="the table's folder")
     return parser

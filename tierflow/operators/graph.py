@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.frames import MAX_BROADCAST_BYTES, row_bytes, stack_rows
+from tierflow.frames import MAX_BROADCAST_BYTES, row_bytes
 from tierflow.operators.skew import HotKeys, hot_keys, salted_join
 from tierflow.sources.scratch import Stage, materialize
 
@@ -61,23 +61,22 @@ def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 8e-4)
     ends = flows.selectExpr("stack(2, node, weight, 0L, target, 0L, weight) AS (node, outflow, inflow)")
     totals = ends.groupBy("node").agg(F.expr("sum(outflow) AS outflow"), F.expr("sum(inflow) AS inflow"))
     nodes, graph = Stage("nodes").save(totals, nodes="count(*)")
-    scores = nodes.selectExpr("*", "1D AS score")
     if not graph["nodes"]:
-        return scores
+        return nodes.selectExpr("*", "0D AS score")
 
     moves, hot = _moves(flows, nodes, damping)
     stage, jump = Stage("scores"), 1 - damping
+    scores = nodes.selectExpr("node", "1D AS score")
     while True:
         for _ in range(_WALK_STEPS_PER_SAVE):
             scores = _walk_step(scores, moves, hot, jump)
-        scores, walk = stage.save(
-            scores, total="sum(score)", moving="sum(if(outflow > 0, score, 0))", change="max(abs(score - before))"
-        )
+        scores, walk = stage.save(scores, total="sum(score)", earlier="sum(before)", change="max(abs(score - before))")
         # Dividing by the total can double the error.
         if walk["change"] <= jump * tolerance / (2 + tolerance):
-            return scores.selectExpr("node", "outflow", "inflow", f"score / {walk['total']}D AS score")
-        # Choosing the jump that keeps the total constant removes the slowest part of the error.
-        jump = (walk["total"] - damping * walk["moving"]) / graph["nodes"]
+            return nodes.join(scores.selectExpr("node", f"score / {walk['total']}D AS score"), "node")
+        # The slowest part of the error is in the total, so it is set to where jumps make up for what a step loses.
+        jumps = jump * graph["nodes"]
+        scores = scores.selectExpr("node", f"score * {jumps / (walk['earlier'] + jumps - walk['total'])}D AS score")
 
 
 def _moves(flows: DataFrame, nodes: DataFrame, damping: float) -> tuple[DataFrame, HotKeys]:
@@ -85,9 +84,9 @@ def _moves(flows: DataFrame, nodes: DataFrame, damping: float) -> tuple[DataFram
     hot = hot_keys(flows, ["node"])
     share = f"{damping}D * weight / outflow AS share"
     passing = salted_join(flows, nodes, ["node"], hot).selectExpr("node", "target", share)
-    # A move from each node to itself that passes nothing keeps the node and its totals in every step.
-    staying = nodes.selectExpr("node", "node AS target", "0D AS share", "outflow", "inflow")
-    moves, size = Stage("moves").save(stack_rows([passing, staying]), bytes=f"sum({row_bytes(['node', 'target'])})")
+    # A move from each node to itself that passes nothing keeps the node in every step.
+    staying = nodes.selectExpr("node", "node AS target", "0D AS share")
+    moves, size = Stage("moves").save(passing.union(staying), bytes=f"sum({row_bytes(['node', 'target'])})")
     if size["bytes"] <= MAX_BROADCAST_BYTES:
         # Spark would broadcast the scores anew in every step; the moves can be reused by all of them.
         return F.broadcast(moves), None
@@ -95,13 +94,9 @@ def _moves(flows: DataFrame, nodes: DataFrame, damping: float) -> tuple[DataFram
 
 
 def _walk_step(scores: DataFrame, moves: DataFrame, hot: HotKeys, jump: float) -> DataFrame:
+    """Each node's next `score`, and the one it had `before`."""
     return (
-        salted_join(moves, scores.selectExpr("node", "score"), ["node"], hot)
+        salted_join(moves, scores, ["node"], hot)
         .groupBy(F.expr("target AS node"))
-        .agg(
-            F.expr("max(outflow) AS outflow"),
-            F.expr("max(inflow) AS inflow"),
-            F.expr(f"{jump}D + sum(share * score) AS score"),
-            F.expr("max(score) FILTER (WHERE outflow IS NOT NULL) AS before"),
-        )
+        .agg(F.expr(f"{jump}D + sum(share * score) AS score"), F.expr("max(if(node = target, score, 0)) AS before"))
     )

@@ -1,12 +1,13 @@
 """Reading folders of CSV files that begin with a header line. Column types are given as `{name: SQL type}`."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tierflow.functions.csv_fields import fitting_types, narrowest_type, typed_value
-from tierflow.functions.sql import column_types, quoted
+from tierflow.functions.sql import column_types, name_list, quoted
 
 # A quote inside a quoted field is doubled, and text is never trimmed.
 CSV_OPTIONS = {
@@ -40,8 +41,26 @@ def infer_types(spark: SparkSession, folder: str) -> dict[str, str]:
     fields = spark.read.options(**CSV_OPTIONS).csv(folder)
     if not fields.columns:
         raise ValueError(f"the files in {folder} have no header")
-    fitting = fields.selectExpr(*[f"bit_and({fitting_types(name)}) AS {name}" for name in map(quoted, fields.columns)])
-    return dict(zip(fields.columns, map(narrowest_type, fitting.first())))
+    fitting = common_types(fields)
+    return {name: narrowest_type(fitting.get(name)) for name in fields.columns}
+
+
+def common_types(fields: DataFrame, types_of: Callable[[str], str] = fitting_types) -> dict[str, int]:
+    """For each text column that has values, the set of types that all of them allow."""
+    by_position = types_by_position(fields, fields.columns, types_of=types_of)
+    return {fields.columns[position]: types for position, types in by_position.collect()}
+
+
+def types_by_position(
+    fields: DataFrame, names: Sequence[str], within: Sequence[str] = (), types_of: Callable[[str], str] = fitting_types
+) -> DataFrame:
+    """The set of `types` that all values allow, per group `within` and `position` of a column among `names`."""
+    return (
+        fields.selectExpr(*within, f"posexplode(array({name_list(names)})) AS (position, field)")
+        .where("field IS NOT NULL")
+        .groupBy(*within, "position")
+        .agg(F.expr(f"bit_and({types_of('field')}) AS types"))
+    )
 
 
 def typed_columns(types: Mapping[str, str], convert: Callable[[str, str], str] = typed_value) -> list[str]:

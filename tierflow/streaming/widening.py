@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from tierflow.functions.csv_fields import fitted_value, holding, lossless_types, narrowest_type, type_set, typed_value
 from tierflow.functions.sql import name_list, quoted
-from tierflow.sources.csv_files import typed_columns
+from tierflow.sources.csv_files import common_types, typed_columns
 
 # Holds, as CSV text, a line that could not be used. The row's other fields are then null.
 RESCUED_LINE = "rescued_line"
@@ -30,10 +30,8 @@ def with_widened_types(
     types = {name: stored[name].dataType.simpleString() if stored else declared[name] for name in declared}
     free = [name for name in declared if name not in fixed and types[name] != "string"]
     if free:
-        fitting = usable.selectExpr(*[f"bit_and({lossless_types(name)}) AS {name}" for name in map(quoted, free)])
-        for name, candidates in zip(free, fitting.first()):
-            if candidates is not None:
-                types[name] = narrowest_type(candidates & _reachable(name, types[name] if stored else None))
+        for name, candidates in common_types(usable.selectExpr(*map(quoted, free)), lossless_types).items():
+            types[name] = narrowest_type(candidates & _reachable(name, types[name] if stored else None))
     return usable.selectExpr(*typed_columns(types, fitted_value), RESCUED_LINE)
 
 
