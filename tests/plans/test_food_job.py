@@ -4,6 +4,7 @@ import json
 from dataclasses import replace
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.archives import at, event, messages
@@ -107,6 +108,14 @@ def test_an_empty_topic_leaves_its_table_until_a_reset(job, send, topics, caplog
     assert job.summary().where("row_count > 0").isEmpty()
 
 
+def test_one_bronze_file_can_be_parsed_by_many_tasks(spark, job, topics):
+    texts = spark.range(100_000, numPartitions=1).selectExpr("sha2(string(id), 256) AS value")
+    topics.write(texts, ORDERS.topic)
+    job.run(["bronze"])
+    files = [pq.ParquetFile(path.removeprefix("file:")) for path in job.read("bronze", "raw_orders").inputFiles()]
+    assert max(file.num_row_groups for file in files) > 1
+
+
 def test_the_view_of_deliveries_follows_each_run(job, send):
     send(STATUSES, event(0, order_id="A", status="DELIVERED"), event(0, order_id="B", status="delivered"))
     job.run()

@@ -19,6 +19,9 @@ log = logging.getLogger(__name__)
 _MODELS = {model.name: model for model in (*SILVER_MODELS, *GOLD_MODELS)}
 _LAYER_BELOW = {"silver": "bronze", "gold": "silver"}
 
+# A row group is parsed by one task, and one of the default size holds about a gigabyte of JSON.
+_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
+
 
 @dataclass(frozen=True)
 class FoodJob:
@@ -41,6 +44,7 @@ class FoodJob:
             for name, rows in zip(names, in_parallel(self.warehouse.spark, step, names)):
                 if rows is not None:
                     counts[f"{self.warehouse.schema_of(layer)}.{name}"] = rows
+                    log.info("%s.%s holds %d rows", self.warehouse.schema_of(layer), name, rows)
         return counts
 
     def reset_bronze(self) -> None:
@@ -77,7 +81,8 @@ class FoodJob:
         if values.isEmpty():
             log.warning("topic %s is empty, so bronze table %s stays as it is", self.feeds[name], name)
             return None
-        return self._replace("bronze", name, values, Description(f"The raw messages of topic {self.feeds[name]}."))
+        description = Description(f"The raw messages of topic {self.feeds[name]}.")
+        return self.warehouse.replace_table("bronze", name, values, description, _SMALL_ROW_GROUPS).count()
 
     def _build(self, layer: str, name: str) -> int | None:
         model = _MODELS[name]
@@ -85,17 +90,12 @@ class FoodJob:
         if not source.exists:
             log.warning("%s does not exist, so %s is not built", model.source, name)
             return None
-        written = self._replace(layer, name, model.build(source.read()), model.description)
+        written = self.warehouse.replace_table(layer, name, model.build(source.read()), model.description).count()
         for view in GOLD_VIEWS:
             if view.source == name and self.warehouse.catalog is not None:
                 view.define(self.warehouse)
         return written
 
-    def _replace(self, layer: str, name: str, rows: DataFrame, description: Description) -> int:
-        written = self.warehouse.replace_table(layer, name, rows, description).count()
-        log.info("%s.%s holds %d rows", self.warehouse.schema_of(layer), name, written)
-        return written
-
     def _with_sources(self, names: Collection[str] | None) -> set[str]:
         known = {*self.feeds, *_MODELS}
         if names is None:

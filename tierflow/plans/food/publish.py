@@ -47,9 +47,9 @@ def priced_orders(cart_lines: DataFrame) -> DataFrame:
     Copies of a line are collapsed before the one shuffle; the distinct lines of a cart have to meet in
     one task, since they make up one message.
     """
-    header = f"""struct(
+    header = """struct(
         customer_id, restaurant_id, restaurant_name, cuisine_type, city, ordered_at AS timestamp,
-        {cents("delivery_fee")} AS delivery_fee, delivery_address, payment_method
+        delivery_fee AS stated_fee, delivery_address, payment_method
     )"""
     lines = f"sort_array(collect_set(struct(line_no, item_name, quantity, {cents('price')} AS price)))"
     item = struct_of(
@@ -67,7 +67,7 @@ def priced_orders(cart_lines: DataFrame) -> DataFrame:
             F.expr(f"transform({lines}, (line, position) -> {item}) AS items"),
         )
         .selectExpr("order_id", "header.*", "items", f"{subtotal} AS subtotal")
-        .selectExpr("*", f"{cents(f'subtotal * {TAX_RATE}')} AS taxes")
+        .selectExpr("*", f"{cents('stated_fee')} AS delivery_fee", f"{cents(f'subtotal * {TAX_RATE}')} AS taxes")
         .selectExpr("*", "subtotal + delivery_fee + taxes AS total_amount")
         .selectExpr(*ORDER.fields)
     )

@@ -11,7 +11,7 @@ A merge writes only the changed rows, and an anti-join hides the rows that they
 writer at a time. No file is ever changed or removed: `expired_paths` lists what is no longer needed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from itertools import groupby
 from typing import Any
@@ -43,9 +43,10 @@ SMALL_TABLE_ROWS = 500_000
 class Table:
     """The table in the folder `path`, as it was when this object was made or last wrote to it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._write_options = write_options or {}
         self._files = FileSystem(spark, self.path)
         self.version = newest_version(self._files, self.path)
 
@@ -233,8 +234,12 @@ class Table:
         number = self._next_number()
         while self._files.exists(self._folder(number)):
             number += 1
+
+        def save(observed: DataFrame) -> None:
+            observed.write.options(**self._write_options).parquet(self._folder(number))
+
         measures.update(written="count(*)", replacing=f"sum(if({IS_NEW}, 0, {row_bytes(keys)}))" if keys else "0")
-        measured = measure_during(lambda observed: observed.write.parquet(self._folder(number)), rows, **measures)
+        measured = measure_during(save, rows, **measures)
         schema = _stored_schema(rows).jsonValue()
         return Load(number, measured["written"], measured["replacing"] or 0, schema, progress), measured
 

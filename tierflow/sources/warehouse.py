@@ -58,16 +58,23 @@ class Warehouse:
         """The layer's own schema without surrounding white space, or else the default one."""
         return (self.schemas.get(layer) or "").strip() or self.default_schema
 
-    def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{self.schema_of(layer)}/{name}")
+    def table(self, layer: str, name: str, write_options: Mapping[str, str] | None = None) -> Table:
+        return Table(self.spark, f"{self.root}/{self.schema_of(layer)}/{name}", write_options)
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name by which SQL refers to a table."""
         return f"{self._namespace(layer)}.{quoted(name)}"
 
-    def replace_table(self, layer: str, name: str, rows: DataFrame, description: Description = Description()) -> Table:
+    def replace_table(
+        self,
+        layer: str,
+        name: str,
+        rows: DataFrame,
+        description: Description = Description(),
+        write_options: Mapping[str, str] | None = None,
+    ) -> Table:
         """Replace a table and point the catalog at the new rows. Views over it follow at once."""
-        table = self.table(layer, name)
+        table = self.table(layer, name, write_options)
         table.replace(rows)
         if self.catalog is not None:
             self._create_schema(layer)
