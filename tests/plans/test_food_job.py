@@ -6,12 +6,13 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.archives import at, event, messages
 from tests.comparing import assert_rows
 from tierflow.plans.food.events import ACTIONS, ORDERS, STATUSES
 from tierflow.plans.food.job import FoodJob
-from tierflow.plans.food.models import DELIVERED_STATUS
+from tierflow.plans.food.models import DELIVERED_STATUS, order_items
 from tierflow.plans.food.publish import CART_SCHEMA, publish_carts, publish_events
 from tierflow.sources.topics import MESSAGE_SCHEMA, FolderTopics
 from tierflow.sources.warehouse import Warehouse
@@ -98,6 +99,23 @@ def test_broken_messages_stay_as_rows_of_nulls(job, send):
     assert_rows(job.read("gold", "dim_customers"), [(None, None, None)])
 
 
+def test_orders_without_lines_can_be_kept(frame):
+    raw = frame([(event(order_id="A", items=[]),), (event(order_id="B"),)], "value string")
+    assert_rows(order_items(raw), [])
+    assert_rows(order_items(raw, keep_empty=True).select("order_id", "item_id"), [("A", None), ("B", None)])
+
+
+@pytest.mark.parametrize("faulty", ["not json", event(0, taxes="high"), event(timestamp="soon")])
+def test_a_strict_run_fails_and_keeps_the_previous_silver_table(job, send, faulty):
+    job = replace(job, strict=True)
+    send(ORDERS, event(0, order_id="A"))
+    job.run(only=["orders"])
+    send(ORDERS, faulty)
+    with pytest.raises(PySparkException, match="a message is malformed"):
+        job.run(only=["orders"])
+    assert_rows(job.read("silver", "orders").select("order_id"), [("A",)])
+
+
 def test_an_empty_topic_leaves_its_table_until_a_reset(job, send, topics, caplog):
     send(ORDERS, "", None)
     job.run(["bronze"])

@@ -20,12 +20,14 @@ def run(spark, capsys):
     return run_command
 
 
-def test_csv_files_reach_the_warehouse(run, tmp_path):
+def test_csv_files_reach_the_warehouse(run, tmp_path, capsys):
     (tmp_path / "locations").mkdir()
     (tmp_path / "locations" / "a.csv").write_text("location_id,city\n1,Millbrook\n1,Millbrook\n")
     places = {"source": tmp_path, "warehouse": tmp_path / "tables"}
     counts = run("ride", **places, checkpoints=tmp_path / "ride", schema="gold=marts")
     assert counts == {"bronze.locations": 2, "silver.locations": 1, "marts.dim_locations": 1}
+    main(["show", str(tmp_path / "tables" / "marts" / "dim_locations"), "--where=location_id = 1"])
+    assert capsys.readouterr().out.count("Millbrook") == 1
     reports = run("ingest", "locations", **places, checkpoints=tmp_path / "ingest", schema="bronze=raw")
     assert reports == {"locations": {"files_read": 1, "rows_added": 2, "rows_total": 2}}
 

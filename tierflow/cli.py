@@ -89,7 +89,7 @@ def ingest(spark: SparkSession, options: Namespace) -> dict[str, dict]:
 
 def food(spark: SparkSession, options: Namespace) -> dict[str, int]:
     """Drain the food topics and rebuild the silver and gold tables."""
-    job = FoodJob(_warehouse(spark, options), _topics(options))
+    job = FoodJob(_warehouse(spark, options), _topics(options), strict=options.strict)
     job = replace(job, feeds={**job.feeds, **dict(options.feed)})
     if options.reset:
         job.reset_bronze()
@@ -136,6 +136,11 @@ def drift(spark: SparkSession, options: Namespace) -> list[dict]:
     return [column.asDict() for column in changed.orderBy("entity", "drop_no", "column_no").collect()]
 
 
+def show(spark: SparkSession, options: Namespace) -> None:
+    """Show current rows of a stored table."""
+    Table(spark, options.table).read().where(options.where).show()
+
+
 def expired(spark: SparkSession, options: Namespace) -> list[str]:
     """List the paths of a table that a retention job may remove once older readers have finished."""
     return Table(spark, options.table).expired_paths()
@@ -170,6 +175,7 @@ def build_parser() -> ArgumentParser:
     add("--only", nargs="+", metavar="TABLE", help="build only these tables and their sources")
     add("--feed", type=_pair, action="append", default=[], metavar="TABLE=TOPIC", help="the topic of a bronze table")
     add("--reset", action="store_true", help="drop the bronze tables first")
+    add("--strict", action="store_true", help="fail at a faulty message instead of storing nulls")
 
     add = command(publish, _topic_arguments)
     add("--carts", required=True, help="Parquet with one row per cart line")
@@ -191,6 +197,10 @@ def build_parser() -> ArgumentParser:
     add = command(drift)
     add("drops", help="holds the files below entity=<name>/drop_no=<number>/")
 
+    add = command(show)
+    add("table", help="the table's folder")
+    add("--where", default="true", help="a SQL condition")
+
     add = command(expired)
     add("table", help="the table's folder")
     return parser

@@ -1,4 +1,4 @@
-"""Reading JSON documents with a declared schema from the text column `value`, without ever failing.
+"""Reading JSON documents with a declared schema from the text column `value`. Parsing never fails.
 
 * Text that does not begin with a complete JSON object gives null in every field.
 * A field or list element of the wrong JSON type is null, at any depth, and the others are kept.
@@ -46,6 +46,12 @@ class Document:
         faults = ["_malformed AS malformed", f"{_FLAGGED} IS NOT NULL AND NOT _malformed AS wrong_type"]
         return self._parsed(messages, list(self.fields), keep, *faults)
 
+    def require_sound(self, messages: DataFrame) -> DataFrame:
+        """Pass the messages on unchanged, but fail at one that is malformed, has a wrong type or no valid time."""
+        error = literal("a message is malformed, has a field of the wrong type or has no valid timestamp")
+        is_sound = f"if(malformed OR wrong_type OR {TIME_FIELD} IS NULL, raise_error({error}), true)"
+        return self.inspect(messages, keep=messages.columns).where(is_sound).select(*messages.columns)
+
     def _parsed(self, messages: DataFrame, names: Sequence[str], keep: Sequence[str], *extra: str) -> DataFrame:
         """A sound message is parsed once. Flagged ones get a second look, as Spark keeps part of a cut-off text."""
         document = _from_json("value", column_types({name: self.fields[name] for name in names} | {_FLAGGED: "string"}))

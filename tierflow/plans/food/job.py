@@ -16,6 +16,7 @@ from tierflow.sources.warehouse import LAYERS, Description, Warehouse, in_layer_
 
 log = logging.getLogger(__name__)
 
+_DOCUMENTS = {feed.bronze_table: feed.document for feed in FEEDS}
 _MODELS = {model.name: model for model in (*SILVER_MODELS, *GOLD_MODELS)}
 _LAYER_BELOW = {"silver": "bronze", "gold": "silver"}
 
@@ -25,11 +26,15 @@ _SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
 
 @dataclass(frozen=True)
 class FoodJob:
-    """Reads from `topics` and keeps 15 tables in `warehouse`. `feeds` names the topic of each bronze table."""
+    """Reads from `topics` and keeps 15 tables in `warehouse`. `feeds` names the topic of each bronze table.
+
+    A `strict` job fails at a faulty message instead of storing nulls for it, and keeps the previous silver table.
+    """
 
     warehouse: Warehouse
     topics: Topics
     feeds: Mapping[str, str] = field(default_factory=lambda: {feed.bronze_table: feed.topic for feed in FEEDS})
+    strict: bool = False
 
     def run(self, layers: Sequence[str] = LAYERS, only: Collection[str] | None = None) -> dict[str, int]:
         """Rebuild `layers` and return the row count of each `schema.table` that was written.
@@ -90,7 +95,10 @@ class FoodJob:
         if not source.exists:
             log.warning("%s does not exist, so %s is not built", model.source, name)
             return None
-        written = self.warehouse.replace_table(layer, name, model.build(source.read()), model.description).count()
+        rows = source.read()
+        if self.strict and layer == "silver":
+            rows = _DOCUMENTS[model.source].require_sound(rows)
+        written = self.warehouse.replace_table(layer, name, model.build(rows), model.description).count()
         for view in GOLD_VIEWS:
             if view.source == name and self.warehouse.catalog is not None:
                 view.define(self.warehouse)

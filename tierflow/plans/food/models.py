@@ -70,11 +70,14 @@ def orders(raw: DataFrame) -> DataFrame:
     return _flattened(raw, ORDERS.document, *_ORDER_TIMES, *address)
 
 
-def order_items(raw: DataFrame) -> DataFrame:
-    """One row per line of an order message, with the order's time and restaurant."""
+def order_items(raw: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per line of an order message, with the order's time and restaurant.
+
+    With `keep_empty`, a message without lines gives one row whose item columns are null.
+    """
     restaurant = ["restaurant_id", "restaurant_name", "cuisine_type", "city"]
     parsed = ORDERS.document.parse(raw, ["order_id", "timestamp", *restaurant, "items"])
-    lines = "inline(items) AS (item_id, item_name, quantity, price, item_total)"
+    lines = f"{'inline_outer' if keep_empty else 'inline'}(items) AS (item_id, item_name, quantity, price, item_total)"
     return parsed.selectExpr("order_id", *_ORDER_TIMES, *restaurant, lines)
 
 
@@ -143,7 +146,7 @@ class Model:
 
     @property
     def description(self) -> Description:
-        return Description(self.build.__doc__ or "")
+        return Description((self.build.__doc__ or "").partition("\n")[0])
 
 
 @dataclass(frozen=True)
