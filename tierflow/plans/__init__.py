@@ -1,4 +1,5 @@
 """The jobs and reports, by subject.
 
-In each package, `queries` runs them over an archive folder, and `sql/` states their results in DuckDB SQL.
+In each package, `queries` and `replays` run them over an archive folder, and `sql/` states their results
+in DuckDB SQL.
 """

@@ -123,7 +123,7 @@ def _replay(
     for drop_no in _drops(bronze):
         steps = [partial(refresh_silver, silver, entity, bronze, drop_no, lookback)]
         if layer == "gold" and silver.exists:
-            # An opened table keeps its state, so the last drop's snapshot can run while this drop is merged.
+            # An opened table keeps its state, so the previous drop's snapshot can run while this drop is merged.
             steps.append(partial(snapshot, gold, warehouse.table("silver", entity.name), entity.key))
         in_parallel(spark, call, steps)
     if layer == "silver":
