@@ -13,35 +13,35 @@ _WALK_STEPS_PER_SAVE = 6
 def connected_components(links: DataFrame) -> DataFrame:
     """Return `node` and `root`, the lowest node of its component, for every linked node but the roots.
 
-    `links` has two integer columns. Large-star and small-star steps alternate until every component is a
-    star (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014). A chain of n nodes takes
-    about log n passes, and the number of edges never grows.
+    `links` has two columns of one sortable type. In each pass a node's lowest neighbour becomes its parent, the
+    edge to the parent moves on to the grandparent, and every other edge moves to the parents of its ends (after
+    Liu and Tarjan, "Simple Concurrent Connected Components Algorithms", 2019). A chain of n nodes takes about
+    log n passes, and the number of edges never grows. Parents are found by aggregation and joined from storage,
+    so adaptive execution can split a node that has very many edges.
     """
-    stage = Stage("components")
-    # A step can only lower an edge's ends or merge edges, so unchanged totals mean unchanged edges.
-    totals = {"edges": "count(*)", "ends": "sum(CAST(node AS decimal(38, 0)) + root)"}
-    ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges, measured = stage.save(ordered, **totals)
-    before = None
-    while measured["edges"] and measured != before:
-        before = measured
-        edges, measured = stage.save(_star_steps(edges), **totals)
-    return edges
-
-
-def _star_steps(edges: DataFrame) -> DataFrame:
-    """Link first the higher and then the lower neighbours of every node to its lowest neighbour."""
-    neighbours = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
-    hot = hot_keys(neighbours, ["node"])
-    large = _with_lowest(neighbours, hot).where("root > node").selectExpr("root AS node", "least(node, lowest) AS root")
-    small = _with_lowest(large, hot).selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
-    return small.distinct()
-
-
-def _with_lowest(edges: DataFrame, hot: HotKeys) -> DataFrame:
-    if hot is None:
-        return edges.selectExpr("*", "min(root) OVER (PARTITION BY node) AS lowest")
-    return salted_join(edges.distinct(), edges.groupBy("node").agg(F.expr("min(root) AS lowest")), ["node"], hot)
+    edge_stage, parent_stage = Stage("edges"), Stage("parents")
+    while True:
+        ordered = links.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+        edges, _ = edge_stage.save(ordered.distinct())
+        parents, measured = parent_stage.save(_inner_nodes(edges), nodes="count(*)")
+        if not measured["nodes"]:
+            return edges
+        links = (
+            edges.join(parents, "node", "left")
+            .join(parents.toDF("root", "above"), "root", "left")
+            .selectExpr("if(parent < root, parent, node)", "coalesce(above, root)")
+        )
+
+
+def _inner_nodes(edges: DataFrame) -> DataFrame:
+    """The `parent` of every node that is neither the centre of a star nor one of its leaves."""
+    return (
+        edges.selectExpr("stack(2, node, root, root, NULL) AS (node, lower)")
+        .groupBy("node")
+        .agg(F.expr("min(lower) AS parent"), F.expr("count(*) AS degree"))
+        .where("parent IS NOT NULL AND degree > 1")
+        .drop("degree")
+    )
 
 
 def page_rank(flows: DataFrame, damping: float = 0.85, tolerance: float = 8e-4) -> DataFrame:
