@@ -11,6 +11,7 @@ from tests import archives
 from tierflow.frames import small_frame
 from tierflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tierflow.session import build_session
+from tierflow.sources.scratch import CHECKPOINT_SETTING
 
 SETTINGS = {
     "spark.driver.memory": "4g",
@@ -24,9 +25,10 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     """A local session that, like a cluster, runs a failed task again."""
-    session = build_session("local[*,2]", SETTINGS)
+    folders = {name: str(tmp_path_factory.mktemp("shared")) for name in (CHECKPOINT_SETTING, "spark.sql.warehouse.dir")}
+    session = build_session("local[*,2]", SETTINGS | folders)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

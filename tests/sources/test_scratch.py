@@ -12,15 +12,14 @@ def exists(spark):
 
 
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
-    folder = new_folder(spark, "test").path
-    assert folder.startswith(spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir())
+    assert new_folder(spark, "test").path.startswith(spark.conf.get(CHECKPOINT_SETTING))
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
-        new_folder(cluster, "test")
+def test_the_warehouse_stands_in_for_a_missing_checkpoint_folder(spark, tmp_path):
+    cluster = Mock(_jvm=spark._jvm, _jsc=spark._jsc, conf={"spark.sql.warehouse.dir": str(tmp_path)})
+    cluster.sparkContext.getCheckpointDir.return_value = None
+    assert new_folder(cluster, "test").path.startswith(f"{tmp_path}/")
+    cluster.sparkContext.setCheckpointDir.assert_not_called()
 
 
 def test_a_stage_measures_its_rows_and_keeps_only_the_latest(spark, exists):

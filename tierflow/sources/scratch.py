@@ -4,7 +4,6 @@ Intermediate results are written there as Parquet. That cuts their lineage in a
 executors, and tells the optimizer their true size, so it broadcasts them only when they are small.
 """
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -61,11 +60,6 @@ class Stage:
 
 
 def _shared_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tierflow-"))
-        root = context.getCheckpointDir()
-    return root.rstrip("/")
+    """The checkpoint folder, or else a folder in the SQL warehouse, which executors share as well."""
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return named.rstrip("/") if named else f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/tierflow-scratch"
