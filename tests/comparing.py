@@ -1,10 +1,8 @@
 """Comparing a Spark result with expected rows, or with a DuckDB statement over the same archive."""
 
-import io
 import math
 from collections import Counter
 from collections.abc import Iterable
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -22,9 +20,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
