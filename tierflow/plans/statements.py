@@ -1,6 +1,7 @@
 """The DuckDB statements in the `sql/` folders, which say independently of Spark what each job returns.
 
-They read the archive's tables as views of the same names. `{{package/name}}` stands for another statement.
+They read the archive's tables as views of the same names. `{{package/name}}` stands for a statement of the jobs,
+and `{{name}}` for one in the same folder.
 """
 
 import re
@@ -11,4 +12,5 @@ def statement(name: str, root: str = "tierflow.plans") -> str:
     """The statement `package/name` below the package `root`, with the statements that it uses filled in."""
     package, stem = name.split("/")
     text = (files(root) / package / "sql" / f"{stem}.sql").read_text(encoding="utf-8")
+    text = re.sub(r"\{\{(\w+)\}\}", lambda used: f"(\n{statement(f'{package}/{used[1]}', root)})", text)
     return re.sub(r"\{\{(\w+/\w+)\}\}", lambda used: f"(\n{statement(used[1])})", text)
