@@ -1,7 +1,7 @@
 import pytest
 
 from tests.comparing import assert_rows, assert_same_rows
-from tierflow.operators.skew import SALT, hot_keys, salted_join, spread_if_small, with_salts
+from tierflow.operators.skew import SALT, hot_keys, hot_values, salted_join, spread_if_small, with_salts
 
 
 @pytest.fixture
@@ -15,6 +15,12 @@ def test_keys_with_a_large_share_are_hot(skewed, split_hot_keys):
     assert hot_keys(skewed, ["id"]) is None
 
 
+def test_several_columns_are_judged_each_over_the_tables_that_have_it(spark, skewed, split_hot_keys):
+    hot = hot_values([skewed, spark.range(9000)], ["id", "key"])
+    assert hot["id"] is None
+    assert_rows(skewed.where(hot["key"]).select("key").distinct(), [(7,), (None,)])
+
+
 def test_a_small_input_has_no_hot_keys(skewed):
     assert hot_keys(skewed, ["key"]) is None
 

@@ -5,8 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.frames import input_bytes
-from tierflow.functions.sql import name_list, quoted
+from tierflow.frames import input_bytes, stack_rows
+from tierflow.functions.sql import array_of, name_list, quoted, struct_of
 from tierflow.session import parallelism
 
 # A SQL condition on key columns that selects the keys to be split over many tasks; None if there are none.
@@ -35,25 +35,38 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], derive: Callable[[DataFrame],
     for inputs that Spark knows to be small, and `rows` may be a cheaper relative of the real input, such
     as a table before deduplication. If the keys are costly to compute, `derive` does so for the sample.
     """
-    spark = rows.sparkSession
+    return _find_hot([rows], [keys], derive)[0]
+
+
+def hot_values(tables: Sequence[DataFrame], columns: Sequence[str]) -> dict[str, HotKeys]:
+    """`hot_keys` of several columns in one pass, each over those of `tables` that have it."""
+    return dict(zip(columns, _find_hot(tables, [[name] for name in columns], None)))
+
+
+def _find_hot(
+    tables: Sequence[DataFrame], key_lists: Sequence[Sequence[str]], derive: Callable[[DataFrame], DataFrame] | None
+) -> list[HotKeys]:
+    spark = tables[0].sparkSession
     least_rows = int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if input_bytes(rows) < least_rows * _BYTES_PER_ROW:
-        return None
+    if sum(map(input_bytes, tables)) < least_rows * _BYTES_PER_ROW:
+        return [None] * len(key_lists)
 
     rate, tasks = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / max(least_rows, 1)), parallelism(spark)
-    sample = rows.sample(rate, seed=0)
-    fingerprint = f"xxhash64({name_list(keys)})"
-    largest = dict(
-        (derive(sample) if derive else sample)
-        .rollup(F.expr(fingerprint))
-        .count()
-        .where(f"count > {least_rows * rate}")
-        .orderBy(F.desc("count"))
-        .take(tasks)
-    )
-    sampled_rows = largest.pop(None, 0)
-    hot = [str(key) for key, count in largest.items() if count * tasks > sampled_rows]
-    return f"{fingerprint} IN ({', '.join(hot)})" if hot else None
+    fingerprints = [f"xxhash64({name_list(keys)})" for keys in key_lists]
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        sample = derive(rows.sample(rate, seed=0)) if derive else rows.sample(rate, seed=0)
+        held = [number for number, keys in enumerate(key_lists) if set(keys) <= set(sample.columns)]
+        return sample.selectExpr(f"inline({array_of(struct_of(list_no=no, key=fingerprints[no]) for no in held)})")
+
+    counts = stack_rows(map(sampled, tables)).groupingSets([["list_no", "key"], ["list_no"]], "list_no", "key").count()
+    largest = counts.where(f"count > {least_rows * rate}").orderBy(F.desc("count")).take(tasks * len(key_lists))
+    totals = {list_no: count for list_no, key, count in largest if key is None}
+    hot: list[list[str]] = [[] for _ in key_lists]
+    for list_no, key, count in largest:
+        if key is not None and count * tasks > totals.get(list_no, 0):
+            hot[list_no].append(str(key))
+    return [f"{hashed} IN ({', '.join(keys)})" if keys else None for hashed, keys in zip(fingerprints, hot)]
 
 
 def parts_per_hot_key(spark: SparkSession) -> int:

@@ -11,7 +11,7 @@ from tierflow.operators.asof import asof_join
 from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.history import numbered_history
 from tierflow.operators.running import previous_row, with_running
-from tierflow.operators.skew import gather_unless_hot, hot_keys
+from tierflow.operators.skew import gather_unless_hot, hot_keys, hot_values
 from tierflow.plans.ride.entities import RECENCY, UPDATED_AT, by_recency, clean_person, newest, versions
 
 TRACKED_ATTRIBUTES = ("email", "city", "full_name", "cleaned_phone_number")
@@ -48,13 +48,13 @@ def customer_changes(customers: DataFrame) -> DataFrame:
 def trips_as_started(trips: DataFrame, customers: DataFrame, drivers: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each trip with its customer's city, its driver's rating and its vehicle's type at its start."""
     joined = newest(trips, "driver_id", "customer_id", "vehicle_id", "trip_start_time", "fare_amount")
+    hot_by_key = hot_values([trips, customers, drivers, vehicles], ["customer_id", "driver_id", "vehicle_id"])
     for name, records, attribute, renamed in (
         ("customer", customers, "city", "customer_city"),
         ("driver", drivers, "driver_rating", "driver_rating"),
         ("vehicle", vehicles, "vehicle_type", "vehicle_type"),
     ):
-        key = f"{name}_id"
-        hot = hot_keys(trips.select(key).union(records.select(key)), [key])
+        key, hot = f"{name}_id", hot_by_key[f"{name}_id"]
         joined = asof_join(joined, by_recency(records, attribute), key, "trip_start_time", UPDATED_AT, hot).selectExpr(
             f"* EXCEPT ({key}, nearest)",
             f"nearest.{attribute} AS {renamed}",
