@@ -29,19 +29,24 @@ def revenue_rollup(trips: DataFrame, locations: DataFrame) -> DataFrame:
         .agg(F.expr("min_by(struct(country, state, city), location_id) AS place"))
         .select("start_location", "place.*")
     )
-    rides = completed_trips(trips, "customer_id", "start_location", "fare_amount")
-    placed = salted_join(rides, places, ["start_location"], hot_keys(trips, ["start_location"]), "left")
+    placed = (
+        completed_trips(trips, "customer_id", "start_location", "fare_amount")
+        # The rollup copies each row four times, so a customer's trips from one place are summed up first.
+        .groupBy("start_location", "customer_id")
+        .agg(F.expr("count(*) AS rides"), F.expr("sum(fare_amount) AS fares"))
+        .join(materialize(places, "places"), "start_location", "left")
+    )
     # A row that counts for nothing makes the total appear even if there are no trips.
-    blank = trips.sparkSession.sql("SELECT bigint(NULL) AS trip_id")
+    blank = trips.sparkSession.sql("SELECT 0L AS rides")
     levels = "CASE grouping_id() WHEN 0 THEN 'city' WHEN 1 THEN 'state' WHEN 3 THEN 'country' ELSE 'total' END"
     return (
         placed.unionByName(blank, allowMissingColumns=True)
         .rollup("country", "state", "city")
         .agg(
             F.expr(f"{levels} AS level"),
-            F.expr("count(trip_id) AS trips"),
+            F.expr("sum(rides) AS trips"),
             F.expr("count(DISTINCT customer_id) AS riders"),
-            F.expr("coalesce(sum(fare_amount), 0) AS revenue"),
+            F.expr("coalesce(sum(fares), 0) AS revenue"),
         )
         .where("trips > 0 OR level = 'total'")
         .select("level", "country", "state", "city", "trips", "riders", "revenue")
