@@ -23,8 +23,14 @@ FARE_MODEL = LinearModel(
     label="ln(fare_amount)",
     family="gaussian",
     numbers=[_LOG_KM, _LOG_MINUTES, f"pow({_LOG_KM}, 2)", f"pow({_LOG_MINUTES}, 2)", f"{_LOG_KM} * {_LOG_MINUTES}"],
-    categories=["lower(trim(vehicle_type))", "hour(trip_start_time)", "weekday(date(trip_start_time)) >= 5"],
-    buckets=512,
+    categories=[
+        "lower(trim(vehicle_type))",
+        "lower(trim(start_location))",
+        "lower(trim(end_location))",
+        "hour(trip_start_time)",
+        "weekday(date(trip_start_time)) >= 5",
+    ],
+    buckets=1024,
     shrinkage=0.05,
 )
 
@@ -32,7 +38,8 @@ FARE_MODEL = LinearModel(
 def predicted_fares(trips: DataFrame, vehicles: DataFrame, cutoff: date) -> DataFrame:
     """Learn from completed trips before `cutoff` and predict the fares of the later ones."""
     key = ["vehicle_id"]
-    completed = completed_trips(trips, *key, "trip_start_time", "trip_end_time", "distance_km", "fare_amount")
+    route = ["trip_start_time", "trip_end_time", "start_location", "end_location", "distance_km"]
+    completed = completed_trips(trips, *key, *route, "fare_amount")
     priced = completed.where("distance_km > 0 AND fare_amount > 0 AND trip_end_time > trip_start_time")
     examples = salted_join(priced, newest(vehicles, "vehicle_type"), key, hot_keys(trips, key), "left").selectExpr(
         "*", f"{minutes_between('trip_start_time', 'trip_end_time')} AS minutes"
