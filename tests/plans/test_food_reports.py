@@ -39,6 +39,21 @@ def test_only_an_earlier_publication_overtakes(frame):
     assert_rows(bands, [("minute", 2, 0, 30), ("hour", 2, 1, 180), ("unknown", 1, 0, None), ("early", 1, 0, -60)])
 
 
+def test_a_dead_or_empty_topic_is_still_silent(frame):
+    published = {"busy": [0, 60, 200], "dead": [0, 100], "empty": []}
+    topics = {name: frame([(0, at(when), "") for when in times], MESSAGE_SCHEMA) for name, times in published.items()}
+    expected = [("busy", at(60), at(200), False, 140), ("dead", at(0), at(100), False, 100)]
+    expected += [("dead", at(100), at(200), True, 100), ("empty", None, at(200), True, None)]
+    assert_rows(arrivals.silences(topics), expected)
+    earlier = [("dead", at(0), at(70), True, 70), ("empty", None, at(70), True, None)]
+    assert_rows(arrivals.silences(topics, as_of=at(70)), earlier)
+
+
+def test_a_retry_counts_even_without_a_time_but_broken_texts_do_not(topic):
+    counted = arrivals.retries({"orders": topic([event(order_id="A"), " ", "timeout"] * 2)})
+    assert_rows(counted.drop("publish_date"), [("orders", 1, 1, 1, 180)])
+
+
 def test_a_missing_amount_skips_only_the_rules_that_need_it(topic):
     orders = [
         event(items=[None, {"quantity": 2, "price": 3, "total": 7}], subtotal=100, taxes=5.005, total_amount=1),

@@ -1,16 +1,20 @@
 """How messages arrive: late, repeatedly, or not at all. The functions take raw topics by name."""
 
 from collections.abc import Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.frames import stack_rows
-from tierflow.functions.sql import first_label, literal
-from tierflow.functions.times import minutes_between, seconds_between
+from tierflow.frames import small_frame, stack_rows
+from tierflow.functions.sql import first_label, literal, local_time
+from tierflow.functions.text import is_blank
+from tierflow.functions.times import minutes_between, seconds_between, time_cell
 from tierflow.operators.documents import Document
 from tierflow.operators.intervals import condense
-from tierflow.operators.running import EVERY_KEY, Running, with_running
+from tierflow.operators.running import Running, with_running
+from tierflow.operators.skew import hot_keys
+from tierflow.sources.scratch import materialize
 
 # The band of a message by its `lag`, the seconds from its event to its publication. The rest are `longer`.
 LAG_BANDS = {
@@ -29,14 +33,20 @@ _EVENT_TIME = Document({"timestamp": "string"}, id_field="timestamp")
 def lateness(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Count each topic's messages by how long after their event they were published.
 
-    A message is `overtaken` if a later event was published strictly before it. That takes a running
-    maximum over the whole topic, which is always computed in slices.
+    A message is `overtaken` if a later event was published strictly before it. The latest event of each minute
+    is carried through the small table of minutes, so only the messages of one minute are sorted together.
     """
+    minute = ["table_name", "minute"]
     timed = _EVENT_TIME.parse(_labelled(topics), keep=["table_name", "message_id", "published_at"])
+    timed = materialize(timed.selectExpr("*", f"{time_cell('published_at', 60_000_000)} AS minute"), "timed")
+    earlier = "OVER (PARTITION BY table_name ORDER BY minute ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    # Without a time of publishing, the row that stands for all earlier minutes comes first in its minute.
+    carried = timed.groupBy(*minute).agg(F.expr(f"max(max(timestamp)) {earlier} AS timestamp"))
     # Within one instant of publishing, earlier events come first, so they cannot overtake each other.
-    order_by = ["published_at", "timestamp"]
+    order_by, latest = ["published_at", "timestamp"], {"latest_event": Running("max", "timestamp")}
     return (
-        with_running(timed, ["table_name"], order_by, {"latest_event": Running("max", "timestamp")}, EVERY_KEY)
+        with_running(stack_rows([timed, carried]), minute, order_by, latest, hot_keys(timed, minute))
+        .where("published_at IS NOT NULL")
         .selectExpr("*", f"{seconds_between('timestamp', 'published_at')} AS lag")
         .groupBy("table_name", F.expr(f"{first_label(LAG_BANDS, otherwise='longer')} AS band"))
         .agg(
@@ -50,12 +60,12 @@ def lateness(topics: Mapping[str, DataFrame]) -> DataFrame:
 def retries(topics: Mapping[str, DataFrame]) -> DataFrame:
     """Per topic and day of first publication, how many texts were sent again and up to how much later.
 
-    The longest delay tells how long a consumer that discards retries has to remember a message. Texts without
-    an event time are left out, since broken producers repeat the same error text for unrelated events.
+    The longest delay tells how long a consumer that discards retries has to remember a message. Blank and
+    malformed texts are left out, since broken producers repeat the same error text for unrelated events.
     """
     return (
-        _EVENT_TIME.parse(_labelled(topics), keep=["table_name", "published_at", "value"])
-        .where("timestamp IS NOT NULL")
+        _EVENT_TIME.inspect(_labelled(topics), keep=["table_name", "published_at", "value"])
+        .where(f"NOT malformed AND NOT {is_blank('value')}")
         # A digest stands in for the text, which is ten times as large.
         .groupBy("table_name", F.expr("unhex(sha2(value, 256))"))
         .agg(
@@ -73,15 +83,30 @@ def retries(topics: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def silences(topics: Mapping[str, DataFrame], minutes: int = SILENCE_MINUTES) -> DataFrame:
-    """The stretches of more than `minutes` between two messages of a topic, in which its tables went stale."""
+def silences(
+    topics: Mapping[str, DataFrame], minutes: int = SILENCE_MINUTES, as_of: datetime | None = None
+) -> DataFrame:
+    """The stretches of more than `minutes` in which a topic got no message, so that its tables went stale.
+
+    A stretch `is_open` if it lasts until `as_of`, which by default is when the last message of any topic came.
+    A topic without a message by then has one open stretch without a beginning.
+    """
     instants = _labelled(topics).selectExpr("table_name", "published_at AS starts", "published_at AS ends")
-    next_start = "lead(starts) OVER (PARTITION BY table_name ORDER BY starts)"
+    if as_of is not None:
+        instants = instants.where(f"starts <= {local_time(as_of)}")
+    # A last row for each topic stands for the present.
+    present = small_frame(instants.sparkSession, [(name,) for name in topics], "table_name string")
+    now = "max(ends) OVER ()" if as_of is None else local_time(as_of)
     return (
-        condense(instants, "table_name", minutes)
-        .selectExpr("table_name", "ends AS silent_from", f"{next_start} AS silent_until")
+        stack_rows([condense(instants, "table_name", minutes), present])
+        .selectExpr(
+            "table_name",
+            "lag(ends) OVER (PARTITION BY table_name ORDER BY starts NULLS LAST) AS silent_from",
+            f"coalesce(starts, {now}) AS silent_until",
+            "starts IS NULL AS is_open",
+        )
         .selectExpr("*", f"{minutes_between('silent_from', 'silent_until')} AS silent_minutes")
-        .where(f"silent_minutes > {minutes}")
+        .where(f"silent_minutes > {minutes} OR is_open AND silent_from IS NULL")
     )
 
 

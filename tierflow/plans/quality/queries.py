@@ -1,5 +1,7 @@
 """The data tests over an archive folder. Every public function takes a session and that folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.frames import stack_rows
@@ -99,9 +101,9 @@ def message_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.retries(_all_topics(spark, data_dir))
 
 
-def topic_silences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each topic went for more than an hour without a message."""
-    return arrivals.silences(_all_topics(spark, data_dir))
+def topic_silences(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """When each topic went for more than an hour without a message, and which are still silent at `as_of`."""
+    return arrivals.silences(_all_topics(spark, data_dir), as_of=as_of)
 
 
 def csv_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

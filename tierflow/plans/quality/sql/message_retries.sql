@@ -9,7 +9,7 @@ SELECT
 FROM (
     SELECT table_name, count(*) AS copies, min(published_at) AS first_sent, max(published_at) AS last_sent
     FROM {{quality/all_messages}}
-    WHERE event_time IS NOT NULL
+    WHERE json_type(doc) = 'OBJECT'
     GROUP BY table_name, value
 )
 GROUP BY ALL
