@@ -1,3 +1,5 @@
+from unittest.mock import Mock, call
+
 from tests.archives import at, messages
 from tests.comparing import assert_rows
 from tierflow.sources.topics import MESSAGE_SCHEMA, FolderTopics, KafkaTopics
@@ -33,3 +35,11 @@ def test_kafka_records_get_distinct_ids_in_the_order_of_their_offsets(frame):
     read = KafkaTopics.as_messages(frame(records, columns)).orderBy("message_id").collect()
     assert [message.value for message in read] == ["ä", "b", None]
     assert len({message.message_id for message in read}) == 3
+
+
+def test_kafka_is_sent_keys_and_values_with_the_given_options():
+    records = Mock()
+    KafkaTopics("broker.invalid:9092", {"kafka.acks": "all", "topic": "other"}).write(records, "orders")
+    options = {"kafka.acks": "all", "kafka.bootstrap.servers": "broker.invalid:9092", "topic": "orders"}
+    expected = call.select("key", "value").write.format("kafka").options(**options).mode("append").save()
+    assert records.mock_calls == expected.call_list()
