@@ -14,7 +14,7 @@ from tierflow.plans.ride.entities import ENTITIES
 
 RIDE_TABLES = [entity.archived_as for entity in ENTITIES]
 MESSAGE_TABLES = [feed.archived_as for feed in FEEDS]
-TABLES = [*RIDE_TABLES, *MESSAGE_TABLES, "ride_csv_lines", "cart_lines"]
+TABLES = [*RIDE_TABLES, *MESSAGE_TABLES, "ride_csv_lines", "ride_erasure_requests", "cart_lines"]
 
 
 def at(minutes: float | None) -> datetime | None:

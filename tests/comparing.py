@@ -1,6 +1,7 @@
 """Comparing a Spark result with expected rows, or with a DuckDB statement over the same archive."""
 
 import math
+import re
 from collections import Counter
 from collections.abc import Iterable
 from pathlib import Path
@@ -23,9 +24,16 @@ def plan_of(rows: DataFrame) -> str:
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def steps_of(rows: DataFrame) -> Counter[str]:
+    """How often each kind of step, such as `Scan` or `Exchange`, occurs in the physical plan."""
+    return Counter(re.findall(r"^\(\d+\) (\w+)", plan_of(rows), re.MULTILINE))
+
+
 def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
-    """The result must be exactly these rows, in any order."""
-    assert Counter(zip(*(column.to_pylist() for column in result.toArrow().columns))) == Counter(expected)
+    """The result must be exactly these rows, in any order. An array is given as a tuple."""
+    rows = zip(*(column.to_pylist() for column in result.toArrow().columns))
+    found = (tuple(tuple(value) if isinstance(value, list) else value for value in row) for row in rows)
+    assert Counter(found) == Counter(expected)
 
 
 def assert_same_rows(result: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

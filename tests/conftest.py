@@ -47,6 +47,20 @@ def split_hot_keys(spark) -> Iterator[None]:
     spark.conf.unset(HOT_KEY_ROWS_SETTING)
 
 
+@pytest.fixture
+def setting(spark) -> Iterator[Callable[[str, object], None]]:
+    """Changes a setting of the session until the test ends."""
+    changed = []
+
+    def change(name: str, value: object) -> None:
+        changed.append(name)
+        spark.conf.set(name, str(value))
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -3,11 +3,11 @@ from datetime import datetime, timedelta
 import pytest
 
 from tests.archives import at
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, steps_of
 from tierflow.operators.dedup import earliest_per_key, latest_per_key
-from tierflow.operators.history import history_faults, numbered_history, snapshot_changes
-from tierflow.operators.merge import above_high_water_mark, accepted_rows, key_columns
-from tierflow.sources.tables import IS_NEW
+from tierflow.operators.history import history_faults, next_versions, numbered_history
+from tierflow.operators.merge import above_high_water_mark, key_columns, upserted
+from tierflow.sources.tables import IS_FINAL, IS_NEW
 
 OPEN = datetime(9999, 12, 31)
 RECORD = "id int, name string, changed timestamp_ntz"
@@ -34,12 +34,23 @@ def test_key_lists_are_tidied_and_checked(frame):
             key_columns(names, rows)
 
 
-@pytest.mark.parametrize(("replace_undated", "also"), [(False, []), (True, [(2, 9, False)])])
-def test_an_upsert_rejects_stale_and_undated_rows(frame, replace_undated, also):
-    stored = frame([(1, 5), (2, None), (None, 1), (3, 9), (4, 1), (5, 1)], "id int, version int")
+@pytest.mark.parametrize(("replace_undated", "undated"), [(False, (2, None, "old")), (True, (2, 9, "new"))])
+def test_an_upsert_rejects_stale_and_undated_rows(frame, replace_undated, undated):
+    stored = frame([(1, 5), (2, None), (None, 1), (3, 9), (4, 1), (5, 1), (6, None)], "id int, version int")
     incoming = frame([(1, 5), (2, 9), (None, 2), (3, 8), (5, None), (7, 1), (8, None)], "id int, version int")
-    accepted = accepted_rows(incoming, stored, ["id"], "version", replace_undated)
-    assert_rows(accepted, [(1, 5, False), (None, 2, True), (7, 1, True), (8, None, True), *also])
+    sides = incoming.selectExpr("*", "'new' AS side"), stored.selectExpr("*", "'old' AS side")
+    merged = upserted(*sides, ["id"], "version", replace_undated)
+    kept = [(1, 5, "new"), undated, (None, 1, "old"), (3, 9, "old"), (4, 1, "old"), (5, 1, "old"), (6, None, "old")]
+    assert_rows(merged.where(f"NOT {IS_NEW}").drop(IS_NEW), kept)
+    assert_rows(merged.where(IS_NEW).drop(IS_NEW), [(None, 2, "new"), (7, 1, "new"), (8, None, "new")])
+
+
+def test_an_upsert_and_a_snapshot_shuffle_each_side_once(spark):
+    rows = spark.range(9).selectExpr("id % 5 AS id", "TIMESTAMP_NTZ '2025-01-01' AS changed")
+    merged = upserted(latest_per_key(rows, ["id"], ["changed"]), rows, ["id"], "changed")
+    history = next_versions(rows, None, ["id"], "changed").drop(IS_NEW, IS_FINAL)
+    for steps in map(steps_of, (merged, next_versions(rows, history, ["id"], "changed"))):
+        assert (steps["Exchange"], [step for step in steps if "Join" in step]) == (2, ["SortMergeJoin"])
 
 
 @pytest.mark.parametrize(
@@ -54,15 +65,15 @@ def test_the_high_water_mark_is_strict(frame, mark, minutes, admitted):
 
 def test_only_a_later_time_makes_a_new_version(frame):
     first = frame([(1, "a", at(0)), (2, "a", at(5)), (3, "a", None), (4, "a", at(0)), (5, "a", at(5))], RECORD)
-    history = snapshot_changes(first, None, ["id"], "changed").drop(IS_NEW)
+    history = next_versions(first, None, ["id"], "changed").drop(IS_NEW, IS_FINAL)
     second = [(1, "b", at(9)), (2, "b", at(5)), (3, "b", at(9)), (5, "b", at(1)), (6, "b", None), (None, "b", at(9))]
-    changes = snapshot_changes(frame(second, RECORD), history, ["id"], "changed")
+    versions, changed = next_versions(frame(second, RECORD), history, ["id"], "changed"), f"{IS_NEW} OR {IS_FINAL}"
     assert_rows(
-        changes.select("id", "name", "valid_from", "valid_to", IS_NEW),
+        versions.where(changed).select("id", "name", "valid_from", "valid_to", IS_NEW),
         [(1, "a", at(0), at(9), False), (1, "b", at(9), OPEN, True), (6, "b", None, OPEN, True)],
     )
-    assert changes.select("scd_id").union(history.select("scd_id")).distinct().count() == 7
-    assert snapshot_changes(first, history, ["id"], "changed").isEmpty()
+    assert versions.select("scd_id").distinct().count() == versions.count() == 7
+    assert next_versions(first, history, ["id"], "changed").where(changed).isEmpty()
 
 
 @pytest.mark.parametrize("hot", [None, "id = 1"])
@@ -79,6 +90,12 @@ def test_broken_chains_are_found(frame):
         (1, at(7), OPEN, "overlap"),
         (1, at(8), at(9), "never_reopened"),
         (2, None, OPEN, None),
+        (3, None, OPEN, "overlap"),
+        (3, None, OPEN, None),
+        (4, at(0), None, "no_end"),
+        (4, at(1), OPEN, None),
+        (5, None, at(1), "overlap"),
+        (5, None, OPEN, None),
     ]
     history = frame([row[:3] for row in judged], "id int, valid_from timestamp_ntz, valid_to timestamp_ntz")
     assert_rows(history_faults(history, ["id"], None), judged)

@@ -1,9 +1,10 @@
-"""Making the input of reports by hand."""
+"""Making the input of jobs and reports by hand, and watching what they read."""
 
 import pytest
 
 from tests.archives import messages
 from tierflow.plans.ride.entities import UPDATED_AT
+from tierflow.sources.tables import Table
 from tierflow.sources.topics import MESSAGE_SCHEMA
 
 
@@ -24,3 +25,16 @@ def bronze(frame):
 def topic(frame):
     """Makes a topic of the given values, followed by a missing and a deliberately broken one."""
     return lambda values: frame(messages([*values, None, '{"order_id": "cut']), MESSAGE_SCHEMA)
+
+
+@pytest.fixture
+def rows_read(monkeypatch):
+    """A list that gets the number of rows whenever a stored table, or a part of it, is read."""
+    counts, read = [], Table.read
+
+    def counting(table, partitions=None):
+        counts.append(read(table, partitions).count())
+        return read(table, partitions)
+
+    monkeypatch.setattr(Table, "read", counting)
+    return counts

@@ -3,16 +3,19 @@
 import json
 from dataclasses import replace
 from datetime import datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.archives import at, event, messages
-from tests.comparing import assert_rows
-from tierflow.plans.food.events import ACTIONS, ORDERS, STATUSES
+from tests.comparing import assert_rows, assert_same_rows
+from tierflow.operators.documents import Document
+from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES
 from tierflow.plans.food.job import FoodJob
-from tierflow.plans.food.models import DELIVERED_STATUS, order_items
+from tierflow.plans.food.live import LiveFoodJob
+from tierflow.plans.food.models import DELIVERED_STATUS, LAYER_OF, order_items, orders
 from tierflow.plans.food.publish import CART_SCHEMA, publish_carts, publish_events
 from tierflow.sources.topics import MESSAGE_SCHEMA, FolderTopics
 from tierflow.sources.warehouse import Warehouse
@@ -100,9 +103,9 @@ def test_broken_messages_stay_as_rows_of_nulls(job, send):
 
 
 def test_orders_without_lines_can_be_kept(frame):
-    raw = frame([(event(order_id="A", items=[]),), (event(order_id="B"),)], "value string")
-    assert_rows(order_items(raw), [])
-    assert_rows(order_items(raw, keep_empty=True).select("order_id", "item_id"), [("A", None), ("B", None)])
+    silver = orders(frame([(event(order_id="A", items=[]),), (event(order_id="B"),)], "value string"))
+    assert_rows(order_items(silver), [])
+    assert_rows(order_items(silver, keep_empty=True).select("order_id", "item_id"), [("A", None), ("B", None)])
 
 
 @pytest.mark.parametrize("faulty", ["not json", event(0, taxes="high"), event(timestamp="soon")])
@@ -145,3 +148,29 @@ def test_the_view_of_deliveries_follows_each_run(job, send):
 def test_unknown_tables_are_refused(job):
     with pytest.raises(ValueError, match="unknown tables"):
         job.run(only=["fact_weather"])
+
+
+def test_an_order_is_parsed_once_for_all_its_tables(job, send, monkeypatch):
+    send(ORDERS, event(0, order_id="A", items=[{"name": "Tea"}]))
+    parsed, parse = [], Document.parse
+    monkeypatch.setattr(Document, "parse", lambda *arguments: parsed.append(arguments) or parse(*arguments))
+    job.run()
+    assert job.read("silver", "order_items").count() == len(parsed) == 1
+
+
+def test_the_live_job_resumes_and_holds_what_a_rebuild_would(spark, job, send, topics, tmp_path):
+    live = LiveFoodJob(Warehouse(spark, f"{tmp_path}/live"), topics, f"{tmp_path}/checkpoints")
+    order = event(0, order_id="A", customer_id="C1", items=[{"name": "Tea"}, {"name": "Bun"}])
+    send(ORDERS, order, "not json")
+    send(RESTAURANT_UPDATES, event(9, restaurant_id="R1", rating=4.0))
+    live.run()
+    send(ORDERS, order)
+    send(RESTAURANT_UPDATES, event(1, restaurant_id="R1", rating=1.0), event(2, restaurant_id="R2"))
+    live.run(["bronze"])
+    live.run()
+    written = set(Path(live.warehouse.root).rglob("*"))
+    live.run()
+    assert set(Path(live.warehouse.root).rglob("*")) == written
+    job.run()
+    for name, layer in LAYER_OF.items():
+        assert_same_rows(live.warehouse.read(layer, name), job.read(layer, name))

@@ -31,6 +31,13 @@ def test_late_trips_are_missing_or_stale(bronze):
     assert_rows(missed, [(2, "stale", None, at(3)), (3, "missing", None, at(9)), (4, "missing", None, None)])
 
 
+def test_any_number_of_drops_can_be_audited(spark):
+    # Every tenth drop brings a trip that is older than the one before it.
+    changed = f"TIMESTAMP_NTZ '{at(0)}' + INTERVAL 1 SECOND * if(id % 10 = 9, id - 5, id) AS last_updated_timestamp"
+    records = spark.range(10_001).selectExpr("id AS trip_id", changed, "int(id) AS drop_no")
+    assert_rows(audits.missed_by_watermark(records).select("trip_id"), [(key,) for key in range(9, 10_001, 10)])
+
+
 def test_an_id_stored_without_a_time_rejects_every_update(bronze):
     records = [(1, None, 1), (1, at(1), 2), (1, at(2), 5), (2, at(1), 1), (2, at(1), 2), (2, at(2), 5), (2, None, 5)]
     runs = audits.upsert_runs({"vehicles": bronze(VEHICLES, "vehicle_id changed drop_no", records)})

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_same_rows, plan_of, run_sql
+from tests.comparing import assert_same_rows, plan_of, run_sql, steps_of
 from tierflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tierflow.plans.food import queries as food
 from tierflow.plans.food import replays as food_replays
@@ -19,6 +19,8 @@ KEYED = {
     "ride/silver_customers": ride_replays.silver_customers,
     "ride/silver_trips_with_lookback": ride_replays.silver_trips_with_lookback,
     "ride/dim_payments": ride_replays.dim_payments,
+    "ride/customers_with_deletions": ride_replays.customers_with_deletions,
+    "food/dish_price_history": food_replays.dish_price_history,
     "ride/star_trips": ride_replays.star_trips,
     "ride/payments_by_trip_and_method": ride_replays.payments_by_trip_and_method,
     "ride/last_trip_per_pair": ride.last_trip_per_pair,
@@ -132,6 +134,7 @@ def outcomes(request, spark, archives):
 @pytest.mark.parametrize(("archive", "name"), CASES)
 def test_query(outcomes, archives, archive, name):
     plan, rows = outcomes[archive, name].result()
+    assert "== Physical Plan ==" in plan
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
     if "process_timestamp" in rows.column_names:
         assert rows["process_timestamp"].null_count == 0
@@ -142,3 +145,11 @@ def test_query(outcomes, archives, archive, name):
 def test_published_orders(spark, small_archive):
     sent = food_replays.published_orders(spark, small_archive).drop("value")
     assert_same_rows(sent, run_sql(statement("food/published_orders"), small_archive))
+
+
+@pytest.mark.parametrize(
+    ("name", "scans", "shuffles"), [("quality/message_lateness", 2, 4), ("ride/revenue_rollup", 3, 4)]
+)
+def test_reports_make_no_needless_passes(spark, small_archive, name, scans, shuffles):
+    steps = steps_of(QUERIES[name](spark, small_archive))
+    assert (steps["Scan"], steps["Exchange"]) == (scans, shuffles)

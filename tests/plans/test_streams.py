@@ -1,22 +1,27 @@
 """Events that come late or twice, in batches chosen by hand, with a restart after each batch."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.archives import at, event, messages
 from tests.comparing import assert_rows
-from tierflow.plans.streams import aggregates, merges
-from tierflow.sources import tables
+from tierflow.plans.ride.entities import PAYMENTS, TRIPS
+from tierflow.plans.streams import aggregates, earnings, merges
+from tierflow.sources.partitioning import HOURS_PER_PARTITION_SETTING, IDS_PER_PARTITION_SETTING
+from tierflow.sources.tables import Table
 from tierflow.sources.topics import MESSAGE_SCHEMA
 from tierflow.streaming.replay import Instalments, replay
+from tierflow.streaming.sinks import Sink
 
 
 @pytest.fixture(autouse=True)
-def large_tables(monkeypatch):
-    """Has each batch pick out the stored rows of its own keys and combine loads, as in a large, old table."""
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
-    monkeypatch.setattr(tables, "MAX_LOADS", 1)
+def narrow_partitions(setting):
+    """Spreads even these few events over several partitions."""
+    setting(HOURS_PER_PARTITION_SETTING, 1)
+    setting(IDS_PER_PARTITION_SETTING, 2)
 
 
 @pytest.fixture
@@ -33,7 +38,7 @@ def test_a_late_report_unites_two_sessions(batches):
 
     stored = replay(merges.partner_sessions, batches(reports(10, 70, 70, 200), reports(40, 231), reports(0)))
     expected = [("P", at(0), at(70), 5), ("P", at(200), at(200), 1), ("P", at(231), at(231), 1)]
-    assert_rows(merges.live_sessions(stored.read()), expected)
+    assert_rows(stored.read(), expected)
 
 
 def test_a_late_update_shortens_the_version_before_it(batches):
@@ -75,3 +80,59 @@ def test_a_late_order_counts_once_in_its_own_hour(batches):
     retried = event(59, order_id="A", total_amount=2)
     orders = batches([retried, event(9000, order_id="B")], [retried, event(0, order_id="C", total_amount=1)])
     assert_rows(replay(aggregates.hourly_sales, orders).read(), [(at(0), None, 2, 3), (at(9000), None, 1, 0)])
+
+
+def test_a_late_report_fills_in_only_what_it_is_the_latest_for(batches):
+    def report(minute, status, **fields):
+        return event(minute, order_id="ORD1", status=status, **fields)
+
+    late = report(0, "DELIVERED", location={"latitude": 1.0, "longitude": 2.0})
+    stored = replay(merges.order_tracker, batches([report(9, "PICKED_UP", location={"latitude": 3.0})], [late]))
+    assert_rows(stored.read().drop(*merges.TRACKER_BOOKKEEPING), [("ORD1", "PICKED_UP", at(9), None, 1, 2, at(0), 7)])
+
+
+@pytest.mark.parametrize(
+    "name", ["upsert_payments", "order_tracker", "restaurant_history", "match_deliveries", "partner_sessions"]
+)
+def test_a_batch_reads_no_more_when_history_grows_tenfold(batches, bronze, rows_read, name):
+    job = getattr(merges, name)
+
+    def inputs(*hours):
+        if job is merges.upsert_payments:
+            return [Instalments([bronze(PAYMENTS, "payment_id", [(hour,) for hour in part]) for part in hours])]
+        ids = {"restaurant_id": "R", "delivery_partner_id": "P", "status": "DELIVERED"}
+        events = batches(*([event(60 * hour, order_id=f"ORD{hour}", **ids) for hour in part] for part in hours))
+        return [events] * (2 if job is merges.match_deliveries else 1)
+
+    totals = []
+    for history in (3, 30):
+        rows_read.clear()
+        stored = replay(job, *inputs(range(41 - history, 41), [41]))
+        totals.append(sum(rows_read[-2:] if job is merges.match_deliveries else rows_read))
+        assert stored.count() == history + 1
+    assert totals[0] == totals[1] > 0
+
+
+@pytest.mark.parametrize("stopped_at", ["totals_payments", "totals_trips", "totals"])
+def test_earnings_follow_corrections_and_refunds_despite_a_stop(spark, bronze, tmp_path, monkeypatch, stopped_at):
+    def run(trips, payments):
+        trips = bronze(TRIPS, "trip_id changed driver_id trip_status fare_amount", trips)
+        payments = bronze(PAYMENTS, "payment_id changed trip_id payment_status amount", payments)
+        streams = [Instalments([rows]).arrive(0, f"{tmp_path}/{no}") for no, rows in enumerate([trips, payments])]
+        sink = Sink(Table(spark, f"{tmp_path}/totals"), f"{tmp_path}/checkpoint")
+        earnings.driver_earnings(*streams, sink).awaitTermination()
+        return sink.table.read().drop("trip_date")
+
+    def stopping(table, *arguments, rewrite=Table.rewrite):
+        if table.path.endswith(stopped_at):
+            raise RuntimeError("stopped")
+        rewrite(table, *arguments)
+
+    trips = [(1, at(1), 7, "Completed", 1.005), (2, at(1), 8, "Completed", 5.0)]
+    payments = [(1, at(1), 1, "Success", 1.0), (2, at(1), 2, "Success", 5.0), (3, at(1), 3, "Success", 4.0)]
+    assert_rows(run(trips, payments), [(7, 1, Decimal("1.01"), 1), (8, 1, 5, 5)])
+    trips = [(1, at(0), 7, "Ongoing", None), (2, at(2), None, "Completed", 6.0), (3, None, 7, "Completed", None)]
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped"):
+        patched.setattr(Table, "rewrite", stopping)
+        run(trips, [(1, at(2), 1, "Refunded", 1.0), payments[1]])
+    assert_rows(run([], []), [(7, 2, Decimal("1.01"), 4), (None, 1, 6, 5)])

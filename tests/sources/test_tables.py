@@ -3,12 +3,11 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import PySparkException
-from pyspark.sql.types import StructType
 
 from tests.comparing import assert_rows, plan_of
-from tierflow.sources import tables
-from tierflow.sources.tables import IS_NEW, Table
-from tierflow.sources.versions import ConcurrentWriteError
+from tierflow.sources import versions
+from tierflow.sources.partitioning import id_ranges
+from tierflow.sources.tables import IS_FINAL, Table
 
 ROW = "id int, name string"
 
@@ -22,6 +21,10 @@ def reopened(table):
     return Table(table.spark, table.path)
 
 
+def rewrite(table, rows):
+    table.partitions_for(rows, "id div 10").replace(rows)
+
+
 def test_a_table_exists_from_its_first_write_until_it_is_dropped(table, frame):
     with pytest.raises(FileNotFoundError):
         table.read()
@@ -47,8 +50,6 @@ def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, frame)
     assert (table.progress, table.count()) == (1, 1)
     table.append(frame([(2, "b")], ROW), progress=2)
     assert_rows(table.read(), [(1, "a"), (2, "b")])
-    assert_rows(table.read(after=1), [(2, "b")])
-    assert_rows(table.read(after=2), [])
 
 
 def test_tasks_that_die_half_way_neither_double_rows_nor_counts(spark, table):
@@ -61,86 +62,81 @@ def test_tasks_that_die_half_way_neither_double_rows_nor_counts(spark, table):
     assert_rows(table.read(), [(number,) for number in range(1000)])
 
 
-@pytest.mark.parametrize(("nulls_match", "kept"), [(False, [(None, "a")]), (True, [])])
-def test_a_merge_replaces_rows_by_key(spark, table, frame, nulls_match, kept):
-    table.merge(frame([(1, "a"), (2, "a"), (None, "a")], ROW), ["id"], nulls_match=nulls_match)
-    table.merge(frame([(2, "b"), (3, "b"), (None, "b")], ROW), ["id"], nulls_match=nulls_match)
-    expected = [(1, "a"), (2, "b"), (3, "b"), (None, "b"), *kept]
+def test_only_the_touched_partitions_are_read_and_replaced(spark, table, frame):
+    rewrite(table, frame([(1, "a"), (2, "a"), (11, "a"), (25, "a")], ROW))
+    untouched, changes = table.folders(["0", "2"]), frame([(12, "b"), (30, "b")], ROW)
+    assert_rows(table.partitions_for(changes, "id div 10").read(), [(11, "a")])
+    assert_rows(table.partitions_for(changes, "id div 10", and_later=True).read(), [(11, "a"), (25, "a")])
+    rewrite(table, changes)
+    expected = [(1, "a"), (2, "a"), (12, "b"), (25, "a"), (30, "b")]
     assert_rows(reopened(table).read(), expected)
     assert_rows(spark.sql(table.as_sql()), expected)
-    assert table.count() == len(expected)
-
-
-def test_rows_marked_as_new_need_no_join(table, frame):
-    for number in (1, 2):
-        table.merge(frame([(number, "a", True)], f"{ROW}, {IS_NEW} boolean"), ["id"])
-    assert "Join" not in plan_of(table.read())
-    assert table.version.row_count == 2
-
-
-def test_a_lookup_in_a_large_table_leaves_out_other_keys(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
-    wanted = frame([(2,), (2,), (None,), (9,)], "id int")
-    assert table.lookup(wanted) is None
-    table.merge(frame([(1, "a"), (2, "a"), (None, "a")], ROW), ["id"], nulls_match=True)
-    table.merge(frame([(2, "b")], ROW), ["id"], nulls_match=True)
-    assert_rows(table.lookup(wanted), [(2, "b"), (None, "a")])
-
-
-def test_a_lookup_skips_by_key_range_and_does_not_shuffle_the_table(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "SMALL_TABLE_ROWS", 0)
-    table.append(frame([(number, "a") for number in range(9)], ROW))
-    plan = plan_of(table.lookup(frame([(4,), (6,)], "id int")))
-    assert "GreaterThanOrEqual(id,4), LessThanOrEqual(id,6)" in plan
-    assert "hashpartitioning" not in plan
-
-
-def test_small_loads_are_combined_without_rewriting_a_large_one(table, frame, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_LOADS", 3)
-    expected = dict.fromkeys(range(50), "first")
-    table.merge(frame(list(expected.items()), ROW), ["id"], progress=0)
-    large = table.folders()[0]
-    for run in range(1, 7):
-        changes = {run % 3: f"run {run}", 100 + run % 4: f"run {run}"}
-        flagged = [(key, name, key not in expected) for key, name in changes.items()]
-        table.merge(frame(flagged, f"{ROW}, {IS_NEW} boolean"), ["id"], progress=run)
-        expected |= changes
-        assert_rows(table.read(), expected.items())
-    assert len(table.folders()) <= 3 and table.folders()[0] == large
-
-
-def test_a_wider_type_needs_no_rewrite(table, frame):
-    table.merge(frame([(1, "a"), (2, "a")], ROW), ["id"])
-    first = table.folders()[0]
-    table.retype(StructType.fromDDL("id string, other int"))
-    table.merge(frame([("2", "b"), ("x", "b")], "id string, name string"), ["id"])
-    assert_rows(reopened(table).read(), [("1", "a"), ("2", "b"), ("x", "b")])
-    assert table.folders()[0] == first
-
-
-def test_other_columns_or_keys_are_refused(table, frame):
-    table.merge(frame([(1, "a")], ROW), ["id"])
+    assert_rows(table.changed_since(1).read(), [(12, "b"), (30, "b")])
+    assert table.count() == 5 and table.folders(["0", "2"]) == untouched
+    assert not any(step in plan_of(table.read()) for step in ("Join", "Exchange", "Union"))
+
+
+def test_final_rows_are_kept_but_not_read_again(table, frame):
+    for name in "ab":
+        rewrite(table, frame([(1, name, True), (2, name, False)], f"{ROW}, {IS_FINAL} boolean"))
+    assert_rows(table.read(), [(1, "a"), (1, "b"), (2, "b")])
+    assert_rows(table.read(["0"]), [(2, "b")])
+
+
+def test_a_table_can_lose_all_its_rows(spark, table, frame):
+    rewrite(table, frame([(1, "a")], ROW))
+    table.changed_since(0).replace(frame([], ROW))
+    assert table.read().dtypes == spark.sql(table.as_sql()).dtypes == [("id", "int"), ("name", "string")]
+    assert reopened(table).count() == 0
+
+
+def test_ids_fall_into_ranges_whatever_their_type_and_other_keys_into_buckets(spark, frame):
+    keys = frame([("7",), ("ORD2000001",), ("9" * 19,), ("no number",), (None,)], "id string")
+    assert_rows(keys.selectExpr(f"greatest({id_ranges(spark, 'id')}, -1)"), [(0,), (2,), (-1,), (-1,), (-1,)])
+    assert_rows(spark.range(2000001, 2000002).selectExpr(id_ranges(spark, "id")), [(2,)])
+
+
+def test_other_columns_or_partitions_are_refused(table, frame):
+    rows = frame([(1, "a")], ROW)
+    rewrite(table, rows)
     with pytest.raises(ValueError, match="holds"):
-        table.merge(frame([(1,)], "id int"), ["id"])
-    with pytest.raises(ValueError, match="keyed"):
-        table.merge(frame([(1, "a")], ROW), ["name"])
-    with pytest.raises(ValueError, match="keyed"):
-        table.append(frame([(1, "a")], ROW))
+        rewrite(table, rows.drop("name"))
+    with pytest.raises(ValueError, match="partitioned by"):
+        table.partitions_for(rows, "id div 5").replace(rows)
+    with pytest.raises(ValueError, match="partitioned by"):
+        table.append(rows)
 
 
 def test_the_second_of_two_writers_fails(table, frame):
     other = reopened(table)
     table.append(frame([(1, "a")], ROW))
-    with pytest.raises(ConcurrentWriteError):
+    with pytest.raises(FileExistsError):
         other.append(frame([(2, "b")], ROW))
     assert_rows(reopened(table).read(), [(1, "a")])
 
 
+def test_the_newest_version_is_found_across_subfolders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versions, "_VERSIONS_PER_FOLDER", 3)
+    for number in range(1, 12):
+        versions.Pointer(spark, str(tmp_path)).publish({"written": number})
+    (tmp_path / "0000004").mkdir()
+    assert versions.Pointer(spark, str(tmp_path)).value == {"written": 11}
+
+
 def test_replaced_files_are_listed_but_kept(table, frame):
-    for name in "ab":
-        table.replace(frame([(1, name)], ROW))
+    rewrite(table, frame([(1, "a"), (11, "a")], ROW))
+    rewrite(table, frame([(1, "b")], ROW))
     expired = [Path(path.removeprefix("file:")) for path in table.expired_paths()]
-    assert [path.name for path in expired] == ["load_no=1", "0000000001.json"]
+    assert [path.name for path in expired] == ["_part=0", "0000000001.json"]
     assert all(path.exists() for path in expired)
     table.drop()
     assert len(table.expired_paths()) == 4
+
+
+def test_a_tidy_table_removes_only_what_it_wrote_and_replaced_itself(table, frame):
+    rewrite(table, frame([(1, "a")], ROW))
+    tidy = Table(table.spark, table.path, tidy=True)
+    for name in "bcd":
+        rewrite(tidy, frame([(1, name)], ROW))
+    assert sorted(folder.name[:7] for folder in Path(table.path).glob("write-*")) == ["write-1", "write-4"]
+    assert_rows(tidy.read(), [(1, "d")])

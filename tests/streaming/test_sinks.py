@@ -5,7 +5,7 @@ from tests.comparing import assert_rows
 from tierflow.operators.dedup import first_arrivals
 from tierflow.sources.tables import Table
 from tierflow.streaming.replay import Instalments
-from tierflow.streaming.sinks import Sink, add_to_totals
+from tierflow.streaming.sinks import Sink, fold_into
 
 VISIT = "id int, shop string"
 
@@ -17,10 +17,11 @@ def run(spark, frame, tmp_path):
     def deliver_and_run(visits, crash=None, checkpoint="checkpoint"):
         frame(visits, VISIT).write.mode("append").parquet(str(tmp_path / "inbox"))
         sink = Sink(Table(spark, str(tmp_path / "table")), str(tmp_path / checkpoint), state_partitions=2)
+        add_up = fold_into(sink.table, "0", lambda counts: counts.groupBy("shop").sum().toDF("shop", "count"))
 
         def write(new_visits, batch_no):
             if crash != "before the write":
-                add_to_totals(sink.table, new_visits.groupBy("shop").count(), ["shop"], batch_no)
+                add_up(new_visits.groupBy("shop").count(), batch_no)
             if crash:
                 raise RuntimeError("crashed")
 

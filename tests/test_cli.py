@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from tests.archives import at
+from tests.archives import at, event
 from tierflow.cli import REPORTS, main
+from tierflow.plans.food.events import RESTAURANT_UPDATE
 
 
 @pytest.fixture
@@ -58,6 +59,43 @@ def test_payments_stream_from_files(spark, run, small_archive, tmp_path):
     assert list(counts.values()) == [spark.read.parquet(records).select("payment_id").distinct().count()]
 
 
+def test_streams_follow_the_ride_jobs_own_bronze_tables(run, tmp_path):
+    (tmp_path / "payments").mkdir()
+    (tmp_path / "trips").mkdir()
+    (tmp_path / "trips" / "a.csv").write_text(f"header\n1{',' * 11}Completed,\n")
+    payments = {"table": tmp_path / "newest", "checkpoint": tmp_path / "followed"}
+    for drop_no in (1, 2):
+        (tmp_path / "payments" / f"{drop_no}.csv").write_text(f"header\n1,1\n{drop_no},1\n")
+        run("ride", source=tmp_path, warehouse=tmp_path, checkpoints=tmp_path / "checkpoints", layers="bronze")
+        counts = run("stream-payments", "--tidy", records=tmp_path / "bronze" / "payments", **payments)
+        assert list(counts.values()) == [drop_no]
+    earnings = {"table": tmp_path / "earnings", "checkpoint": tmp_path / "earned"}
+    assert list(run("stream-earnings", bronze=tmp_path / "bronze", **earnings).values()) == [1]
+
+
+def test_published_events_reach_the_live_tables(spark, run, frame, tmp_path):
+    updates = frame([(event(0, restaurant_id="R1"),)] * 2, "value string")
+    RESTAURANT_UPDATE.parse(updates).write.parquet(str(tmp_path / "updates"))
+    sent = run("publish", restaurant_updates=tmp_path / "updates", topic_folders=tmp_path / "topics")
+    assert sent == {"restaurant-updates": 2}
+    run("food-live", warehouse=tmp_path, topic_folders=tmp_path / "topics", checkpoints=tmp_path / "checkpoints")
+    assert spark.read.parquet(str(tmp_path / "silver" / "restaurant_updates")).count() == 2
+    assert sum(result["row_count"] for result in run("check", "food", warehouse=tmp_path)) == 2
+
+
+def test_any_table_can_be_upserted_snapshotted_and_checked(run, frame, tmp_path):
+    tables = {"table": tmp_path / "silver" / "stock", "history": tmp_path / "gold" / "stock"}
+    for attempt, (minute, versions) in enumerate([(0, 2), (1, 3), (1, 3)]):
+        records = frame([("north", 1, at(minute)), ("north", 2, at(0))], "shop string, item int, counted timestamp_ntz")
+        records.write.parquet(path := f"{tmp_path}/records-{attempt}")
+        counts = run("upsert", "--keys", "shop", "item", records=path, changed_at="counted", **tables)
+        assert list(counts.values()) == [2, versions]
+    tests = [{"layer": "silver", "table": "stock", "columns": columns} for columns in (["shop", "item"], ["shop"])]
+    (tmp_path / "tests.json").write_text(json.dumps(tests))
+    with pytest.raises(SystemExit, match="1 of 4 tests failed"):
+        run("check", str(tmp_path / "tests.json"), warehouse=tmp_path)
+
+
 def test_a_report_is_written_as_parquet(spark, run, small_archive, tmp_path):
     run("report", "quality.null_values", archive=small_archive, output=tmp_path / "report")
     assert spark.read.parquet(str(tmp_path / "report")).count() == 51

@@ -6,30 +6,34 @@ import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.operators import stored
 from tierflow.plans.food import queries as food_queries
 from tierflow.plans.food import replays as food_replays
-from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES
+from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES
 from tierflow.plans.food.job import FoodJob
-from tierflow.plans.food.publish import CART_SCHEMA, publish_carts
+from tierflow.plans.food.live import LiveFoodJob
+from tierflow.plans.food.publish import publish_all
 from tierflow.plans.models import queries as model_queries
 from tierflow.plans.quality import queries as quality_queries
 from tierflow.plans.quality.csv_lines import type_drift
+from tierflow.plans.quality.stored_models import FOOD_TESTS, RIDE_TESTS, ModelTest, run_tests
 from tierflow.plans.ride import queries as ride_queries
 from tierflow.plans.ride import replays as ride_replays
-from tierflow.plans.ride.entities import ENTITIES, PAYMENTS
+from tierflow.plans.ride.entities import ENTITIES, PAYMENTS, TRIPS
 from tierflow.plans.ride.job import ColumnTypes, RideJob
-from tierflow.plans.streams import aggregates, merges
+from tierflow.plans.streams import aggregates, earnings, merges
 from tierflow.plans.streams import queries as stream_queries
 from tierflow.session import build_session
 from tierflow.sources.csv_files import CsvLayout
+from tierflow.sources.streamed import StreamedTable, file_stream
 from tierflow.sources.tables import Table
 from tierflow.sources.topics import FolderTopics, KafkaTopics, Topics
-from tierflow.sources.warehouse import LAYERS, Warehouse
+from tierflow.sources.warehouse import LAYERS, Warehouse, read_stored
 from tierflow.streaming.ingest import ingest_folders
 from tierflow.streaming.sinks import Sink
 
@@ -50,7 +54,7 @@ TOPIC_STREAMS = {
     "first_orders": (aggregates.first_orders, [ORDERS]),
     "hourly_sales": (aggregates.hourly_sales, [ORDERS]),
     "complaint_windows": (aggregates.complaint_windows, [ACTIONS]),
-    "order_tracker": (aggregates.order_tracker, [STATUSES]),
+    "order_tracker": (merges.order_tracker, [STATUSES]),
     "restaurant_history": (merges.restaurant_history, [RESTAURANT_UPDATES]),
     "match_deliveries": (merges.match_deliveries, [ORDERS, STATUSES]),
     "partner_sessions": (merges.partner_sessions, [STATUSES]),
@@ -90,16 +94,41 @@ def ingest(spark: SparkSession, options: Namespace) -> dict[str, dict]:
 def food(spark: SparkSession, options: Namespace) -> dict[str, int]:
     """Drain the food topics and rebuild the silver and gold tables."""
     job = FoodJob(_warehouse(spark, options), _topics(options), strict=options.strict)
-    job = replace(job, feeds={**job.feeds, **dict(options.feed)})
+    job = replace(job, feeds={**job.feeds, **dict(options.feed)}, row_group_bytes=options.row_group_bytes)
     if options.reset:
         job.reset_bronze()
     return job.run(options.layers, options.only)
 
 
+def food_live(spark: SparkSession, options: Namespace) -> None:
+    """Carry only the new messages of the food topics through bronze, silver and gold."""
+    LiveFoodJob(_warehouse(spark, options), _topics(options), options.checkpoints).run(options.layers)
+
+
 def publish(spark: SparkSession, options: Namespace) -> dict[str, int]:
-    """Price checked-out carts and send them as order messages."""
-    carts = spark.read.schema(CART_SCHEMA).parquet(options.carts)
-    return {options.topic: publish_carts(carts, _topics(options), options.topic)}
+    """Send priced carts, courier reports, restaurant updates and customer actions to their topics."""
+    paths = [options.carts, options.statuses, options.restaurant_updates, options.actions]
+    records = {feed.topic: spark.read.parquet(path) for feed, path in zip(FEEDS, paths) if path}
+    return publish_all(records, _topics(options), dict(options.key))
+
+
+def upsert(spark: SparkSession, options: Namespace) -> dict[str, int]:
+    """Merge Parquet records into any table by key and time of change, and optionally snapshot it."""
+    tables = [Table(spark, path) for path in (options.table, options.history) if path]
+    stored.upsert(tables[0], spark.read.parquet(options.records), options.keys, options.changed_at)
+    if options.history:
+        stored.snapshot(tables[1], tables[0], options.keys, options.changed_at)
+    return {table.path: table.count() for table in tables}
+
+
+def check(spark: SparkSession, options: Namespace) -> None:
+    """Run unique and not-null tests on the stored tables of a warehouse, and fail if any does."""
+    tests = {"ride": RIDE_TESTS, "food": FOOD_TESTS}.get(options.tests)
+    tests = tests or [ModelTest(**declared) for declared in json.loads(Path(options.tests).read_text())]
+    results = [result.asDict() for result in run_tests(_warehouse(spark, options), tests).collect()]
+    print(json.dumps(results, indent=2))
+    if failed := sum(not result["passed"] for result in results):
+        raise SystemExit(f"{failed} of {len(results)} tests failed")
 
 
 def stream(spark: SparkSession, options: Namespace) -> dict[str, int]:
@@ -111,13 +140,21 @@ def stream(spark: SparkSession, options: Namespace) -> dict[str, int]:
 
 
 def stream_payments(spark: SparkSession, options: Namespace) -> dict[str, int]:
-    """Keep the newest record of each payment from a folder of bronze Parquet files."""
+    """Keep the newest record of each payment from the ride job's bronze table, or from any folder like it."""
     sink = _sink(spark, options)
-    records = spark.readStream.schema(PAYMENTS.bronze_schema).parquet(options.records)
+    records = file_stream(spark).schema(PAYMENTS.bronze_schema).parquet(options.records)
     merges.upsert_payments(records, sink).awaitTermination()
     return {sink.table.path: sink.table.count()}
 
 
+def stream_earnings(spark: SparkSession, options: Namespace) -> dict[str, int]:
+    """Keep each driver's daily trips, fares and payments current from the ride job's bronze tables."""
+    sink = _sink(spark, options)
+    streams = [StreamedTable(spark, f"{options.bronze}/{of.name}").follow(of.bronze_schema) for of in (TRIPS, PAYMENTS)]
+    earnings.driver_earnings(*streams, sink).awaitTermination()
+    return {sink.table.path: sink.table.count()}
+
+
 def report(spark: SparkSession, options: Namespace) -> None:
     """Run a report, data test, model or replay over an archive folder."""
     result = REPORTS[options.name](spark, options.archive, **_report_settings(options))
@@ -138,7 +175,9 @@ def drift(spark: SparkSession, options: Namespace) -> list[dict]:
 
 def show(spark: SparkSession, options: Namespace) -> None:
     """Show current rows of a stored table."""
-    Table(spark, options.table).read().where(options.where).show()
+    if (rows := read_stored(spark, options.table)) is None:
+        raise SystemExit(f"no table at {options.table}")
+    rows.where(options.where).show()
 
 
 def expired(spark: SparkSession, options: Namespace) -> list[str]:
@@ -176,10 +215,27 @@ def build_parser() -> ArgumentParser:
     add("--feed", type=_pair, action="append", default=[], metavar="TABLE=TOPIC", help="the topic of a bronze table")
     add("--reset", action="store_true", help="drop the bronze tables first")
     add("--strict", action="store_true", help="fail at a faulty message instead of storing nulls")
+    add("--row-group-bytes", type=int, default=FoodJob.row_group_bytes, help="how much bronze one task parses")
+
+    add = command(food_live, _warehouse_arguments, _topic_arguments)
+    add("--checkpoints", required=True, help="remembers how far each table has got")
+    add("--layers", nargs="+", choices=LAYERS, default=LAYERS)
 
     add = command(publish, _topic_arguments)
-    add("--carts", required=True, help="Parquet with one row per cart line")
-    add("--topic", default=ORDERS.topic)
+    add("--carts", help="Parquet with one row per cart line")
+    for events in ("--statuses", "--restaurant-updates", "--actions"):
+        add(events, help="Parquet with one typed record per message")
+    add("--key", type=_pair, action="append", default=[], metavar="TOPIC=FIELD", help="the key of a topic's events")
+
+    add = command(upsert)
+    add("--records", required=True, help="Parquet with the new records")
+    add("--table", required=True, help="the folder of the current table")
+    add("--history", help="the folder of its type-2 history")
+    add("--keys", nargs="+", required=True)
+    add("--changed-at", required=True, help="the column that says when a record changed")
+
+    add = command(check, _warehouse_arguments)
+    add("tests", help="ride, food, or a JSON file that lists a layer, table, columns and kinds for each test")
 
     add = command(stream, _topic_arguments, _sink_arguments)
     add("job", choices=TOPIC_STREAMS)
@@ -187,6 +243,9 @@ def build_parser() -> ArgumentParser:
     add = command(stream_payments, _sink_arguments)
     add("--records", required=True, help="the folder in which the files arrive")
 
+    add = command(stream_earnings, _sink_arguments)
+    add("--bronze", required=True, help="the folder that holds the bronze tables")
+
     add = command(report)
     add("name", choices=sorted(REPORTS), metavar="name", help="one of: %(choices)s")
     add("--archive", required=True, help="an archive, a warehouse's bronze folder or a folder of topics")
@@ -240,15 +299,21 @@ def _sink_arguments(parser: ArgumentParser) -> None:
     parser.add_argument("--table", required=True, help="the folder of the table to keep")
     parser.add_argument("--checkpoint", required=True)
     parser.add_argument("--interval", help="such as '1 minute'; without it the stream stops when it has caught up")
+    parser.add_argument("--tidy", action="store_true", help="remove what this run wrote once it has replaced it")
 
 
 def _sink(spark: SparkSession, options: Namespace) -> Sink:
-    return Sink(Table(spark, options.table), options.checkpoint, options.interval)
+    return Sink(Table(spark, options.table, tidy=options.tidy), options.checkpoint, options.interval)
 
 
 def _report_settings(options: Namespace) -> dict[str, object]:
     """The `--set` values in the types of the report's parameters. A duration is given in hours."""
-    readers = {int: int, date: date.fromisoformat, timedelta: lambda hours: timedelta(hours=float(hours))}
+    readers = {
+        int: int,
+        date: date.fromisoformat,
+        datetime | None: datetime.fromisoformat,
+        timedelta: lambda hours: timedelta(hours=float(hours)),
+    }
     types = {name: kind for name, kind in inspect.get_annotations(REPORTS[options.name]).items() if kind in readers}
     if unknown := dict(options.set).keys() - types.keys():
         raise SystemExit(f"{options.name} takes the settings {sorted(types)}, not {sorted(unknown)}")

@@ -3,6 +3,8 @@
 from collections.abc import Iterable, Mapping
 from datetime import date
 
+from pyspark.sql.types import StructType
+
 
 def quoted(name: str) -> str:
     """`name` as an identifier, whatever characters it holds."""
@@ -59,3 +61,9 @@ def array_of(elements: Iterable[object]) -> str:
 def column_types(types: Mapping[str, str]) -> str:
     """The schema, as text, of columns with the given types."""
     return ", ".join(f"{quoted(name)} {data_type}" for name, data_type in types.items())
+
+
+def no_rows(schema: StructType) -> str:
+    """A query with these columns and no rows."""
+    columns = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema)
+    return f"SELECT {columns} WHERE false"

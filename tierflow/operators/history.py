@@ -4,42 +4,44 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from tierflow.functions.sql import first_label, name_list, quoted
+from tierflow.functions.sql import array_of, case_when, first_label, name_list, quoted
 from tierflow.functions.times import OPEN_END
-from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.running import Running, with_running
 from tierflow.operators.skew import HotKeys
-from tierflow.sources.tables import IS_NEW
+from tierflow.sources.tables import IS_FINAL, IS_NEW
 
 _NEXT_START = {"_next_start": Running("min", "valid_from", following=True)}
 _VALID_TO = f"coalesce(_next_start, {OPEN_END}) AS valid_to"
 
 
-def snapshot_changes(current: DataFrame, history: DataFrame | None, keys: Sequence[str], updated_at: str) -> DataFrame:
-    """Return the versions that a snapshot of `current`, with one row per key, opens or closes.
+def next_versions(current: DataFrame, still_open: DataFrame | None, keys: Sequence[str], updated_at: str) -> DataFrame:
+    """Return what a snapshot of `current`, with one row per key, makes of the versions that are `still_open`.
 
-    An unseen key opens a version. An `updated_at` strictly later than the start of the key's open version
-    closes that version and opens another; any other difference is ignored. Keys absent from `current`
-    stay open, and a row without a key has no history. Merging the result into `history` by key and
-    `valid_from` completes the snapshot; `scd_id` is a hash of those columns.
+    An unseen key opens a version, marked `IS_NEW`. An `updated_at` strictly later than the start of the key's open
+    version closes that version, marked `IS_FINAL`, and opens another; any other difference is ignored. Keys absent
+    from `current` stay open, and a row without a key has no history. `scd_id` is a hash of the key and the start.
 
-    `history` is None at first. It may still hold the rows that earlier snapshots have replaced.
+    `still_open` is None at first.
     """
     identity = ", ".join(f"hex(string({quoted(name)}))" for name in [*keys, updated_at])
-    opened = f"""struct(
-        {name_list(current.columns)}, md5(concat_ws('|', {identity})) AS scd_id,
-        {quoted(updated_at)} AS valid_from, {OPEN_END} AS valid_to, true AS {IS_NEW}
-    )"""
-    keyed = current.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    if history is None:
-        return keyed.selectExpr(f"{opened} AS version").select("version.*")
-
-    still_open = latest_per_key(history.where(f"valid_to = {OPEN_END}").drop("valid_to"), keys, ["valid_from"])
-    closed = f"struct(_open.*, {quoted(updated_at)} AS valid_to, false AS {IS_NEW})"
+    opening = current.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)).selectExpr(
+        "*", f"md5(concat_ws('|', {identity})) AS scd_id", f"{quoted(updated_at)} AS valid_from"
+    )
+    if still_open is None:
+        return opening.selectExpr("*", f"{OPEN_END} AS valid_to", f"true AS {IS_NEW}", f"false AS {IS_FINAL}")
+
+    def version(values: str, valid_to: str = OPEN_END) -> str:
+        marks = f"{values == '_new'} AS {IS_NEW}, {valid_to != OPEN_END} AS {IS_FINAL}"
+        return f"struct({values}.*, CAST({valid_to} AS timestamp_ntz) AS valid_to, {marks})"
+
+    outcomes = {
+        "_old IS NULL": array_of([version("_new")]),
+        "_new.valid_from > _old.valid_from": array_of([version("_new"), version("_old", "_new.valid_from")]),
+    }
     return (
-        keyed.join(still_open.selectExpr(*map(quoted, keys), "struct(*) AS _open").hint("merge"), list(keys), "left")
-        .where(f"_open IS NULL OR {quoted(updated_at)} > _open.valid_from")
-        .selectExpr(f"inline(if(_open IS NULL, array({opened}), array({opened}, {closed})))")
+        opening.selectExpr(*map(quoted, keys), "struct(*) AS _new")
+        .join(still_open.drop("valid_to").selectExpr(*map(quoted, keys), "struct(*) AS _old"), list(keys), "full")
+        .selectExpr(f"inline({case_when(outcomes, array_of([version('_old')]))})")
     )
 
 
@@ -65,14 +67,21 @@ def numbered_history(versions: DataFrame, keys: Sequence[str], hot: HotKeys) ->
 def history_faults(history: DataFrame, keys: Sequence[str], hot: HotKeys) -> DataFrame:
     """Add `fault`: null for a version that ends where the next begins or, as the last one, is open.
 
-    Otherwise it is `overlap`, `gap` or, if the key's last version is closed, `never_reopened`.
+    Otherwise it is `no_end` for a null end, `overlap`, `gap` or, if the key's last version is closed,
+    `never_reopened`. A null start is the earliest, so a key passes only with exactly one open version.
     """
     fault = first_label(
         {
-            "overlap": "valid_to > _next_start",
+            "no_end": "valid_to IS NULL",
+            "overlap": f"_later > 0 AND (valid_to = {OPEN_END} OR _undated > 0 OR valid_to > _next_start)",
             "gap": "valid_to < _next_start",
-            "never_reopened": f"_next_start IS NULL AND valid_to IS DISTINCT FROM {OPEN_END}",
+            "never_reopened": f"_later IS NULL AND valid_to != {OPEN_END}",
         }
     )
-    followed = with_running(history, keys, ["valid_from", "valid_to"], _NEXT_START, hot)
-    return followed.selectExpr("* EXCEPT (_next_start)", f"{fault} AS fault")
+    following = {
+        "_later": Running("sum", "1L", following=True),
+        "_undated": Running("sum", "bigint(valid_from IS NULL)", following=True),
+        **_NEXT_START,
+    }
+    followed = with_running(history, keys, ["valid_from", "valid_to"], following, hot)
+    return followed.selectExpr(f"* EXCEPT ({name_list(following)})", f"{fault} AS fault")

@@ -1,4 +1,4 @@
-"""Deciding which incoming rows an upsert or an incremental load has to write."""
+"""Deciding which rows an upsert keeps, and which an incremental load admits."""
 
 from collections.abc import Iterable, Sequence
 from datetime import timedelta
@@ -20,25 +20,24 @@ def key_columns(names: Iterable[str], rows: DataFrame) -> list[str]:
     return keys
 
 
-def accepted_rows(
+def upserted(
     incoming: DataFrame, stored: DataFrame | None, keys: Sequence[str], version: str, replace_undated: bool = False
 ) -> DataFrame:
-    """Return the rows of `incoming`, which has one per key, that an upsert writes, with `IS_NEW`.
+    """Return the `stored` rows with `incoming`, which has one row per key, merged in; those it adds are `IS_NEW`.
 
     A row is inserted if no stored row has its key; a key that holds a null matches nothing. It replaces
     the stored row if its `version` is at least the stored one. A null version on either side rejects it,
     except that `replace_undated` lets it replace a stored row without a version. `stored` is None for a
-    table that does not exist yet; only its keys and version are read.
+    table that does not exist yet.
     """
     if stored is None:
         return incoming.selectExpr("*", f"true AS {IS_NEW}")
-    known = stored.selectExpr(*map(quoted, keys), f"{quoted(version)} AS _stored_version", "true AS _stored")
-    is_free = "_stored_version IS NULL" if replace_undated else "_stored IS NULL"
-    # Both sides have just been partitioned and sorted by key, so broadcasting one would only add a step.
+    is_free = f"_old.{quoted(version)} IS NULL" if replace_undated else "_old IS NULL"
+    wins = f"_new IS NOT NULL AND ({is_free} OR _new.{quoted(version)} >= _old.{quoted(version)})"
     return (
-        incoming.join(known.hint("merge"), list(keys), "left")
-        .where(f"{is_free} OR {quoted(version)} >= _stored_version")
-        .selectExpr(*map(quoted, incoming.columns), f"_stored IS NULL AS {IS_NEW}")
+        incoming.selectExpr(*map(quoted, keys), "struct(*) AS _new")
+        .join(stored.selectExpr(*map(quoted, keys), "struct(*) AS _old"), list(keys), "full")
+        .selectExpr(f"inline(array(if({wins}, _new, _old)))", f"_old IS NULL AS {IS_NEW}")
     )
 
 

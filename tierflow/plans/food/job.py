@@ -1,15 +1,14 @@
 """The food job: topics to bronze, silver and gold. Every run replaces the tables, so it can be repeated."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tierflow.frames import small_frame
 from tierflow.plans.food.events import FEEDS
-from tierflow.plans.food.models import GOLD_MODELS, GOLD_VIEWS, SILVER_MODELS
+from tierflow.plans.food.models import GOLD_MODELS, GOLD_VIEWS, LAYER_OF, SILVER_MODELS, built_from
 from tierflow.session import in_parallel
 from tierflow.sources.topics import Topics
 from tierflow.sources.warehouse import LAYERS, Description, Warehouse, in_layer_order
@@ -18,10 +17,6 @@ log = logging.getLogger(__name__)
 
 _DOCUMENTS = {feed.bronze_table: feed.document for feed in FEEDS}
 _MODELS = {model.name: model for model in (*SILVER_MODELS, *GOLD_MODELS)}
-_LAYER_BELOW = {"silver": "bronze", "gold": "silver"}
-
-# A row group is parsed by one task, and one of the default size holds about a gigabyte of JSON.
-_SMALL_ROW_GROUPS = {"parquet.block.size": str(2 << 20)}
 
 
 @dataclass(frozen=True)
@@ -29,27 +24,38 @@ class FoodJob:
     """Reads from `topics` and keeps 15 tables in `warehouse`. `feeds` names the topic of each bronze table.
 
     A `strict` job fails at a faulty message instead of storing nulls for it, and keeps the previous silver table.
+    One task parses a row group of a bronze table, and one of Parquet's usual size would hold a gigabyte of JSON.
     """
 
     warehouse: Warehouse
     topics: Topics
     feeds: Mapping[str, str] = field(default_factory=lambda: {feed.bronze_table: feed.topic for feed in FEEDS})
     strict: bool = False
+    row_group_bytes: int = 2 << 20
 
     def run(self, layers: Sequence[str] = LAYERS, only: Collection[str] | None = None) -> dict[str, int]:
         """Rebuild `layers` and return the row count of each `schema.table` that was written.
 
         `only` limits the run to the named tables and those they are built from.
         """
-        needed = self._with_sources(only)
-        counts = {}
-        for layer in in_layer_order(layers):
-            names = [name for name in self.table_names(layer) if name in needed]
-            step = self._drain if layer == "bronze" else partial(self._build, layer)
-            for name, rows in zip(names, in_parallel(self.warehouse.spark, step, names)):
-                if rows is not None:
-                    counts[f"{self.warehouse.schema_of(layer)}.{name}"] = rows
-                    log.info("%s.%s holds %d rows", self.warehouse.schema_of(layer), name, rows)
+        needed, layers = self._with_sources(only), in_layer_order(layers)
+
+        def rebuild(name: str) -> dict[str, int | None]:
+            """Rebuild a table and then, without waiting for the rest of its layer, those built from it."""
+            step = self._drain if name in self.feeds else self._build
+            written = {name: step(name)} if LAYER_OF.get(name, "bronze") in layers else {}
+            return written | rebuild_all(model.name for model in built_from(name))
+
+        def rebuild_all(names: Iterable[str]) -> dict[str, int | None]:
+            branches = in_parallel(self.warehouse.spark, rebuild, [name for name in names if name in needed])
+            return {name: rows for branch in branches for name, rows in branch.items()}
+
+        written, counts = rebuild_all(self.feeds), {}
+        for layer in layers:
+            for name in self.table_names(layer):
+                if written.get(name) is not None:
+                    counts[f"{self.warehouse.schema_of(layer)}.{name}"] = written[name]
+                    log.info("%s.%s holds %d rows", self.warehouse.schema_of(layer), name, written[name])
         return counts
 
     def reset_bronze(self) -> None:
@@ -69,7 +75,8 @@ class FoodJob:
             return table.read()
         if layer == "bronze":
             return small_frame(self.warehouse.spark, [], "value string")
-        return _MODELS[name].build(self.read(_LAYER_BELOW[layer], _MODELS[name].source).limit(0))
+        model = _MODELS[name]
+        return model.build(self.read(LAYER_OF[model.source], model.source).limit(0))
 
     def summary(self) -> DataFrame:
         """The `row_count` of each `layer` and `table_name`, as recorded at its last write; 0 if there was none."""
@@ -87,18 +94,19 @@ class FoodJob:
             log.warning("topic %s is empty, so bronze table %s stays as it is", self.feeds[name], name)
             return None
         description = Description(f"The raw messages of topic {self.feeds[name]}.")
-        return self.warehouse.replace_table("bronze", name, values, description, _SMALL_ROW_GROUPS).count()
+        row_groups = {"parquet.block.size": str(self.row_group_bytes)}
+        return self.warehouse.replace_table("bronze", name, values, description, row_groups).count()
 
-    def _build(self, layer: str, name: str) -> int | None:
+    def _build(self, name: str) -> int | None:
         model = _MODELS[name]
-        source = self.warehouse.table(_LAYER_BELOW[layer], model.source)
+        source = self.warehouse.table(LAYER_OF[model.source], model.source)
         if not source.exists:
             log.warning("%s does not exist, so %s is not built", model.source, name)
             return None
         rows = source.read()
-        if self.strict and layer == "silver":
+        if self.strict and model.source in _DOCUMENTS:
             rows = _DOCUMENTS[model.source].require_sound(rows)
-        written = self.warehouse.replace_table(layer, name, model.build(rows), model.description).count()
+        written = self.warehouse.replace_table(LAYER_OF[name], name, model.build(rows), model.description).count()
         for view in GOLD_VIEWS:
             if view.source == name and self.warehouse.catalog is not None:
                 view.define(self.warehouse)
@@ -111,7 +119,7 @@ class FoodJob:
         needed = set(names)
         if not needed <= known:
             raise ValueError(f"unknown tables: {sorted(needed - known)}")
-        for model in (*GOLD_MODELS, *SILVER_MODELS):
+        for model in reversed(_MODELS.values()):
             if model.name in needed:
                 needed.add(model.source)
         return needed

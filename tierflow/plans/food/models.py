@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.documents import Document
-from tierflow.plans.food.events import ACTIONS, ORDERS, RESTAURANT_UPDATES, STATUSES
+from tierflow.plans.food.events import ACTIONS, FEEDS, ORDERS, RESTAURANT_UPDATES, STATUSES
 from tierflow.sources.warehouse import Description, Warehouse
 
 # The columns of the gold tables, in the order that their readers expect.
@@ -61,24 +61,22 @@ GOLD_COLUMNS = {
     ),
 }
 
-_ORDER_TIMES = ("timestamp AS order_timestamp", "date(timestamp) AS order_date")
-
 
 def orders(raw: DataFrame) -> DataFrame:
     """One row per order message, with a flat address and nested items."""
     address = [f"delivery_address.{part} AS delivery_{part}" for part in ("street", "city", "zip")]
-    return _flattened(raw, ORDERS.document, *_ORDER_TIMES, *address)
+    return _flattened(raw, ORDERS.document, "timestamp AS order_timestamp", "date(timestamp) AS order_date", *address)
 
 
-def order_items(raw: DataFrame, keep_empty: bool = False) -> DataFrame:
+def order_items(silver_orders: DataFrame, keep_empty: bool = False) -> DataFrame:
     """One row per line of an order message, with the order's time and restaurant.
 
-    With `keep_empty`, a message without lines gives one row whose item columns are null.
+    It is built from the stored orders, so that a message is parsed only once. With `keep_empty`, a message without
+    lines gives one row whose item columns are null.
     """
     restaurant = ["restaurant_id", "restaurant_name", "cuisine_type", "city"]
-    parsed = ORDERS.document.parse(raw, ["order_id", "timestamp", *restaurant, "items"])
     lines = f"{'inline_outer' if keep_empty else 'inline'}(items) AS (item_id, item_name, quantity, price, item_total)"
-    return parsed.selectExpr("order_id", *_ORDER_TIMES, *restaurant, lines)
+    return silver_orders.selectExpr("order_id", "order_timestamp", "order_date", *restaurant, lines)
 
 
 def delivery_status(raw: DataFrame) -> DataFrame:
@@ -135,10 +133,14 @@ def _flattened(raw: DataFrame, document: Document, *derived: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """A table named after the function that builds it from `source`, a table of the layer below."""
+    """A table named after the function that builds it from the table `source`.
+
+    A model with a `key` condenses the rows that share it, and can be applied again to its own result and new rows.
+    """
 
     build: Callable[[DataFrame], DataFrame]
     source: str
+    key: str | None = None
 
     @property
     def name(self) -> str:
@@ -167,14 +169,14 @@ class View:
 
 SILVER_MODELS = (
     Model(orders, ORDERS.bronze_table),
-    Model(order_items, ORDERS.bronze_table),
+    Model(order_items, "orders"),
     Model(delivery_status, STATUSES.bronze_table),
     Model(restaurant_updates, RESTAURANT_UPDATES.bronze_table),
     Model(customer_actions, ACTIONS.bronze_table),
 )
 GOLD_MODELS = (
-    Model(dim_customers, "orders"),
-    Model(dim_restaurant, "restaurant_updates"),
+    Model(dim_customers, "orders", key="customer_id"),
+    Model(dim_restaurant, "restaurant_updates", key="restaurant_id"),
     Model(fact_orders, "orders"),
     Model(fact_order_items, "orders"),
     Model(fact_delivery_status, "delivery_status"),
@@ -183,3 +185,14 @@ GOLD_MODELS = (
 
 DELIVERED_STATUS = View("delivered_status", "fact_delivery_status", "status = 'DELIVERED'")
 GOLD_VIEWS = (DELIVERED_STATUS,)
+
+LAYER_OF = {
+    **{feed.bronze_table: "bronze" for feed in FEEDS},
+    **{model.name: "silver" for model in SILVER_MODELS},
+    **{model.name: "gold" for model in GOLD_MODELS},
+}
+
+
+def built_from(source: str) -> list[Model]:
+    """The models that read the table `source`."""
+    return [model for model in (*SILVER_MODELS, *GOLD_MODELS) if model.source == source]

@@ -1,7 +1,7 @@
 """The producing side: pricing carts, and sending typed records to topics as JSON messages."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,8 @@ from tierflow.frames import measure_during
 from tierflow.functions.money import cents
 from tierflow.functions.sql import name_list, quoted, struct_of
 from tierflow.operators.documents import Document
-from tierflow.plans.food.events import ACTION_CARRIES, ORDER, ORDERS, Feed
+from tierflow.plans.food.events import ACTION_CARRIES, FEEDS, ORDER, ORDERS, Feed
+from tierflow.session import in_parallel
 from tierflow.sources.topics import Topics
 
 log = logging.getLogger(__name__)
@@ -29,6 +30,25 @@ CART_SCHEMA = """
 _JSON_OPTIONS = {"ignoreNullFields": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+def publish_all(
+    records: Mapping[str, DataFrame], topics: Topics, key_fields: Mapping[str, str] | None = None
+) -> dict[str, int]:
+    """Send to any or all of the four topics at once, and return the number of messages for each.
+
+    `records` has cart lines for the orders topic and typed events for the others, which `key_fields` may give keys.
+    """
+    feeds = {feed.topic: feed for feed in FEEDS}
+
+    def send(topic: str) -> int:
+        if feeds[topic] is ORDERS:
+            return publish_carts(records[topic], topics)
+        return publish_events(records[topic], topics, feeds[topic], (key_fields or {}).get(topic))
+
+    if not records or not records.keys() <= feeds.keys():
+        raise ValueError(f"records must be for one or more of the topics {list(feeds)}")
+    return dict(zip(records, in_parallel(next(iter(records.values())).sparkSession, send, records)))
+
+
 def publish_carts(cart_lines: DataFrame, topics: Topics, topic: str = ORDERS.topic) -> int:
     """Send one order message, without a key, for each cart. Returns their number once all are stored."""
     return publish(priced_orders(cart_lines), topics, topic)

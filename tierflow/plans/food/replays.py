@@ -6,11 +6,13 @@ space, and returns what is stored there at the end.
 
 from dataclasses import replace
 from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.frames import stack_rows
-from tierflow.functions.sql import literal
+from tierflow.functions.sql import literal, local_time
+from tierflow.operators.stored import snapshot, upsert
 from tierflow.plans.food import models
 from tierflow.plans.food.events import FEEDS, ORDER, ORDERS, STATUSES, archived_topics
 from tierflow.plans.food.job import FoodJob
@@ -23,6 +25,9 @@ from tierflow.sources.warehouse import Warehouse
 # Replays that show a table being rebuilt first build it from the messages published before this time.
 EARLIER_RUN = datetime(2025, 3, 31)
 
+# Replays that run every fortnight do so at these times, and once more for all later messages.
+FORTNIGHTS = (datetime(2025, 3, 17), EARLIER_RUN, datetime(2025, 4, 14))
+
 
 def whole_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop the job after silver, run all of it again, and report the row counts of the 15 stored tables."""
@@ -121,6 +126,19 @@ def published_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dish_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The versions of each restaurant's dishes with their last ordered price, from a snapshot every fortnight."""
+    warehouse, messages = Warehouse.in_scratch(spark, "food"), ORDERS.archived(spark, data_dir)
+    dishes, history = warehouse.table("silver", "dishes"), warehouse.table("gold", "dim_dishes")
+    keys, changed_at = ["restaurant_id", "item_name"], "order_timestamp"
+    published = ["false", *(f"published_at < {local_time(time)}" for time in FORTNIGHTS), "true"]
+    for before, by_now in pairwise(published):
+        lines = models.order_items(models.orders(messages.where(f"NOT {before} AND {by_now}")))
+        upsert(dishes, lines.select(*keys, "price", "order_id", changed_at).dropna(subset=keys), keys, changed_at)
+        snapshot(history, dishes, keys, changed_at)
+    return history.read().drop(changed_at)
+
+
 def _job(spark: SparkSession, data_dir: str, with_catalog: bool = False) -> FoodJob:
     feeds = {feed.bronze_table: feed.archived_as for feed in FEEDS}
     return FoodJob(Warehouse.in_scratch(spark, "food", with_catalog), archived_topics(data_dir), feeds)

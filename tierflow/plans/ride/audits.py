@@ -1,26 +1,15 @@
 """What the silver loads do with each drop, worked out from bronze in one pass instead of by running them."""
 
 from collections.abc import Mapping
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.frames import stack_rows
-from tierflow.functions.sql import case_when, literal, local_time
+from tierflow.functions.sql import literal, local_time
 from tierflow.operators.merge import BEGINNING_OF_TIME
 from tierflow.plans.ride.entities import UPDATED_AT
-
-# A table of more deliveries than this has most likely got something else in its `drop_no`.
-MAX_DROPS = 10_000
-
-
-def per_drop(records: DataFrame, aggregate: str = "count(*)") -> dict[int, Any]:
-    """One SQL aggregate for each drop of a bronze table, by ascending `drop_no`."""
-    drops = records.groupBy("drop_no").agg(F.expr(aggregate)).orderBy("drop_no").take(MAX_DROPS + 1)
-    if len(drops) > MAX_DROPS:
-        raise ValueError(f"more than {MAX_DROPS} drops")
-    return dict(drops)
+from tierflow.sources.scratch import as_lookup
 
 
 def upsert_runs(bronze: Mapping[str, DataFrame]) -> DataFrame:
@@ -57,7 +46,8 @@ def upsert_runs(bronze: Mapping[str, DataFrame]) -> DataFrame:
 def missed_by_watermark(trips: DataFrame) -> DataFrame:
     """List the trips that a load without lookback leaves out (`missing`) or out of date (`stale`)."""
     return (
-        trips.selectExpr("*", f"{_is_loaded(trips)} AS loaded")
+        trips.join(as_lookup(_marks(trips), "marks"), "drop_no")
+        .selectExpr("*", f"mark IS NULL OR {UPDATED_AT} > mark AS loaded")
         .groupBy("trip_id")
         .agg(
             F.expr("if(count_if(loaded) = 0, 'missing', 'stale') AS reason"),
@@ -93,15 +83,9 @@ def late_dimensions(trips: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
     )
 
 
-def _is_loaded(trips: DataFrame) -> str:
-    """The test that a record is in the first drop or above the high-water mark that its drop meets."""
-    # ISO times sort as text, so the marks never pass through Python's time zone handling.
-    latest = per_drop(trips, f"string(max({UPDATED_AT}))")
-    if len(latest) < 2:
-        return "true"
-    first_drop, *later_drops = latest
-    mark, tests = latest[first_drop] or BEGINNING_OF_TIME, {}
-    for drop_no in later_drops:
-        tests[f"drop_no = {drop_no}"] = f"{UPDATED_AT} > {local_time(mark)}"
-        mark = max(mark, latest[drop_no] or mark)
-    return case_when(tests, otherwise="true")
+def _marks(trips: DataFrame) -> DataFrame:
+    """The high-water `mark` that each drop meets; null for the first one, which admits everything."""
+    earlier = "OVER (ORDER BY drop_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    after_first = f"first(coalesce(latest, {local_time(BEGINNING_OF_TIME)})) {earlier}"
+    per_drop = trips.groupBy("drop_no").agg(F.expr(f"max({UPDATED_AT}) AS latest"))
+    return per_drop.selectExpr("drop_no", f"greatest({after_first}, max(latest) {earlier}) AS mark")

@@ -9,9 +9,8 @@ from tierflow.functions.sql import column_types, first_label, literal
 from tierflow.functions.text import digits_only, full_name
 from tierflow.operators.dedup import latest_per_key
 from tierflow.sources.archive import read_archived
-from tierflow.sources.tables import Table
-from tierflow.streaming.ingest import DROP_NO
-from tierflow.streaming.widening import without_rescued
+from tierflow.sources.streamed import DROP_NO, DropTable
+from tierflow.streaming.widening import WidenedTypes
 
 # When the source system changed a record.
 UPDATED_AT = "last_updated_timestamp"
@@ -75,8 +74,8 @@ class Entity:
 
     def archived(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Every delivered record with its `drop_no`, from an archive or from a warehouse's bronze folder."""
-        if (bronze := Table(spark, f"{data_dir}/{self.name}")).exists:
-            return without_rescued(bronze.read())
+        if (bronze := DropTable(spark, f"{data_dir}/{self.name}")).exists:
+            return WidenedTypes(bronze).applied_to(bronze.read()).select(*self.columns, DROP_NO)
         return read_archived(spark, data_dir, self.archived_as, self.bronze_schema)
 
 

@@ -1,42 +1,14 @@
-"""The steps from bronze to silver and from silver to gold.
+"""The steps of the ride job from bronze to silver and from silver to gold."""
 
-Each step reads only what its input gained since the step last ran, and publishes how far it got together
-with its rows. So it can be stopped or repeated at any time.
-"""
-
-import logging
-from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from tierflow.operators.dedup import latest_per_key
-from tierflow.operators.history import snapshot_changes
-from tierflow.operators.merge import above_high_water_mark, accepted_rows, key_columns
-from tierflow.plans.ride.entities import RECENCY, UPDATED_AT, Entity
+from tierflow.operators.merge import above_high_water_mark
+from tierflow.operators.stored import snapshot, upsert
+from tierflow.plans.ride.entities import UPDATED_AT, Entity
+from tierflow.sources.streamed import DROP_NO
 from tierflow.sources.tables import Table
-from tierflow.streaming.ingest import DROP_NO
-
-log = logging.getLogger(__name__)
-
-
-def upsert_newest(
-    table: Table,
-    records: DataFrame,
-    keys: Sequence[str],
-    prepare: Callable[[DataFrame], DataFrame] = lambda newest: newest,
-    progress: int | None = None,
-    replace_undated: bool = False,
-) -> None:
-    """Create `table` from the newest of `records` for each key, or merge in those that are not stale.
-
-    `prepare` gives them the table's columns. `accepted_rows` says what is stale.
-    """
-    keys = key_columns(keys, records)
-    incoming = prepare(latest_per_key(records, keys, RECENCY))
-    accepted = accepted_rows(incoming, table.lookup(records.select(*keys)), keys, UPDATED_AT, replace_undated)
-    written = table.merge(accepted, keys, progress, changed_at=UPDATED_AT)
-    log.info("%s: wrote %d rows, holds %d", table.path, written, table.count())
 
 
 def refresh_silver(
@@ -46,31 +18,26 @@ def refresh_silver(
 
     Records of drops that are merged already cannot beat what is stored, so they are not read again.
 
-    Most entities are cleaned and stamped with the time of the run. An incremental one keeps its declared
-    columns, and after its first run takes only what changed later than `lookback` before the table's
-    high-water mark, even for unknown ids; `audits.missed_by_watermark` shows what that costs.
+    Most entities are cleaned and stamped with the time of the run. An incremental one keeps its columns, and
+    after its first run takes only what changed later than `lookback` before the table's high-water mark, even
+    for unknown ids; `audits.missed_by_watermark` shows what that costs.
     """
     if silver.has_reached(through_drop):
         return
     arrived = bronze.where(f"{DROP_NO} <= {through_drop}")
     if silver.progress is not None:
         arrived = arrived.where(f"{DROP_NO} > {silver.progress}")
-    if entity.incremental and silver.exists:
+    if entity.incremental and silver.count():
         arrived = above_high_water_mark(arrived, UPDATED_AT, silver.high_water_mark, lookback)
 
     def prepare(newest: DataFrame) -> DataFrame:
         if entity.incremental:
-            return newest.selectExpr(*entity.columns)
+            return newest.selectExpr(*dict.fromkeys([*entity.columns, *newest.columns])).drop(DROP_NO)
         return entity.clean(newest).selectExpr(f"* EXCEPT ({DROP_NO})", "localtimestamp() AS process_timestamp")
 
-    upsert_newest(silver, arrived, [entity.key], prepare, through_drop, replace_undated=entity.incremental)
+    upsert(silver, arrived, [entity.key], UPDATED_AT, [DROP_NO], prepare, through_drop, entity.incremental)
 
 
-def snapshot(history: Table, silver: Table, key: str) -> None:
-    """Open and close versions in `history` for the silver rows written since the last snapshot."""
-    if silver.progress is not None and history.has_reached(silver.progress):
-        return
-    changed = silver.read(after=history.progress)
-    changes = snapshot_changes(changed, history.lookup(changed.select(key), with_replaced=True), [key], UPDATED_AT)
-    written = history.merge(changes, [key, "valid_from"], silver.progress)
-    log.info("%s: wrote %d versions, holds %d", history.path, written, history.count())
+def refresh_gold(gold: Table, entity: Entity, silver: Table) -> None:
+    """Snapshot the entity's silver table into its history."""
+    snapshot(gold, silver, [entity.key], UPDATED_AT)

@@ -5,19 +5,32 @@ and returns what is stored there after the last drop. Each run's filter on `drop
 skips the other drops of a table that was written as they arrived.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.operators.stored import upsert
 from tierflow.plans.ride import star
-from tierflow.plans.ride.audits import per_drop
-from tierflow.plans.ride.entities import CUSTOMERS, DRIVERS, ENTITIES, LOCATIONS, PAYMENTS, TRIPS, VEHICLES, Entity
-from tierflow.plans.ride.layers import refresh_silver, snapshot, upsert_newest
+from tierflow.plans.ride.deletions import REQUEST_SCHEMA, DeletableCustomers
+from tierflow.plans.ride.entities import (
+    CUSTOMERS,
+    DRIVERS,
+    ENTITIES,
+    LOCATIONS,
+    PAYMENTS,
+    TRIPS,
+    UPDATED_AT,
+    VEHICLES,
+    Entity,
+)
+from tierflow.plans.ride.layers import refresh_gold, refresh_silver
 from tierflow.session import in_parallel
-from tierflow.sources.warehouse import Warehouse
-from tierflow.streaming.ingest import DROP_NO
+from tierflow.sources.archive import read_archived
+from tierflow.sources.streamed import DROP_NO
+from tierflow.sources.warehouse import Warehouse, read_stored
 
 TRIP_LOOKBACK = timedelta(days=3)
 
@@ -88,16 +101,23 @@ def fact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current gold trips with the `scd_id` of the customer, driver and vehicle version at their start."""
-    entities = [TRIPS, *star.DIMENSIONS]
-    trips, *dimensions = in_parallel(spark, lambda entity: _replay(spark, data_dir, entity, "gold"), entities)
+    """The current gold trips with the `scd_id` of the customer, driver and vehicle version at their start.
+
+    Given a warehouse or its gold folder in place of an archive, it reads the stored tables.
+    """
+    histories = _histories(spark, data_dir, [TRIPS, *star.DIMENSIONS])
+    if missing := [name for name, rows in histories.items() if rows is None]:
+        raise FileNotFoundError(f"{data_dir} lacks the gold tables {missing}")
+    trips, *dimensions = histories.values()
     return star.keyed_trips(trips, dimensions)
 
 
 def history_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the versions of every id in the six gold tables follow each other without gaps or overlaps."""
-    histories = in_parallel(spark, lambda entity: _replay(spark, data_dir, entity, "gold"), ENTITIES)
-    return star.chain_report({entity.history_table: history for entity, history in zip(ENTITIES, histories)})
+    """Whether the versions of every id in the six gold tables follow each other without gaps or overlaps.
+
+    Given a warehouse or its gold folder in place of an archive, it tests the stored tables.
+    """
+    return star.chain_report(spark, _histories(spark, data_dir, ENTITIES))
 
 
 def payments_by_trip_and_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,13 +125,33 @@ def payments_by_trip_and_method(spark: SparkSession, data_dir: str) -> DataFrame
     table = Warehouse.in_scratch(spark, "ride").table("silver", "payments_by_trip_and_method")
     bronze = PAYMENTS.archived(spark, data_dir)
     for drop_no in _drops(bronze):
-        upsert_newest(table, bronze.where(f"{DROP_NO} = {drop_no}"), ["trip_id", "payment_method"])
+        upsert(table, bronze.where(f"{DROP_NO} = {drop_no}"), ["trip_id", "payment_method"], UPDATED_AT)
     return table.read()
 
 
+def customers_with_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history of customers if requests to delete an account close its version and keep late records out."""
+    records = CUSTOMERS.archived(spark, data_dir)
+    requests = read_archived(spark, data_dir, "ride_erasure_requests", REQUEST_SCHEMA)
+    customers = DeletableCustomers(Warehouse.in_scratch(spark, "ride"))
+    for drop_no in _drops(records.select(DROP_NO).union(requests.select(DROP_NO))):
+        customers.apply(records.where(f"{DROP_NO} = {drop_no}"), requests.where(f"{DROP_NO} = {drop_no}"), drop_no)
+    return customers.history().select("customer_id", "email", "city", "valid_from", "valid_to", "closed_by")
+
+
 def _drops(bronze: DataFrame) -> list[int]:
     """The drops of an archived table. An empty one counts as one empty drop, so its tables get created."""
-    return list(per_drop(bronze)) or [1]
+    return sorted(bronze.selectExpr(f"collect_set({DROP_NO})").first()[0]) or [1]
+
+
+def _histories(spark: SparkSession, data_dir: str, entities: Sequence[Entity]) -> dict[str, DataFrame | None]:
+    """The gold tables by name: those stored in the folder if it has any, and otherwise replayed from it."""
+    names = [entity.history_table for entity in entities]
+    for folder in (data_dir, f"{data_dir}/gold"):
+        stored = {name: read_stored(spark, f"{folder}/{name}") for name in names}
+        if any(rows is not None for rows in stored.values()):
+            return stored
+    return dict(zip(names, in_parallel(spark, lambda entity: _replay(spark, data_dir, entity, "gold"), entities)))
 
 
 def _replay(
@@ -124,9 +164,9 @@ def _replay(
         steps = [partial(refresh_silver, silver, entity, bronze, drop_no, lookback)]
         if layer == "gold" and silver.exists:
             # An opened table keeps its state, so the previous drop's snapshot can run while this drop is merged.
-            steps.append(partial(snapshot, gold, warehouse.table("silver", entity.name), entity.key))
+            steps.append(partial(refresh_gold, gold, entity, warehouse.table("silver", entity.name)))
         in_parallel(spark, call, steps)
     if layer == "silver":
         return silver.read()
-    snapshot(gold, silver, entity.key)
+    refresh_gold(gold, entity, silver)
     return gold.read()

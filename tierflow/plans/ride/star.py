@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tierflow.frames import stack_rows
+from tierflow.frames import small_frame, stack_rows
 from tierflow.functions.sql import literal
 from tierflow.functions.times import OPEN_END
 from tierflow.operators.asof import asof_join
@@ -32,22 +32,27 @@ def keyed_trips(trips: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
     return keyed
 
 
-def chain_report(histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table with rows: its versions, the open ones, the faults between them, and whether it `passed`."""
-    versions = stack_rows(
+def chain_report(spark: SparkSession, histories: Mapping[str, DataFrame | None]) -> DataFrame:
+    """Per table, even an empty or missing one: its versions, the open ones, their faults and whether it `passed`."""
+    columns = "table_name string, id string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+    stored = [
         rows.selectExpr(f"{literal(name)} AS table_name", f"string({rows.columns[0]}) AS id", "valid_from", "valid_to")
         for name, rows in histories.items()
-    )
+        if rows is not None
+    ]
+    # A snapshot adds at most one version per id, so no id is large.
+    judged = history_faults(stack_rows([small_frame(spark, [], columns), *stored]), ["table_name", "id"], hot=None)
+    names = small_frame(spark, [(name,) for name in histories], "table_name string")
     return (
-        # A snapshot adds at most one version per id, so no id is large.
-        history_faults(versions, ["table_name", "id"], hot=None)
+        stack_rows([judged.selectExpr("*", "true AS stored"), names])
         .groupBy("table_name")
         .agg(
-            F.expr("count(*) AS versions"),
+            F.expr("count(stored) AS versions"),
             F.expr(f"count_if(valid_to = {OPEN_END}) AS open_versions"),
             F.expr("count_if(fault = 'overlap') AS overlapping"),
             F.expr("count_if(fault = 'gap') AS gaps"),
             F.expr("count_if(fault = 'never_reopened') AS never_reopened"),
+            F.expr("count_if(fault = 'no_end') AS without_end"),
             F.expr("count(fault) = 0 AS passed"),
         )
     )

@@ -6,8 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.operators.dedup import first_arrivals
 from tierflow.operators.documents import may_mention
-from tierflow.plans.food.events import ACTION, ORDER, STAGE_NO, STATUS, order_fields
-from tierflow.streaming.sinks import Sink, add_to_totals, cached_batch
+from tierflow.plans.food.events import ACTION, ORDER, order_fields
+from tierflow.sources.partitioning import time_ranges
+from tierflow.sources.tables import Table
+from tierflow.streaming.sinks import Sink, fold_into
 
 
 def first_orders(orders: DataFrame, sink: Sink) -> StreamingQuery:
@@ -22,14 +24,13 @@ def hourly_sales(orders: DataFrame, sink: Sink) -> StreamingQuery:
     event = ["order_id", "timestamp", "city", "total_amount"]
     events = ORDER.parse(orders, event).where("order_id IS NOT NULL AND timestamp IS NOT NULL")
 
-    @cached_batch
     def write(new_events: DataFrame, batch_no: int) -> None:
         sales = (
             new_events.groupBy(F.window("timestamp", "1 hour"), "city")
             .agg(F.expr("count(*) AS orders"), F.expr("coalesce(sum(total_amount), 0) AS gross_sales"))
             .selectExpr("window.start AS window_start", "city", "orders", "gross_sales")
         )
-        add_to_totals(sink.table, sales, ["window_start", "city"], batch_no)
+        _add_to_totals(sink.table, sales, ["window_start", "city"], batch_no)
 
     return sink.start_stateful(first_arrivals(events, event), write)
 
@@ -43,45 +44,19 @@ def complaint_windows(actions: DataFrame, sink: Sink) -> StreamingQuery:
         .drop("action_type")
     )
 
-    @cached_batch
     def write(new_events: DataFrame, batch_no: int) -> None:
         complaints = (
             new_events.groupBy(F.window("timestamp", "24 hours", "6 hours"), "complaint_category")
             .agg(F.expr("count(*) AS complaints"))
             .selectExpr("window.start AS window_start", "window.end AS window_end", "complaint_category", "complaints")
         )
-        add_to_totals(sink.table, complaints, ["window_start", "window_end", "complaint_category"], batch_no)
+        _add_to_totals(sink.table, complaints, ["window_start", "window_end", "complaint_category"], batch_no)
 
     return sink.start_stateful(first_arrivals(events, event), write)
 
 
-def order_tracker(statuses: DataFrame, sink: Sink) -> StreamingQuery:
-    """Keep each order's current status and last known position.
-
-    Every column is a minimum or maximum, so the state is one small row per order, tasks pre-aggregate
-    their reports, and a late report can only fill in what it is the latest for.
-    """
-    recency = "timestamp, stage, message_id"
-    located = "location.latitude IS NOT NULL AND location.longitude IS NOT NULL"
-    states = (
-        STATUS.parse(statuses, ["order_id", "timestamp", "status", "delivery_partner_id", "location"], ["message_id"])
-        .selectExpr("*", f"{STAGE_NO} AS stage")
-        .where("order_id IS NOT NULL AND timestamp IS NOT NULL AND stage IS NOT NULL")
-        .groupBy("order_id")
-        .agg(
-            F.expr(f"max(struct({recency}, status, delivery_partner_id)) AS report"),
-            F.expr(f"max(if({located}, struct({recency}, location), NULL)) AS sighting"),
-            F.expr("min(timestamp) AS first_seen"),
-            F.expr("max(stage) AS furthest_stage"),
-        )
-        .selectExpr(
-            "order_id",
-            "report.status",
-            "report.timestamp AS status_timestamp",
-            "report.delivery_partner_id",
-            "sighting.location.*",
-            "first_seen",
-            "furthest_stage",
-        )
-    )
-    return sink.start_stateful(states, lambda changed, batch_no: sink.table.merge(changed, ["order_id"], batch_no))
+def _add_to_totals(table: Table, increments: DataFrame, keys: list[str], batch_no: int) -> None:
+    """Add the other columns of `increments` to those stored under the same `keys`; null is a key value."""
+    sums = [F.expr(f"sum({name}) AS {name}") for name in increments.columns if name not in keys]
+    by_time = time_ranges(table.spark, "window_start")
+    fold_into(table, by_time, lambda amounts: amounts.groupBy(*keys).agg(*sums))(increments, batch_no)

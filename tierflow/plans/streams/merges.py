@@ -1,4 +1,4 @@
-"""Jobs whose table is their state. A batch reads the stored rows of its keys and writes what changed.
+"""Jobs whose table is their state. A batch rewrites only the partitions that it can change.
 
 Spark's streaming session windows and outer stream joins would need a watermark, and so would drop late events.
 """
@@ -8,56 +8,83 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.frames import stack_rows
+from tierflow.functions.times import OPEN_END
 from tierflow.operators.asof import asof_join
 from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.history import with_valid_to
 from tierflow.operators.intervals import by_session, condense
 from tierflow.operators.skew import gather_unless_hot, hot_keys
-from tierflow.plans.food.events import ORDER, RESTAURANT_UPDATE, STATUS, delivery_reports
+from tierflow.plans.food.events import ORDER, RESTAURANT_UPDATE, STAGE_NO, STATUS, delivery_reports
 from tierflow.plans.food.orders import RESTAURANT_STATE
 from tierflow.plans.ride.entities import RECENCY, classify_payment
-from tierflow.sources.tables import IS_NEW, Table
-from tierflow.streaming.sinks import Sink, cached_batch
+from tierflow.sources.partitioning import id_ranges, time_ranges
+from tierflow.streaming.sinks import Sink, cached_batch, fold_into
 
 SESSION_GAP_MINUTES = 30
 PROMISED_MINUTES = 60
 
+# The columns of an `order_tracker` table that say which reports its status and its position came from.
+TRACKER_BOOKKEEPING = ("status_report", "position_report")
+
 _PARTNER = "delivery_partner_id"
-_NONE_STORED = {IS_NEW: "NOT any(stored)"}
+_PROMISE = f"INTERVAL {PROMISED_MINUTES} MINUTES"
 
 
 def upsert_payments(payments: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each payment's newest bronze record, classified, in whatever order the records arrive."""
-    key = ["payment_id"]
+    by_id = id_ranges(sink.table.spark, "payment_id")
+    newest = fold_into(sink.table, by_id, lambda records: latest_per_key(records, ["payment_id"], RECENCY))
+    return sink.start(classify_payment(payments), newest)
 
-    def write(batch: DataFrame, batch_no: int) -> None:
-        newest = latest_per_key(_with_stored(batch, sink.table, key), key, RECENCY, **_NONE_STORED)
-        sink.table.merge(newest.where("NOT stored").drop("stored"), key, batch_no)
 
-    return sink.start(classify_payment(payments), write)
+def order_tracker(statuses: DataFrame, sink: Sink) -> StreamingQuery:
+    """Keep each order's current status and last known position.
+
+    A report is a state of its own, and states combine by minima and maxima. So tasks pre-aggregate their
+    reports, and a late report can only fill in what it is the latest for.
+    """
+    report = "struct(timestamp, stage, message_id)"
+    located = "location.latitude IS NOT NULL AND location.longitude IS NOT NULL"
+    states = (
+        STATUS.parse(statuses, ["order_id", "timestamp", "status", _PARTNER, "location"], ["message_id"])
+        .selectExpr("*", f"{STAGE_NO} AS stage")
+        .where("order_id IS NOT NULL AND timestamp IS NOT NULL AND stage IS NOT NULL")
+        .selectExpr(
+            "order_id",
+            "status",
+            _PARTNER,
+            "location.*",
+            "timestamp AS first_seen",
+            "stage AS furthest_stage",
+            f"{report} AS status_report",
+            f"if({located}, {report}, NULL) AS position_report",
+        )
+    )
+    by_id = id_ranges(sink.table.spark, "order_id")
+    return sink.start(states, fold_into(sink.table, by_id, _combined_states))
 
 
 def restaurant_history(updates: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep a type-2 history of restaurants in which a late update shortens the version before it.
 
-    Of several updates in one instant the last message counts, so versions keep their `message_id`.
+    Of several updates in one instant the last message counts, so versions keep their `message_id`. They are
+    partitioned by their end, and those that ended before a batch's earliest update are not read.
     """
-    key, version_key = ["restaurant_id"], ["restaurant_id", "valid_from"]
-    state = ["restaurant_name", *RESTAURANT_STATE]
+    key, state = ["restaurant_id"], ["restaurant_name", *RESTAURANT_STATE, "message_id"]
     versions = (
-        RESTAURANT_UPDATE.parse(updates, [*key, "timestamp", *state], keep=["message_id"])
+        RESTAURANT_UPDATE.parse(updates, [*key, "timestamp", *state[:-1]], keep=["message_id"])
         .where("restaurant_id IS NOT NULL AND timestamp IS NOT NULL")
-        .selectExpr(*key, "timestamp AS valid_from", "CAST(NULL AS timestamp_ntz) AS valid_to", *state, "message_id")
+        .selectExpr(*key, "timestamp AS valid_from", *state)
     )
 
     @cached_batch
     def write(batch: DataFrame, batch_no: int) -> None:
-        offered = _with_stored(batch, sink.table, key)
+        ends = batch.selectExpr(f"least(valid_from, {OPEN_END}) AS valid_to")
+        touched = sink.table.partitions_for(ends, time_ranges(sink.table.spark, "valid_to"), and_later=True)
+        offered = stack_rows([batch, touched.read()]).drop("valid_to")
         hot = hot_keys(offered, key)
-        known = latest_per_key(gather_unless_hot(offered, key, hot), version_key, ["message_id"], **_NONE_STORED)
-        chained = with_valid_to(known.withColumnRenamed("valid_to", "stored_to"), key, hot)
-        changed = chained.where("valid_to IS DISTINCT FROM stored_to")
-        sink.table.merge(changed.selectExpr(*batch.columns, IS_NEW), version_key, batch_no)
+        known = latest_per_key(gather_unless_hot(offered, key, hot), [*key, "valid_from"], ["message_id"])
+        touched.replace(with_valid_to(known, key, hot).select(*key, "valid_from", "valid_to", *state), batch_no)
 
     return sink.start(versions, write)
 
@@ -65,19 +92,25 @@ def restaurant_history(updates: DataFrame, sink: Sink) -> StreamingQuery:
 def match_deliveries(orders: DataFrame, statuses: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep for each placed order its first delivery within `PROMISED_MINUTES`, or null while there is none.
 
-    A delivery may be reported before its order arrives, so all of them are kept in a side table.
+    A delivery may be reported before its order arrives, so all of them are kept in a side table. Both tables are
+    partitioned by time, and a batch reads only what lies within the promised time of its events.
     """
-    key, placement = ["order_id"], ["order_id", "order_timestamp"]
-    deliveries = Table(sink.table.spark, f"{sink.table.path}_deliveries")
-    placed = ORDER.parse(orders, ["order_id", "timestamp"]).toDF(*placement).dropna()
+    deliveries = sink.side_table("deliveries")
+    by_order, by_delivery = (time_ranges(sink.table.spark, time) for time in ("order_timestamp", "delivered_at"))
+    placed = ORDER.parse(orders, ["order_id", "timestamp"]).toDF("order_id", "order_timestamp").dropna()
     delivered = delivery_reports(statuses, "timestamp").toDF("order_id", "delivered_at").dropna()
 
     @cached_batch
     def write(batch: DataFrame, batch_no: int) -> None:
         if not deliveries.has_reached(batch_no):
-            deliveries.append(batch.select("order_id", "delivered_at").dropna(), batch_no)
-        placements = _with_stored(batch, sink.table, key).where("order_timestamp IS NOT NULL")
-        sink.table.merge(_changed_matches(placements, deliveries.lookup(batch.select(*key))), placement, batch_no)
+            keep = fold_into(deliveries, by_delivery, lambda reports: reports.distinct())
+            keep(batch.select("order_id", "delivered_at").dropna(), batch_no)
+        times = "explode(array_compact(array(order_timestamp, delivered_at, {})))"
+        order_times = batch.selectExpr(f"{times.format(f'delivered_at - {_PROMISE}')} AS order_timestamp")
+        delivery_times = batch.selectExpr(f"{times.format(f'order_timestamp + {_PROMISE}')} AS delivered_at")
+        touched = sink.table.partitions_for(order_times, by_order)
+        placements = stack_rows([batch.where("order_timestamp IS NOT NULL"), touched.read()])
+        touched.replace(_matches(placements, deliveries.partitions_for(delivery_times, by_delivery).read()), batch_no)
 
     return sink.start(stack_rows([placed, delivered]), write)
 
@@ -85,69 +118,58 @@ def match_deliveries(orders: DataFrame, statuses: DataFrame, sink: Sink) -> Stre
 def partner_sessions(statuses: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep each partner's sessions, which end after more than `SESSION_GAP_MINUTES` without a report.
 
-    A late report can move a session's start or unite two sessions. The row under a start that no longer
-    exists is then set to zero messages, so that readers of the changes see it go; `live_sessions` hides it.
+    A late report can move a session's start or unite two sessions. Sessions are partitioned by their end, and
+    those that ended too long before a batch's earliest report are not read.
     """
     reports = STATUS.parse(statuses, [_PARTNER, "timestamp"]).dropna()
 
     @cached_batch
     def write(batch: DataFrame, batch_no: int) -> None:
-        reach = batch.selectExpr(f"min(timestamp) - INTERVAL {SESSION_GAP_MINUTES} MINUTES").scalar()
-        stored = sink.table.lookup(batch.select(_PARTNER), recent=F.col("last_seen") >= reach)
-        sink.table.merge(_changed_sessions(batch, stored), [_PARTNER, "session_start"], batch_no)
+        reach = batch.selectExpr(f"timestamp - INTERVAL {SESSION_GAP_MINUTES} MINUTES AS last_seen")
+        touched = sink.table.partitions_for(reach, time_ranges(sink.table.spark, "last_seen"), and_later=True)
+        instants = batch.selectExpr(_PARTNER, "timestamp AS starts", "timestamp AS ends", "1L AS messages")
+        spans = condense(instants, _PARTNER, SESSION_GAP_MINUTES)
+        if sink.table.exists:
+            spans = spans.union(touched.read())
+        sessions = by_session(spans, _PARTNER, SESSION_GAP_MINUTES).agg(
+            F.expr("min(starts) AS session_start"), F.expr("max(ends) AS last_seen"), F.expr("sum(messages) AS total")
+        )
+        touched.replace(sessions.selectExpr(_PARTNER, "session_start", "last_seen", "total AS messages"), batch_no)
 
     return sink.start(reports, write)
 
 
-def live_sessions(stored: DataFrame) -> DataFrame:
-    """The rows of a `partner_sessions` table that have not become part of another session."""
-    return stored.where("messages > 0")
-
-
-def _with_stored(batch: DataFrame, table: Table, keys: list[str]) -> DataFrame:
-    """The batch and at least the table's rows with its keys, told apart by the last column, `stored`."""
-    stored = table.lookup(batch.select(*keys))
-    arrived = batch.selectExpr("*", "false AS stored")
-    return arrived if stored is None else stack_rows([arrived, stored.selectExpr("*", "true AS stored")])
+def _combined_states(states: DataFrame) -> DataFrame:
+    return (
+        states.groupBy("order_id")
+        .agg(
+            F.expr(f"max(struct(status_report, status, {_PARTNER})) AS latest"),
+            F.expr("max(if(position_report IS NULL, NULL, struct(position_report, latitude, longitude))) AS sighting"),
+            F.expr("min(first_seen) AS first_seen"),
+            F.expr("max(furthest_stage) AS furthest_stage"),
+        )
+        .selectExpr(
+            "order_id",
+            "latest.status",
+            "latest.status_report.timestamp AS status_timestamp",
+            f"latest.{_PARTNER}",
+            "sighting.latitude",
+            "sighting.longitude",
+            "first_seen",
+            "furthest_stage",
+            "latest.status_report",
+            "sighting.position_report",
+        )
+    )
 
 
-def _changed_matches(placements: DataFrame, reports: DataFrame) -> DataFrame:
-    """The placements that are new, or whose stored delivery is beaten by one of the `reports`."""
-    known = placements.groupBy("order_id", "order_timestamp").agg(
-        F.expr(f"NOT any(stored) AS {IS_NEW}"), F.expr("min(delivered_at) AS stored_at")
-    )
+def _matches(placements: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each distinct placement with the earlier of its stored delivery and the first of `reports` that is in time."""
+    known = placements.groupBy("order_id", "order_timestamp").agg(F.expr("min(delivered_at) AS stored_at"))
     hot = hot_keys(stack_rows([placements, reports]), ["order_id"])
-    in_time = f"nearest.delivered_at <= order_timestamp + INTERVAL {PROMISED_MINUTES} MINUTES"
+    in_time = f"nearest.delivered_at <= order_timestamp + {_PROMISE}"
     return (
         asof_join(known, reports, "order_id", "order_timestamp", "delivered_at", hot, forward=True)
         .selectExpr("*", f"least(stored_at, if({in_time}, nearest.delivered_at, NULL)) AS delivered_at")
-        .where(f"{IS_NEW} OR delivered_at IS DISTINCT FROM stored_at")
-        .selectExpr("order_id", "order_timestamp", "delivered_at", "delivered_at IS NOT NULL AS on_time", IS_NEW)
-    )
-
-
-def _changed_sessions(reports: DataFrame, stored: DataFrame | None) -> DataFrame:
-    """The sessions that `reports` open or extend, and an empty one for each stored start that they take away."""
-    instants = reports.selectExpr(_PARTNER, "timestamp AS starts", "timestamp AS ends", "1L AS messages")
-    spans = condense(instants, _PARTNER, SESSION_GAP_MINUTES).selectExpr("*", "false AS stored")
-    if stored is not None:
-        spans = spans.union(live_sessions(stored).selectExpr("*", "true"))
-    sessions = by_session(spans, _PARTNER, SESSION_GAP_MINUTES).agg(
-        F.expr("min(starts) AS first_seen"),
-        F.expr("max(ends) AS last_seen"),
-        F.expr("sum(messages) AS messages"),
-        F.expr("every(stored) AS unchanged"),
-        # Stored sessions lie more than the gap apart, so this list grows with time, not with reports.
-        F.expr("collect_list(starts) FILTER (WHERE stored) AS stored_starts"),
-    )
-    return (
-        sessions.where("NOT unchanged")
-        .selectExpr("*", "explode(array_union(array(first_seen), stored_starts)) AS session_start")
-        .selectExpr(
-            _PARTNER,
-            "session_start",
-            "last_seen",
-            "if(session_start = first_seen, messages, 0) AS messages",
-            f"NOT array_contains(stored_starts, session_start) AS {IS_NEW}",
-        )
+        .selectExpr("order_id", "order_timestamp", "delivered_at", "delivered_at IS NOT NULL AS on_time")
     )

@@ -34,7 +34,7 @@ def delivery_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partner_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivery partner's spells of activity, separated by over half an hour of silence."""
-    return merges.live_sessions(replay(merges.partner_sessions, _in_order(spark, data_dir, STATUSES)).read())
+    return replay(merges.partner_sessions, _in_order(spark, data_dir, STATUSES)).read()
 
 
 def hourly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def complaint_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current status and last known position of every order."""
-    return replay(aggregates.order_tracker, _in_order(spark, data_dir, STATUSES)).read()
+    return replay(merges.order_tracker, _in_order(spark, data_dir, STATUSES)).read().drop(*merges.TRACKER_BOOKKEEPING)
 
 
 def _in_order(spark: SparkSession, data_dir: str, feed: Feed) -> Instalments:

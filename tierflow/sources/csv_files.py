@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.csv_fields import fitting_types, narrowest_type, typed_value
 from tierflow.functions.sql import column_types, name_list, quoted
+from tierflow.sources.streamed import file_stream
 
 # A quote inside a quoted field is doubled, and text is never trimmed.
 CSV_OPTIONS = {
@@ -18,7 +19,8 @@ CSV_OPTIONS = {
 }
 
 # A file stream forgets names after a week by default, and would then read an overwritten file again.
-_STREAM_OPTIONS = {**CSV_OPTIONS, "maxFileAge": "36500d"}
+_REMEMBER_NAMES = {"maxFileAge": "36500d"}
+_STREAM_OPTIONS = CSV_OPTIONS | _REMEMBER_NAMES
 
 
 class CsvLayout(StrEnum):
@@ -73,7 +75,7 @@ def stream_fields(spark: SparkSession, folder: str, names: Iterable[str], ragged
 
     If `ragged` is given, a column of that name holds each line that has too few or too many fields.
     """
-    reader = spark.readStream.options(**_STREAM_OPTIONS)
+    reader = file_stream(spark).options(**_STREAM_OPTIONS)
     if ragged:
         reader, names = reader.option("columnNameOfCorruptRecord", ragged), [*names, ragged]
     return reader.schema(text_schema(names)).csv(folder)
@@ -82,5 +84,11 @@ def stream_fields(spark: SparkSession, folder: str, names: Iterable[str], ragged
 def stream_csv(spark: SparkSession, folder: str, types: Mapping[str, str], layout: CsvLayout) -> DataFrame:
     """Stream the folder's records as typed columns. Each file name is read once, and no line is an error."""
     if layout == CsvLayout.EXPORT:
-        return spark.readStream.options(**_STREAM_OPTIONS, multiLine="true").schema(column_types(types)).csv(folder)
+        return file_stream(spark).options(**_STREAM_OPTIONS, multiLine="true").schema(column_types(types)).csv(folder)
     return stream_fields(spark, folder, types).selectExpr(*typed_columns(types))
+
+
+def stream_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the `path` of each file that is new to the folder, without opening it."""
+    columns = "path string, modificationTime timestamp, length long, content binary"
+    return spark.readStream.options(**_REMEMBER_NAMES).schema(columns).load(folder, "binaryFile").select("path")

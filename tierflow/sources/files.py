@@ -47,21 +47,32 @@ class FileSystem:
             raise FileExistsError(path)
 
 
-class TemporaryFolder(FileSystem):
-    """A new folder with a random name inside `parent`. It is removed when the application ends."""
+class NewFolder(FileSystem):
+    """A folder with a new random name inside `parent`. Such folders are all that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         super().__init__(spark, parent)
         self._own = f"{parent}/{label}-{uuid.uuid4().hex}"
-        self.make_folder(self._own)
-        self._fs.deleteOnExit(self._path(self._own))
 
     @property
     def path(self) -> str:
         return self._own
 
+    @property
+    def name(self) -> str:
+        return posixpath.basename(self._own)
+
     def remove(self) -> None:
         """Remove the folder now."""
         folder = self._path(self._own)
         self._fs.delete(folder, True)
         self._fs.cancelDeleteOnExit(folder)
+
+
+class TemporaryFolder(NewFolder):
+    """A new folder that is removed when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, parent, label)
+        self.make_folder(self.path)
+        self._fs.deleteOnExit(self._path(self.path))

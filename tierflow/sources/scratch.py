@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.frames import measure_during
+from tierflow.frames import broadcast_if_small, measure_during, row_bytes
 from tierflow.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -41,6 +41,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return saved
 
 
+def as_lookup(rows: DataFrame, label: str) -> DataFrame:
+    """Write down the smaller side of a join, and have it broadcast if it turns out small.
+
+    A larger one then reaches the join straight from a shuffle, which lets adaptive execution split hot keys.
+    """
+    saved, measured = Stage(label).save(rows, bytes=f"sum({row_bytes(rows.columns)})")
+    return broadcast_if_small(saved, measured["bytes"])
+
+
 class Stage:
     """Holds the latest result of a computation; an iteration saves into it again and again."""
 

@@ -1,79 +1,83 @@
-"""Parquet tables that can be replaced, appended to and merged into without ever being half written.
+"""Partitioned Parquet behind a pointer, so that a table can be changed without ever being half written.
 
-Spark cannot merge into plain Parquet, nor overwrite a table that it is reading. So every write goes to a new
-folder, a *load*, and takes effect only when a version file names it. A run that stops earlier changes nothing::
+Spark cannot overwrite what it is reading. So every write goes to a new folder and takes effect only when the
+pointer names it. Reading is one plain scan of the named folders::
 
-    <table>/load_no=1/*.parquet
-    <table>/load_no=2/*.parquet
-    <table>/versions/0000000002.json
+    <table>/write-1-5e2a/_part=0/*.parquet
+    <table>/write-2-c07f/_part=1/*.parquet
+    <table>/versions/0000000/0000000002.json
 
-A merge writes only the changed rows, and an anti-join hides the rows that they replace. A table has one
-writer at a time. No file is ever changed or removed: `expired_paths` lists what is no longer needed.
+A table has one writer at a time.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
-from itertools import groupby
-from typing import Any
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tierflow.frames import broadcast_if_small, measure_during, row_bytes, small_frame, stack_rows
-from tierflow.functions.sql import name_list, quoted
-from tierflow.operators.lookup import matching_rows
-from tierflow.sources.files import FileSystem
-from tierflow.sources.versions import Load, Version, newest_version, publish_version, version_files
+from tierflow.frames import measure_during, small_frame
+from tierflow.functions.sql import no_rows, quoted
+from tierflow.sources.files import FileSystem, NewFolder
+from tierflow.sources.versions import Pointer
 
-LOAD_NO = "load_no"
-
-# Marks a merged row that adds a key to the table, as opposed to one that replaces a stored row.
+# Optional columns of rewritten rows, which are not stored. The first marks the rows that the table gains, and keeps
+# its row count known. The second marks those that will never change again; they are set aside and not reread.
 IS_NEW = "_is_new"
+IS_FINAL = "_is_final"
 
-_BOOKKEEPING = {IS_NEW: BooleanType(), LOAD_NO: LongType()}
+_PART = "_part"
 
-# With more loads than this, a write also combines the newest ones.
-MAX_LOADS = 12
 
-# Up to this size, shuffling a table is cheaper than first picking out the rows of a batch.
-SMALL_TABLE_ROWS = 500_000
+@dataclass(frozen=True)
+class _State:
+    schema: dict | None = None
+    folders: Sequence[str] = ()
+    partition_by: str | None = None
+    row_count: int | None = 0
+    progress: int | None = None
+    high_water_mark: str | None = None
 
 
 class Table:
-    """The table in the folder `path`, as it was when this object was made or last wrote to it."""
+    """The table in the folder `path`, as it was when this object was made or last wrote to it.
+
+    Replaced files stay for earlier readers, and `expired_paths` lists them. A `tidy` object removes those that it
+    wrote itself as soon as it has replaced them, which suits a stream that runs for long.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
+    def __init__(
+        self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None, tidy: bool = False
+    ):
+        self.spark, self.path, self.tidy = spark, path.rstrip("/"), tidy
         self._write_options = write_options or {}
-        self._files = FileSystem(spark, self.path)
-        self.version = newest_version(self._files, self.path)
+        self._pointer = Pointer(spark, f"{self.path}/versions")
+        self._state = _State(**self._pointer.value)
+        self._own: dict[str, NewFolder] = {}
 
     @property
     def exists(self) -> bool:
-        return bool(self.version.loads)
+        return self._state.schema is not None
+
+    @property
+    def version(self) -> int:
+        return self._pointer.number
 
     @property
     def progress(self) -> int | None:
         """The last drop or batch that the writer has consumed. It is published together with the rows."""
-        return self.version.progress
+        return self._state.progress
 
     @property
     def high_water_mark(self) -> str | None:
-        """The greatest stored time in the column that `merge` was given as `changed_at`, as ISO text."""
-        return self.version.high_water_mark
+        """The greatest stored time in the column that rewrites were given as `changed_at`, as ISO text."""
+        return self._state.high_water_mark
 
     @property
     def schema(self) -> StructType:
         if not self.exists:
             raise FileNotFoundError(f"no table at {self.path}")
-        return StructType.fromJson(self.version.schema)
-
-    @property
-    def oldest_schema(self) -> StructType:
-        """The types in which the oldest rows are stored; see `retype`."""
-        return StructType.fromJson(self.version.loads[0].schema) if self.exists else self.schema
+        return StructType.fromJson(self._state.schema)
 
     def has_reached(self, progress: int) -> bool:
         """Whether the table already holds the effect of that drop or batch."""
@@ -81,205 +85,146 @@ class Table:
 
     def count(self) -> int:
         """The number of rows. It needs no scan if every write knew how many rows it added."""
-        return self.read().count() if self.version.row_count is None else self.version.row_count
-
-    def read(self, after: int | None = None) -> DataFrame:
-        """The current rows. `after` skips the loads that hold nothing newer than that progress."""
-        loads = [load for load in self.version.loads if None in (after, load.progress) or load.progress > after]
-        return self._current_rows(loads).drop(*_BOOKKEEPING)
+        return self.read().count() if self._state.row_count is None else self._state.row_count
 
-    def lookup(self, wanted: DataFrame, recent: Column | None = None, with_replaced: bool = False) -> DataFrame | None:
-        """At least the rows that equal a row of `wanted` in its columns, which are keys; None without a table.
+    def folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The folders of the whole table, or of the named partitions."""
+        wanted = [name for name in self._state.folders if partitions is None or _partition_of(name) in partitions]
+        return [f"{self.path}/{name}" for name in wanted]
 
-        A small table is returned whole. In a large one, rows that are not `recent` are skipped, so a recent
-        row must only ever be replaced by another. `with_replaced` is for callers that can tell the current
-        rows themselves.
-        """
-        if not self.exists:
-            return None
-        loads = self.version.loads
-        rows = self._scan(loads)
-        if sum(load.rows for load in loads) > SMALL_TABLE_ROWS:
-            rows = matching_rows(rows if recent is None else rows.where(recent), wanted)
-        if _replacing(loads) and not with_replaced:
-            last_load = f"max({LOAD_NO}) OVER (PARTITION BY {name_list(self.version.keys)})"
-            rows = rows.selectExpr("*", f"{LOAD_NO} = {last_load} AS _current").where("_current")
-        return rows.drop(*_BOOKKEEPING, "_current")
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        schema, folders = self.schema, self.folders(partitions)
+        return self.spark.read.schema(schema).parquet(*folders) if folders else small_frame(self.spark, [], schema)
 
     def as_sql(self) -> str:
-        """A query over the table's folders that returns what `read` does, for defining a view."""
-
-        def stacked(loads: Sequence[Load], condition: str = "true") -> str:
-            return " UNION ALL ".join(
-                f"SELECT {', '.join(self._typed_columns())}, {load.number} AS {LOAD_NO}"
-                f" FROM parquet.{quoted(self._folder(load.number))} WHERE {condition}"
-                for load in loads
-            )
-
-        loads = self.version.loads
-        query = f"SELECT {name_list(self.schema.names)} FROM ({stacked(loads)}) stored"
-        if replacing := _replacing(loads):
-            query += f" LEFT ANTI JOIN ({stacked(replacing, f'NOT {IS_NEW}')}) later ON {self._is_replaced()}"
-        return query
+        """A query that returns what `read` does, for defining a view."""
+        pattern = f"{self.path}/{{{','.join(self._state.folders)}}}"
+        return f"SELECT * FROM parquet.{quoted(pattern)}" if self._state.folders else no_rows(self.schema)
 
     def replace(self, rows: DataFrame) -> int:
         """Replace the whole table and return its row count."""
-        load, _ = self._write(rows, None)
-        self._publish(Version(loads=[load], schema=load.schema, row_count=load.rows))
-        return load.rows
+        return self._add_to(_State(), rows, None)
 
     def append(self, rows: DataFrame, progress: int | None = None) -> int:
-        """Add rows, creating the table if need be, and return their number."""
-        self._check_fit(rows, keys=())
-        load, _ = self._write(rows, progress)
-        self._add(load, load.rows)
-        return load.rows
-
-    def merge(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        progress: int | None = None,
-        nulls_match: bool = False,
-        changed_at: str | None = None,
-    ) -> int:
-        """Insert `rows`, one per key, in place of the stored rows with their keys; return their number.
-
-        As in SQL, a key that holds a null replaces nothing, unless `nulls_match` is set. If `rows` has the
-        column `IS_NEW`, it keeps the row count up to date and spares readers a join for the new rows.
-        """
-        self._check_fit(rows, keys)
-        flagged = IS_NEW in rows.columns
-        load, measured = self._write(
-            rows if flagged else rows.selectExpr("*", f"false AS {IS_NEW}"),
-            progress,
-            keys,
-            inserted=f"count_if({IS_NEW})" if flagged else "bigint(NULL)",
+        """Add rows to a table without partitions, creating it if need be, and return their number."""
+        self._check_fit(rows, None)
+        return self._add_to(self._state, rows, progress)
+
+    def partitions_for(self, rows: DataFrame, partition_by: str, and_later: bool = False) -> "Partitions":
+        """The partitions that `rows` fall into by an integer SQL expression or, if asked, all from their lowest on."""
+        numbers = rows.selectExpr(f"collect_set({partition_by})").first()[0]
+        if and_later and numbers:
+            lowest = min(numbers)
+            numbers = [name for name in map(_partition_of, self._state.folders) if int(name) >= lowest]
+        return Partitions(self, frozenset(map(str, numbers)), partition_by)
+
+    def changed_since(self, version: int) -> "Partitions":
+        """The partitions that were written after that version and hold rows."""
+        later = [name for name in self._state.folders if _version_of(name) > version]
+        return Partitions(self, frozenset(map(_partition_of, later)), self._state.partition_by or "0")
+
+    def rewrite(self, old: "Partitions", rows: DataFrame, progress: int | None, changed_at: str | None) -> None:
+        """Put `rows` in the place of the `old` partitions, creating the table if need be."""
+        self._check_fit(rows, old.partition_by)
+        before, folder = self._state, self._new_folder()
+        is_final = IS_FINAL if IS_FINAL in rows.columns else "false"
+        placed = rows.selectExpr("*", f"if({is_final}, 'final', string({old.partition_by})) AS {_PART}")
+
+        def save(observed: DataFrame) -> None:
+            observed.drop(IS_NEW, IS_FINAL).write.options(**self._write_options).partitionBy(_PART).parquet(folder.path)
+
+        measured = measure_during(
+            save,
+            placed.hint("rebalance", _PART),
+            added=f"count_if({IS_NEW})" if IS_NEW in rows.columns else "bigint(NULL)",
             latest=f"string(max({quoted(changed_at)}))" if changed_at else "string(NULL)",
         )
-        mark = max(filter(None, [self.high_water_mark, measured["latest"]]), default=None)
-        self._add(load, measured["inserted"], keys=list(keys), nulls_match=nulls_match, high_water_mark=mark)
-        return load.rows
-
-    def retype(self, schema: StructType) -> None:
-        """Give columns the types they have in `schema`. Stored loads are cast on reading, not rewritten."""
-        if self.exists:
-            retyped = StructType([schema[field.name] if field.name in schema.names else field for field in self.schema])
-            if retyped.simpleString() != self.schema.simpleString():
-                self._publish(replace(self.version, schema=retyped.jsonValue()))
+        written = [f"{folder.name}/{path.rpartition('/')[2]}" for path in folder.glob(f"{folder.path}/{_PART}=*")]
+        kept = [name for name in before.folders if _partition_of(name) not in old.names]
+        row_count = None if None in (before.row_count, measured["added"]) else before.row_count + measured["added"]
+        mark = max(filter(None, [before.high_water_mark, measured["latest"]]), default=None)
+        self._publish(_State(_schema_of(rows), kept + written, old.partition_by, row_count, progress, mark))
 
     def drop(self) -> None:
         """Make the table cease to exist, if it does."""
         if self.exists:
-            self._publish(Version())
-
-    def folders(self) -> list[str]:
-        """The folders of the current loads."""
-        return [self._folder(load.number) for load in self.version.loads]
+            self._publish(_State())
 
     def expired_paths(self) -> list[str]:
-        """The earlier version files and the folders of replaced or failed loads, which only older readers need.
+        """The folders of replaced or failed writes and the earlier version files, which only older readers need.
 
         A folder that a running write may be filling is never listed.
         """
-        current = {load.number for load in self.version.loads}
-        written = {int(path.rpartition("=")[2]): path for path in self._files.glob(f"{self.path}/{LOAD_NO}=*")}
-        unused = [written[number] for number in sorted(written.keys() - current) if number < self._next_number()]
-        return unused + self._files.glob(version_files(self.path))[:-1]
-
-    def _next_number(self) -> int:
-        return max([self.version.number, *(load.number for load in self.version.loads)]) + 1
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{LOAD_NO}={number}"
-
-    def _is_replaced(self) -> str:
-        equals = "<=>" if self.version.nulls_match else "="
-        same_key = [f"stored.{key} {equals} later.{key}" for key in map(quoted, self.version.keys)]
-        return " AND ".join([*same_key, f"stored.{LOAD_NO} < later.{LOAD_NO}"])
-
-    def _typed_columns(self) -> list[str]:
-        return [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in self.schema]
-
-    def _scan(self, loads: Sequence[Load]) -> DataFrame:
-        """All rows of `loads` in the table's current types, followed by the bookkeeping columns."""
-        parts = []
-        for written_as, alike in groupby(loads, key=lambda load: load.schema):
-            schema = StructType.fromJson(written_as)
-            needs_cast = schema.simpleString() != self.schema.simpleString()
-            reader = self.spark.read.schema(_with_bookkeeping(schema)).option("basePath", self.path)
-            part = reader.parquet(*[self._folder(load.number) for load in alike])
-            parts.append(part.selectExpr(*self._typed_columns(), *_BOOKKEEPING) if needs_cast else part)
-        return stack_rows(parts) if parts else small_frame(self.spark, [], _with_bookkeeping(self.schema))
-
-    def _current_rows(self, loads: Sequence[Load]) -> DataFrame:
-        rows = self._scan(loads)
-        if replacing := _replacing(loads):
-            later = self._scan(replacing).where(f"NOT {IS_NEW}").alias("later")
-            later = broadcast_if_small(later, sum(load.replacing_bytes for load in replacing))
-            rows = rows.alias("stored").join(later, F.expr(self._is_replaced()), "left_anti")
-        return rows
-
-    def _check_fit(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        if self.version.keys and list(keys) != list(self.version.keys):
-            raise ValueError(f"{self.path} is keyed by {list(self.version.keys)}, not by {list(keys)}")
-        offered = _stored_schema(rows).simpleString()
+        files, current, expired = FileSystem(self.spark, self.path), set(self._state.folders), []
+        in_use = {name.partition("/")[0] for name in current}
+        for path in files.glob(f"{self.path}/write-*"):
+            write = path.rpartition("/")[2]
+            if write in in_use:
+                parts = files.glob(f"{path}/{_PART}=*")
+                expired += [part for part in parts if f"{write}/{part.rpartition('/')[2]}" not in current]
+            elif _version_of(write) <= self.version:
+                expired.append(path)
+        return expired + self._pointer.earlier_files()
+
+    def _new_folder(self) -> NewFolder:
+        folder = NewFolder(self.spark, self.path, f"write-{self.version + 1}")
+        if self.tidy:
+            self._own[folder.name] = folder
+        return folder
+
+    def _add_to(self, before: _State, rows: DataFrame, progress: int | None) -> int:
+        folder = self._new_folder()
+
+        def save(observed: DataFrame) -> None:
+            observed.write.options(**self._write_options).parquet(folder.path)
+
+        added = measure_during(save, rows, added="count(*)")["added"]
+        folders = [*before.folders, folder.name] if added or not before.folders else before.folders
+        self._publish(_State(_schema_of(rows), folders, row_count=before.row_count + added, progress=progress))
+        return added
+
+    def _check_fit(self, rows: DataFrame, partition_by: str | None) -> None:
+        if self.exists and partition_by != self._state.partition_by:
+            raise ValueError(f"{self.path} is partitioned by {self._state.partition_by}, not by {partition_by}")
+        offered = StructType.fromJson(_schema_of(rows)).simpleString()
         if self.exists and offered != self.schema.simpleString():
             raise ValueError(f"{self.path} holds {self.schema.simpleString()}, not {offered}")
 
-    def _write(
-        self, rows: DataFrame, progress: int | None, keys: Sequence[str] = (), **measures: str
-    ) -> tuple[Load, dict[str, Any]]:
-        """Write a load under the next free number, passing over the folders that failed runs left behind."""
-        number = self._next_number()
-        while self._files.exists(self._folder(number)):
-            number += 1
+    def _publish(self, state: _State) -> None:
+        self._pointer.publish(asdict(state))
+        self._state = state
+        for name in self._own.keys() - {folder.partition("/")[0] for folder in state.folders}:
+            self._own.pop(name).remove()
 
-        def save(observed: DataFrame) -> None:
-            observed.write.options(**self._write_options).parquet(self._folder(number))
-
-        measures.update(written="count(*)", replacing=f"sum(if({IS_NEW}, 0, {row_bytes(keys)}))" if keys else "0")
-        measured = measure_during(save, rows, **measures)
-        schema = _stored_schema(rows).jsonValue()
-        return Load(number, measured["written"], measured["replacing"] or 0, schema, progress), measured
-
-    def _add(self, load: Load, added_rows: int | None, **changes: Any) -> None:
-        before = self.version
-        loads = [*before.loads, load] if load.rows or not self.exists else before.loads
-        row_count = None if None in (before.row_count, added_rows) else before.row_count + added_rows
-        changes.update(loads=loads, schema=load.schema, row_count=row_count, progress=load.progress)
-        self._publish(replace(before, **changes))
-        if len(loads) > MAX_LOADS:
-            self._combine_loads()
-
-    def _combine_loads(self) -> None:
-        """Rewrite the newest loads as one.
-
-        A load is left alone until later ones outgrow it, and for good if it is large and nothing can replace its rows.
-        """
-        loads = self.version.loads
-        for first, load in enumerate(loads[:-1]):
-            outgrown = load.rows <= sum(later.rows for later in loads[first + 1 :])
-            if outgrown and (self.version.keys or load.rows <= SMALL_TABLE_ROWS):
-                rows = self._current_rows(loads[first:]).drop(LOAD_NO).hint("rebalance")
-                combined, _ = self._write(rows, self.progress, self.version.keys)
-                self._publish(replace(self.version, loads=[*loads[:first], combined]))
-                return
 
-    def _publish(self, version: Version) -> None:
-        version = replace(version, number=self.version.number + 1)
-        publish_version(self._files, self.path, version)
-        self.version = version
+@dataclass(frozen=True)
+class Partitions:
+    """Some partitions of a table, to be read and then replaced. The others are neither read nor written."""
+
+    table: Table
+    names: frozenset[str]
+    partition_by: str
+
+    def read(self) -> DataFrame | None:
+        """Their rows, or None if the table does not exist yet."""
+        return self.table.read(self.names) if self.table.exists else None
+
+    def replace(self, rows: DataFrame, progress: int | None = None, changed_at: str | None = None) -> None:
+        self.table.rewrite(self, rows, progress, changed_at)
+
+    def of(self, table: Table) -> "Partitions":
+        """The same partitions of a table that is partitioned in the same way."""
+        return replace(self, table=table)
 
 
-def _replacing(loads: Sequence[Load]) -> list[Load]:
-    """Those of `loads` that may hide rows of an earlier one."""
-    return [load for load in loads[1:] if load.replacing_bytes]
+def _partition_of(folder: str) -> str:
+    """A table without partitions counts as having the one partition 0."""
+    return folder.partition("=")[2] or "0"
 
 
-def _with_bookkeeping(schema: StructType) -> StructType:
-    return StructType([*schema, *(StructField(*column) for column in _BOOKKEEPING.items())])
+def _version_of(folder: str) -> int:
+    return int(folder.split("-")[1])
 
 
-def _stored_schema(rows: DataFrame) -> StructType:
-    return StructType([field for field in rows.schema if field.name != IS_NEW]).toNullable()
+def _schema_of(rows: DataFrame) -> dict:
+    return StructType([field for field in rows.schema if field.name not in (IS_NEW, IS_FINAL)]).toNullable().jsonValue()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierflow.frames import small_frame
 from tierflow.functions.sql import local_time
 from tierflow.sources.files import FileSystem
+from tierflow.sources.streamed import file_stream
 
 MESSAGE_SCHEMA = "message_id bigint, published_at timestamp_ntz, value string"
 
@@ -90,7 +91,9 @@ class FolderTopics:
         return self._visible(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path(topic)))
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        return self._visible(spark.readStream.schema(MESSAGE_SCHEMA).parquet(self.path(topic)))
+        if not self.exists(spark, topic):
+            FileSystem(spark, self.root).make_folder(self.path(topic))
+        return self._visible(file_stream(spark).schema(MESSAGE_SCHEMA).parquet(self.path(topic)))
 
     def write(self, messages: DataFrame, topic: str) -> None:
         message_id = f"{self._next_id(messages.sparkSession, topic)} + monotonically_increasing_id() AS message_id"

@@ -1,58 +1,34 @@
-"""The small JSON file that says which Parquet folders make up a table. Writing the next one publishes a change."""
+"""A small JSON document that changes in one step, because each change is a new, numbered file."""
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+import posixpath
 
-from tierflow.sources.files import FileSystem
-
-
-class ConcurrentWriteError(RuntimeError):
-    """Another writer has changed the table since it was opened. Nothing of this write is visible."""
-
-
-@dataclass(frozen=True)
-class Load:
-    """The folder that one write produced. `replacing_bytes` is the size of the keys that hide earlier rows."""
+from pyspark.sql import SparkSession
 
-    number: int
-    rows: int
-    replacing_bytes: int
-    schema: dict
-    progress: int | None
-
-
-@dataclass(frozen=True)
-class Version:
-    """A state of a table. A table without loads does not exist, and a `row_count` of None is unknown."""
-
-    number: int = 0
-    loads: Sequence[Load] = ()
-    schema: dict | None = None
-    keys: Sequence[str] = ()
-    nulls_match: bool = False
-    row_count: int | None = 0
-    progress: int | None = None
-    high_water_mark: str | None = None
+from tierflow.sources.files import FileSystem
 
+# Finding the newest version lists one subfolder, however many versions there are.
+_VERSIONS_PER_FOLDER = 1000
 
-def version_files(table_path: str) -> str:
-    """The pattern of a table's version files. Their names sort from oldest to newest."""
-    return f"{table_path}/versions/*.json"
 
+class Pointer:
+    """The newest `value` that was published in `folder` and its `number`; empty and 0 if there is none."""
 
-def newest_version(files: FileSystem, table_path: str) -> Version:
-    """The table's current state, which is empty if nothing was ever published."""
-    newest = files.last(version_files(table_path))
-    if newest is None:
-        return Version()
-    stored = json.loads(files.read_text(newest))
-    return Version(**{**stored, "loads": [Load(**load) for load in stored["loads"]]})
+    def __init__(self, spark: SparkSession, folder: str):
+        self._files, self._folder = FileSystem(spark, folder), folder
+        self.number, self.value = 0, {}
+        for subfolder in reversed(self._files.glob(f"{folder}/[0-9]*")):
+            if newest := self._files.last(f"{subfolder}/*.json"):
+                self.number = int(posixpath.basename(newest).removesuffix(".json"))
+                self.value = json.loads(self._files.read_text(newest))
+                break
 
+    def publish(self, value: dict) -> None:
+        """Write the next version. It raises `FileExistsError` if someone else already has."""
+        number = self.number + 1
+        path = f"{self._folder}/{number // _VERSIONS_PER_FOLDER:07d}/{number:010d}.json"
+        self._files.create_text(path, json.dumps(value))
+        self.number, self.value = number, value
 
-def publish_version(files: FileSystem, table_path: str, version: Version) -> None:
-    """Make `version` the current state, unless another writer has taken its number."""
-    try:
-        files.create_text(f"{table_path}/versions/{version.number:010d}.json", json.dumps(asdict(version)))
-    except FileExistsError as error:
-        raise ConcurrentWriteError(f"{table_path} was changed by another writer") from error
+    def earlier_files(self) -> list[str]:
+        return self._files.glob(f"{self._folder}/[0-9]*/*.json")[:-1]

@@ -1,13 +1,14 @@
 """Finding tables by layer and name, and making them visible to SQL users through Spark's catalog."""
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.sql import literal, quoted
 from tierflow.sources.scratch import new_folder
+from tierflow.sources.streamed import StreamedTable
 from tierflow.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -20,6 +21,14 @@ def in_layer_order(layers: Collection[str]) -> list[str]:
     return [layer for layer in LAYERS if layer in layers]
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The rows of the table in a folder, whichever job wrote it; None if there is none."""
+    for kind in (Table, StreamedTable):
+        if (table := kind(spark, path)).exists:
+            return table.read()
+    return None
+
+
 @dataclass(frozen=True)
 class Description:
     """What a table and its columns mean. It is stored as comments in the catalog."""
@@ -58,8 +67,15 @@ class Warehouse:
         """The layer's own schema without surrounding white space, or else the default one."""
         return (self.schemas.get(layer) or "").strip() or self.default_schema
 
+    def path_of(self, layer: str, name: str) -> str:
+        return f"{self.root}/{self.schema_of(layer)}/{name}"
+
     def table(self, layer: str, name: str, write_options: Mapping[str, str] | None = None) -> Table:
-        return Table(self.spark, f"{self.root}/{self.schema_of(layer)}/{name}", write_options)
+        return Table(self.spark, self.path_of(layer, name), write_options)
+
+    def read(self, layer: str, name: str) -> DataFrame | None:
+        """The rows of a table, or None if it does not exist."""
+        return read_stored(self.spark, self.path_of(layer, name))
 
     def catalog_name(self, layer: str, name: str) -> str:
         """The name by which SQL refers to a table."""
@@ -81,10 +97,10 @@ class Warehouse:
             self._register_table(self.catalog_name(layer, name), table, description)
         return table
 
-    def register_loads(self, layer: str, name: str) -> None:
-        """Show a table that grows by appends or merges as a view, since it spans several folders."""
-        if self.catalog is not None and (table := self.table(layer, name)).exists:
-            self.create_view(layer, name, table.as_sql())
+    def register_view(self, layer: str, name: str, table: Table | StreamedTable, columns: Sequence[str] = ()) -> None:
+        """Show a table that grows or is partly rewritten as a view, since the catalog cannot follow its files."""
+        if self.catalog is not None and table.exists:
+            self.create_view(layer, name, f"SELECT {', '.join(columns) or '*'} FROM ({table.as_sql()})")
 
     def create_view(self, layer: str, name: str, query: str) -> None:
         """Define a model that stores no rows, or replace its definition."""

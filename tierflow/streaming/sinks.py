@@ -4,18 +4,17 @@ The number of a batch, from 1, is published together with its rows as the table'
 repeats after a crash is recognised by that number and changes nothing, which makes every sink exactly-once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tierflow.frames import stack_rows
 from tierflow.session import temporary_settings
 from tierflow.sources.files import FileSystem
 from tierflow.sources.scratch import scratch_scope
-from tierflow.sources.tables import IS_NEW, Table
+from tierflow.sources.tables import Table
 
 BatchWriter = Callable[[DataFrame, int], object]
 
@@ -57,6 +56,10 @@ class Sink:
         with temporary_settings(spark, settings):
             return self._start(stream, write, "update")
 
+    def side_table(self, name: str) -> Table:
+        """A further table of the same stream, next to the main one."""
+        return Table(self.table.spark, f"{self.table.path}_{name}", tidy=self.table.tidy)
+
     def _start(self, stream: DataFrame, write: BatchWriter, mode: str) -> StreamingQuery:
         self._check_checkpoint()
 
@@ -92,14 +95,12 @@ def cached_batch(write: BatchWriter) -> BatchWriter:
     return write_cached
 
 
-def add_to_totals(table: Table, increments: DataFrame, keys: Sequence[str], batch_no: int) -> None:
-    """Add the other columns of `increments` to those stored under the same `keys`; null is a key value."""
-    amounts = [name for name in increments.columns if name not in keys]
-    is_new = F.expr(f"count(added) = count(*) AS {IS_NEW}")
-    totals = (
-        stack_rows([increments.selectExpr("*", "true AS added"), table.lookup(increments.selectExpr(*keys))])
-        .groupBy(*keys)
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts], F.expr("any(added) AS changed"), is_new)
-        .where("changed")
-    )
-    table.merge(totals.drop("changed"), keys, batch_no, nulls_match=True)
+def fold_into(table: Table, partition_by: str, combine: Callable[[DataFrame], DataFrame]) -> BatchWriter:
+    """A writer that replaces the partitions that a batch falls into by `combine` of their rows and the batch."""
+
+    @cached_batch
+    def write(batch: DataFrame, batch_no: int) -> None:
+        touched = table.partitions_for(batch, partition_by)
+        touched.replace(combine(stack_rows([batch, touched.read()])), batch_no)
+
+    return write

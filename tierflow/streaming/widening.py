@@ -1,58 +1,85 @@
-"""Giving a batch of CSV fields types that lose no value, old or new.
+"""Column types that follow the data without losing a value and without reloading.
 
-A column's type only moves from int to bigint or double, from date to timestamp, or from any type to string.
-So whatever is stored under an earlier type can be cast on reading, and nothing is loaded again.
+All layers store the fields as the text that was delivered. Beside the bronze table lie the narrowest types that
+fit every drop so far, and readers cast to those. A type only moves from int to bigint or double, from date to
+timestamp, or to string, and a column that becomes text reads exactly as it was delivered.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from tierflow.functions.csv_fields import fitted_value, holding, lossless_types, narrowest_type, type_set, typed_value
-from tierflow.functions.sql import name_list, quoted
-from tierflow.sources.csv_files import common_types, typed_columns
+from tierflow.functions.csv_fields import (
+    fitted_value,
+    lossless_types,
+    narrowest_type,
+    split_fields,
+    type_set,
+    typed_value,
+)
+from tierflow.functions.sql import quoted
+from tierflow.sources.csv_files import common_types, stream_fields
+from tierflow.sources.streamed import DropTable
+from tierflow.sources.versions import Pointer
 
-# Holds, as CSV text, a line that could not be used. The row's other fields are then null.
-RESCUED_LINE = "rescued_line"
+# The fields of a line beyond the known columns, such as a column that the source has added.
+SURPLUS_FIELDS = "surplus_fields"
 
+_RAGGED_LINE = "_ragged_line"
 
-def with_widened_types(
-    fields: DataFrame, declared: Mapping[str, str], fixed: Collection[str], stored: StructType | None
-) -> DataFrame:
-    """Convert the text columns `declared` to the narrowest types that hold their values and the `stored` ones.
 
-    The `fixed` and the text columns keep their declared type, as does a column that never had a value. On
-    input, `RESCUED_LINE` holds the lines with too few or too many fields. Their values may have slipped
-    into other columns, so they decide no type. A line that does not fit a fixed column is rescued as well.
+def stream_verbatim(spark: SparkSession, folder: str, types: Mapping[str, str], fixed: Collection[str]) -> DataFrame:
+    """Stream the fields of a CSV folder by position as text, with their `SURPLUS_FIELDS`.
+
+    Only the `fixed` columns get their type at once. Where such a field is no proper value of that type,
+    the column `<name>_text` keeps it.
+    """
+    columns = [f"{fitted_value(quoted(n), types[n] if n in fixed else 'string')} AS {quoted(n)}" for n in types]
+    misfits = [
+        f"if({typed_value(quoted(name), types[name])} IS NULL, {quoted(name)}, NULL) AS {quoted(f'{name}_text')}"
+        for name in fixed
+    ]
+    surplus = f"nullif(filter({split_fields(_RAGGED_LINE)}, (field, position) -> position >= {len(types)}), array())"
+    fields = stream_fields(spark, folder, types, _RAGGED_LINE)
+    return fields.selectExpr(*columns, *misfits, f"{surplus} AS {SURPLUS_FIELDS}")
+
+
+class WidenedTypes:
+    """The types in which the text columns of a bronze table, and of the tables built from it, are read.
+
+    A table that was not ingested with widening types has none, and is read as it is stored.
     """
-    usable = _with_rescued_lines(fields, declared, fixed)
-    types = {name: stored[name].dataType.simpleString() if stored else declared[name] for name in declared}
-    free = [name for name in declared if name not in fixed and types[name] != "string"]
-    if free:
-        for name, candidates in common_types(usable.selectExpr(*map(quoted, free)), lossless_types).items():
-            types[name] = narrowest_type(candidates & _reachable(name, types[name] if stored else None))
-    return usable.selectExpr(*typed_columns(types, fitted_value), RESCUED_LINE)
-
-
-def without_rescued(bronze: DataFrame) -> DataFrame:
-    """The records of a bronze table, leaving out any rows that only hold a rescued line."""
-    return bronze.where(f"{RESCUED_LINE} IS NULL").drop(RESCUED_LINE) if RESCUED_LINE in bronze.columns else bronze
-
-
-def _with_rescued_lines(fields: DataFrame, declared: Mapping[str, str], fixed: Collection[str]) -> DataFrame:
-    misfits = [f"{quoted(name)} IS NOT NULL AND {typed_value(quoted(name), declared[name])} IS NULL" for name in fixed]
-    as_line = f"""to_csv(struct({name_list(declared)}), map(
-        'escape', '"', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false'
-    ))"""
-    rescued = f"coalesce({RESCUED_LINE}, if({' OR '.join(misfits) or 'false'}, {as_line}, NULL))"
-    return fields.selectExpr(*map(quoted, declared), f"{rescued} AS {RESCUED_LINE}").selectExpr(
-        *[f"if({RESCUED_LINE} IS NULL, {name}, NULL) AS {name}" for name in map(quoted, declared)], RESCUED_LINE
-    )
-
-
-def _reachable(name: str, stored_type: str | None) -> int:
-    """The set of types that a column may take next."""
-    reachable = ~type_set() if stored_type is None else holding(stored_type)
-    # A double would cut a stored bigint's digits, and would turn the id 7 into a later text "7.0".
-    return reachable & ~type_set("double") if stored_type == "bigint" or name.endswith("_id") else reachable
+
+    def __init__(self, bronze: DropTable):
+        self._bronze = bronze
+        self._pointer = Pointer(bronze.spark, f"{bronze.path}/_types")
+
+    @property
+    def current(self) -> dict[str, str]:
+        return self._pointer.value.get("current", {})
+
+    @property
+    def first(self) -> dict[str, str]:
+        """The types after the first run."""
+        return self._pointer.value.get("first", {})
+
+    def columns(self, names: Iterable[str]) -> list[str]:
+        """Expressions that give the stored columns `names` their current types."""
+        return [f"{fitted_value(quoted(name), self.current.get(name, 'string'))} AS {quoted(name)}" for name in names]
+
+    def applied_to(self, stored: DataFrame) -> DataFrame:
+        return stored.selectExpr(*self.columns(stored.columns)) if self.current else stored
+
+    def widen(self, declared: Mapping[str, str]) -> None:
+        """Make room for the values of the drops that are new. Text columns, and those without values, stay declared."""
+        seen = self._pointer.value.get("last_drop", 0)
+        free = {name: kind for name, kind in declared.items() if kind != "string"}
+        if not free or seen == self._bronze.last_drop:
+            return
+        fitting = dict(self._pointer.value.get("fitting", {}))
+        for name, types in common_types(self._bronze.read(seen).select(*map(quoted, free)), lossless_types).items():
+            # As doubles, the ids `7` and `7.0` would seem to be one.
+            fitting[name] = types & fitting.get(name, ~type_set("double") if name.endswith("_id") else ~0)
+        current = free | {name: narrowest_type(types) for name, types in fitting.items()}
+        drop_no = self._bronze.last_drop
+        self._pointer.publish(dict(last_drop=drop_no, fitting=fitting, first=self.first or current, current=current))
