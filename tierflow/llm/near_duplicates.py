@@ -35,8 +35,8 @@ from tierflow.sources.scratch import materialize
 SETS_PER_SLICE = 256
 _SHINGLES_PER_SLICE = 1_000_000
 
-# The screen looks at this many times the share of its shingles that a set may have to itself.
-_SCREEN_MARGIN = Fraction(8, 5)
+# The screen looks at the share of its shingles that a set may have to itself, and at this much more.
+_SCREEN_MARGIN = Fraction(12, 100)
 
 # Inverted lists are kept apart by set size, in classes that each span this factor.
 _SIZE_CLASS_RATIO = 1.5
@@ -59,7 +59,7 @@ def jaccard_components(
         raise ValueError("the width must be at least 1 and the threshold above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
     texts = texts_of(docs)
-    screened = materialize(_shingled(texts, width, _SCREEN_MARGIN * (1 - similarity)), "screened")
+    screened = materialize(_shingled(texts, width, 1 - similarity + _SCREEN_MARGIN), "screened")
     members = (
         screened.groupBy("doc_id")
         .agg(F.expr("max(struct(n_shingles, fingerprint)) AS largest"), F.expr("count(*) AS n_rows"))
