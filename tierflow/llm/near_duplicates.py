@@ -29,8 +29,9 @@ from tierflow.llm.corpus import texts_of, with_ids
 from tierflow.llm.occurrence_search import InvertedIndex
 from tierflow.llm.tokens import BY_SPACE, hash_words, in_chunks, mixed, shingles
 from tierflow.operators.graph import connected_components
+from tierflow.operators.skew import hot_keys
 from tierflow.session import parallelism
-from tierflow.sources.scratch import materialize
+from tierflow.sources.scratch import Stage, materialize
 
 SETS_PER_SLICE = 256
 _SHINGLES_PER_SLICE = 1_000_000
@@ -58,14 +59,15 @@ def jaccard_components(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("the width must be at least 1 and the threshold above 0 and at most 1")
     similarity = Fraction(threshold).limit_denominator(10**6)
-    texts = texts_of(docs)
-    screened = materialize(_shingled(texts, width, 1 - similarity + _SCREEN_MARGIN), "screened")
+    texts, per_document = texts_of(docs), Stage("documents")
+    screened, _ = per_document.save(_shingled(texts, width, 1 - similarity + _SCREEN_MARGIN))
     members = (
         screened.groupBy("doc_id")
         .agg(F.expr("max(struct(n_shingles, fingerprint)) AS largest"), F.expr("count(*) AS n_rows"))
         .select("doc_id", "largest.*", "n_rows")
     )
     sets = materialize(_distinct_sets(members, screened, similarity), "sets")
+    members, _ = per_document.save(members)
 
     wanted = sets.where("may_link AND doc_id IS NOT NULL")
     whole = _shingled(with_ids(texts, wanted), width, Fraction(1)).drop("n_shingles")
@@ -146,15 +148,17 @@ def _distinct_sets(members: DataFrame, screened: DataFrame, similarity: Fraction
 def _anchors(indexed: DataFrame, similarity: Fraction) -> DataFrame:
     """The `anchors` of the short lists that each set shares with another.
 
-    Lists are only ever aggregated, and the aggregates are joined from storage, so that hot shingles can be split.
+    A list that is too long for one task is not gathered to be counted. It simply ranks as longer than all others.
     """
     postings = indexed.selectExpr("doc_id", "n_shingles", "explode(shingles) AS shingle")
-    lengths = materialize(postings.groupBy("shingle").count().where("count > 1"), "lengths")
+    hot = hot_keys(postings, ["shingle"]) or "false"
+    length = f"if({hot}, {2**62}, count(*) OVER (PARTITION BY shingle, if({hot}, doc_id, NULL)))"
     least = _least_overlap(similarity)
     smallest, own = (f"floor(log({_SIZE_CLASS_RATIO}D, {size}))" for size in (least, "n_shingles"))
     short = materialize(
-        postings.join(lengths, "shingle")
-        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY count DESC, shingle) AS place")
+        postings.selectExpr("*", f"{length} AS length")
+        .where("length > 1")
+        .selectExpr("*", "row_number() OVER (PARTITION BY doc_id ORDER BY length DESC, shingle) AS place")
         .where(f"place >= {least}")
         .selectExpr("doc_id", "n_shingles", "shingle", f"explode(sequence({smallest}, {own})) AS size_class"),
         "short-lists",
