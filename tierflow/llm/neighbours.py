@@ -131,9 +131,10 @@ def search(
     blocks = measured["rows"] // _QUERIES_PER_BLOCK + 1
     sizes, starts = index.cell_sizes, np.cumsum(index.cell_sizes) - index.cell_sizes
     visits = max(math.ceil(_share_to_visit(index, k, recall) * sizes.sum()), k + 1)
+    per_shard = math.ceil(sizes.sum() / math.ceil(sizes.sum() / shard_entries))
 
     probes = queries.repartition(blocks, "vec_id").mapInArrow(
-        partial(_probe, index.codebooks, sizes, visits, shard_entries),
+        partial(_probe, index.codebooks, sizes, visits, per_shard),
         queries.selectExpr("*", "0L AS shard", "CAST(NULL AS array<int>) AS cells").schema,
     )
     layout = list(zip(range(len(sizes)), starts.tolist(), sizes.tolist()))
@@ -142,7 +143,7 @@ def search(
         "vec_id",
         "vector",
         "cell",
-        f"(start + pmod(xxhash64(vec_id), size)) div {shard_entries} AS shard",
+        f"(start + pmod(xxhash64(vec_id), size)) div {per_shard} AS shard",
         f"explode(sequence(0L, {blocks - 1})) AS block",
     )
     found = (
