@@ -237,12 +237,26 @@ def _rerank(probes: pa.Table, entries: pa.Table, k: int) -> pa.Table:
     """The `k` best of a shard's entries in the cells that each query visits."""
     found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
     if len(probes) and len(entries):
-        entries = entries.sort_by("vec_id")
-        ids, vectors, cells = entries["vec_id"].to_numpy(), _matrix(entries["vector"]), entries["cell"].to_numpy()
-        for query_id, query, visited in zip(probes["vec_id"].to_numpy(), _matrix(probes["vector"]), probes["cells"]):
-            rows = np.flatnonzero(np.isin(cells, visited.values.to_numpy()) & (ids != query_id))
-            # Unlike a matrix product, this adds up every row in the same order, so equal vectors tie exactly.
-            scores = np.einsum("ij,j->i", vectors[rows], query)
-            best = np.argsort(-scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[rows[best]], scores[best]))
+        entries = entries.sort_by("cell")
+        ids = entries["vec_id"].to_numpy()
+        for query_id, scores in zip(probes["vec_id"].to_numpy(), _scores(probes, entries)):
+            rows = np.flatnonzero(~np.isnan(scores) & (ids != query_id))
+            if len(rows) > k:
+                rows = rows[scores[rows] >= np.partition(scores[rows], -k)[-k]]
+            best = rows[np.lexsort((ids[rows], -scores[rows]))[:k]]
+            found.append((np.full(len(best), query_id), ids[best], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+
+def _scores(probes: pa.Table, entries: pa.Table) -> np.ndarray:
+    """Each query's inner products with the entries, which are sorted by cell; NaN where it does not visit."""
+    queries, vectors, cells = _matrix(probes["vector"]), _matrix(entries["vector"]), entries["cell"].to_numpy()
+    visits = probes["cells"].combine_chunks()
+    order = np.argsort(visits.flatten().to_numpy())
+    visited, firsts = np.unique(visits.flatten().to_numpy()[order], return_index=True)
+    scores = np.full((len(queries), len(vectors)), np.nan)
+    for cell, visitors in zip(visited, np.split(visits.value_parent_indices().to_numpy()[order], firsts[1:])):
+        held = slice(*cells.searchsorted([cell, cell + 1]))
+        # Unlike a matrix product, this adds up every pair in the same order, so equal vectors tie exactly.
+        scores[visitors, held] = np.einsum("qd,nd->qn", queries[visitors], vectors[held])
+    return scores
