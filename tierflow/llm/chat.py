@@ -12,7 +12,7 @@ import hashlib
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tierflow.frames import stack_rows
 from tierflow.llm.tokens import in_chunks
+from tierflow.sources.scratch import as_lookup
 
 _CHARS_PER_BATCH = 1 << 20
 _ROWS_PER_BATCH = 2000
 
-_FORMATTED = "conv_id long, section long, piece int, text string, loss_spans array<struct<start: int, end: int>>"
+_FORMATTED = """conv_id long, section long, piece int, is_whole boolean, text string,
+    loss_spans array<struct<start: int, end: int>>"""
 _READ_BACK = """conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
     formatted_chars long"""
 
@@ -124,9 +127,9 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of `conv_id`, `turn`, `role` and `text`, and mark the texts of `trained_role` for the loss.
 
-    Returns `conv_id`, `section`, `piece`, `text` and the `loss_spans` in code points. An ordinary conversation is
-    one row. A very long one is cut between turns, so that no task or row has to hold it: into sections by turn
-    number, and those into pieces by size. Its text is that of its rows in this order, with a null section last.
+    Returns `conv_id`, `text` and the `loss_spans` in code points. An ordinary conversation is one row that
+    `is_whole`. A very long one is cut between turns, so that no task or row has to hold it: by turn number into a
+    `section`, and by size into a `piece` of that. Its text is that of its rows in this order, a null section last.
 
     A null role or text is empty, and a null `conv_id` is a conversation like any other. Rows without a turn number
     come last, ties are ordered by role and text, and repeated rows stay separate turns. No rows give no rows.
@@ -138,7 +141,13 @@ def format_conversations(
         "coalesce(string(role), '') AS role",
         "coalesce(string(text), '') AS text",
     )
-    ordered = rows.repartition("conv_id", "section").sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+    sections = rows.select("conv_id", "section").distinct().groupBy(F.expr("struct(conv_id) AS long_one")).count()
+    ordered = (
+        rows.join(as_lookup(sections.where("count > 1"), "long"), F.expr("struct(conv_id) = long_one"), "left")
+        .selectExpr(*rows.columns, "long_one IS NULL AS only_section")
+        .repartition("conv_id", "section")
+        .sortWithinPartitions(*map(F.asc_nulls_last, rows.columns))
+    )
     pieces = partial(_pieces, template, trained_role, chars_per_piece)
     return ordered.drop("turn").mapInArrow(partial(_over_rows, pieces, _arrow_schema(_FORMATTED)), _FORMATTED)
 
@@ -148,22 +157,27 @@ def read_back(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
 
     Returns per `conv_id` its `n_turns`, the SHA-256 of role, newline, text and newline of each turn, the length
     and SHA-256 of the unescaped text under the loss mask, and `formatted_chars`. A digest cannot be split, so a
-    conversation passes through one task here, though only a piece at a time.
+    conversation that was cut up passes through one task here, a piece at a time. The others are not shuffled.
     """
     order = map(F.asc_nulls_last, ["conv_id", "section", "piece"])
-    ordered = formatted.repartition("conv_id").sortWithinPartitions(*order).select("conv_id", "text", "loss_spans")
-    return ordered.mapInArrow(partial(_over_rows, partial(_digests, template), _arrow_schema(_READ_BACK)), _READ_BACK)
+    cut_up = formatted.where("NOT is_whole").repartition("conv_id").sortWithinPartitions(*order)
+    digest = partial(_over_rows, partial(_digests, template), _arrow_schema(_READ_BACK))
+    return stack_rows(
+        rows.select("conv_id", "text", "loss_spans").mapInArrow(digest, _READ_BACK)
+        for rows in (formatted.where("is_whole"), cut_up)
+    )
 
 
 def _pieces(template: Template, trained_role: str, chars_per_piece: int, rows: Iterable[tuple]) -> Iterator[tuple]:
-    for section, own_rows in groupby(rows, itemgetter(0, 1)):
-        turns = (Turn(role, text) for _, _, role, text in own_rows)
-        for piece, held in enumerate(_in_lots(turns, chars_per_piece)):
+    for (conv_id, section, only_section), own_rows in groupby(rows, itemgetter(0, 1, 4)):
+        lots = _in_lots((Turn(role, text) for _, _, role, text, _ in own_rows), chars_per_piece)
+        for piece, (held, following) in enumerate(pairwise(chain(lots, [None]))):
             text = "".join(map(template.render, held))
             parsed = list(template.parse(text))
             if [turn for turn, _ in parsed] != held:
-                raise GrammarError(f"the turns of conversation {section[0]} run into each other")
-            yield *section, piece, text, [span for turn, span in parsed if turn.role == trained_role]
+                raise GrammarError(f"the turns of conversation {conv_id} run into each other")
+            is_whole = only_section and piece == 0 and following is None
+            yield conv_id, section, piece, is_whole, text, [span for turn, span in parsed if turn.role == trained_role]
 
 
 def _digests(template: Template, rows: Iterable[tuple]) -> Iterator[tuple]:
