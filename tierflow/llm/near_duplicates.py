@@ -33,7 +33,7 @@ from tierflow.operators.skew import hot_keys
 from tierflow.session import parallelism
 from tierflow.sources.scratch import Stage, materialize
 
-SETS_PER_SLICE = 256
+SETS_PER_SLICE = 128
 _SHINGLES_PER_SLICE = 1_000_000
 
 # The screen looks at the share of its shingles that a set may have to itself, and at this much more.
