@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.sql import array_of, literal
-from tierflow.llm.corpus import ROW_KEY, as_lookup, with_sum_before
-from tierflow.sources.scratch import Stage, materialize
+from tierflow.llm.corpus import ROW_KEY, with_sum_before
+from tierflow.sources.scratch import Stage, as_lookup, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _WORD_AND_SPACE = _WORD + r"[\x20\x09-\x0D]*"

@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.functions.sql import array_of, case_when, first_label, is_in, literal, matches
-from tierflow.llm.corpus import ROW_KEY, as_lookup
+from tierflow.llm.corpus import ROW_KEY
 from tierflow.llm.identifiers import IDENTIFIERS, WORD_CHARACTER, characters, draw, scrambled
 from tierflow.llm.person_names import FEMALE_TITLES, MALE_TITLES, OTHER_TITLES, SCRIPTS, Script
-from tierflow.sources.scratch import Stage, materialize
+from tierflow.sources.scratch import Stage, as_lookup, materialize
 
 _NAME = r"(?:[OD]['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
 _ANY_TITLES = rf"(?:(?:{'|'.join([*FEMALE_TITLES, *MALE_TITLES, *OTHER_TITLES])})\.? ){{1,3}}+"

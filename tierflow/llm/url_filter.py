@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 
 from tierflow.functions.sql import case_when, literal
 from tierflow.functions.text import ascii_lower
-from tierflow.llm.corpus import as_lookup
 from tierflow.operators.graph import connected_components
-from tierflow.sources.scratch import materialize
+from tierflow.sources.scratch import as_lookup, materialize
 
 # Comments and scripts are matched only to pass over the tags inside them.
 _HEAD_TAG = r"(?is)<(?:!--.*?(?:-->|\z)|script\b.*?(?:</script|\z)|((?:link|meta)\s[^<>]*+)>)"
