@@ -21,6 +21,10 @@ CASES = [
     ),
     (f"<p>{PROSE}</p>{LINKS}<p>Between links</p>{LINKS}<p>{KEYWORDS}</p><p>© The river and the sea</p>", [PROSE]),
     (f"<div><p>{PROSE}</p><ul><li>one<li>two</ul></div>{LINKS}", [PROSE, "one", "two"]),
+    (f"<div><h1>T</h1><p>{PROSE}<p>{KEYWORDS}</div><div><p>{OTHER}</div>", ["T", PROSE, KEYWORDS]),
+    (f"<div><h1>T</h1><p>{PROSE}</div><div><h1>U</h1><p>{OTHER}</div>", ["T", PROSE, "U", OTHER]),
+    (f"{LINKS}<div><h1>T</h1><p>Brief.</div><div>Imprint</div>", ["T", "Brief."]),
+    (f"<p>{PROSE}</p><div>{KEYWORDS}</div><p>{OTHER}</p>", [PROSE, OTHER]),
     # Furniture goes even if it reads like prose.
     (f"<header>{OTHER}</header><div id=cookieNotice>{OTHER}</div><p>{PROSE}<aside><article>{OTHER}", [PROSE]),
     (

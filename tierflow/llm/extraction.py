@@ -2,13 +2,15 @@
 
 The first pass judges each block by its link density, length and stop-word density. The second gives the blocks
 that this left open the label of their nearest decided neighbours (Pomikálek, "Removing Boilerplate and Duplicate
-Content from Web Corpora", 2011). Markup is evidence in both: what it marks as furniture is out, and inside a
-marked article a block without stop words is left to its neighbours, since it may be a list, code or a quotation.
+Content from Web Corpora", 2011). Markup is evidence in both. What it marks as furniture, or sets apart from the
+article, is out. A paragraph without stop words is left to its neighbours, since it may be a list or a quotation.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from enum import IntEnum
 from functools import partial
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -35,10 +37,12 @@ _MAX_LINK_DENSITY_IN_CONTENT = 0.6
 _SHORT_CHARS, _LONG_CHARS = 70, 200
 _SOME_STOP_WORDS, _MANY_STOP_WORDS = 0.1, 0.2
 
+_PARAGRAPHS = ("p", "pre", "blockquote")
+
 
 class _Label(IntEnum):
     BAD = 0
-    SHORT = 1
+    UNSURE = 1
     NEARLY_GOOD = 2
     GOOD = 3
 
@@ -64,7 +68,7 @@ def _main_text(html: str, stop_words: frozenset[str]) -> str:
     blocks = [block for block in blocks_of(html) if not block.element.is_furniture]
     judged = [(block, _judged_alone(block, stop_words)) for block in blocks]
     content = _marked_content(judged)
-    kept = _judged_in_context(content, _Label.GOOD) if content else _judged_in_context(judged, _Label.BAD)
+    kept = _judged_in_context(content or _around_title(_with_some_good(judged)), _Label.GOOD if content else _Label.BAD)
     return "\n".join(block.text for block in kept)
 
 
@@ -75,12 +79,14 @@ def _judged_alone(block: Block, stop_words: frozenset[str]) -> _Label:
     if "©" in block.text and len(block.text) <= _LONG_CHARS and not in_content:
         return _Label.BAD
     if len(block.text) < _SHORT_CHARS:
-        return _Label.SHORT
+        return _Label.UNSURE
     words = block.text.lower().split()
     density = sum(word.strip(".,;:!?") in stop_words for word in words) / len(words)
     if density >= _MANY_STOP_WORDS and len(block.text) > _LONG_CHARS:
         return _Label.GOOD
-    return _Label.NEARLY_GOOD if density >= _SOME_STOP_WORDS or in_content else _Label.BAD
+    if density >= _SOME_STOP_WORDS:
+        return _Label.NEARLY_GOOD
+    return _Label.UNSURE if in_content or block.element.tag in _PARAGRAPHS else _Label.BAD
 
 
 def _marked_content(judged: list[tuple[Block, _Label]]) -> list[tuple[Block, _Label]]:
@@ -93,14 +99,36 @@ def _marked_content(judged: list[tuple[Block, _Label]]) -> list[tuple[Block, _La
     return []
 
 
+def _with_some_good(judged: list[tuple[Block, _Label]]) -> list[tuple[Block, _Label]]:
+    """On a page without a good block, the nearly good ones take that part, or else the title."""
+    best = max((label for _, label in judged), default=_Label.GOOD)
+
+    def stands_in(block: Block, label: _Label) -> bool:
+        return label == best and (best > _Label.UNSURE or best == _Label.UNSURE and block.element.tag == "h1")
+
+    return [(block, _Label.GOOD if stands_in(block, label) else label) for block, label in judged]
+
+
+def _around_title(judged: list[tuple[Block, _Label]]) -> list[tuple[Block, _Label]]:
+    """The blocks of the smallest element that holds every title and a third of the good text."""
+    good = [block for block, label in judged if label == _Label.GOOD]
+    places, chars = [block.number for block in good], [0, *accumulate(len(block.text) for block in good)]
+    titles = [block for block, _ in judged if block.element.tag == "h1"]
+    element = titles[0].element.parent if titles else None
+    while element and element.parent:
+        low, high = (bisect_left(places, end) for end in (element.blocks.start, element.blocks.stop))
+        if 3 * (chars[high] - chars[low]) >= chars[-1] and titles[-1].number in element.blocks:
+            return [(block, label) for block, label in judged if block.number in element.blocks]
+        element = element.parent
+    return judged
+
+
 def _judged_in_context(judged: list[tuple[Block, _Label]], beyond: _Label) -> Iterator[Block]:
     """The blocks to keep. `beyond` stands in for the missing neighbour of the first and the last ones."""
-    if beyond == _Label.BAD and not any(label == _Label.GOOD for _, label in judged):
-        judged = [(block, _Label.GOOD if label == _Label.NEARLY_GOOD else label) for block, label in judged]
     before, after = _last_decided(judged, beyond), _last_decided(judged[::-1], beyond)[::-1]
     for (block, label), *neighbours in zip(judged, before, after):
         good = [other for other, other_label in neighbours if other_label == _Label.GOOD]
-        if label == _Label.SHORT and len(good) == 1:
+        if label == _Label.UNSURE and len(good) == 1:
             # Between a good and a bad neighbour, the one that is nearer in the tree decides.
             is_kept = beyond == _Label.GOOD or _belongs_with(block, good[0], neighbours)
         else:
@@ -126,4 +154,4 @@ def _belongs_with(block: Block, good: Block, neighbours: list[tuple[Block | None
         return good is neighbours[1][0]
     if element.tag in ("li", "dd", "dt"):
         return element.parent.parent is container and not block.link_chars
-    return element is good.element or element.parent is container and element.tag == good.element.tag
+    return element is good.element or element.parent is container and element.tag in (good.element.tag, *_PARAGRAPHS)

@@ -46,12 +46,14 @@ class Element:
     holds_title: bool = False
     holds_main: bool = False
     chars: int = 0
+    blocks: range = range(0)
 
 
 @dataclass(slots=True)
 class Block:
     """A run of text between two block boundaries, with the innermost block element around it."""
 
+    number: int
     text: str
     link_chars: int
     element: Element
@@ -88,7 +90,8 @@ class _BlockParser(HTMLParser):
             self._pop()
         for element in self._elements:
             # A layout wrapper is often named after its sidebar, and some sites put the whole page in a form.
-            is_wrapper = element.holds_main or element.holds_title and 2 * element.chars > self._page.chars
+            holds_most = 2 * element.chars > self._page.chars
+            is_wrapper = element.holds_main or element.holds_title and holds_most
             element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,6 +104,7 @@ class _BlockParser(HTMLParser):
             self._line_break()
         elif tag not in _VOID:
             self._open = _element(tag, dict(attrs), self._open)
+            self._open.blocks = range(len(self.blocks), len(self.blocks))
             self._elements.append(self._open)
             self._open_tags[tag] += 1
             if tag in _BLOCKS:
@@ -134,6 +138,7 @@ class _BlockParser(HTMLParser):
             if not ended.is_unseen:
                 self._end_block()
             self._open_blocks.pop()
+        ended.blocks = range(ended.blocks.start, len(self.blocks))
         self._open = ended.parent
         self._open_tags[ended.tag] -= 1
         self._open.chars += ended.chars
@@ -146,7 +151,7 @@ class _BlockParser(HTMLParser):
         if self._pieces:
             text = b" ".join("".join(self._pieces).encode().split()).decode()
             if text and not text.isspace():
-                self.blocks.append(Block(text, self._link_chars, self._open_blocks[-1]))
+                self.blocks.append(Block(len(self.blocks), text, self._link_chars, self._open_blocks[-1]))
                 self._open_blocks[-1].chars += len(text)
             self._pieces, self._link_chars, self._after_break = [], 0, False
 
