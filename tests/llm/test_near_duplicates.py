@@ -7,9 +7,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.comparing import assert_rows, assert_same_rows, run_sql
-from tierflow.llm import queries
+from tierflow.llm import near_duplicates, queries
 from tierflow.llm.near_duplicates import jaccard_components
 from tierflow.llm.occurrence_search import InvertedIndex
+from tierflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tierflow.plans.statements import statement
 
 
@@ -50,6 +51,22 @@ def test_groups_and_link_counts_equal_brute_force_across_tiles(corpus, words, wi
     assert_rows(found, brute_force(texts, width, Fraction(threshold)))
 
 
+def test_a_crowd_of_close_copies_with_stragglers_and_hot_shingles(corpus, words, setting):
+    setting(HOT_KEY_ROWS_SETTING, 0)
+    source, template, texts = random.Random(2), words(7), []
+    for _ in range(150):
+        kept = source.sample(template, source.choice([7, 7, 7, 6, 5]))
+        texts += [" ".join(kept + words(source.choice([0, 1, 1, 2, 5])))] * source.choice([1, 1, 3])
+    found = jaccard_components(corpus(list(enumerate(texts))), 1, 0.6, sets_per_slice=10)
+    assert_rows(found, brute_force(texts, 1, Fraction("0.6")))
+
+
+def test_close_copies_are_not_searched_pair_by_pair(spark, words, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_search_tile", lambda *_: 1 / 0)
+    docs = spark.range(3000).selectExpr("id AS doc_id", f"concat('{' '.join(words(60))} no', id) AS text")
+    assert_rows(jaccard_components(docs).select("component_id", "n_links").distinct(), [(0, 2999)])
+
+
 def test_odd_rows_and_a_similarity_right_at_the_threshold(corpus, words):
     ten, long = words(12), words(150_000)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\tWORDS"), (6, "É"), (7, "é")]

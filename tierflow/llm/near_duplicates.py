@@ -8,12 +8,14 @@ A set of n shingles can only link to sets that occur in at least T = threshold *
 3. The other sets are indexed in full. Each puts aside its T - 1 longest lists, which hold any boilerplate, and
    two sets that link must then share one of their short lists. The lowest id on a short list is its *anchor*,
    and a set goes to the block of each of its anchors.
-4. A large block is cut into slices, and each pair of slices is a *tile* of bounded size. A task searches a tile
+4. In a crowded block, the sets that differ little enough from its majority are certain to link to each other,
+   by the triangle inequality. The links within such a *clique* are counted without a search.
+5. A large block is cut into slices, and each pair of slices is a *tile* of bounded size. A task searches a tile
    with DivideSkip and returns a spanning forest and link counts, never the pairs.
-5. Connected components join the forests.
+6. Connected components join the forests.
 
-Memory per task is bounded whatever the groups are. Time is linear in exact copies. Since every link is counted,
-it grows with the square of the number of different texts in one group, evenly spread over tasks.
+Memory per task is bounded whatever the groups are, and time is linear in exact and in close copies. The texts of a
+group that lie near the threshold are searched against the whole group, evenly spread over tasks.
 """
 
 from collections.abc import Iterator
@@ -25,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierflow.frames import small_frame
 from tierflow.llm.corpus import texts_of, with_ids
 from tierflow.llm.occurrence_search import InvertedIndex
 from tierflow.llm.tokens import BY_SPACE, hash_words, in_chunks, mixed, shingles
@@ -42,6 +45,8 @@ _SCREEN_MARGIN = Fraction(12, 100)
 # Inverted lists are kept apart by set size, in classes that each span this factor.
 _SIZE_CLASS_RATIO = 1.5
 
+_FOREST = "doc_id long, root long, n_links long"
+
 
 def jaccard_components(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, sets_per_slice: int = SETS_PER_SLICE
@@ -74,12 +79,15 @@ def jaccard_components(
     indexed = whole.dropDuplicates(["doc_id", "fingerprint"]).join(wanted, ["doc_id", "fingerprint"])
     indexed = materialize(indexed.select("doc_id", "n_shingles", "copies", "shingles"), "indexed")
 
+    anchors = _anchors(indexed, similarity)
+    cliques = _cliques(indexed, anchors, similarity, sets_per_slice)
     tile = ["anchor", "low_slice", "high_slice"]
     forests = materialize(
-        _tiles(indexed, _anchors(indexed, similarity), sets_per_slice)
+        _tiles(indexed, anchors.join(cliques.selectExpr("doc_id", "root AS clique"), "doc_id", "left"), sets_per_slice)
         .repartitionByRange(parallelism(docs.sparkSession), *tile)
         .groupBy(*tile)
-        .applyInArrow(lambda rows: _search_tile(rows, similarity), "doc_id long, root long, n_links long"),
+        .applyInArrow(lambda rows: _search_tile(rows, similarity), _FOREST)
+        .union(cliques),
         "forests",
     )
     linked = (
@@ -173,20 +181,65 @@ def _anchors(indexed: DataFrame, similarity: Fraction) -> DataFrame:
     )
 
 
-def _tiles(indexed: DataFrame, anchors: DataFrame, sets_per_slice: int) -> DataFrame:
-    """A copy of each set for every tile that its `slice` of a block takes part in."""
-    slices = f"ceil(greatest(count(*) / {sets_per_slice}, sum(least(n_shingles / {_SHINGLES_PER_SLICE}, 1))))"
-    blocks = anchors.selectExpr("n_shingles", "explode(anchors) AS anchor").groupBy("anchor")
-    large = materialize(blocks.agg(F.expr(f"{slices} AS slices")).where("slices > 1"), "large-blocks")
+def _cliques(indexed: DataFrame, anchors: DataFrame, similarity: Fraction, least_sets: int) -> DataFrame:
+    """The links among the sets that have the same lowest anchor as many others and are close to their majority.
+
+    Two sets link exactly if they differ in no more than (1 - threshold) / (1 + threshold) of their summed sizes.
+    That holds if each differs from a third set in no more than that share of its own size.
+    """
+    first = anchors.selectExpr("doc_id", "array_min(anchors) AS anchor")
+    crowds = materialize(first.groupBy("anchor").count().where(f"count > {least_sets}"), "crowds")
+    if crowds.isEmpty():
+        return small_frame(indexed.sparkSession, [], _FOREST)
+    crowded = materialize(indexed.join(first.join(crowds, "anchor"), "doc_id"), "crowded")
+    majorities = (
+        crowded.selectExpr("anchor", "count", "explode(shingles) AS shingle")
+        .groupBy("anchor", "shingle")
+        .agg(F.expr("2 * count(*) > max(count) AS in_most"))
+        .where("in_most")
+        .groupBy("anchor")
+        .agg(F.expr("collect_list(shingle) AS majority"))
+    )
+    part, whole = similarity.as_integer_ratio()
+    differences = "n_shingles + size(majority) - 2 * size(array_intersect(shingles, majority))"
+    close = materialize(
+        crowded.join(materialize(majorities, "majorities"), "anchor")
+        .where(f"({differences}) * {whole + part} <= n_shingles * {whole - part}")
+        .select("doc_id", "copies", "anchor"),
+        "close",
+    )
+    totals = close.groupBy("anchor").agg(F.expr("min(doc_id) AS root"), F.expr("sum(copies) AS total"))
+    return close.join(materialize(totals, "totals"), "anchor").selectExpr("doc_id", "root", "total - copies AS n_links")
+
+
+def _tiles(indexed: DataFrame, routes: DataFrame, sets_per_slice: int) -> DataFrame:
+    """A copy of each set for every tile that its `slice` of a block takes part in.
+
+    A block's largest clique has slices of its own, numbered after the `open` ones, and these never meet each other.
+    """
+    full = _SHINGLES_PER_SLICE
+    large = (
+        routes.selectExpr("n_shingles", "clique", "explode(anchors) AS anchor")
+        .groupBy("anchor", "clique")
+        .agg(F.expr(f"sum(least(greatest(n_shingles, {full // sets_per_slice}), {full})) AS load"))
+        .groupBy("anchor")
+        .agg(F.expr("sum(load) AS load"), F.expr("max(struct(if(clique IS NULL, 0, load) AS load, clique)) AS main"))
+        .where(f"load > {full}")
+        .selectExpr("anchor", "main.clique AS main", f"ceil((load - main.load) / {full}) AS open", "main.load AS apart")
+    )
+    slice_no = f"if(clique = main, open + pmod(xxhash64(doc_id), ceil(apart / {full})), pmod(xxhash64(doc_id), open))"
     return (
         indexed.drop("n_shingles")
-        .join(anchors, "doc_id")
+        .join(routes, "doc_id")
         .selectExpr("*", "explode(anchors) AS anchor")
-        .join(large, "anchor", "left")
-        .fillna({"slices": 1})
-        .selectExpr("*", "pmod(xxhash64(doc_id), slices) AS slice", "explode(sequence(0L, slices - 1)) AS other")
+        .join(materialize(large, "large-blocks"), "anchor", "left")
+        .fillna({"open": 1, "apart": 0})
+        .where("open > 0")
+        .selectExpr("*", f"{slice_no} AS slice", f"if(clique = main, open, open + ceil(apart / {full})) AS met")
+        .selectExpr("*", "explode(sequence(0L, met - 1)) AS other")
         .selectExpr(
-            "* EXCEPT (anchors, slices, other)",
+            "* EXCEPT (clique, anchors, main, open, apart, met, other)",
+            "coalesce(clique, doc_id) AS clique",
             "least(slice, other) AS low_slice",
             "greatest(slice, other) AS high_slice",
             "filter(anchors, earlier -> earlier < anchor) AS earlier_anchors",
@@ -210,7 +263,7 @@ def _search_tile(tile: pa.Table, similarity: Fraction) -> pa.Table:
 def _links(tile: pa.Table, similarity: Fraction) -> Iterator[tuple[int, np.ndarray]]:
     """Search the low slice for each set of the high one. The rows of `tile` ascend by size."""
     sets = [members.values.to_numpy() for members in tile["shingles"]]
-    sizes, slices = tile["n_shingles"].to_numpy(), tile["slice"].to_numpy()
+    sizes, slices, cliques = (tile[name].to_numpy() for name in ("n_shingles", "slice", "clique"))
     earlier = [frozenset(anchors) for anchors in tile["earlier_anchors"].to_pylist()]
     low, high = (tile[name][0].as_py() for name in ("low_slice", "high_slice"))
     indexed = np.flatnonzero(slices == low)
@@ -222,6 +275,7 @@ def _links(tile: pa.Table, similarity: Fraction) -> Iterator[tuple[int, np.ndarr
     for query in np.flatnonzero(slices == high):
         needed = -(-part * (sizes[query] + indexed_sizes) // (part + whole))
         is_open = (needed <= np.minimum(indexed_sizes, sizes[query])) & ((indexed < query) | (low < high))
+        is_open &= cliques[indexed] != cliques[query]
         if earlier[query]:
             # Two sets may meet in several blocks; their link counts in the first.
             is_open &= [earlier[query].isdisjoint(earlier[row]) for row in indexed.tolist()]
