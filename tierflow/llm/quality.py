@@ -25,8 +25,9 @@ from tierflow.sources.scratch import Stage
 _BUCKET_BITS = 19
 _BUCKETS = 2 << _BUCKET_BITS
 
-# Each task's counts are added up in this many ranges of buckets.
+# The tasks' counts are added up in ranges of buckets, first among neighbouring tasks and then over all.
 _RANGES = 128
+_TASKS_PER_SUBTOTAL = 512
 
 # What is counted per bucket: n-grams in all text and in wanted text, and the examples of each kind with the word.
 _RAW, _TARGET, _WANTED_DOCS, _UNWANTED_DOCS = _COUNTERS = range(4)
@@ -65,8 +66,11 @@ def fit_log_ratios(docs: DataFrame, examples: DataFrame, max_examples: int = 100
     )
     schema = "part int, counts binary"
     partial_counts = texts_of(docs).join(F.broadcast(sample), "doc_id", "left").mapInArrow(_count, schema)
+    for keys in (["part", "tasks"], ["part"]):
+        numbered = partial_counts.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_SUBTOTAL} AS tasks")
+        partial_counts = numbered.groupBy(*keys).applyInArrow(_add_up, schema)
     counts = np.zeros((_RANGES, len(_COUNTERS) * _BUCKETS // _RANGES), np.int64)
-    for part, packed in partial_counts.groupBy("part").applyInArrow(_add_up, schema).collect():
+    for part, packed in partial_counts.collect():
         counts[part] = np.frombuffer(packed, np.int64)
     return _log_ratios(*counts.reshape(len(_COUNTERS), _BUCKETS))
 
@@ -128,7 +132,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = sum(np.frombuffer(packed.as_buffer(), np.int64) for batch in batches for packed in batch["counts"])
-    yield pa.record_batch({"part": pa.array(key), "counts": [total.tobytes()]})
+    yield pa.record_batch({"part": pa.array(key[:1]), "counts": [total.tobytes()]})
 
 
 def _log_ratios(raw: np.ndarray, target: np.ndarray, wanted_docs: np.ndarray, unwanted_docs: np.ndarray) -> np.ndarray:
