@@ -11,6 +11,7 @@ from tierflow.plans.food import replays as food_replays
 from tierflow.plans.quality import queries as quality
 from tierflow.plans.ride import queries as ride
 from tierflow.plans.ride import replays as ride_replays
+from tierflow.plans.ride.entities import ENTITIES
 from tierflow.plans.statements import statement
 from tierflow.plans.streams import queries as streams
 
@@ -142,6 +143,23 @@ def test_query(outcomes, archives, archive, name):
     assert_same_rows(rows, run_sql(statement(name), archives[archive]))
 
 
+def test_a_withdrawal_changes_what_differs_from_never_loading_the_drop(spark, rough_archive):
+    differences = []
+    for entity in ENTITIES:
+        history, table = statement(f"ride/{entity.history_table}"), entity.archived_as
+        differences.append(f"""
+            SELECT '{entity.name}' AS entity, coalesce(old.{entity.key}, new.{entity.key}) AS record_id,
+                coalesce(old.valid_from, new.valid_from) AS valid_from,
+                if(new.scd_id IS NULL, 'removed', if(old.scd_id IS NULL, 'added', 'changed')) AS change_type,
+                old.valid_to AS old_valid_to, new.valid_to AS new_valid_to
+            FROM ({history}) AS old
+            FULL JOIN ({history.replace(table, f"(FROM {table} WHERE drop_no != 2)")}) AS new ON old.scd_id = new.scd_id
+            WHERE old IS DISTINCT FROM new
+        """)
+    expected = run_sql("UNION ALL".join(differences), rough_archive)
+    assert_same_rows(ride_replays.withdrawn_drop(spark, rough_archive), expected)
+
+
 def test_published_orders(spark, small_archive):
     sent = food_replays.published_orders(spark, small_archive).drop("value")
     assert_same_rows(sent, run_sql(statement("food/published_orders"), small_archive))

@@ -26,11 +26,12 @@ from tierflow.plans.ride import queries as ride_queries
 from tierflow.plans.ride import replays as ride_replays
 from tierflow.plans.ride.entities import ENTITIES, PAYMENTS, TRIPS
 from tierflow.plans.ride.job import ColumnTypes, RideJob
+from tierflow.plans.ride.withdrawal import withdraw_drop
 from tierflow.plans.streams import aggregates, earnings, merges
 from tierflow.plans.streams import queries as stream_queries
 from tierflow.session import build_session
 from tierflow.sources.csv_files import CsvLayout
-from tierflow.sources.streamed import StreamedTable, file_stream
+from tierflow.sources.streamed import DropTable, file_stream
 from tierflow.sources.tables import Table
 from tierflow.sources.topics import FolderTopics, KafkaTopics, Topics
 from tierflow.sources.warehouse import LAYERS, Warehouse, read_stored
@@ -85,6 +86,11 @@ def ride(spark: SparkSession, options: Namespace) -> dict[str, int]:
     return job.run(options.layers)
 
 
+def withdraw(spark: SparkSession, options: Namespace) -> None:
+    """Take a bad delivery out of the ride tables, and show the gold versions that this changes."""
+    withdraw_drop(_warehouse(spark, options), options.drop_no, lookback=timedelta(hours=options.lookback_hours)).show()
+
+
 def ingest(spark: SparkSession, options: Namespace) -> dict[str, dict]:
     """Append the new CSV files of any folders to bronze tables with inferred types."""
     reports = ingest_folders(_warehouse(spark, options), options.source, options.checkpoints, options.entities)
@@ -150,7 +156,7 @@ def stream_payments(spark: SparkSession, options: Namespace) -> dict[str, int]:
 def stream_earnings(spark: SparkSession, options: Namespace) -> dict[str, int]:
     """Keep each driver's daily trips, fares and payments current from the ride job's bronze tables."""
     sink = _sink(spark, options)
-    streams = [StreamedTable(spark, f"{options.bronze}/{of.name}").follow(of.bronze_schema) for of in (TRIPS, PAYMENTS)]
+    streams = [DropTable(spark, f"{options.bronze}/{of.name}").follow(of.bronze_schema) for of in (TRIPS, PAYMENTS)]
     earnings.driver_earnings(*streams, sink).awaitTermination()
     return {sink.table.path: sink.table.count()}
 
@@ -206,6 +212,10 @@ def build_parser() -> ArgumentParser:
     add("--types", type=ColumnTypes, choices=ColumnTypes, default=ColumnTypes.DECLARED, help="the bronze column types")
     add("--lookback-hours", type=float, default=0, help="how late a trip record may be")
 
+    add = command(withdraw, _warehouse_arguments)
+    add("drop_no", type=int)
+    add("--lookback-hours", type=float, default=0, help="the lookback that the job runs with")
+
     add = command(ingest, _warehouse_arguments, _csv_arguments)
     add("entities", nargs="+", help="the folders below the source")
 

@@ -1,5 +1,7 @@
 """Arithmetic on local times (`timestamp_ntz`) that never consults the session's time zone."""
 
+from datetime import timedelta
+
 from tierflow.functions.sql import local_time
 
 DATE_PATTERN = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -11,6 +13,10 @@ OPEN_END = local_time("9999-12-31")
 _ORIGIN = local_time("0001-01-01")
 
 
+def interval(duration: timedelta) -> str:
+    return f"INTERVAL {duration // timedelta(microseconds=1)} MICROSECONDS"
+
+
 def microseconds_between(start: str, end: str) -> str:
     """The microseconds from one time to another. `timestampdiff` would be off when clocks change."""
     return f"(({end} - {start}) DIV INTERVAL 1 MICROSECOND)"

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from tierflow.functions.sql import local_time, quoted
+from tierflow.functions.times import interval
 from tierflow.sources.tables import IS_NEW
 
 # The high-water mark of a table that holds no timestamp yet.
@@ -52,5 +53,4 @@ def above_high_water_mark(
         raise ValueError("the lookback must not be negative")
     if mark is None:
         return incoming.where(f"{quoted(version)} > {local_time(BEGINNING_OF_TIME)}")
-    behind = f"INTERVAL {lookback // timedelta(microseconds=1)} MICROSECONDS"
-    return incoming.where(f"{quoted(version)} > {local_time(mark)} - {behind}")
+    return incoming.where(f"{quoted(version)} > {local_time(mark)} - {interval(lookback)}")

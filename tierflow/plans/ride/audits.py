@@ -46,7 +46,7 @@ def upsert_runs(bronze: Mapping[str, DataFrame]) -> DataFrame:
 def missed_by_watermark(trips: DataFrame) -> DataFrame:
     """List the trips that a load without lookback leaves out (`missing`) or out of date (`stale`)."""
     return (
-        trips.join(as_lookup(_marks(trips), "marks"), "drop_no")
+        trips.join(as_lookup(high_water_marks(trips), "marks"), "drop_no")
         .selectExpr("*", f"mark IS NULL OR {UPDATED_AT} > mark AS loaded")
         .groupBy("trip_id")
         .agg(
@@ -83,7 +83,7 @@ def late_dimensions(trips: DataFrame, dimensions: Mapping[str, DataFrame]) -> Da
     )
 
 
-def _marks(trips: DataFrame) -> DataFrame:
+def high_water_marks(trips: DataFrame) -> DataFrame:
     """The high-water `mark` that each drop meets; null for the first one, which admits everything."""
     earlier = "OVER (ORDER BY drop_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     after_first = f"first(coalesce(latest, {local_time(BEGINNING_OF_TIME)})) {earlier}"

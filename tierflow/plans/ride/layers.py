@@ -1,14 +1,17 @@
 """The steps of the ride job from bronze to silver and from silver to gold."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tierflow.operators.merge import above_high_water_mark
 from tierflow.operators.stored import snapshot, upsert
 from tierflow.plans.ride.entities import UPDATED_AT, Entity
-from tierflow.sources.streamed import DROP_NO
+from tierflow.sources.streamed import DROP_NO, DropTable
 from tierflow.sources.tables import Table
+from tierflow.sources.warehouse import LAYERS, Warehouse
+from tierflow.streaming.widening import WidenedTypes
 
 
 def refresh_silver(
@@ -29,15 +32,32 @@ def refresh_silver(
         arrived = arrived.where(f"{DROP_NO} > {silver.progress}")
     if entity.incremental and silver.count():
         arrived = above_high_water_mark(arrived, UPDATED_AT, silver.high_water_mark, lookback)
+    prepare = partial(as_silver, entity)
+    upsert(silver, arrived, [entity.key], UPDATED_AT, [DROP_NO], prepare, through_drop, entity.incremental)
 
-    def prepare(newest: DataFrame) -> DataFrame:
-        if entity.incremental:
-            return newest.selectExpr(*dict.fromkeys([*entity.columns, *newest.columns])).drop(DROP_NO)
-        return entity.clean(newest).selectExpr(f"* EXCEPT ({DROP_NO})", "localtimestamp() AS process_timestamp")
 
-    upsert(silver, arrived, [entity.key], UPDATED_AT, [DROP_NO], prepare, through_drop, entity.incremental)
+def as_silver(entity: Entity, records: DataFrame) -> DataFrame:
+    """Give bronze records the columns of the entity's silver table."""
+    if entity.incremental:
+        return records.selectExpr(*dict.fromkeys([*entity.columns, *records.columns])).drop(DROP_NO)
+    return entity.clean(records).selectExpr(f"* EXCEPT ({DROP_NO})", "localtimestamp() AS process_timestamp")
 
 
 def refresh_gold(gold: Table, entity: Entity, silver: Table) -> None:
     """Snapshot the entity's silver table into its history."""
     snapshot(gold, silver, [entity.key], UPDATED_AT)
+
+
+def entity_table(warehouse: Warehouse, layer: str, entity: Entity) -> Table | DropTable:
+    kind = DropTable if layer == "bronze" else Table
+    return kind(warehouse.spark, warehouse.path_of(layer, entity.table_name(layer)))
+
+
+def register_tables(warehouse: Warehouse, entity: Entity) -> None:
+    """Show the entity's tables as they are now, in their current types, if the warehouse has a catalog."""
+    if warehouse.catalog is None:
+        return
+    types = WidenedTypes(entity_table(warehouse, "bronze", entity))
+    for layer in LAYERS:
+        if (table := entity_table(warehouse, layer, entity)).exists:
+            warehouse.register_view(layer, entity.table_name(layer), table, types.columns(table.schema.names))

@@ -27,10 +27,13 @@ from tierflow.plans.ride.entities import (
     Entity,
 )
 from tierflow.plans.ride.layers import refresh_gold, refresh_silver
+from tierflow.plans.ride.withdrawal import withdraw_drop
 from tierflow.session import in_parallel
 from tierflow.sources.archive import read_archived
-from tierflow.sources.streamed import DROP_NO
+from tierflow.sources.scratch import new_folder
+from tierflow.sources.streamed import DROP_NO, DropTable
 from tierflow.sources.warehouse import Warehouse, read_stored
+from tierflow.streaming.replay import Instalments
 
 TRIP_LOOKBACK = timedelta(days=3)
 
@@ -139,6 +142,23 @@ def customers_with_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.history().select("customer_id", "email", "city", "valid_from", "valid_to", "closed_by")
 
 
+def withdrawn_drop(spark: SparkSession, data_dir: str, drop_no: int = 2) -> DataFrame:
+    """The gold versions that are removed, added or changed if one drop is withdrawn after all were loaded."""
+    warehouse, spare = Warehouse.in_scratch(spark, "ride"), new_folder(spark, "inboxes").path
+
+    def load(entity: Entity) -> None:
+        records, bronze = entity.archived(spark, data_dir), DropTable(spark, warehouse.path_of("bronze", entity.name))
+        silver, gold = warehouse.table("silver", entity.name), warehouse.table("gold", entity.history_table)
+        for number in _drops(records):
+            arriving = Instalments([records.where(f"{DROP_NO} = {number}").drop(DROP_NO)])
+            bronze.append(arriving.arrive(0, f"{spare}/{entity.name}"), f"{spare}/{entity.name}-read", number - 1)
+            refresh_silver(silver, entity, bronze.read(), bronze.last_drop)
+            refresh_gold(gold, entity, silver)
+
+    in_parallel(spark, load, ENTITIES)
+    return withdraw_drop(warehouse, drop_no)
+
+
 def _drops(bronze: DataFrame) -> list[int]:
     """The drops of an archived table. An empty one counts as one empty drop, so its tables get created."""
     return sorted(bronze.selectExpr(f"collect_set({DROP_NO})").first()[0]) or [1]

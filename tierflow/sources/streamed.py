@@ -80,23 +80,48 @@ class DropTable(StreamedTable):
     The number belongs to the run, not to its batches, and a stopped run is completed under the same number.
     """
 
+    @property
+    def exists(self) -> bool:
+        return "last_drop" in self._runs.value
+
     @property
     def last_drop(self) -> int:
         return self._runs.value.get("last_drop", 0)
 
+    @property
+    def withdrawn(self) -> list[int]:
+        return self._runs.value.get("withdrawn", [])
+
     def read(self, after: int = 0) -> DataFrame:
-        """The rows of the completed drops that came after the drop `after`."""
-        return super().read().where(f"{DROP_NO} > {after} AND {DROP_NO} <= {self.last_drop}")
+        """The rows of the completed drops that came after the drop `after` and were not withdrawn."""
+        return super().read().where(f"{DROP_NO} > {after} AND {DROP_NO} <= {self.last_drop} AND {self._is_valid}")
 
     def count(self) -> int:
         return self._runs.value.get("rows", 0)
 
-    def append(self, stream: DataFrame, checkpoint: str) -> None:
-        drop_no = self.last_drop + 1
+    def follow(self, schema: StructType | str | None = None) -> DataFrame:
+        return super().follow(schema).where(self._is_valid)
+
+    def as_sql(self) -> str:
+        return f"SELECT * FROM ({super().as_sql()}) WHERE {self._is_valid}" if self.withdrawn else super().as_sql()
+
+    def withdraw(self, drop_no: int) -> None:
+        """Take a drop out of the table. Its files stay, so code that reads the bare folder has to skip it itself."""
+        if rows := self.read().where(f"{DROP_NO} = {drop_no}").count():
+            remaining = {"withdrawn": [*self.withdrawn, drop_no], "rows": self.count() - rows}
+            self._runs.publish(self._runs.value | remaining)
+
+    def append(self, stream: DataFrame, checkpoint: str, after: int = 0) -> None:
+        """Append one drop. Its number also follows `after`, for tables that count their deliveries together."""
+        drop_no = max(self.last_drop, after) + 1
         numbered = stream.selectExpr("*", f"{drop_no} AS {DROP_NO}")
         self._catch_up(numbered, checkpoint, DROP_NO)
         schema = numbered.schema.toNullable()
-        added = self.spark.read.schema(schema).parquet(self.path).where(f"{DROP_NO} = {drop_no}").count()
+        added = self.spark.read.schema(schema).parquet(self.path).where(f"{DROP_NO} > {self.last_drop}").count()
         if added or not self.exists:
-            last_drop = drop_no if added else 0
-            self._runs.publish({"schema": schema.jsonValue(), "last_drop": last_drop, "rows": self.count() + added})
+            run = {"schema": schema.jsonValue(), "last_drop": drop_no if added else 0, "rows": self.count() + added}
+            self._runs.publish(self._runs.value | run)
+
+    @property
+    def _is_valid(self) -> str:
+        return " AND ".join(f"{DROP_NO} != {drop_no}" for drop_no in self.withdrawn) or "true"

@@ -136,13 +136,15 @@ class Table:
         measured = measure_during(
             save,
             placed.hint("rebalance", _PART),
+            written="count(*)",
             added=f"count_if({IS_NEW})" if IS_NEW in rows.columns else "bigint(NULL)",
             latest=f"string(max({quoted(changed_at)}))" if changed_at else "string(NULL)",
         )
         written = [f"{folder.name}/{path.rpartition('/')[2]}" for path in folder.glob(f"{folder.path}/{_PART}=*")]
         kept = [name for name in before.folders if _partition_of(name) not in old.names]
-        row_count = None if None in (before.row_count, measured["added"]) else before.row_count + measured["added"]
-        mark = max(filter(None, [before.high_water_mark, measured["latest"]]), default=None)
+        counts = (before.row_count, measured["added"]) if kept else (measured["written"],)
+        row_count = None if None in counts else sum(counts)
+        mark = max(filter(None, [before.high_water_mark if kept else None, measured["latest"]]), default=None)
         self._publish(_State(_schema_of(rows), kept + written, old.partition_by, row_count, progress, mark))
 
     def drop(self) -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.sql import literal, quoted
 from tierflow.sources.scratch import new_folder
-from tierflow.sources.streamed import StreamedTable
+from tierflow.sources.streamed import DropTable, StreamedTable
 from tierflow.sources.tables import Table
 
 LAYERS = ("bronze", "silver", "gold")
@@ -23,7 +23,7 @@ def in_layer_order(layers: Collection[str]) -> list[str]:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
     """The rows of the table in a folder, whichever job wrote it; None if there is none."""
-    for kind in (Table, StreamedTable):
+    for kind in (Table, DropTable, StreamedTable):
         if (table := kind(spark, path)).exists:
             return table.read()
     return None
