@@ -19,13 +19,17 @@ from tierflow.llm.near_duplicates import jaccard_components
 from tierflow.llm.quality import select_documents
 from tierflow.llm.queries import quality_examples, read_table, surrogate_key, weighted_mix
 from tierflow.llm.surrogates import replace_personal_data
-from tierflow.session import build_session
+from tierflow.session import build_session, temporary_settings
 from tierflow.sources.scratch import materialize, new_folder, scratch_scope
 
+# Executors keep the buffers of their largest Arrow batches outside the heap, where the later stages need the room.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "2m"}
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what importance resampling does not select: junk, toxic text and documents without words."""
-    return without_ids(docs, select_documents(docs, quality_examples(spark, sf_dir)).where("NOT selected"))
+    with temporary_settings(spark, _SMALL_BATCHES):
+        return without_ids(docs, select_documents(docs, quality_examples(spark, sf_dir)).where("NOT selected"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +37,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Documents without words are like no other and all stay. Of rows that share an id, the longest stays.
     """
-    groups = jaccard_components(docs, width=5, threshold=0.8).selectExpr("*", "doc_id <=> component_id AS is_first")
+    with temporary_settings(spark, _SMALL_BATCHES):
+        groups = jaccard_components(docs, width=5, threshold=0.8).selectExpr("*", "doc_id <=> component_id AS is_first")
     surplus = materialize(groups.where("NOT is_first OR n_rows > 1"), "surplus")
     kept, repeated = without_ids(docs, surplus), surplus.where("is_first")
     if repeated.isEmpty():
@@ -44,7 +49,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold four fifths of the five-word shingles of a benchmark item."""
-    return without_ids(docs, leaked_items(docs, read_table(spark, sf_dir, "benchmark"), width=5, threshold=0.8))
+    with temporary_settings(spark, _SMALL_BATCHES):
+        return without_ids(docs, leaked_items(docs, read_table(spark, sf_dir, "benchmark"), width=5, threshold=0.8))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
