@@ -70,18 +70,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None =
 
 
 def _deciding_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """The `rule` and `verdict` of each distinct URL that a rule fits. Hosts are matched by their suffixes."""
+    """The `rule` and `verdict` of each distinct URL that a rule fits.
+
+    A URL is looked up by the suffixes of its host and by the prefixes of its path that are as long as some rule of
+    that host, so it is never compared with all of a host's rules.
+    """
     rules = rules.where("host != '' AND verdict IN ('allow', 'block')").selectExpr(
         f"{ascii_lower('host')} AS suffix", "coalesce(path, '') AS prefix", "verdict"
     )
     depth = rules.selectExpr("coalesce(max(size(split(suffix, '[.]'))), 1)").first()[0]
     suffixes = f"array_distinct(transform(sequence(1, {depth}), labels -> substring_index(host, '.', -labels)))"
+    lengths = rules.groupBy("suffix").agg(F.expr("collect_set(length(prefix)) AS lengths"))
     rank = "struct(length(suffix || prefix), verdict = 'allow', suffix || prefix AS rule, verdict)"
     return (
         urls.selectExpr("url", f"{_host('url')} AS host", f"{_path('url')} AS path")
         .selectExpr("url", "path", f"explode({suffixes}) AS suffix")
-        .join(as_lookup(rules, "rules"), "suffix")
-        .where("startswith(path, prefix)")
+        .join(as_lookup(lengths, "lengths"), "suffix")
+        .selectExpr("url", "suffix", "explode(array_distinct(transform(lengths, size -> left(path, size)))) AS prefix")
+        .join(as_lookup(rules.distinct(), "rules"), ["suffix", "prefix"])
         .groupBy("url")
         .agg(F.expr(f"max({rank}) AS best"))
         .select("url", "best.rule", "best.verdict")
