@@ -41,9 +41,9 @@ def test_odd_documents_and_items(corpus, frame, words):
     long = " ".join([*words(200_000), question])
     rows = [(1, None), (2, ""), (3, "WIE GROSS ist\ndie “Fläche” von KÖLN, in\xa0Hektar"), (4, long), (4, long)]
     docs = corpus([*rows, (5, "green blue red"), (None, "so red, green, blue it is")])
-    clean = [(doc_id, False, 0, None, 0.0) for doc_id in (1, 2, 5)]
-    leaked = [(doc_id, True, 1, 1, 1.0) for doc_id in (3, 4, 4)]
-    assert_rows(contamination(docs, leaked_items(docs, items)), [*clean, *leaked, (None, True, 1, None, 1.0)])
+    clean = [(doc_id, False, 0, "", 0.0) for doc_id in (1, 2, 5)]
+    leaked = [(doc_id, True, 1, "1", 1.0) for doc_id in (3, 4, 4)]
+    assert_rows(contamination(docs, leaked_items(docs, items)), [*clean, *leaked, (None, True, 1, "", 1.0)])
 
 
 def test_an_empty_table_gives_no_pairs(corpus, frame):

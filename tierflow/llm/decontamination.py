@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tierflow.frames import stack_rows
 from tierflow.llm.corpus import texts_of
 from tierflow.llm.tokens import WORDS, Hashes, counting, hash_words, in_chunks, shingles
-from tierflow.sources.scratch import Stage
+from tierflow.sources.scratch import Stage, materialize
 
 # The text of the items in one block and their entries in its index, which every task receives.
 BLOCK_BYTES = 32 << 20
@@ -69,21 +69,22 @@ def leaked_items(
         search = partial(_search, held, list(_partitions(held, width, threshold, miss_rate)), threshold)
         return texts_of(docs).mapInArrow(search, "doc_id long, item_id long, containment double")
 
-    return stack_rows(map(pairs_in, range(blocks)))
+    # Earlier blocks are run to their end, so that only one index is held at a time.
+    return stack_rows([*(materialize(pairs_in(block), "leaks") for block in range(1, blocks)), pairs_in(0)])
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """Say for each row whether its id is `contaminated`, by how many items, and which one it holds the most of."""
+    """Say for each row whether its id is `contaminated`, by which `items`, and its greatest `containment`."""
     per_id = leaks.groupBy(F.expr("doc_id AS leaked_id")).agg(
-        F.expr("count(DISTINCT struct(item_id)) AS n_items"),
-        F.expr("min_by(item_id, struct(-containment, item_id)) AS item_id"),
-        F.expr("max(containment) AS containment"),
+        F.expr("sort_array(collect_set(struct(item_id))) AS found"), F.expr("max(containment) AS containment")
     )
-    return (
-        texts_of(docs)
-        .join(per_id, F.expr("doc_id <=> leaked_id"), "left")
-        .selectExpr("doc_id", "n_items IS NOT NULL AS contaminated", "n_items", "item_id", "containment")
-        .fillna({"n_items": 0, "containment": 0.0})
+    joined = texts_of(docs).join(per_id, F.expr("doc_id <=> leaked_id"), "left")
+    return joined.selectExpr(
+        "doc_id",
+        "found IS NOT NULL AS contaminated",
+        "bigint(coalesce(array_size(found), 0)) AS n_items",
+        "coalesce(array_join(CAST(found.item_id AS array<string>), ','), '') AS items",
+        "coalesce(containment, 0) AS containment",
     )
 
 
