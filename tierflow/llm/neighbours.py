@@ -26,7 +26,7 @@ from tierflow.llm.tokens import counting
 from tierflow.operators.ranking import top_per_key
 from tierflow.sources.scratch import Stage, materialize
 
-# The training sample is the only data on the driver. It holds about this many numbers.
+# The training sample is the only data that is collected. It holds about this many numbers.
 SAMPLE_VALUES = 2_000_000
 SHARD_ENTRIES = 8192
 

@@ -5,7 +5,7 @@ Two bag-of-n-grams models over hashed words and word pairs are fitted, one to ex
 the whole corpus. A document's weight is the ratio of its probabilities under the two. Adding Gumbel noise to the
 log weights and keeping the k greatest draws k documents without replacement, in proportion to their weights.
 
-The corpus is read twice and no text is shuffled. The driver holds only the model, whose size is fixed.
+The corpus is read twice and no text is shuffled. Only the model, whose size is fixed, is collected.
 """
 
 from collections.abc import Iterator
