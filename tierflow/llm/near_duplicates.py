@@ -34,7 +34,7 @@ from tierflow.llm.tokens import BY_SPACE, hash_words, in_chunks, mixed, shingles
 from tierflow.operators.graph import connected_components
 from tierflow.operators.skew import hot_keys
 from tierflow.session import parallelism
-from tierflow.sources.scratch import Stage, materialize
+from tierflow.sources.scratch import Stage, as_lookup, materialize
 
 SETS_PER_SLICE = 128
 _SHINGLES_PER_SLICE = 1_000_000
@@ -191,7 +191,7 @@ def _cliques(indexed: DataFrame, anchors: DataFrame, similarity: Fraction, least
     crowds = materialize(first.groupBy("anchor").count().where(f"count > {least_sets}"), "crowds")
     if crowds.isEmpty():
         return small_frame(indexed.sparkSession, [], _FOREST)
-    crowded = materialize(indexed.join(first.join(crowds, "anchor"), "doc_id"), "crowded")
+    crowded = materialize(indexed.join(as_lookup(first.join(crowds, "anchor"), "in-crowds"), "doc_id"), "crowded")
     majorities = (
         crowded.selectExpr("anchor", "count", "explode(shingles) AS shingle")
         .groupBy("anchor", "shingle")
