@@ -111,7 +111,7 @@ def assign_surrogates(mentions: DataFrame, key: bytes, scripts: Sequence[Script]
     stage, pending = Stage("surrogates"), {"pending": "count_if(surrogate IS NULL)"}
     distinct = mentions.where("kind IS NOT NULL").select("kind", "value").distinct()
     values, measured = stage.save(distinct.selectExpr("*", "string(NULL) AS surrogate"), **pending)
-    digest = _hmac(key, "concat_ws(':', kind, attempt, value)")
+    digest = hmac_sha256(key, "concat_ws(':', kind, attempt, value)")
     for round_no in count():
         if not measured["pending"]:
             break
@@ -141,6 +141,13 @@ def assign_surrogates(mentions: DataFrame, key: bytes, scripts: Sequence[Script]
     return values
 
 
+def hmac_sha256(key: bytes, message: str) -> str:
+    """SQL for the keyed hash of a text expression, in hex. Spark has no function for it."""
+    block = (key if len(key) <= 64 else hashlib.sha256(key).digest()).ljust(64, b"\0")
+    inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
+    return f"sha2(concat(X'{outer}', unhex(sha2(concat(X'{inner}', binary({message})), 256))), 256)"
+
+
 def _listed(scripts: Sequence[Script], *genders: str) -> list[str]:
     return [name for script in scripts for gender in genders for name in getattr(script, gender).split()]
 
@@ -155,7 +162,7 @@ def _person_pattern(scripts: Sequence[Script]) -> str:
     two_capitals = r"(?=\p{Lu})(?<!\p{L})(?=[\p{L}-]{2,40}+\.? \p{Lu})"
     given = rf"(?:{'|'.join(_listed(scripts, 'female', 'male'))})(?:-\p{{Lu}}\p{{Ll}}++)? "
     initial = r"(?:\p{Lu}\. )?"
-    return rf"{two_capitals}(?:{_ANY_TITLES}{initial}{_NAME}(?: {initial}{_NAME})?|(?:{given}){{1,2}}{initial}{_NAME})"
+    return rf"{two_capitals}(?:{_ANY_TITLES}(?:{given})?|{given}){initial}{_NAME}(?: {initial}{_NAME})?"
 
 
 def _mention_pattern(names: str) -> str:
@@ -165,13 +172,6 @@ def _mention_pattern(names: str) -> str:
     return f"concat({alternatives}, {literal(f')(?!{WORD_CHARACTER})')})"
 
 
-def _hmac(key: bytes, message: str) -> str:
-    """HMAC-SHA-256, which Spark has no function for."""
-    block = (key if len(key) <= 64 else hashlib.sha256(key).digest()).ljust(64, b"\0")
-    inner, outer = (bytes(byte ^ pad for byte in block).hex() for pad in (0x36, 0x5C))
-    return f"sha2(concat(X'{outer}', unhex(sha2(concat(X'{inner}', binary({message})), 256))), 256)"
-
-
 def _candidate(scripts: Sequence[Script]) -> str:
     made = {f"kind = '{identifier.kind}'": identifier.surrogate for identifier in IDENTIFIERS}
     made |= {f"value RLIKE {literal(rf'^\p{{Is{script.name}}}')}": _person_name(script) for script in scripts[1:]}
