@@ -1,7 +1,8 @@
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, assert_same_rows
 from tierflow.llm.queries import read_table
 
 STAGES = dict(corpus_pipeline.STAGES)
@@ -47,3 +48,15 @@ def test_odd_rows_and_no_rows_keep_their_columns(spark, corpus, words, small_arc
 def test_the_mix_of_odd_rows_and_of_no_rows(spark, corpus, small_archive, rows, taken):
     mix = STAGES["mixing"](spark, corpus(rows).selectExpr("*", "NULL AS source"), small_archive)
     assert_rows(mix.selectExpr("sum(n_words)"), [(taken,)])
+
+
+@pytest.mark.parametrize("name", STAGES)
+def test_tasks_that_die_half_way_change_no_result(spark, small_archive, name):
+    def dying_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    docs = read_table(spark, small_archive, "documents")
+    shaky = docs.mapInArrow(dying_once, docs.schema)
+    assert_same_rows(*(STAGES[name](spark, given, small_archive) for given in (shaky, docs)))
