@@ -64,15 +64,18 @@ def fit_log_ratios(docs: DataFrame, examples: DataFrame, max_examples: int = 100
         .orderBy(F.expr(f"xxhash64(doc_id, {seed})"), "doc_id")
         .limit(max_examples)
     )
-    schema = "part int, counts binary"
-    partial_counts = texts_of(docs).join(F.broadcast(sample), "doc_id", "left").mapInArrow(_count, schema)
+    counts = texts_of(docs).join(F.broadcast(sample), "doc_id", "left").mapInArrow(_count, "part int, counts binary")
     for keys in (["part", "tasks"], ["part"]):
-        numbered = partial_counts.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_SUBTOTAL} AS tasks")
-        partial_counts = numbered.groupBy(*keys).applyInArrow(_add_up, schema)
-    counts = np.zeros((_RANGES, len(_COUNTERS) * _BUCKETS // _RANGES), np.int64)
-    for part, packed in partial_counts.collect():
-        counts[part] = np.frombuffer(packed, np.int64)
-    return _log_ratios(*counts.reshape(len(_COUNTERS), _BUCKETS))
+        numbered = counts.selectExpr("*", f"spark_partition_id() div {_TASKS_PER_SUBTOTAL} AS tasks")
+        counts = numbered.groupBy(*keys).applyInArrow(_add_up, "part int, counts binary, sums array<long>")
+    sums = {f"counter_{counter}": f"sum(sums[{counter}])" for counter in _COUNTERS}
+    counts, totals = Stage("counts").save(counts, **sums)
+
+    log_ratios = np.zeros((_RANGES, _BUCKETS // _RANGES), np.float32)
+    compare = partial(_compare, [totals[name] for name in sums])
+    for part, packed in counts.mapInArrow(compare, "part int, log_ratios binary").collect():
+        log_ratios[part] = np.frombuffer(packed, np.float32)
+    return log_ratios.ravel()
 
 
 def importance_ratios(docs: DataFrame, log_ratios: np.ndarray) -> DataFrame:
@@ -125,25 +128,35 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.add.at(counts[_TARGET], grams.values[np.repeat(wanted, grams.sizes)], 1)
         for counter, labelled in ((_WANTED_DOCS, wanted), (_UNWANTED_DOCS, unwanted)):
             np.add.at(counts[counter], words.where(np.repeat(labelled, words.sizes)).distinct().values, 1)
-    for part, values in enumerate(counts.reshape(_RANGES, -1)):
+    for part, values in enumerate(np.hsplit(counts, _RANGES)):
         if values.any():
             yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": [values.tobytes()]})
 
 
 def _add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = sum(np.frombuffer(packed.as_buffer(), np.int64) for batch in batches for packed in batch["counts"])
-    yield pa.record_batch({"part": pa.array(key[:1]), "counts": [total.tobytes()]})
+    sums = total.reshape(len(_COUNTERS), -1).sum(axis=1)
+    yield pa.record_batch({"part": pa.array(key[:1]), "counts": [total.tobytes()], "sums": [sums]})
+
+
+def _compare(totals: list[int], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = (np.frombuffer(packed.as_buffer(), np.int64).reshape(len(_COUNTERS), -1) for packed in batch["counts"])
+        ratios = [_log_ratios(of_part, totals).astype(np.float32).tobytes() for of_part in counts]
+        yield pa.record_batch({"part": batch["part"], "log_ratios": ratios})
 
 
-def _log_ratios(raw: np.ndarray, target: np.ndarray, wanted_docs: np.ndarray, unwanted_docs: np.ndarray) -> np.ndarray:
-    expected = raw * (target.sum() / max(raw.sum(), 1))
+def _log_ratios(counts: np.ndarray, totals: list[int]) -> np.ndarray:
+    """The log ratios of some buckets, given their counters and the sums of the counters over all buckets."""
+    raw, target, wanted_docs, unwanted_docs = counts
+    expected = raw * (totals[_TARGET] / totals[_RAW])
     ratios = np.log((target + _PSEUDO_COUNT) / (expected + _PSEUDO_COUNT))
-    if wanted_docs.any() and unwanted_docs.any():
-        usual = unwanted_docs.sum() / (unwanted_docs.sum() + wanted_docs.sum())
+    if totals[_WANTED_DOCS] and totals[_UNWANTED_DOCS]:
+        usual = totals[_UNWANTED_DOCS] / (totals[_UNWANTED_DOCS] + totals[_WANTED_DOCS])
         telling = max(_UNWANTED_SHARE, usual)
         evidence = unwanted_docs * np.log(telling / usual) + wanted_docs * np.log((1 - telling) / (1 - usual))
         ratios[evidence > _EVIDENCE] += _RULED_OUT_LOG_RATIO
-    return ratios.astype(np.float32)
+    return ratios
 
 
 def _weigh(log_ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
