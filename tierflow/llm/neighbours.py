@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tierflow.frames import small_frame
 from tierflow.llm.tokens import counting
 from tierflow.operators.ranking import top_per_key
-from tierflow.sources.scratch import Stage, materialize
+from tierflow.sources.scratch import Stage
 
 # The training sample is the only data that is collected. It holds about this many numbers.
 SAMPLE_VALUES = 2_000_000
@@ -91,7 +91,8 @@ def build_index(vectors: DataFrame, sample_values: int = SAMPLE_VALUES, seed: in
     zero, not of the most common length or has a null or non-finite component. Of rows that share an id, the
     greatest vector counts. Returns None if nothing is left.
     """
-    usable = materialize(_usable(vectors), "vectors")
+    stage = Stage("vectors")
+    usable, _ = stage.save(_usable(vectors))
     lengths = usable.groupBy(F.expr("size(vector) AS dimensions")).count()
     commonest = lengths.orderBy(F.desc("count"), "dimensions").first()
     if commonest is None:
@@ -107,7 +108,7 @@ def build_index(vectors: DataFrame, sample_values: int = SAMPLE_VALUES, seed: in
     codebooks = Codebooks(*(_k_means(half, centroids, random) for half in np.hsplit(sample, [dimensions // 2])))
 
     assigned = usable.mapInArrow(partial(_assign, codebooks), usable.selectExpr("*", "0L AS cell").schema)
-    entries = materialize(assigned, "entries")
+    entries, _ = stage.save(assigned)
     cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
     counted = entries.groupBy("cell").count().toArrow()
     cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
