@@ -1,4 +1,5 @@
 import math
+import random
 
 import numpy as np
 import pytest
@@ -15,7 +16,22 @@ def test_held_out_junk_and_toxic_documents_go_and_clean_ones_stay(spark, large_a
     held_out = queries.read_table(spark, large_archive, "labels").where("pmod(hash(doc_id), 4) = 0")
     judged = select_documents(queries.read_table(spark, large_archive, "documents"), examples).join(held_out, "doc_id")
     kept = judged.toPandas().groupby(["quality", "toxic"]).selected.mean()
-    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.05 and kept[1, 1] < 0.2
+    assert kept[1, 0] > 0.99 and kept[0, 0] < 0.02 and kept[1, 1] < 0.1
+
+
+def test_new_inflections_and_new_repeated_words_are_recognised(corpus, frame, words):
+    # "zyxquv" with any ending stands for an insult; like the junk, it is made up for the test.
+    source, vocabulary = random.Random(3), words(300)
+
+    def prose(*insults: str) -> str:
+        return " ".join([*source.sample(vocabulary, 100), *(f"zyxquv{ending}" for ending in insults)])
+
+    good = [prose() for _ in range(200)]
+    bad = [*(prose(ending) for ending in words(20)), *(f"{word} " * 100 for word in words(20))]
+    unseen = {-1: prose(), -2: prose("ung", "isch"), -3: "pfpf " * 30, -4: f"very very {prose()}"}
+    examples = frame([(number, number < len(good)) for number in range(len(good + bad))], EXAMPLES)
+    found = select_documents(corpus([*enumerate(good + bad), *unseen.items()]), examples)
+    assert_rows(found.where("doc_id < 0 AND selected").select("doc_id"), [(-1,), (-4,)])
 
 
 def test_documents_are_drawn_in_proportion_to_their_weights(spark):

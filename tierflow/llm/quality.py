@@ -18,12 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierflow.llm.corpus import texts_of, with_sum_before
-from tierflow.llm.tokens import WORDS_AND_MARKS, Hashes, hash_words, in_chunks, shingles
+from tierflow.llm.tokens import WORDS_AND_MARKS, Hashes, counting, hash_words_and_stems, in_chunks, shingles
 from tierflow.sources.scratch import Stage
 
-# Words have the first half of the buckets and word pairs the second.
+# Words, word pairs and stems each have a third of the buckets.
 _BUCKET_BITS = 19
-_BUCKETS = 2 << _BUCKET_BITS
+_BUCKETS = 3 << _BUCKET_BITS
+
+# A word's stems are its beginnings of these lengths. They carry what is learnt of it over to its other inflections.
+_STEM_BYTES = (4, 6, 8)
 
 # The tasks' counts are added up in ranges of buckets, first among neighbouring tasks and then over all.
 _RANGES = 128
@@ -35,11 +38,12 @@ _RAW, _TARGET, _WANTED_DOCS, _UNWANTED_DOCS = _COUNTERS = range(4)
 # The target model is smoothed towards the raw one, as if each bucket had been seen this often in both.
 _PSEUDO_COUNT = 20
 
-# A word is ruled out if the log odds exceed `_EVIDENCE` that this share of its examples is unwanted, rather than the
-# usual share. The target model then gives it next to no probability, which smoothing would otherwise prevent.
+# A word or stem is ruled out if the log odds exceed `_EVIDENCE` that this share of its examples is unwanted, rather
+# than the usual share. The target model then gives it next to no probability, which smoothing would otherwise prevent.
+# An unwanted word pays for itself and for each stem, and a word that merely shares a bucket with one pays once.
 _UNWANTED_SHARE = 0.95
 _EVIDENCE = 10
-_RULED_OUT_LOG_RATIO = -20
+_RULED_OUT_LOG_RATIO = -10
 
 # A few words prove little either way, so a document counts as unlike the target only below this log weight.
 _LEAST_LOG_WEIGHT = -5
@@ -106,28 +110,37 @@ def resample(ratios: DataFrame, k: int | None = None, tolerance: float = 0.05, s
     )
 
 
-def _buckets(texts: pa.Array) -> tuple[Hashes, Hashes]:
-    """The buckets of each text's words and of its word pairs. A run of punctuation counts as a word."""
-    words = hash_words(pc.utf8_lower(texts), WORDS_AND_MARKS)
-    singles, pairs = shingles(words, 1), shingles(words, 2)
-    shift = np.uint64(64 - _BUCKET_BITS)
-    return (
-        Hashes((singles.values >> shift).view(np.int64), singles.offsets),
-        Hashes((pairs.values >> shift).view(np.int64) + _BUCKETS // 2, pairs.offsets),
-    )
+def _buckets(texts: pa.Array) -> list[Hashes]:
+    """The buckets of each text's words, word pairs and stems of each length. A run of punctuation counts as a word.
+
+    All pairs of a word with itself share a bucket, so that repetition is recognised whatever the word is.
+    """
+    words, *stems = hash_words_and_stems(pc.utf8_lower(texts), WORDS_AND_MARKS, _STEM_BYTES)
+    pairs = shingles(words, 2)
+    firsts = np.repeat(words.offsets[:-1], pairs.sizes) + counting(pairs.sizes)
+    doubled = words.values[firsts] == words.values.take(firsts + 1, mode="clip")
+    pairs.values[doubled & np.repeat(words.sizes > 1, pairs.sizes)] = 0
+    return [_in_third(0, shingles(words, 1)), _in_third(1, pairs), *(_in_third(2, stem) for stem in stems)]
+
+
+def _in_third(third: int, grams: Hashes) -> Hashes:
+    buckets = (grams.values >> np.uint64(64 - _BUCKET_BITS)).view(np.int64)
+    return Hashes(buckets + (third << _BUCKET_BITS), grams.offsets)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros((len(_COUNTERS), _BUCKETS), np.int64)
     for chunk in in_chunks(batches):
-        words, pairs = _buckets(chunk["text"])
+        words, pairs, *stems = _buckets(chunk["text"])
         wanted = chunk["wanted"].fill_null(False).to_numpy(zero_copy_only=False)
         unwanted = ~chunk["wanted"].fill_null(True).to_numpy(zero_copy_only=False)
         for grams in (words, pairs):
             np.add.at(counts[_RAW], grams.values, 1)
             np.add.at(counts[_TARGET], grams.values[np.repeat(wanted, grams.sizes)], 1)
         for counter, labelled in ((_WANTED_DOCS, wanted), (_UNWANTED_DOCS, unwanted)):
-            np.add.at(counts[counter], words.where(np.repeat(labelled, words.sizes)).distinct().values, 1)
+            in_example = np.repeat(labelled, words.sizes)
+            for forms in (words, *stems):
+                np.add.at(counts[counter], forms.where(in_example).distinct().values, 1)
     for part, values in enumerate(np.hsplit(counts, _RANGES)):
         if values.any():
             yield pa.record_batch({"part": pa.array([part], pa.int32()), "counts": [values.tobytes()]})
@@ -161,8 +174,8 @@ def _log_ratios(counts: np.ndarray, totals: list[int]) -> np.ndarray:
 
 def _weigh(log_ratios: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in in_chunks(batches):
-        words, pairs = _buckets(chunk["text"])
-        total = sum(np.bincount(grams.owners, log_ratios[grams.values], len(chunk)) for grams in (words, pairs))
+        words, pairs, *stems = _buckets(chunk["text"])
+        total = sum(np.bincount(grams.owners, log_ratios[grams.values], len(chunk)) for grams in (words, pairs, *stems))
         yield pa.record_batch(
             {"doc_id": chunk["doc_id"], "n_grams": words.sizes + pairs.sizes, "log_ratio": total.astype(np.float64)}
         )

@@ -68,14 +68,23 @@ def in_chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterat
 
 def hash_words(texts: pa.Array, classes: bytes) -> Hashes:
     """Hash the tokens of each text, in order, with A-Z lower-cased. A null text has none."""
+    return hash_words_and_stems(texts, classes, ())[0]
+
+
+def hash_words_and_stems(texts: pa.Array, classes: bytes, stem_bytes: Iterable[int]) -> list[Hashes]:
+    """Like `hash_words`, followed by a hash of the first so many bytes of every token for each of `stem_bytes`.
+
+    The hashes of one token are unrelated, even if it is shorter than the stems.
+    """
     encoded = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     joined = b" ".join([b"", *encoded, b" " * 8]).lower()
     kinds = np.frombuffer(joined.translate(classes), np.uint8)
     edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
     tokens = np.flatnonzero(kinds[edges])
-    starts, ends = edges[tokens], edges[tokens + 1]
-    text_starts = np.cumsum([1, *(len(text) + 1 for text in encoded)])
-    return Hashes(_hash_ranges(joined, starts, ends - starts), np.searchsorted(starts, text_starts))
+    starts, lengths = edges[tokens], edges[tokens + 1] - edges[tokens]
+    offsets = np.searchsorted(starts, np.cumsum([1, *(len(text) + 1 for text in encoded)]))
+    stems = [mixed(_hash_ranges(joined, starts, np.minimum(lengths, size)) + np.uint64(size)) for size in stem_bytes]
+    return [Hashes(values, offsets) for values in (_hash_ranges(joined, starts, lengths), *stems)]
 
 
 def shingles(words: Hashes, width: int) -> Hashes:
