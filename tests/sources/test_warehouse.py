@@ -55,3 +55,22 @@ def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse, frame,
     with pytest.raises(ValueError, match="not registered"):
         warehouse.drop_table("gold", "shops")
     assert_rows(spark.table(name), [(1,)])
+
+
+def test_freeing_storage_spares_current_files_and_those_of_other_runs(spark, warehouse, frame):
+    Warehouse(spark, warehouse.root, warehouse.schemas).replace_table("gold", "shops", frame([(1,)], "id int"))
+    outdated = warehouse.replace_table("gold", "shops", frame([(2,)] * 10, "id int"))
+    table = warehouse.replace_table("gold", "shops", frame([(3,)] * 100, "id int"))
+    assert (outdated.free_storage(), table.stored_rows()) == (0, 111)
+    assert table.free_storage() > 0
+    assert (table.free_storage(), table.stored_rows(), len(table.expired_folders())) == (0, 101, 1)
+    assert_rows(spark.table(warehouse.catalog_name("gold", "shops")), [(3,)] * 100)
+
+
+def test_a_dropped_table_gives_its_storage_back_and_can_be_made_again(spark, warehouse, frame):
+    warehouse.replace_table("bronze", "shops", frame([(1,)], "id int"))
+    warehouse.drop_table("bronze", "shops")
+    dropped = warehouse.table("bronze", "shops")
+    assert dropped.free_storage() > 0 and dropped.stored_rows() == 0
+    warehouse.replace_table("bronze", "shops", frame([(2,)], "id int"))
+    assert_rows(spark.table(warehouse.catalog_name("bronze", "shops")), [(2,)])

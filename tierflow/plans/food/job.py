@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 
 _DOCUMENTS = {feed.bronze_table: feed.document for feed in FEEDS}
 _MODELS = {model.name: model for model in (*SILVER_MODELS, *GOLD_MODELS)}
+_COUNTS = "layer string, table_name string, row_count bigint"
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,23 @@ class FoodJob:
         for name in self.feeds:
             self.warehouse.drop_table("bronze", name)
 
+    def free_storage(self, names: Collection[str]) -> DataFrame:
+        """Remove the replaced or dropped data of the named tables, as far as this warehouse object wrote it.
+
+        Returns for each of the 15 tables its `row_count`, the `stored_rows` in all files that are left, and the
+        `freed_bytes`. Stored rows beyond the row count are in files of other runs, which `expired_paths` lists.
+        """
+        names = self._checked(names)
+
+        def freed(layer: str, name: str) -> tuple:
+            table = self.warehouse.table(layer, name)
+            freed_bytes = table.free_storage() if name in names else 0
+            return layer, name, table.count(), table.stored_rows(), freed_bytes
+
+        tables = [(layer, name) for layer in LAYERS for name in self.table_names(layer)]
+        rows = in_parallel(self.warehouse.spark, lambda table: freed(*table), tables)
+        return small_frame(self.warehouse.spark, rows, f"{_COUNTS}, stored_rows bigint, freed_bytes bigint")
+
     def table_names(self, layer: str) -> list[str]:
         if layer == "bronze":
             return list(self.feeds)
@@ -85,7 +103,7 @@ class FoodJob:
             for layer in LAYERS
             for name in self.table_names(layer)
         ]
-        return small_frame(self.warehouse.spark, counts, "layer string, table_name string, row_count bigint")
+        return small_frame(self.warehouse.spark, counts, _COUNTS)
 
     def _drain(self, name: str) -> int | None:
         """Copy a topic's values as they are. An empty topic is more likely a mistake than the truth."""
@@ -112,13 +130,14 @@ class FoodJob:
                 view.define(self.warehouse)
         return written
 
-    def _with_sources(self, names: Collection[str] | None) -> set[str]:
+    def _checked(self, names: Collection[str] | None) -> set[str]:
         known = {*self.feeds, *_MODELS}
-        if names is None:
-            return known
-        needed = set(names)
-        if not needed <= known:
-            raise ValueError(f"unknown tables: {sorted(needed - known)}")
+        if unknown := set(names or ()) - known:
+            raise ValueError(f"unknown tables: {sorted(unknown)}")
+        return known if names is None else set(names)
+
+    def _with_sources(self, names: Collection[str] | None) -> set[str]:
+        needed = self._checked(names)
         for model in reversed(_MODELS.values()):
             if model.name in needed:
                 needed.add(model.source)

@@ -20,7 +20,7 @@ from tierflow.plans.food.publish import CART_SCHEMA, publish_carts
 from tierflow.sources.archive import read_archived
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.topics import FolderTopics
-from tierflow.sources.warehouse import Warehouse
+from tierflow.sources.warehouse import LAYERS, Warehouse
 
 # Replays that show a table being rebuilt first build it from the messages published before this time.
 EARLIER_RUN = datetime(2025, 3, 31)
@@ -37,6 +37,17 @@ def whole_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.summary()
 
 
+def freed_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the tables twice, remove what was replaced, then drop bronze; report what is stored after each stage."""
+    job = _job(spark, data_dir, with_catalog=True)
+    replace(job, topics=archived_topics(data_dir, EARLIER_RUN)).run()
+    job.run()
+    stages = {"cleaned": job.free_storage([name for layer in LAYERS for name in job.table_names(layer)])}
+    job.reset_bronze()
+    stages["dropped"] = job.free_storage(job.table_names("bronze"))
+    return stack_rows(report.selectExpr(f"{literal(stage)} AS stage", "*") for stage, report in stages.items())
+
+
 def bronze_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the topics when partly filled, when full and when empty; every message ends up stored once."""
     job = _job(spark, data_dir)

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
@@ -68,6 +69,16 @@ class NewFolder(FileSystem):
         self._fs.delete(folder, True)
         self._fs.cancelDeleteOnExit(folder)
 
+    def remove_subfolders_but(self, kept: Collection[str]) -> None:
+        """Remove the folders that were written into this one, except those with these names."""
+        for status in self._fs.listStatus(self._path(self._own)):
+            if status.isDirectory() and status.getPath().getName() not in kept:
+                self._fs.delete(status.getPath(), True)
+
+    def size(self) -> int:
+        """The bytes in the folder; 0 if it does not exist."""
+        return self._fs.getContentSummary(self._path(self._own)).getLength() if self.exists(self._own) else 0
+
 
 class TemporaryFolder(NewFolder):
     """A new folder that is removed when the application ends."""

@@ -26,6 +26,9 @@ from tierflow.sources.versions import Pointer
 IS_NEW = "_is_new"
 IS_FINAL = "_is_final"
 
+# The partition that holds the rows that were set aside.
+FINAL = "final"
+
 _PART = "_part"
 
 
@@ -43,17 +46,23 @@ class Table:
     """The table in the folder `path`, as it was when this object was made or last wrote to it.
 
     Replaced files stay for earlier readers, and `expired_paths` lists them. A `tidy` object removes those that it
-    wrote itself as soon as it has replaced them, which suits a stream that runs for long.
+    wrote itself as soon as it has replaced them, which suits a stream that runs for long. Objects that share `own`
+    note there what they write, so that any of them can `free_storage` on request.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, write_options: Mapping[str, str] | None = None, tidy: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        write_options: Mapping[str, str] | None = None,
+        tidy: bool = False,
+        own: dict[str, NewFolder] | None = None,
     ):
         self.spark, self.path, self.tidy = spark, path.rstrip("/"), tidy
         self._write_options = write_options or {}
         self._pointer = Pointer(spark, f"{self.path}/versions")
         self._state = _State(**self._pointer.value)
-        self._own: dict[str, NewFolder] = {}
+        self._own, self._notes_writes = {} if own is None else own, tidy or own is not None
 
     @property
     def exists(self) -> bool:
@@ -128,7 +137,7 @@ class Table:
         self._check_fit(rows, old.partition_by)
         before, folder = self._state, self._new_folder()
         is_final = IS_FINAL if IS_FINAL in rows.columns else "false"
-        placed = rows.selectExpr("*", f"if({is_final}, 'final', string({old.partition_by})) AS {_PART}")
+        placed = rows.selectExpr("*", f"if({is_final}, '{FINAL}', string({old.partition_by})) AS {_PART}")
 
         def save(observed: DataFrame) -> None:
             observed.drop(IS_NEW, IS_FINAL).write.options(**self._write_options).partitionBy(_PART).parquet(folder.path)
@@ -153,10 +162,11 @@ class Table:
             self._publish(_State())
 
     def expired_paths(self) -> list[str]:
-        """The folders of replaced or failed writes and the earlier version files, which only older readers need.
+        """The expired folders and the earlier version files, which only older readers need."""
+        return self.expired_folders() + self._pointer.earlier_files()
 
-        A folder that a running write may be filling is never listed.
-        """
+    def expired_folders(self) -> list[str]:
+        """The folders of replaced or failed writes. One that a running write may be filling is never listed."""
         files, current, expired = FileSystem(self.spark, self.path), set(self._state.folders), []
         in_use = {name.partition("/")[0] for name in current}
         for path in files.glob(f"{self.path}/write-*"):
@@ -166,11 +176,32 @@ class Table:
                 expired += [part for part in parts if f"{write}/{part.rpartition('/')[2]}" not in current]
             elif _version_of(write) <= self.version:
                 expired.append(path)
-        return expired + self._pointer.earlier_files()
+        return expired
+
+    def free_storage(self) -> int:
+        """Remove the expired folders that this run of the program wrote, and return their size in bytes."""
+        freed, in_use = 0, {}
+        for name in self._state.folders:
+            write, _, part = name.partition("/")
+            in_use.setdefault(write, set()).add(part)
+        for name, folder in list(self._own.items()):
+            if _version_of(name) <= self.version:
+                before = folder.size()
+                if name in in_use:
+                    folder.remove_subfolders_but(in_use[name])
+                else:
+                    self._own.pop(name).remove()
+                freed += before - folder.size()
+        return freed
+
+    def stored_rows(self) -> int:
+        """The rows in all of the table's data files, current or not."""
+        writes = FileSystem(self.spark, self.path).glob(f"{self.path}/write-*")
+        return self.spark.read.schema(StructType()).parquet(*writes, recursiveFileLookup=True).count() if writes else 0
 
     def _new_folder(self) -> NewFolder:
         folder = NewFolder(self.spark, self.path, f"write-{self.version + 1}")
-        if self.tidy:
+        if self._notes_writes:
             self._own[folder.name] = folder
         return folder
 
@@ -195,8 +226,9 @@ class Table:
     def _publish(self, state: _State) -> None:
         self._pointer.publish(asdict(state))
         self._state = state
-        for name in self._own.keys() - {folder.partition("/")[0] for folder in state.folders}:
-            self._own.pop(name).remove()
+        if self.tidy:
+            for name in self._own.keys() - {folder.partition("/")[0] for folder in state.folders}:
+                self._own.pop(name).remove()
 
 
 @dataclass(frozen=True)

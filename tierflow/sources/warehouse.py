@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from tierflow.functions.sql import literal, quoted
+from tierflow.sources.files import NewFolder
 from tierflow.sources.scratch import new_folder
 from tierflow.sources.streamed import DropTable, StreamedTable
 from tierflow.sources.tables import Table
@@ -46,6 +47,8 @@ class Warehouse:
 
     `schemas` gives each layer its schema; a layer without one uses `default_schema`. If `catalog` is
     set, jobs register what they write as `<catalog>.<schema>.<table>`.
+
+    The object remembers the folders that its tables write. Those are the only ones that they can free.
     """
 
     spark: SparkSession
@@ -53,6 +56,7 @@ class Warehouse:
     schemas: Mapping[str, str | None] = field(default_factory=lambda: {layer: layer for layer in LAYERS})
     default_schema: str = "default"
     catalog: str | None = None
+    _written: dict[str, dict[str, NewFolder]] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, label: str, with_catalog: bool = False) -> "Warehouse":
@@ -71,7 +75,8 @@ class Warehouse:
         return f"{self.root}/{self.schema_of(layer)}/{name}"
 
     def table(self, layer: str, name: str, write_options: Mapping[str, str] | None = None) -> Table:
-        return Table(self.spark, self.path_of(layer, name), write_options)
+        path = self.path_of(layer, name)
+        return Table(self.spark, path, write_options, own=self._written.setdefault(path, {}))
 
     def read(self, layer: str, name: str) -> DataFrame | None:
         """The rows of a table, or None if it does not exist."""
@@ -108,7 +113,7 @@ class Warehouse:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.catalog_name(layer, name)} AS {query}")
 
     def drop_table(self, layer: str, name: str) -> None:
-        """Drop a replaceable table if it exists. Its files stay until they are expired."""
+        """Drop a replaceable table if it exists. Its files stay until they are freed or expired."""
         self.table(layer, name).drop()
         if self.catalog is not None and self._is_registered(self.catalog_name(layer, name)):
             self.spark.sql(f"DROP TABLE {self.catalog_name(layer, name)}")
