@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparing import assert_same_rows, plan_of, run_sql, steps_of
+from tests.comparing import assert_rows, assert_same_rows, plan_of, run_sql, steps_of
 from tierflow.operators.skew import HOT_KEY_ROWS_SETTING
 from tierflow.plans.food import queries as food
 from tierflow.plans.food import replays as food_replays
@@ -21,6 +21,7 @@ KEYED = {
     "ride/silver_trips_with_lookback": ride_replays.silver_trips_with_lookback,
     "ride/dim_payments": ride_replays.dim_payments,
     "ride/customers_with_deletions": ride_replays.customers_with_deletions,
+    "ride/erasure_report": ride_replays.erasure_report,
     "food/dish_price_history": food_replays.dish_price_history,
     "ride/star_trips": ride_replays.star_trips,
     "ride/payments_by_trip_and_method": ride_replays.payments_by_trip_and_method,
@@ -160,6 +161,12 @@ def test_a_withdrawal_changes_what_differs_from_never_loading_the_drop(spark, ro
     assert_same_rows(ride_replays.withdrawn_drop(spark, rough_archive), expected)
 
 
+def test_cleaning_and_dropping_leave_only_current_rows(spark, small_archive):
+    report = food_replays.freed_storage(spark, small_archive)
+    assert_same_rows(report.drop("freed_bytes"), run_sql(statement("food/freed_storage"), small_archive))
+    assert_rows(report.where("(freed_bytes > 0) != (stage = 'cleaned' OR layer = 'bronze')"), [])
+
+
 def test_published_orders(spark, small_archive):
     sent = food_replays.published_orders(spark, small_archive).drop("value")
     assert_same_rows(sent, run_sql(statement("food/published_orders"), small_archive))

@@ -12,6 +12,7 @@ from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tierflow.frames import stack_rows
 from tierflow.operators.stored import upsert
 from tierflow.plans.ride import star
 from tierflow.plans.ride.deletions import REQUEST_SCHEMA, DeletableCustomers
@@ -26,6 +27,7 @@ from tierflow.plans.ride.entities import (
     VEHICLES,
     Entity,
 )
+from tierflow.plans.ride.erasure import ERASABLE, ErasableTables
 from tierflow.plans.ride.layers import refresh_gold, refresh_silver
 from tierflow.plans.ride.withdrawal import withdraw_drop
 from tierflow.session import in_parallel
@@ -142,6 +144,17 @@ def customers_with_deletions(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.history().select("customer_id", "email", "city", "valid_from", "valid_to", "closed_by")
 
 
+def erasure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of each layer from which each run erased a customer's personal data on request."""
+    records = {entity.name: entity.archived(spark, data_dir) for entity in ERASABLE}
+    requests = read_archived(spark, data_dir, "ride_erasure_requests", REQUEST_SCHEMA)
+    tables = ErasableTables(Warehouse.in_scratch(spark, "ride"))
+    for drop_no in _drops(stack_rows(rows.select(DROP_NO) for rows in (*records.values(), requests))):
+        in_drop = f"{DROP_NO} = {drop_no}"
+        tables.apply({name: rows.where(in_drop) for name, rows in records.items()}, requests.where(in_drop), drop_no)
+    return tables.report()
+
+
 def withdrawn_drop(spark: SparkSession, data_dir: str, drop_no: int = 2) -> DataFrame:
     """The gold versions that are removed, added or changed if one drop is withdrawn after all were loaded."""
     warehouse, spare = Warehouse.in_scratch(spark, "ride"), new_folder(spark, "inboxes").path
