@@ -27,6 +27,15 @@ _SECRET_NAME = r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?ke
 _KEY_PREFIX = r"(?:AKIA|gh[opsu]_|sk[_-](?:live_|test_)?|xox[abp]-)"
 _BEFORE_SECRET = rf"""\A(?:{_SECRET_NAME}["']?)?{_KEY_PREFIX}?(?=.)"""
 
+# Words for a street, and their place beside the name and the house number, in English, German, French and Spanish.
+_STREET_AFTER_NAME = r" (?:Avenue|Boulevard|Lane|Road|Street)\b"
+_STREET_ENDING_NAME = r"(?:allee|gasse|straße|strasse|[ -]Straße) "
+_STREET_AFTER_NUMBER = r" (?:avenue|boulevard|chemin|impasse|rue) (?:(?:de la|des|de|du) )?"
+_STREET_BEFORE_NAME = r"(?:Avenida|Calle|Paseo|Plaza) (?:(?:de la|del|de) )?"
+_STREET_WORDS = (_STREET_AFTER_NAME, _STREET_ENDING_NAME, _STREET_AFTER_NUMBER, _STREET_BEFORE_NAME)
+_STREET_NAME = r"\p{Lu}\p{Ll}{1,30}+(?:[ -]\p{Lu}\p{Ll}{1,30}+){0,2}"
+_HOUSE_NUMBER = r"\d{1,5}+[A-Za-z]?"
+
 
 class Identifier(NamedTuple):
     """One kind of identifier. With `separated`, mentions of one value may differ in their separators."""
@@ -86,6 +95,13 @@ def _ipv4_address() -> str:
     return f"array_join(transform(split(value, '[.]'), (part, i) -> string({octet})), '.')"
 
 
+def _street_address() -> str:
+    """Another name and house number around the same word for a street."""
+    parts = literal(f"(.*?)({'|'.join(_STREET_WORDS)})(.*)")
+    before, street, after = (f"regexp_extract(value, {parts}, {group})" for group in (1, 2, 3))
+    return f"regexp_replace(concat({scrambled(before)}, {street}, {scrambled(after)}), '(?<![0-9])0', '1')"
+
+
 _ONLY_DIGITS = "regexp_replace(mention, '[^0-9]', '')"
 _ENDING = "substring_index(value, '.', -1)"
 
@@ -139,4 +155,12 @@ IDENTIFIERS = (
         surrogate=scrambled("value", [_DIGITS]),
         separated=True,
     ),
+    Identifier(
+        "address",
+        rf"{_HOUSE_NUMBER}(?: {_STREET_NAME}{_STREET_AFTER_NAME}|,?{_STREET_AFTER_NUMBER}{_STREET_NAME})"
+        rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}?{_STREET_ENDING_NAME}|{_STREET_BEFORE_NAME}{_STREET_NAME},? )"
+        rf"{_HOUSE_NUMBER}(?![ ./-]?\d|[\w.%+-]{{0,255}}+@)",
+        value="mention",
+        surrogate=_street_address(),
+    ),
 )

@@ -40,9 +40,9 @@ def replace_personal_data(
 ) -> DataFrame:
     """Return `docs` with surrogates in `text`, and with the number of replaced mentions in `count_into`, if given.
 
-    Emails, phone numbers, IP addresses, card, bank account and social security numbers, secrets and names are
-    replaced. Card and account numbers count only with valid check digits. The same corpus and `key` give the same
-    result; in another corpus a value keeps its surrogate unless that collides there.
+    Emails, phone numbers, street and IP addresses, card, bank account and social security numbers, secrets and
+    names are replaced. Card and account numbers count only with valid check digits. The same corpus and `key` give
+    the same result; in another corpus a value keeps its surrogate unless that collides there.
 
     A text without personal data, null and empty ones included, is returned unchanged, and so are all other
     columns. Every row stays, also if it is repeated or has no id, and no rows give no rows.
