@@ -2,6 +2,7 @@
 
 import html
 import re
+from itertools import product
 
 from tests.comparing import assert_rows, plan_of
 from tierflow.llm import queries
@@ -33,6 +34,11 @@ CASES = [
         ["T", KEYWORDS, "Bye."],
     ),
     (f"<form><div class='with-sidebar'><main><p>{PROSE}</main><div class=sidebar>{OTHER}</div></div></form>", [PROSE]),
+    (f"<article class='post tag-social has-comments'><h2>T</h2><p>{PROSE}</article>", ["T", PROSE]),
+    (f"<p>{PROSE}<div>We use cookies so that you can have the best of this site, as it is in the policy.", [PROSE]),
+    # What would open comments elsewhere is part of the text here.
+    (f"<article><p>{PROSE}<h2>Comments</h2><p>Kim wrote:<p>{OTHER}", [PROSE, "Comments", "Kim wrote:", OTHER]),
+    (f"<article><h1>T</h1><h4>Related</h4><div><p>{PROSE}", ["T", "Related", PROSE]),
     # Decoding, white space and broken markup.
     (
         "<article><p> a&amp;lt;b &#233;&eacute;\n\t<b>c</i>d<br>e<br> <br>f<script>'</p>x'</script><!-- <p>y -->g",
@@ -47,6 +53,39 @@ CASES = [
     (None, []),
 ]
 
+# Pages are also put together from every layout, body and appendix below. No class name gives a part away.
+HEADLINE = "The river rises again"
+LAYOUTS = [
+    "{menu}<article><h1>{title}</h1>{body}</article>{appendix}",
+    "{menu}<article><h1><a href=/t>{title}</a></h1>{body}{appendix}</article><article><h2>More</h2><p>{other}",
+    "{menu}<article><h2>{title}</h2>{body}<article><p>{other}</article></article>{appendix}",
+    "<header><h1>Site</h1></header><main><header><h1>{title}</h1></header>{body}{appendix}</main>",
+    "<div><h1>Site</h1><p>{other}</div>{menu}<div><h1>{title}</h1>{body}</div>{appendix}<div>Imprint</div>",
+    "<div><p>{other}</div><div><h2>{title}</h2><div>{body}</div>{appendix}</div>{menu}",
+    "<table><tr><td>{menu}<td><h1>{title}</h1>{body}{appendix}<td><p>{other}</table>",
+]
+BODIES = {
+    f"<p>{PROSE}</p><p>Yes.</p>": [PROSE, "Yes."],
+    f"<p>{PROSE}</p><table><tr><th>Day<td>3 m</table>": [PROSE, "Day", "3 m"],
+    f"<blockquote><p>Oh.</blockquote><p>{PROSE}</p><ul><li>a<ol><li>b</ol></ul>": ["Oh.", PROSE, "a", "b"],
+    f"<p>{PROSE} <a href=/x>{KEYWORDS}</a></p>": [f"{PROSE} {KEYWORDS}"],
+}
+APPENDICES = [
+    "",
+    "<h3>9 Comments</h3>" + f"<div><b>kim</b><p>{OTHER}</p></div>" * 9,
+    "<div><h3>Kommentare (9)</h3>" + f"<p>{OTHER}</p>" * 9 + "</div>",
+    f"<div><div>kim says:</div><p>{OTHER}</p></div>" * 9,
+]
+
+
+def test_every_layout_gives_its_article_and_no_more(frame):
+    pages, expected = [], []
+    for number, (layout, body, appendix) in enumerate(product(LAYOUTS, BODIES, APPENDICES)):
+        page = layout.format(menu=LINKS, title=HEADLINE, body=body, appendix=appendix, other=OTHER)
+        pages.append((number, layout, f"<title>{HEADLINE} | Site</title>{page}", None))
+        expected.append((number, layout, "\n".join([HEADLINE, *BODIES[body]])))
+    assert_rows(extract_main_text(frame(pages, PAGES)), expected)
+
 
 def test_hand_made_pages(frame):
     found = extract_main_text(frame([(number, None, page, "extra") for number, (page, _) in enumerate(CASES)], PAGES))

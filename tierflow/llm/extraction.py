@@ -6,11 +6,12 @@ Content from Web Corpora", 2011). Markup is evidence in both. What it marks as f
 article, is out. A paragraph without stop words is left to its neighbours, since it may be a list or a quotation.
 """
 
+import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from enum import IntEnum
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,11 +34,25 @@ STOP_WORDS = frozenset(
 )
 
 _MAX_LINK_DENSITY = 0.2
-_MAX_LINK_DENSITY_IN_CONTENT = 0.6
+_MAX_LINK_DENSITY_IN_TEXT = 0.6
 _SHORT_CHARS, _LONG_CHARS = 70, 200
 _SOME_STOP_WORDS, _MANY_STOP_WORDS = 0.1, 0.2
 
 _PARAGRAPHS = ("p", "pre", "blockquote")
+_ITEMS = ("li", "dd", "dt", "td", "th", "caption", "figcaption")
+
+# The lines that open reader comments or further reading, and the wording of notices, in the same four languages.
+_APPENDIX = re.compile(
+    r"""(?:\d+\ |reader\ |user\ )?(?:comments?|replies|responses|kommentare?|commentaires?|comentarios?)(?:\ \(\d+\))?:?
+    |leave\ a\ (?:comment|reply)|related(?:\ \w+)?|most\ (?:read|popular)|you\ (?:may|might)\ also\ like
+    |ähnliche\ artikel|à\ lire\ aussi|artículos\ relacionados|.+\ (?:says|wrote|schrieb|a\ écrit|escribió)\ ?:""",
+    re.IGNORECASE | re.VERBOSE,
+)
+_NOTICE = re.compile(
+    r"""(?:uses?|verwende[nt]|utilis\w+\ des|utiliza\w*|usamos)\ cookies|enable\ javascript
+    |(?:our|unseren|notre)\ newsletter|\A(?:advertisement|sponsored|anzeige|publicité|publicidad)\b(?!\ \w)""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 class _Label(IntEnum):
@@ -66,17 +81,41 @@ def _extract(stop_words: frozenset[str], batches: Iterator[pa.RecordBatch]) -> I
 
 def _main_text(html: str, stop_words: frozenset[str]) -> str:
     blocks = [block for block in blocks_of(html) if not block.element.is_furniture]
-    judged = [(block, _judged_alone(block, stop_words)) for block in blocks]
+    judged = [(block, _judged_alone(block, stop_words)) for block in _without_appendices(blocks)]
     content = _marked_content(judged)
     kept = _judged_in_context(content or _around_title(_with_some_good(judged)), _Label.GOOD if content else _Label.BAD)
     return "\n".join(block.text for block in kept)
 
 
+def _without_appendices(blocks: list[Block]) -> Iterator[Block]:
+    """Leave out what a line such as "3 comments" opens below the text, up to the end of that line's container.
+
+    The line must begin the container, or be a heading over other containers. Above paragraphs of the text's own
+    container it is merely a subheading.
+    """
+    after_text, skip_to = False, 0
+    for block, following in pairwise([*blocks, None]):
+        element, container = block.element, block.element.container or block.element
+        if after_text and len(block.text) < _SHORT_CHARS and _APPENDIX.fullmatch(block.text):
+            begins = block.number == container.blocks.start and not container.holds_title and element.tag not in _ITEMS
+            goes_on = following and following.element.tag in _PARAGRAPHS and following.element.parent is element.parent
+            if begins or element.tag in HEADINGS and not goes_on:
+                skip_to = max(skip_to, container.blocks.stop)
+        if _is_title(block):
+            after_text, skip_to = False, 0
+        elif element.tag in _PARAGRAPHS or len(block.text) >= _SHORT_CHARS:
+            after_text = True
+        if block.number >= skip_to:
+            yield block
+
+
 def _judged_alone(block: Block, stop_words: frozenset[str]) -> _Label:
     in_content = bool(block.element.content)
-    if block.link_chars > len(block.text) * (_MAX_LINK_DENSITY_IN_CONTENT if in_content else _MAX_LINK_DENSITY):
+    is_running_text = in_content or block.element.tag in _PARAGRAPHS and len(block.text) >= _SHORT_CHARS
+    most_links = _MAX_LINK_DENSITY_IN_TEXT if is_running_text else _MAX_LINK_DENSITY
+    if block.link_chars > len(block.text) * most_links and not (block.is_headline and in_content):
         return _Label.BAD
-    if "©" in block.text and len(block.text) <= _LONG_CHARS and not in_content:
+    if not in_content and len(block.text) <= _LONG_CHARS and ("©" in block.text or _NOTICE.search(block.text)):
         return _Label.BAD
     if len(block.text) < _SHORT_CHARS:
         return _Label.UNSURE
@@ -89,12 +128,16 @@ def _judged_alone(block: Block, stop_words: frozenset[str]) -> _Label:
     return _Label.UNSURE if in_content or block.element.tag in _PARAGRAPHS else _Label.BAD
 
 
+def _is_title(block: Block) -> bool:
+    return block.is_headline or block.element.tag == "h1"
+
+
 def _marked_content(judged: list[tuple[Block, _Label]]) -> list[tuple[Block, _Label]]:
     """The blocks of the page's article or else its main part, unless the title and the prose are elsewhere."""
     has_prose = any(label == _Label.GOOD for _, label in judged)
     for marks in (("article",), ("article", "main")):
         inside = [(block, label) for block, label in judged if block.element.content in marks]
-        if any(label == _Label.GOOD or block.element.tag == "h1" or not has_prose for block, label in inside):
+        if any(label == _Label.GOOD or _is_title(block) or not has_prose for block, label in inside):
             return inside
     return []
 
@@ -104,16 +147,16 @@ def _with_some_good(judged: list[tuple[Block, _Label]]) -> list[tuple[Block, _La
     best = max((label for _, label in judged), default=_Label.GOOD)
 
     def stands_in(block: Block, label: _Label) -> bool:
-        return label == best and (best > _Label.UNSURE or best == _Label.UNSURE and block.element.tag == "h1")
+        return label == best and (best > _Label.UNSURE or best == _Label.UNSURE and _is_title(block))
 
     return [(block, _Label.GOOD if stands_in(block, label) else label) for block, label in judged]
 
 
 def _around_title(judged: list[tuple[Block, _Label]]) -> list[tuple[Block, _Label]]:
-    """The blocks of the smallest element that holds every title and a third of the good text."""
+    """The blocks of the smallest element with the headline, or else every title, and a third of the good text."""
     good = [block for block, label in judged if label == _Label.GOOD]
     places, chars = [block.number for block in good], [0, *accumulate(len(block.text) for block in good)]
-    titles = [block for block, _ in judged if block.element.tag == "h1"]
+    titles = [block for block, _ in judged if block.is_headline] or [block for block, _ in judged if _is_title(block)]
     element = titles[0].element.parent if titles else None
     while element and element.parent:
         low, high = (bisect_left(places, end) for end in (element.blocks.start, element.blocks.stop))
@@ -148,10 +191,9 @@ def _last_decided(judged: list[tuple[Block, _Label]], beyond: _Label) -> list[tu
 
 
 def _belongs_with(block: Block, good: Block, neighbours: list[tuple[Block | None, _Label]]) -> bool:
-    """Whether a short block is a heading above the good one, or a paragraph or list item in the same container."""
-    element, container = block.element, good.element.parent
+    """Whether a short block is a heading above the good one, or a paragraph, item or cell of the same container."""
+    element = block.element
     if element.tag in HEADINGS:
         return good is neighbours[1][0]
-    if element.tag in ("li", "dd", "dt"):
-        return element.parent.parent is container and not block.link_chars
-    return element is good.element or element.parent is container and element.tag in (good.element.tag, *_PARAGRAPHS)
+    is_alike = not block.link_chars if element.tag in _ITEMS else element.tag in (good.element.tag, *_PARAGRAPHS)
+    return element is good.element or is_alike and element.container is good.element.container

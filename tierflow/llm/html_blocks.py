@@ -17,18 +17,25 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 
+# Elements that group blocks. Lists, quotations and tables of plain cells belong to the group around them.
+_CONTAINERS = frozenset("article aside body center div footer form header html main nav section td".split())
+
 # The open elements that a start tag ends, besides a paragraph.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 
 # Tags, and words in a class, id or role, that mark the parts around a page's main text.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs byline comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo recommended related replies reply share sharing
-    sidebar signup social sponsor sponsored subscribe toolbar widget""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline comment commentlist
+    comments complementary consent contentinfo cookie cookies copyright dialog disclaimer footer gdpr header login
+    masthead menu modal nav navbar navigation newsletter notice pagination paywall popup promo recommended related
+    replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar trending
+    widget""".split()
 )
 
+# A class such as "has-sidebar" or "tag-advertising" says what comes with an element, not what it is.
+_QUALIFIER = re.compile(r"(?<![^\s_-])(?:category|has|no|tag|with|without)[_-]\S*")
+
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -39,9 +46,11 @@ class Element:
 
     tag: str
     parent: "Element | None"
+    container: "Element | None" = None
     is_unseen: bool = False
     is_link: bool = False
     is_furniture: bool = False
+    is_header: bool = False
     content: str | None = None
     holds_title: bool = False
     holds_main: bool = False
@@ -51,12 +60,16 @@ class Element:
 
 @dataclass(slots=True)
 class Block:
-    """A run of text between two block boundaries, with the innermost block element around it."""
+    """A run of text between two block boundaries, with the innermost block element around it.
+
+    The headline is the heading that the page's `<title>` repeats, if there is one.
+    """
 
     number: int
     text: str
     link_chars: int
     element: Element
+    is_headline: bool = False
 
 
 def blocks_of(html: str) -> list[Block]:
@@ -77,6 +90,7 @@ class _BlockParser(HTMLParser):
         self._open_tags: Counter[str] = Counter()
         self._open_blocks = [self._page]
         self._elements: list[Element] = []
+        self._title_pieces: list[str] = []
         self._pieces: list[str] = []
         self._link_chars = 0
         self._after_break = False
@@ -88,11 +102,17 @@ class _BlockParser(HTMLParser):
         self._end_block()
         while self._open.parent:
             self._pop()
+        self._page.blocks = range(len(self.blocks))
+        self._mark_headline()
+        has_titled_article = any(element.tag == "article" and element.holds_title for element in self._elements)
         for element in self._elements:
             # A layout wrapper is often named after its sidebar, and some sites put the whole page in a form.
             holds_most = 2 * element.chars > self._page.chars
-            is_wrapper = element.holds_main or element.holds_title and holds_most
+            heads_content = element.is_header and bool(element.content)
+            is_wrapper = element.holds_main or element.holds_title and (holds_most or heads_content)
             element.is_furniture = element.parent.is_furniture or element.is_furniture and not is_wrapper
+            # Articles inside or beside the one with the title are comments and teasers.
+            element.is_furniture |= has_titled_article and element.tag == "article" and not element.holds_title
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -116,7 +136,9 @@ class _BlockParser(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
-        if not self._open.is_unseen:
+        if self._open.tag == "title":
+            self._title_pieces.append(data)
+        elif not self._open.is_unseen:
             self._pieces.append(data)
             self._link_chars += len(data.strip()) if self._open.is_link else 0
             self._after_break = self._after_break and data.isspace()
@@ -125,6 +147,16 @@ class _BlockParser(HTMLParser):
         """Read `<![...>` as a comment, like a browser; the inherited method raises on most of them."""
         return self.parse_bogus_comment(i, report)
 
+    def _mark_headline(self) -> None:
+        """Find the longest heading in the page's title. The site's name may be there too, but is usually shorter."""
+        title = _squeezed("".join(self._title_pieces))
+        headings = (block for block in self.blocks if block.element.tag in HEADINGS)
+        echoed = [block for block in headings if 3 * len(block.text) >= len(title) and block.text in title]
+        if headline := min(echoed, key=lambda block: (-len(block.text), block.element.tag), default=None):
+            headline.is_headline, element = True, headline.element
+            while element:
+                element.holds_title, element = True, element.parent
+
     def _line_break(self) -> None:
         """One break is white space, and two in a row end a block."""
         if self._after_break:
@@ -149,13 +181,18 @@ class _BlockParser(HTMLParser):
 
     def _end_block(self) -> None:
         if self._pieces:
-            text = b" ".join("".join(self._pieces).encode().split()).decode()
+            text = _squeezed("".join(self._pieces))
             if text and not text.isspace():
                 self.blocks.append(Block(len(self.blocks), text, self._link_chars, self._open_blocks[-1]))
                 self._open_blocks[-1].chars += len(text)
             self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
+def _squeezed(text: str) -> str:
+    """`text` trimmed, and with one space for each run of ASCII white space."""
+    return b" ".join(text.encode().split()).decode()
+
+
 def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> Element:
     marks = _FURNITURE_TAGS & {tag}
     is_unseen = parent.is_unseen or tag in _UNSEEN
@@ -163,17 +200,19 @@ def _element(tag: str, attributes: dict[str, str | None], parent: Element) -> El
     is_main = tag == "main" or attributes.get("role") == "main"
     if attributes and tag not in ("html", "body"):
         names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
+        marks |= _FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub("", names))))
         is_unseen |= "hidden" in attributes or bool(_INVISIBLE_STYLE.search(attributes.get("style") or ""))
     if is_article:
         marks -= {"header"}
     return Element(
         tag,
         parent,
+        container=parent if parent.tag in _CONTAINERS else parent.container or parent,
         # Furniture inside a line of text, such as a sharing button, is simply left out of it.
         is_unseen=is_unseen or bool(marks) and tag not in _BLOCKS,
         is_link=parent.is_link or tag == "a" and "href" in attributes,
         is_furniture=bool(marks),
+        is_header=marks == {"header"},
         content="article" if is_article else "main" if is_main else parent.content,
         holds_title=tag == "h1",
         holds_main=is_main,
