@@ -24,8 +24,9 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _DOMAIN_LABEL = r"[\p{LC}\d-]{1,63}"
 _SECRET_NAME = r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?key)["']? {0,3}[:=] {0,3}"""
-_KEY_PREFIX = r"(?:AKIA|gh[opsu]_|sk[_-](?:live_|test_)?|xox[abp]-)"
-_BEFORE_SECRET = rf"""\A(?:{_SECRET_NAME}["']?)?{_KEY_PREFIX}?(?=.)"""
+_KEY_PREFIX = r"(?:AIza|AKIA|gh[opsu]_|github_pat_|glpat-|sk[_-](?:live_|test_)?|xox[abp]-)"
+_WEB_TOKEN = r"eyJ[\w-]{8,8192}+\.[\w-]{8,}+\.[\w-]{8,}+"
+_BEFORE_SECRET = rf"""\A(?:{_SECRET_NAME}["']?|Bearer )?(?:{_KEY_PREFIX}|eyJ)?(?=.)"""
 
 # Words for a street, and their place beside the name and the house number, in English, German, French and Spanish.
 _STREET_AFTER_NAME = r" (?:Avenue|Boulevard|Lane|Road|Street)\b"
@@ -115,8 +116,8 @@ IDENTIFIERS = (
     ),
     Identifier(
         "secret",
-        rf"""{_SECRET_NAME}(?:["']|(?=[A-Za-z_+/-]{{0,64}}+\d))[\w+/-]{{8,}}+"""
-        rf"|{_KEY_PREFIX}[A-Za-z0-9]{{10}}[\w-]{{6,}}+",
+        rf"""(?:{_SECRET_NAME}|Bearer )(?:["']?{_WEB_TOKEN}|(?:["']|(?=[A-Za-z_+/-]{{0,64}}+\d))[\w+/-]{{8,}}+)"""
+        rf"|{_KEY_PREFIX}[A-Za-z0-9]{{10}}[\w-]{{6,}}+|{_WEB_TOKEN}",
         value=f"regexp_replace(mention, {literal(_BEFORE_SECRET)}, '')",
         surrogate=f"if(value RLIKE '^[0-9a-fA-F-]+$', {scrambled('value', _HEX_GROUPS)}, {scrambled('value')})",
     ),
@@ -128,6 +129,12 @@ IDENTIFIERS = (
         surrogate=scrambled("value", _HEX_GROUPS),
         is_valid="value RLIKE '[0-9]'",
     ),
+    Identifier(
+        "mac",
+        r"\p{XDigit}{2}(?::\p{XDigit}{2}){5}(?!:\p{XDigit})",
+        value="lower(mention)",
+        surrogate=scrambled("value", _HEX_GROUPS),
+    ),
     Identifier(
         "card",
         r"(?=[2-6])(?<!\d[.,])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})",

@@ -60,3 +60,6 @@ SCRIPTS = (
 FEMALE_TITLES = "Miss Mrs Ms Frau Madame Mlle Mme Señora Sra Srta".split()
 MALE_TITLES = "Mr Herr Monsieur Señor Sr".split()
 OTHER_TITLES = "Dr Mx Prof".split()
+
+# Words by which people introduce themselves in the same languages.
+INTRODUCTIONS = ("my name is", "ich heiße", "mein Name ist", "je m'appelle", "me llamo", "mi nombre es")

@@ -1,9 +1,9 @@
 """Replacing personal data with made-up values of the same kind, with DataFrame operations only.
 
-Patterns find identifiers, and names that follow a title or begin with a known given name. Each part of such a
-name is then replaced wherever it stands in that document, so "Mary Smith", "Ms. Smith" and "Mary" still refer to
-one person. Every distinct value of the corpus gets one surrogate, drawn from a keyed hash, that keeps its format,
-script and gender. A surrogate that another value has claimed, or that is itself a real value, is drawn again.
+Patterns find identifiers, and names that follow a title or an introduction or begin with a known given name. Each
+part of such a name is then replaced wherever it stands in that document, so "Mary Smith", "Ms. Smith" and "MARY"
+still refer to one person. Every distinct value of the corpus gets one surrogate, drawn from a keyed hash, that keeps
+its format, script and gender. One that another value has claimed, or that is itself a real value, is drawn again.
 
 Only mentions are shuffled to agree on surrogates, and all steps over a common value are aggregations or joins
 that can be split. Scratch space holds the real values until the application ends, and plans show the padded key,
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tierflow.functions.sql import array_of, case_when, first_label, is_in, literal, matches
 from tierflow.llm.corpus import ROW_KEY
 from tierflow.llm.identifiers import IDENTIFIERS, WORD_CHARACTER, characters, draw, scrambled
-from tierflow.llm.person_names import FEMALE_TITLES, MALE_TITLES, OTHER_TITLES, SCRIPTS, Script
+from tierflow.llm.person_names import FEMALE_TITLES, INTRODUCTIONS, MALE_TITLES, OTHER_TITLES, SCRIPTS, Script
 from tierflow.sources.scratch import Stage, as_lookup, materialize
 
 _NAME = r"(?:[OD]['’])?\p{Lu}\p{Ll}++(?:-?\p{Lu}\p{Ll}++){0,2}"
@@ -40,7 +40,7 @@ def replace_personal_data(
 ) -> DataFrame:
     """Return `docs` with surrogates in `text`, and with the number of replaced mentions in `count_into`, if given.
 
-    Emails, phone numbers, street and IP addresses, card, bank account and social security numbers, secrets and
+    Emails, phone numbers, street, IP and MAC addresses, card, bank account and social security numbers, secrets and
     names are replaced. Card and account numbers count only with valid check digits. The same corpus and `key` give
     the same result; in another corpus a value keeps its surrogate unless that collides there.
 
@@ -57,7 +57,7 @@ def replace_personal_data(
         .groupBy("row_key")
         .agg(
             F.expr(f"{in_order} AS found"),
-            F.expr(f"collect_set(mention) FILTER (WHERE {is_in('kind', _NAME_KINDS)}) AS names"),
+            F.expr(f"collect_set(value) FILTER (WHERE {is_in('kind', _NAME_KINDS)}) AS names"),
         )
         .selectExpr("row_key", "names", "found.text AS replacements", "size(array_compact(found.kind)) AS replaced")
     )
@@ -90,15 +90,17 @@ def find_mentions(docs: DataFrame, scripts: Sequence[Script] = SCRIPTS) -> DataF
         )
         .selectExpr("*", f"posexplode(regexp_extract_all(text, {_mention_pattern('names')}, 0)) AS (position, mention)")
     )
+    name = f"coalesce(get(names, int(array_position({_in_capitals('names')}, mention)) - 1), mention)"
     kinds = {identifier.kind: matches("mention", identifier.pattern) for identifier in IDENTIFIERS}
     for gender, titled in (("female", "women"), ("male", "men")):
-        listed = is_in("substring_index(mention, '-', 1)", _listed(scripts, gender))
-        kinds[f"{gender} name"] = f"{listed} OR array_contains({titled}, mention)"
+        listed = is_in("substring_index(name, '-', 1)", _listed(scripts, gender))
+        kinds[f"{gender} name"] = f"{listed} OR array_contains({titled}, name)"
     values = {f"kind = '{identifier.kind}'": identifier.value for identifier in IDENTIFIERS}
     checks = {f"kind = '{identifier.kind}'": identifier.is_valid for identifier in IDENTIFIERS}
     return (
-        found.selectExpr("row_key", "position", "mention", f"{first_label(kinds, 'family name')} AS kind")
-        .selectExpr("*", f"{case_when(values, 'mention')} AS value")
+        found.selectExpr("*", f"{name} AS name")
+        .selectExpr("*", f"{first_label(kinds, 'family name')} AS kind")
+        .selectExpr("row_key", "position", "mention", "kind", f"{case_when(values, 'name')} AS value")
         .withColumn("kind", F.expr(f"if({case_when(checks, 'true')}, kind, NULL)"))
     )
 
@@ -162,16 +164,24 @@ def _person_pattern(scripts: Sequence[Script]) -> str:
     two_capitals = r"(?=\p{Lu})(?<!\p{L})(?=[\p{L}-]{2,40}+\.? \p{Lu})"
     given = rf"(?:{'|'.join(_listed(scripts, 'female', 'male'))})(?:-\p{{Lu}}\p{{Ll}}++)? "
     initial = r"(?:\p{Lu}\. )?"
-    return rf"{two_capitals}(?:{_ANY_TITLES}(?:{given})?|{given}){initial}{_NAME}(?: {initial}{_NAME})?"
+    introduced = f"(?<=(?i:{'|'.join(INTRODUCTIONS)}) )"
+    return rf"{two_capitals}(?:{_ANY_TITLES}(?:{given})?|{given}|{introduced}){initial}{_NAME}(?: {initial}{_NAME})?"
 
 
 def _mention_pattern(names: str) -> str:
-    """SQL for the pattern of every identifier and of a row's `names`. Of two that begin alike, the longer is first."""
+    """SQL for the pattern of every identifier and of a row's `names`, also in capitals.
+
+    Of two names that begin alike, the longer is first.
+    """
     identifiers = f"(?<!{WORD_CHARACTER})(?:" + "|".join(identifier.pattern for identifier in IDENTIFIERS)
-    alternatives = f"concat_ws('|', {literal(identifiers)}, sort_array({names}, false))"
+    alternatives = f"concat_ws('|', {literal(identifiers)}, sort_array({names} || {_in_capitals(names)}, false))"
     return f"concat({alternatives}, {literal(f')(?!{WORD_CHARACTER})')})"
 
 
+def _in_capitals(names: str) -> str:
+    return f"regexp_extract_all(upper(array_join({names}, ' ')), '[^ ]+', 0)"
+
+
 def _candidate(scripts: Sequence[Script]) -> str:
     made = {f"kind = '{identifier.kind}'": identifier.surrogate for identifier in IDENTIFIERS}
     made |= {f"value RLIKE {literal(rf'^\p{{Is{script.name}}}')}": _person_name(script) for script in scripts[1:]}
@@ -207,6 +217,7 @@ def _laid_out() -> str:
             "surrogate IS NULL": "mention",
             separated: f"concat_ws('', transform({characters('mention')}, {filled}), {overflow})",
             "endswith(mention, value)": "concat(left(mention, length(mention) - length(value)), surrogate)",
+            "mention = upper(value)": "upper(surrogate)",
         },
         f"array_join(transform({characters('surrogate')}, {capitals}), '')",
     )
