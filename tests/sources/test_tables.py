@@ -6,7 +6,7 @@ from pyspark.errors import PySparkException
 
 from tests.comparing import assert_rows, plan_of
 from tierflow.sources import versions
-from tierflow.sources.partitioning import id_ranges
+from tierflow.sources.partitioning import ID_PARTITIONS_SETTING, id_ranges
 from tierflow.sources.tables import IS_FINAL, Table
 
 ROW = "id int, name string"
@@ -140,3 +140,10 @@ def test_a_tidy_table_removes_only_what_it_wrote_and_replaced_itself(table, fram
         rewrite(tidy, frame([(1, name)], ROW))
     assert sorted(folder.name[:7] for folder in Path(table.path).glob("write-*")) == ["write-1", "write-4"]
     assert_rows(tidy.read(), [(1, "d")])
+
+
+def test_scattered_ids_share_a_bounded_number_of_partitions(spark, table, setting):
+    setting(ID_PARTITIONS_SETTING, 8)
+    rows = spark.range(500).selectExpr("pmod(xxhash64(id), 1000000000000000) AS id")
+    table.partitions_for(rows, id_ranges(spark, "id")).replace(rows)
+    assert len(table.folders()) == 8 and table.read().count() == 500

@@ -1,6 +1,6 @@
 """Expressions that partition a table so that a batch of changes touches few partitions.
 
-A partition is the unit that is rewritten. Both settings are fixed for a table when it is created.
+A partition is the unit that is rewritten. The settings are fixed for a table when it is created.
 """
 
 from pyspark.sql import SparkSession
@@ -9,16 +9,21 @@ from tierflow.functions.sql import quoted
 from tierflow.functions.times import time_cell
 
 IDS_PER_PARTITION_SETTING = "spark.tierflow.idsPerPartition"
+ID_PARTITIONS_SETTING = "spark.tierflow.idPartitions"
 HOURS_PER_PARTITION_SETTING = "spark.tierflow.hoursPerPartition"
 
 _HASH_BUCKETS = 64
 
 
 def id_ranges(spark: SparkSession, key: str) -> str:
-    """Ranges of ids such as `17` or `ORD17`. Ids tend to rise, so old ranges come to rest. Other keys are hashed."""
+    """Ranges of ids such as `17` or `ORD17`. Ids tend to rise, so old ranges come to rest. Other keys are hashed.
+
+    The ranges are dealt in turn to a fixed number of partitions, so that scattered ids do not get a folder each.
+    """
+    partitions = int(spark.conf.get(ID_PARTITIONS_SETTING, "1024"))
     text, width = f"string({quoted(key)})", int(spark.conf.get(IDS_PER_PARTITION_SETTING, "1000000"))
     number = f"bigint(nullif(regexp_extract({text}, '^[^0-9]*([0-9]{{1,18}})$'), ''))"
-    return f"coalesce({number} div {width}, -1 - pmod(xxhash64({text}), {_HASH_BUCKETS}))"
+    return f"coalesce({number} div {width} % {partitions}, -1 - pmod(xxhash64({text}), {_HASH_BUCKETS}))"
 
 
 def time_ranges(spark: SparkSession, time: str) -> str:
