@@ -3,14 +3,27 @@ import math
 import numpy as np
 import pytest
 
-from tests.comparing import assert_rows, run_sql
-from tierflow.llm import queries
+from tests.comparing import assert_rows, assert_same_rows, run_sql
+from tierflow.llm import neighbours, queries
 from tierflow.llm.neighbours import Codebooks, build_index, nearest_neighbours, search
 from tierflow.plans.statements import statement
 
 VECTORS = "vec_id long, embedding array<double>"
 
 
+@pytest.fixture
+def entries_sent(spark, monkeypatch):
+    """Counts the entries that reach the ranking tasks."""
+    sent, rerank = spark.sparkContext.accumulator(0), neighbours._rerank
+
+    def counting(probes, entries, k):
+        sent.add(len(entries))
+        return rerank(probes, entries, k)
+
+    monkeypatch.setattr(neighbours, "_rerank", counting)
+    return sent
+
+
 def test_the_walk_meets_every_cell_in_order_of_summed_distance():
     random = np.random.default_rng(0)
     codebooks, query = Codebooks(random.normal(size=(7, 2)), random.normal(size=(5, 3))), random.normal(size=5)
@@ -42,6 +55,27 @@ def test_recall_with_a_small_sample_many_shards_and_a_third_of_copies(frame):
     assert np.mean([np.isin(*pair) for pair in zip(exact, ids)]) >= 0.9
 
 
+def test_shards_are_copied_only_for_the_queries_that_visit_them(frame, entries_sent):
+    random = np.random.default_rng(2)
+    points = random.normal(size=(60, 32))[random.integers(60, size=6000)] + random.normal(size=(6000, 32)) / 20
+    vectors = frame(list(enumerate((points / np.linalg.norm(points, axis=1)[:, None]).tolist())), VECTORS)
+    index, asking = build_index(vectors), vectors.where("vec_id < 640")
+    in_twenty_blocks = search(index, asking, 5, shard_entries=100, block_queries=32).toArrow()
+    assert 6000 <= entries_sent.value < 6000 * 10
+    assert_same_rows(search(index, asking, 5), in_twenty_blocks)
+
+
+def test_a_very_common_vector_is_not_compared_with_all_its_copies(frame, entries_sent):
+    points = np.random.default_rng(3).normal(size=(3000, 6))
+    points[1000:] = 9.0
+    vectors = frame(list(enumerate(points.tolist())), VECTORS)
+    found = nearest_neighbours(vectors, vectors, 3, recall=1).toPandas().sort_values(["query_id", "rank"])
+    scores = np.einsum("qd,nd->qn", points, points)
+    np.fill_diagonal(scores, -np.inf)
+    assert found.vec_id.tolist() == np.argsort(-scores, kind="stable")[:, :3].ravel().tolist()
+    assert 0 < entries_sent.value <= 4 * 1004
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_all_come_back(frame):
     unusable = [None, [], [0.0, -0.0], [None, 1.0], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (3, [2.0, 1.0]), (2, [2.0, -1.0]), (4, [-1.0, 0.0]), (None, [1.0, 1.0])]

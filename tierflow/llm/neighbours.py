@@ -6,31 +6,38 @@ then ranked by their exact inner product. The distance to a centroid is the nega
 
 How many entries are enough depends on how clustered the vectors are, so it is measured against brute force on the
 training sample. Cells are packed into shards of bounded size, a crowded cell is spread over several, and a task
-ranks one shard for one block of queries.
+ranks one shard for one block of the queries that visit it. A shard is copied only as often as it has such blocks,
+so the shuffle follows the visits rather than the product of queries and entries.
 """
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
-from heapq import heappop, heappush
+from heapq import heappop, heappush, heapreplace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tierflow.frames import small_frame
 from tierflow.llm.tokens import counting
 from tierflow.operators.ranking import top_per_key
-from tierflow.sources.scratch import Stage
+from tierflow.sources.scratch import Stage, as_lookup, materialize
 
 # The training sample is the only data that is collected. It holds about this many numbers.
 SAMPLE_VALUES = 2_000_000
 SHARD_ENTRIES = 8192
+BLOCK_QUERIES = 1024
+
+# The demand for each shard is estimated from this many queries per block. It sizes tasks and changes no result.
+_SCOUTS_PER_BLOCK = 32
+
+# A cell with this many times the average number of entries is searched for copies of a vector.
+_CROWDED = 16
 
-_QUERIES_PER_BLOCK = 1024
 _ENTRIES_PER_CELL = 16
 _MAX_CENTROIDS = 256
 _TRAINING_ROUNDS = 12
@@ -60,10 +67,12 @@ class Codebooks(NamedTuple):
         )
         heap = [(first[0] + second[0], 0, 0)]
         while heap:
-            _, i, j = heappop(heap)
+            _, i, j = heap[0]
             yield first_nos[i] * len(second) + second_nos[j]
             if j + 1 < len(second):
-                heappush(heap, (first[i] + second[j + 1], i, j + 1))
+                heapreplace(heap, (first[i] + second[j + 1], i, j + 1))
+            else:
+                heappop(heap)
             if j == 0 and i + 1 < len(first):
                 heappush(heap, (first[i + 1] + second[0], i + 1, 0))
 
@@ -109,14 +118,17 @@ def build_index(vectors: DataFrame, sample_values: int = SAMPLE_VALUES, seed: in
 
     assigned = usable.mapInArrow(partial(_assign, codebooks), usable.selectExpr("*", "0L AS cell").schema)
     entries, _ = stage.save(assigned)
-    cell_sizes = np.zeros(len(codebooks.first) * len(codebooks.second), np.int64)
-    counted = entries.groupBy("cell").count().toArrow()
-    cell_sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    cell_sizes = _recounted(np.zeros(len(codebooks.first) * len(codebooks.second), np.int64), entries)
     return MultiIndex(entries, codebooks, cell_sizes, random.permutation(sample))
 
 
 def search(
-    index: MultiIndex, queries: DataFrame, k: int, recall: float = 0.97, shard_entries: int = SHARD_ENTRIES
+    index: MultiIndex,
+    queries: DataFrame,
+    k: int,
+    recall: float = 0.97,
+    shard_entries: int = SHARD_ENTRIES,
+    block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """Return `query_id`, `rank` (from 1), `vec_id` and `score` for the `k` nearest entries found for each query.
 
@@ -129,28 +141,25 @@ def search(
     queries, measured = Stage("queries").save(
         _usable(queries).where(f"size(vector) = {index.sample.shape[1]}"), rows="count(*)"
     )
-    blocks = measured["rows"] // _QUERIES_PER_BLOCK + 1
-    sizes, starts = index.cell_sizes, np.cumsum(index.cell_sizes) - index.cell_sizes
-    visits = max(math.ceil(_share_to_visit(index, k, recall) * sizes.sum()), k + 1)
-    per_shard = math.ceil(sizes.sum() / math.ceil(sizes.sum() / shard_entries))
-
-    probes = queries.repartition(blocks, "vec_id").mapInArrow(
-        partial(_probe, index.codebooks, sizes, visits, per_shard),
-        queries.selectExpr("*", "0L AS shard", "CAST(NULL AS array<int>) AS cells").schema,
-    )
-    layout = list(zip(range(len(sizes)), starts.tolist(), sizes.tolist()))
-    cells = small_frame(queries.sparkSession, layout, "cell long, start long, size long")
-    entries = index.entries.join(F.broadcast(cells), "cell").selectExpr(
-        "vec_id",
-        "vector",
-        "cell",
-        f"(start + pmod(xxhash64(vec_id), size)) div {per_shard} AS shard",
-        f"explode(sequence(0L, {blocks - 1})) AS block",
-    )
+    index = _without_surplus_copies(index, k)
+    n_entries = index.cell_sizes.sum()
+    visits = max(math.ceil(_share_to_visit(index, k, recall) * n_entries), k + 1)
+    per_shard = math.ceil(n_entries / math.ceil(n_entries / shard_entries))
+
+    probe = partial(_probe, index.codebooks, index.cell_sizes, visits, per_shard)
+    probed = queries.selectExpr("*", "0L AS shard", "CAST(NULL AS array<int>) AS cells").schema
+    scouted = min(_SCOUTS_PER_BLOCK / block_queries, 1.0)
+    demand = queries.sample(scouted, seed=0).mapInArrow(probe, probed).groupBy("shard").count()
+    blocks = as_lookup(demand.selectExpr("shard", f"ceil(count / {scouted * block_queries}D) AS blocks"), "demand")
+
+    def by_block(rows: DataFrame, block: str) -> GroupedData:
+        counted = rows.join(blocks, "shard", "left").fillna({"blocks": 1})
+        return counted.selectExpr("* EXCEPT (blocks)", f"{block} AS block").groupBy("shard", "block")
+
+    probes = queries.repartition(measured["rows"] // block_queries + 1, "vec_id").mapInArrow(probe, probed)
     found = (
-        probes.selectExpr("*", f"pmod(xxhash64(vec_id), {blocks}) AS block")
-        .groupBy("shard", "block")
-        .cogroup(entries.groupBy("shard", "block"))
+        by_block(probes, "pmod(xxhash64(vec_id), blocks)")
+        .cogroup(by_block(_in_shards(index, per_shard), "explode(sequence(0L, blocks - 1))"))
         .applyInArrow(lambda asking, held: _rerank(asking, held, k), "query_id long, vec_id long, score double")
     )
     ranked = top_per_key(found, ["query_id"], "score DESC, vec_id", k, "rank")
@@ -191,6 +200,42 @@ def _assign(codebooks: Codebooks, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield batch.append_column("cell", pa.array(codebooks.cells(_matrix(batch["vector"]))))
 
 
+def _recounted(cell_sizes: np.ndarray, entries: DataFrame) -> np.ndarray:
+    """The sizes of all cells, with those that `entries` fall into counted anew."""
+    counted, sizes = entries.groupBy("cell").count().toArrow(), cell_sizes.copy()
+    sizes[counted["cell"].to_numpy()] = counted["count"].to_numpy()
+    return sizes
+
+
+def _without_surplus_copies(index: MultiIndex, k: int) -> MultiIndex:
+    """The index without the entries that no query can find, so that a very common vector costs no more than others.
+
+    Equal vectors tie and a query passes over only itself, so only their `k` + 1 lowest ids can be in a result.
+    """
+    crowded = np.flatnonzero(index.cell_sizes > max(_CROWDED * index.cell_sizes.mean(), k + 1))
+    if not len(crowded):
+        return index
+    is_crowded = f"cell IN ({', '.join(map(str, crowded))})"
+    lowest = top_per_key(index.entries.where(is_crowded), ["vector"], "vec_id", k + 1, "copy").drop("copy")
+    lowest = materialize(lowest, "lowest-copies")
+    return replace(
+        index,
+        entries=index.entries.where(f"NOT {is_crowded}").union(lowest),
+        cell_sizes=_recounted(index.cell_sizes, lowest),
+        sample=index.sample[np.sort(np.unique(index.sample, axis=0, return_index=True)[1])],
+    )
+
+
+def _in_shards(index: MultiIndex, per_shard: int) -> DataFrame:
+    """The entries with their `shard`. The layout that is broadcast has a row per cell, and so a fixed greatest size."""
+    sizes, starts = index.cell_sizes, np.cumsum(index.cell_sizes) - index.cell_sizes
+    layout = list(zip(range(len(sizes)), starts.tolist(), sizes.tolist()))
+    cells = small_frame(index.entries.sparkSession, layout, "cell long, start long, size long")
+    return index.entries.join(F.broadcast(cells), "cell").selectExpr(
+        "vec_id", "vector", "cell", f"(start + pmod(xxhash64(vec_id), size)) div {per_shard} AS shard"
+    )
+
+
 def _share_to_visit(index: MultiIndex, k: int, recall: float) -> float:
     """The share of the entries that sample vectors must visit to meet `recall` of their true neighbours."""
     sample = index.sample
