@@ -3,6 +3,7 @@
 import pytest
 
 from tests.archives import messages
+from tierflow.operators.screening import SCREENED_BYTES_SETTING
 from tierflow.plans.ride.entities import UPDATED_AT
 from tierflow.sources.tables import Table
 from tierflow.sources.topics import MESSAGE_SCHEMA
@@ -38,3 +39,17 @@ def rows_read(monkeypatch):
 
     monkeypatch.setattr(Table, "read", counting)
     return counts
+
+
+@pytest.fixture
+def rows_shuffled(monkeypatch, setting):
+    """A list that gets the number of rows that each rewrite of a table shuffles. All tables count as large."""
+    setting(SCREENED_BYTES_SETTING, 0)
+    counts, rewrite = [], Table.rewrite
+
+    def counting(table, old, rows, *others):
+        counts.append(0 if rows is None else rows.count())
+        rewrite(table, old, rows, *others)
+
+    monkeypatch.setattr(Table, "rewrite", counting)
+    return counts

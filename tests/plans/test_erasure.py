@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_rows
+from tierflow import frames
 from tierflow.plans.ride.entities import CUSTOMERS, PAYMENTS, TRIPS
 from tierflow.plans.ride.erasure import ErasableTables
 from tierflow.sources.versions import Pointer
@@ -74,3 +75,13 @@ def test_replaced_files_of_another_run_are_listed_and_left(spark, deliver, tmp_p
     listed = deliver(ErasableTables(Warehouse(spark, str(tmp_path))), 2)
     left = files_with_erased_values(tmp_path)
     assert len(left) == len(listed) == 6 and all(f"file:{path}".startswith(tuple(listed)) for path in left)
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "shuffled"), [(1000, 4), (0, 16)])
+def test_erasure_shuffles_no_rows_unless_the_ids_are_too_many_to_broadcast(
+    spark, deliver, tmp_path, monkeypatch, rows_shuffled, broadcast_bytes, shuffled
+):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert deliver(ErasableTables(Warehouse(spark, str(tmp_path))), 2) == files_with_erased_values(tmp_path) == []
+    # The four delivered records are shuffled on their way into silver.
+    assert sum(rows_shuffled) == shuffled

@@ -5,7 +5,7 @@ from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from tests.comparing import assert_rows, plan_of
-from tierflow.sources import versions
+from tierflow.sources import tables, versions
 from tierflow.sources.partitioning import ID_PARTITIONS_SETTING, id_ranges
 from tierflow.sources.tables import IS_FINAL, Table
 
@@ -147,3 +147,20 @@ def test_scattered_ids_share_a_bounded_number_of_partitions(spark, table, settin
     rows = spark.range(500).selectExpr("pmod(xxhash64(id), 1000000000000000) AS id")
     table.partitions_for(rows, id_ranges(spark, "id")).replace(rows)
     assert len(table.folders()) == 8 and table.read().count() == 500
+
+
+def test_rows_copied_in_place_are_gathered_when_small_files_pile_up(table, frame, monkeypatch):
+    monkeypatch.setattr(tables, "_SMALL_FILES_PER_PARTITION", 2)
+    for number in range(5):
+        rows = frame([(number, "a")], ROW)
+        touched = table.partitions_for(rows, "id div 10")
+        touched.replace(rows, in_place=touched.read())
+        assert len(table.read().inputFiles()) <= 3
+    assert_rows(table.read(), [(number, "a") for number in range(5)])
+
+
+def test_only_rows_that_a_task_holds_in_bulk_are_spared_the_shuffle(spark, table):
+    rows = spark.range(20_002, numPartitions=1)
+    scattered, grouped = table.partitions_for(rows, "id div 20000").split_grouped(rows)
+    assert_rows(scattered, [(20_000,), (20_001,)])
+    assert grouped.count() == 20_000

@@ -1,6 +1,6 @@
 import pytest
 
-from tierflow.session import in_parallel, temporary_settings
+from tierflow.session import OPEN_FILES_SETTING, allow_unsorted_writes, in_parallel, temporary_settings
 
 
 def test_parallel_steps_keep_their_order(spark):
@@ -18,3 +18,12 @@ def test_settings_are_restored_after_an_error(spark):
     with pytest.raises(KeyError), temporary_settings(spark, {"spark.sql.shuffle.partitions": "3", "a.b": "c"}):
         raise KeyError
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("a.b", None)) == ("8", None)
+
+
+def test_writes_go_unsorted_unless_the_session_has_its_own_value(spark):
+    session = spark.newSession()
+    allow_unsorted_writes(session)
+    assert int(session.conf.get(OPEN_FILES_SETTING)) > 0
+    session.conf.set(OPEN_FILES_SETTING, "0")
+    allow_unsorted_writes(session)
+    assert session.conf.get(OPEN_FILES_SETTING) == "0"

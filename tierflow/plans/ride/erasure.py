@@ -8,13 +8,13 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierflow.frames import stack_rows
+from tierflow.frames import broadcast_if_small, fits_broadcast, row_bytes, stack_rows
 from tierflow.functions.sql import literal
 from tierflow.plans.ride.entities import CUSTOMERS, PAYMENTS, TRIPS, UPDATED_AT, Entity
 from tierflow.plans.ride.layers import entity_table, refresh_gold, refresh_silver
 from tierflow.session import in_parallel
 from tierflow.sources.partitioning import id_ranges
-from tierflow.sources.scratch import as_lookup, scratch_scope
+from tierflow.sources.scratch import Stage, scratch_scope
 from tierflow.sources.streamed import DROP_NO
 from tierflow.sources.tables import FINAL, IS_FINAL, IS_NEW, Partitions
 from tierflow.sources.warehouse import LAYERS, Warehouse
@@ -63,11 +63,13 @@ class ErasableTables:
             requested.append(requests.select(_KEY).dropna().distinct(), drop_no)
 
         with scratch_scope():
-            ids = as_lookup(requested.read().distinct().toDF("requested_id"), "erased")
+            ids = requested.read().distinct().toDF("requested_id")
+            ids, measured = Stage("erased").save(ids, bytes=f"sum({row_bytes(ids.columns)})")
+            ids, in_place = broadcast_if_small(ids, measured["bytes"]), fits_broadcast(measured["bytes"])
             report = self.warehouse.table("gold", "erasure_report")
             if not report.has_reached(drop_no):
                 report.append(self._counts(ids, drop_no), drop_no)
-            left = in_parallel(spark, lambda table: self._erase(*table, ids), _TABLES)
+            left = in_parallel(spark, lambda table: self._erase(*table, ids, in_place), _TABLES)
         if folders := [folder for of_table in left for folder in of_table]:
             log.warning("%d replaced folders of earlier runs may hold erased values and must be removed", len(folders))
         return folders
@@ -79,7 +81,8 @@ class ErasableTables:
     def _load(self, entity: Entity, records: DataFrame, drop_no: int) -> None:
         bronze, silver, gold = (self.warehouse.table(layer, entity.table_name(layer)) for layer in LAYERS)
         if not bronze.has_reached(drop_no):
-            Partitions(bronze, frozenset(), DROP_NO).replace(records.withColumn(DROP_NO, F.lit(drop_no)), drop_no)
+            delivered = records.withColumn(DROP_NO, F.lit(drop_no))
+            Partitions(bronze, frozenset(), DROP_NO).replace(None, drop_no, in_place=delivered)
         refresh_silver(silver, entity, bronze.read(), drop_no)
         refresh_gold(gold, entity, silver)
 
@@ -92,8 +95,11 @@ class ErasableTables:
         )
         return exposed.groupBy(*exposed.columns).agg(F.expr("count(*) AS rows_erased"))
 
-    def _erase(self, layer: str, entity: Entity, ids: DataFrame) -> list[str]:
-        """Rewrite the partitions that hold something to erase, and return the replaced folders that remain."""
+    def _erase(self, layer: str, entity: Entity, ids: DataFrame, in_place: bool) -> list[str]:
+        """Rewrite the partitions that hold something to erase, and return the replaced folders that remain.
+
+        Rows stay `in_place` if the `ids` are broadcast. Otherwise the join scatters them, and they are regrouped.
+        """
         table = self.warehouse.table(layer, entity.table_name(layer))
         partition_by = DROP_NO if layer == "bronze" else id_ranges(table.spark, entity.key)
         if touched := table.partitions_for(_exposed(table.read(), entity, ids), partition_by).names:
@@ -103,8 +109,11 @@ class ErasableTables:
                 table.read(names).selectExpr("*", f"false AS {IS_NEW}", f"{names is closed} AS {IS_FINAL}")
                 for names in (touched, closed)
             )
-            old = Partitions(table, touched | closed, partition_by)
-            old.replace(_blanked(rows, entity, ids), table.progress, UPDATED_AT)
+            old, blanked = Partitions(table, touched | closed, partition_by), _blanked(rows, entity, ids)
+            if in_place:
+                old.replace(None, table.progress, UPDATED_AT, in_place=blanked)
+            else:
+                old.replace(blanked, table.progress, UPDATED_AT)
         self.warehouse.register_view(layer, entity.table_name(layer), table)
         table.free_storage()
         return table.expired_folders()
