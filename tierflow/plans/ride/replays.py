@@ -163,7 +163,8 @@ def withdrawn_drop(spark: SparkSession, data_dir: str, drop_no: int = 2) -> Data
         records, bronze = entity.archived(spark, data_dir), DropTable(spark, warehouse.path_of("bronze", entity.name))
         silver, gold = warehouse.table("silver", entity.name), warehouse.table("gold", entity.history_table)
         for number in _drops(records):
-            arriving = Instalments([records.where(f"{DROP_NO} = {number}").drop(DROP_NO)])
+            delivered = records.where(f"{DROP_NO} = {number}").drop(DROP_NO)
+            arriving = Instalments([delivered], delivered.count())
             bronze.append(arriving.arrive(0, f"{spare}/{entity.name}"), f"{spare}/{entity.name}-read", number - 1)
             refresh_silver(silver, entity, bronze.read(), bronze.last_drop)
             refresh_gold(gold, entity, silver)

@@ -10,13 +10,14 @@ from tierflow.functions.sql import literal, name_list
 from tierflow.functions.times import OPEN_END, interval
 from tierflow.operators.dedup import latest_per_key
 from tierflow.operators.history import next_versions, with_valid_to
+from tierflow.operators.screening import KeyScreen, worth_screening
 from tierflow.plans.ride.audits import high_water_marks
 from tierflow.plans.ride.entities import ENTITIES, UPDATED_AT, Entity
 from tierflow.plans.ride.layers import as_silver, entity_table, register_tables
 from tierflow.session import in_parallel
-from tierflow.sources.scratch import as_lookup, materialize
+from tierflow.sources.scratch import as_lookup, new_folder, scratch_scope
 from tierflow.sources.streamed import DROP_NO
-from tierflow.sources.tables import IS_FINAL, IS_NEW
+from tierflow.sources.tables import IS_FINAL, IS_NEW, Partitions, Table
 from tierflow.sources.warehouse import LAYERS, Warehouse
 
 _REPORT = """entity string, record_id bigint, valid_from timestamp_ntz, change_type string,
@@ -47,50 +48,75 @@ def _repair(warehouse: Warehouse, entity: Entity, drop_no: int, lookback: timede
         bronze.withdraw(drop_no)
     if drop_no in bronze.withdrawn and silver.exists and not report.has_reached(_REPAIRED):
         records = bronze.read().where(f"{DROP_NO} <= {silver.progress}")
-        accepted = materialize(_accepted(entity, records, lookback), "accepted")
-        versions = materialize(_versions(entity, accepted.where("_opens").drop("_opens")), "versions")
-        if not report.exists:
-            report.append(_differences(entity, gold.read() if gold.exists else versions.limit(0), versions), _REPORTED)
-        current = as_silver(entity, latest_per_key(accepted.drop("_opens"), [entity.key], [DROP_NO]))
         ranges = silver.changed_since(0)
-        ranges.replace(current, silver.progress, UPDATED_AT)
-        everything = gold.changed_since(0) if gold.exists else ranges.of(gold)
-        everything.replace(versions.selectExpr("*", f"valid_to != {OPEN_END} AS {IS_FINAL}"), silver.version)
+        with scratch_scope():
+            accepted = Table(warehouse.spark, new_folder(warehouse.spark, "accepted").path)
+            accepted.replace(_accepted(entity, records, lookback, ranges))
+            versions = _versions(entity, accepted.read().where("_opens").drop("_opens", "_is_last"))
+            if not report.exists:
+                before = gold.read() if gold.exists else versions.limit(0)
+                report.append(_differences(entity, before, versions), _REPORTED)
+            current = as_silver(entity, accepted.read().where("_is_last").drop("_opens", "_is_last", "_until"))
+            ranges.replace(None, silver.progress, UPDATED_AT, in_place=current)
+            everything = gold.changed_since(0) if gold.exists else ranges.of(gold)
+            history = versions.selectExpr("*", f"valid_to != {OPEN_END} AS {IS_FINAL}")
+            everything.replace(None, silver.version, in_place=history)
         register_tables(warehouse, entity)
         report.append(report.read().limit(0), _REPAIRED)
     return report.read() if report.exists else None
 
 
-def _accepted(entity: Entity, records: DataFrame, lookback: timedelta) -> DataFrame:
-    """The record that each drop's upsert stores for an id, and whether the snapshot after it `_opens` a version."""
+def _accepted(entity: Entity, records: DataFrame, lookback: timedelta, ranges: Partitions) -> DataFrame:
+    """The record that each drop's upsert stores for an id, grouped as the `ranges` are, and what becomes of it.
+
+    The snapshot after it may see that it `_opens` a version, which lasts `_until` the next one. Silver ends up with
+    the record that `_is_last`. An id's only record does both, and needs no shuffle to find that out.
+    """
     if entity.incremental:
         marked = records.join(as_lookup(high_water_marks(records), "marks"), DROP_NO)
         records = marked.where(f"mark IS NULL OR {UPDATED_AT} > mark - {interval(lookback)}").select(*records.columns)
-    earlier = f"OVER (PARTITION BY {entity.key} ORDER BY {DROP_NO} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    scattered = settled = None
+    if worth_screening(records):
+        records, unrivalled = KeyScreen.of_repeated([entity.key], records).split(records)
+        scattered, grouped = ranges.split_grouped(unrivalled)
+        settled = grouped.selectExpr("*", "true AS _opens", "true AS _is_last", f"{OPEN_END} AS _until")
+    offered = stack_rows([latest_per_key(records, [entity.key, DROP_NO], [UPDATED_AT]), scattered])
+    return stack_rows([_replayed(entity, offered, ranges.partition_by), settled])
+
+
+def _replayed(entity: Entity, offered: DataFrame, partition_by: str) -> DataFrame:
+    """The `_accepted` among records that are the newest of their id and drop, found in one shuffle."""
+    keys = ["_range", entity.key]
+    by_drop = f"PARTITION BY {name_list(keys)} ORDER BY {DROP_NO}"
+    earlier = f"OVER ({by_drop} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     unseen, undated = f"count(*) {earlier} = 0", f"first({UPDATED_AT}) {earlier} IS NULL"
     stored = f"max({UPDATED_AT}) {earlier}"
     is_current = f"{UPDATED_AT} >= {stored}"
     replaces = f"{stored} IS NULL OR {is_current}" if entity.incremental else f"NOT {undated} AND {is_current}"
-    return (
-        latest_per_key(records, [entity.key, DROP_NO], [UPDATED_AT])
+    accepted = (
+        offered.selectExpr("*", f"{partition_by} AS _range")
+        .repartitionByRange(*keys)
         .selectExpr(
             "*",
             f"{unseen} OR {replaces} AS _stored",
             f"{unseen} OR NOT {undated} AND {UPDATED_AT} > {stored} AS _opens",
         )
         .where("_stored")
-        .drop("_stored")
+        .selectExpr("*", f"lead({DROP_NO}) OVER ({by_drop}) IS NULL AS _is_last", f"{UPDATED_AT} AS valid_from")
     )
+    # A drop opens at most one version per id, so no id is large.
+    ended = with_valid_to(accepted, [*keys, "_opens"], hot=None)
+    return ended.drop("_range", "_stored", "valid_from").withColumnRenamed("valid_to", "_until")
 
 
 def _versions(entity: Entity, opening: DataFrame) -> DataFrame:
     opened = next_versions(as_silver(entity, opening), None, [entity.key], UPDATED_AT)
-    # A drop opens at most one version per id, so no id is large.
-    return with_valid_to(opened.drop("valid_to", IS_NEW, IS_FINAL), [entity.key], hot=None)
+    return opened.selectExpr(f"* EXCEPT (_until, valid_to, {IS_NEW}, {IS_FINAL})", "_until AS valid_to")
 
 
 def _differences(entity: Entity, old: DataFrame, new: DataFrame) -> DataFrame:
-    values = f"struct({name_list(name for name in new.columns if name not in ('process_timestamp', 'scd_id'))})"
+    not_compared = (entity.key, "valid_from", "process_timestamp", "scd_id")
+    values = f"struct({name_list(name for name in new.columns if name not in not_compared)})"
     version = f"struct({entity.key} AS record_id, valid_from) AS version"
     return (
         old.selectExpr(version, f"{values} AS old")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tierflow.functions.sql import array_of
 from tierflow.session import parallelism
 from tierflow.sources.scratch import new_folder
-from tierflow.sources.tables import Table
+from tierflow.sources.tables import PACKED_PARQUET, Table
 from tierflow.streaming.sinks import Sink
 
 INSTALMENTS = 3
@@ -44,7 +44,8 @@ class Instalments:
         spark = self.parts[0].sparkSession
         if number < len(self.parts):
             rows_per_file = max(self.rows_each // parallelism(spark), _LEAST_ROWS_PER_FILE)
-            self.parts[number].write.option("maxRecordsPerFile", rows_per_file).mode("append").parquet(inbox)
+            writer = self.parts[number].write.options(**PACKED_PARQUET, maxRecordsPerFile=rows_per_file)
+            writer.mode("append").parquet(inbox)
         return spark.readStream.schema(self.parts[0].schema).parquet(inbox)
 
 
