@@ -1,5 +1,7 @@
 """How many rows and bytes the ride job moves when a large table gets few changes."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.archives import at
@@ -9,7 +11,7 @@ from tierflow.plans.ride.entities import TRIPS, UPDATED_AT
 from tierflow.plans.ride.job import RideJob
 from tierflow.plans.ride.withdrawal import withdraw_drop
 from tierflow.sources import tables
-from tierflow.sources.warehouse import Warehouse
+from tierflow.sources.warehouse import LAYERS, Warehouse
 
 
 @pytest.fixture(autouse=True)
@@ -33,3 +35,11 @@ def test_a_repair_writes_silver_and_gold_without_shuffling_them_again(job, rows_
     assert_rows(changes, [(1, at(900), "removed"), (1, at(0), "added"), (1, at(5), "added")])
     assert_rows(read(job, "silver", TRIPS, UPDATED_AT), [(1, at(5)), (2, at(0))])
     assert_rows(read(job, "gold", TRIPS, "valid_to"), [(1, at(5)), (1, OPEN), (2, OPEN)])
+
+
+def test_rising_ids_and_times_take_little_room_in_every_layer(job):
+    deliver(job, TRIPS, *(record(key, key) for key in range(20_000)))
+    job.run()
+    sizes = [sum(f.stat().st_size for f in Path(job.warehouse.root, layer).rglob("*.parquet")) for layer in LAYERS]
+    # A version's hash alone takes 16 bytes.
+    assert all(size < 20_000 * bytes_per_row for size, bytes_per_row in zip(sizes, (1, 4, 24)))
