@@ -43,3 +43,12 @@ def test_rising_ids_and_times_take_little_room_in_every_layer(job):
     sizes = [sum(f.stat().st_size for f in Path(job.warehouse.root, layer).rglob("*.parquet")) for layer in LAYERS]
     # A version's hash alone takes 16 bytes.
     assert all(size < 20_000 * bytes_per_row for size, bytes_per_row in zip(sizes, (1, 4, 24)))
+
+
+def test_a_run_shuffles_the_corrected_rows_and_not_the_table(job, rows_shuffled):
+    deliver(job, TRIPS, *(record(key, 0) for key in range(100)))
+    job.run()
+    deliver(job, TRIPS, *(record(key, 1) for key in range(99, 200)))
+    assert list(job.run().values()) == [201, 200, 201]
+    assert rows_shuffled == [0, 0, 1, 2]
+    assert_rows(read(job, "gold", TRIPS, "valid_to"), [(99, at(1)), *((key, OPEN) for key in range(200))])
