@@ -7,7 +7,8 @@ import pytest
 from tests.archives import at
 from tests.comparing import assert_rows
 from tests.plans.test_ride_job import OPEN, deliver, read, record
-from tierflow.plans.ride.entities import TRIPS, UPDATED_AT
+from tierflow.plans.ride import replays
+from tierflow.plans.ride.entities import ENTITIES, TRIPS, UPDATED_AT
 from tierflow.plans.ride.job import RideJob
 from tierflow.plans.ride.withdrawal import withdraw_drop
 from tierflow.sources import tables
@@ -52,3 +53,20 @@ def test_a_run_shuffles_the_corrected_rows_and_not_the_table(job, rows_shuffled)
     assert list(job.run().values()) == [201, 200, 201]
     assert rows_shuffled == [0, 0, 1, 2]
     assert_rows(read(job, "gold", TRIPS, "valid_to"), [(99, at(1)), *((key, OPEN) for key in range(200))])
+
+
+@pytest.fixture
+def archive(bronze, tmp_path):
+    """A hundred records of each entity, and a second drop that corrects the fare of one trip."""
+    for entity in ENTITIES:
+        rows = [(key, key, at(9), 1.0, at(0), 1) for key in range(100)]
+        rows += [(7, 7, at(9), 2.0, at(1), 2)] if entity is TRIPS else []
+        records = bronze(entity, f"{entity.key} driver_id trip_start_time fare_amount changed drop_no", rows)
+        records.coalesce(1).write.parquet(f"{tmp_path}/{entity.archived_as}.parquet")
+    return str(tmp_path)
+
+
+def test_chains_are_built_without_shuffling_unchanged_versions(spark, archive, rows_shuffled):
+    chains = replays.history_chains(spark, archive).select("versions", "open_versions", "passed")
+    assert_rows(chains, [(101, 100, True), *[(100, 100, True)] * 5])
+    assert sum(rows_shuffled) == 3
