@@ -70,3 +70,9 @@ def test_chains_are_built_without_shuffling_unchanged_versions(spark, archive, r
     chains = replays.history_chains(spark, archive).select("versions", "open_versions", "passed")
     assert_rows(chains, [(101, 100, True), *[(100, 100, True)] * 5])
     assert sum(rows_shuffled) == 3
+
+
+def test_the_star_is_built_without_shuffling_unchanged_versions(spark, archive, rows_shuffled):
+    trips = replays.star_trips(spark, archive).where("driver_scd_id IS NOT NULL").select("trip_id", "fare_amount")
+    assert_rows(trips, [(key, 2.0 if key == 7 else 1.0) for key in range(100)])
+    assert sum(rows_shuffled) == 3
