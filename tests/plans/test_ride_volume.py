@@ -1,11 +1,12 @@
 """How many rows and bytes the ride job moves when a large table gets few changes."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tests.archives import at
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, plan_of
 from tests.plans.test_ride_job import OPEN, deliver, read, record
 from tierflow.plans.ride import replays
 from tierflow.plans.ride.entities import ENTITIES, TRIPS, UPDATED_AT
@@ -55,6 +56,20 @@ def test_a_run_shuffles_the_corrected_rows_and_not_the_table(job, rows_shuffled)
     assert_rows(read(job, "gold", TRIPS, "valid_to"), [(99, at(1)), *((key, OPEN) for key in range(200))])
 
 
+def test_a_summary_counts_ids_exactly_without_shuffling_each_of_them(job):
+    ids = [*range(-1000, 1000), 10**17, 10**17 + 64, -(10**17)]
+    deliver(job, TRIPS, *(record(key, 0) for key in ids), record(63, 5), record(-1, 0), record(None, 1))
+    job.run(["bronze"])
+    summary = job.summary()
+    assert sorted(map(tuple, summary.collect())) == [
+        ("bronze", "trips", 2006, 2003, at(5)),
+        ("gold", "trips", 0, 0, None),
+        ("silver", "trips", 0, 0, None),
+    ]
+    shuffled = re.findall(r"ShuffleQueryStage .*rowCount=([^,)]+)", plan_of(summary))
+    assert 0 < sum(map(float, shuffled)) < 100
+
+
 @pytest.fixture
 def archive(bronze, tmp_path):
     """A hundred records of each entity, and a second drop that corrects the fare of one trip."""
