@@ -8,10 +8,12 @@ import pytest
 from tests.archives import at
 from tests.comparing import assert_rows, plan_of
 from tests.plans.test_ride_job import OPEN, deliver, read, record
-from tierflow.plans.ride import replays
+from tierflow.functions.times import OPEN_END
+from tierflow.plans.ride import replays, star
 from tierflow.plans.ride.entities import ENTITIES, TRIPS, UPDATED_AT
 from tierflow.plans.ride.job import RideJob
 from tierflow.plans.ride.withdrawal import withdraw_drop
+from tierflow.session import parallelism
 from tierflow.sources import tables
 from tierflow.sources.warehouse import LAYERS, Warehouse
 
@@ -91,3 +93,25 @@ def test_the_star_is_built_without_shuffling_unchanged_versions(spark, archive,
     trips = replays.star_trips(spark, archive).where("driver_scd_id IS NOT NULL").select("trip_id", "fare_amount")
     assert_rows(trips, [(key, 2.0 if key == 7 else 1.0) for key in range(100)])
     assert sum(rows_shuffled) == 3
+
+
+def tasks_by(key, rows):
+    """The number of tasks behind each planned shuffle by that column."""
+    return [int(tasks) for tasks in re.findall(rf"hashpartitioning\([^)]*\b{key}#[^)]*, (\d+)\)", plan_of(rows))]
+
+
+def open_versions(spark, count, key, *columns):
+    times = "TIMESTAMP_NTZ '2025-01-01' AS valid_from", f"{OPEN_END} AS valid_to"
+    return spark.range(count).selectExpr(f"id AS {key}", *columns, *times)
+
+
+def test_twice_the_versions_are_sorted_into_chains_by_twice_the_tasks(spark):
+    for tasks in (2 * parallelism(spark), 4 * parallelism(spark)):
+        report = star.chain_report(spark, {name: open_versions(spark, tasks * 125_000, "id") for name in "ab"})
+        assert tasks_by("id", report) == [tasks]
+
+
+def test_chains_stay_whole_when_many_tasks_sort_them(spark, archive, monkeypatch):
+    monkeypatch.setattr("tierflow.operators.running._ROWS_PER_SORT", 10)
+    chains = replays.history_chains(spark, archive).select("versions", "open_versions", "passed")
+    assert_rows(chains, [(101, 100, True), *[(100, 100, True)] * 5])

@@ -6,6 +6,7 @@ one extra row that stands for all slices before it. Other keys take the plain wi
 """
 
 from collections.abc import Mapping, Sequence
+from math import ceil
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from tierflow.frames import stack_rows
 from tierflow.functions.sql import name_list, quoted
 from tierflow.operators.skew import HotKeys, parts_per_hot_key
+from tierflow.session import parallelism
 from tierflow.sources.scratch import Stage, materialize
 
 # For inputs with so few keys that each of them is too large for a task.
@@ -22,6 +24,9 @@ EVERY_KEY = "true"
 _LEAST_SLICES = 8
 _ROWS_PER_SLICE = 25_000
 
+# So many rows of a few hundred bytes are sorted without spilling, also by a task with little memory.
+_ROWS_PER_SORT = 250_000
+
 
 class Running(NamedTuple):
     """An aggregate of the SQL expression `value` over the rows before a row, or over those `following` it."""
@@ -36,16 +41,28 @@ def previous_row(*columns: str) -> Running:
     return Running("max", f"struct({name_list(columns)})")
 
 
+def sorting_tasks(*tables: DataFrame) -> int | None:
+    """How many tasks can sort the rows of `tables` in memory; None if the session has enough. It counts them."""
+    tasks = ceil(stack_rows(rows.selectExpr("1") for rows in tables).count() / _ROWS_PER_SORT)
+    return tasks if tasks > parallelism(tables[0].sparkSession) else None
+
+
 def with_running(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Mapping[str, Running], hot: HotKeys
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    columns: Mapping[str, Running],
+    hot: HotKeys,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `columns` that aggregate other rows of the same key; null where there are none.
 
-    `order_by` names the columns by which a key's rows ascend, nulls first.
+    `order_by` names the columns by which a key's rows ascend, nulls first. The keys are dealt to so many
+    `tasks`, or else as the session decides.
     """
     if hot is None:
         windows = [_window(running, running.value, keys, order_by, name) for name, running in columns.items()]
-        return rows.selectExpr("*", *windows)
+        return _gathered(rows, keys, tasks).selectExpr("*", *windows)
 
     valued = rows.selectExpr("*", *[f"{running.value} AS {name}" for name, running in columns.items()])
     valued, measured = Stage("unsliced").save(valued, hot_rows=f"count_if({hot})")
@@ -64,13 +81,18 @@ def with_running(
         _window(running, name, [*keys, "_slice"], order_by, name, first="_carried") for name, running in columns.items()
     ]
     return (
-        stack_rows([valued.where(f"NOT ({hot})"), sliced, carried])
+        _gathered(stack_rows([valued.where(f"NOT ({hot})"), sliced, carried]), [*keys, "_slice"], tasks)
         .selectExpr(*map(quoted, rows.columns), *windows, "_carried")
         .where("_carried IS NULL")
         .drop("_carried")
     )
 
 
+def _gathered(rows: DataFrame, keys: Sequence[str], tasks: int | None) -> DataFrame:
+    """A window over the same keys uses this shuffle in place of its own."""
+    return rows.repartition(tasks, *map(quoted, keys)) if tasks else rows
+
+
 def _in_slices(rows: DataFrame, order_by: Sequence[str], count: int) -> DataFrame:
     """Number the ranges of the sort order. They are written down, since Spark finds their limits by sampling."""
     slices = min(_LEAST_SLICES + count // _ROWS_PER_SLICE, parts_per_hot_key(rows.sparkSession))

@@ -10,6 +10,7 @@ from tierflow.functions.sql import literal
 from tierflow.functions.times import OPEN_END
 from tierflow.operators.asof import asof_join
 from tierflow.operators.history import history_faults
+from tierflow.operators.running import sorting_tasks
 from tierflow.operators.skew import hot_keys
 from tierflow.plans.ride.entities import CUSTOMERS, DRIVERS, VEHICLES
 
@@ -40,8 +41,9 @@ def chain_report(spark: SparkSession, histories: Mapping[str, DataFrame | None])
         for name, rows in histories.items()
         if rows is not None
     ]
+    versions = stack_rows([small_frame(spark, [], columns), *stored])
     # A snapshot adds at most one version per id, so no id is large.
-    judged = history_faults(stack_rows([small_frame(spark, [], columns), *stored]), ["table_name", "id"], hot=None)
+    judged = history_faults(versions, ["table_name", "id"], hot=None, tasks=sorting_tasks(versions))
     names = small_frame(spark, [(name,) for name in histories], "table_name string")
     return (
         stack_rows([judged.selectExpr("*", "true AS stored"), names])
