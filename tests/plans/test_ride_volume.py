@@ -115,3 +115,24 @@ def test_chains_stay_whole_when_many_tasks_sort_them(spark, archive, monkeypatch
     monkeypatch.setattr("tierflow.operators.running._ROWS_PER_SORT", 10)
     chains = replays.history_chains(spark, archive).select("versions", "open_versions", "passed")
     assert_rows(chains, [(101, 100, True), *[(100, 100, True)] * 5])
+
+
+def keyed_by_driver(spark, count):
+    """So many trips, of which driver 0 made every other one, with the versions of ten drivers."""
+    measures = "'Completed' AS trip_status", "1D AS distance_km", "1D AS fare_amount"
+    start, driver = "TIMESTAMP_NTZ '2025-02-01' AS trip_start_time", "id % 2 * (id % 10) AS driver_id"
+    trips = open_versions(spark, count, "trip_id", start, driver, *measures)
+    return star.keyed_trips(trips, [open_versions(spark, 10, "driver_id", "string(id) AS scd_id")])
+
+
+def test_twice_the_trips_are_keyed_by_twice_the_tasks(spark):
+    for tasks in (2 * parallelism(spark), 4 * parallelism(spark)):
+        assert tasks_by("driver_id", keyed_by_driver(spark, tasks * 250_000 - 10)) == [tasks]
+
+
+@pytest.mark.parametrize("most_copies", [0, 1_000_000])
+def test_a_busy_drivers_trips_keep_their_version_when_many_tasks_sort(spark, monkeypatch, split_hot_keys, most_copies):
+    monkeypatch.setattr("tierflow.operators.running._ROWS_PER_SORT", 10)
+    monkeypatch.setattr("tierflow.operators.asof.MAX_COPIED_VERSIONS", most_copies)
+    keyed = keyed_by_driver(spark, 400).select("trip_id", "driver_scd_id")
+    assert_rows(keyed, [(key, str(key % 2 * (key % 10))) for key in range(400)])

@@ -15,26 +15,41 @@ MAX_COPIED_VERSIONS = 5_000_000
 
 
 def asof_join(
-    rows: DataFrame, versions: DataFrame, key: str, time: str, version_time: str, hot: HotKeys, forward: bool = False
+    rows: DataFrame,
+    versions: DataFrame,
+    key: str,
+    time: str,
+    version_time: str,
+    hot: HotKeys,
+    forward: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add the struct `nearest` with the key's latest version at or before each row's `time`, or null.
 
     Among versions of one instant, the greatest other columns from left to right win. With `forward`, it
     is the earliest (and least) version at or after `time`. Both sides are sorted together in one shuffle
     and the last version seen is carried along, so no row is ever paired with all versions of its key.
+    That sort runs in so many `tasks`, or else as the session decides.
     """
     versions = versions.where(f"{key} IS NOT NULL AND {version_time} IS NOT NULL")
     if hot is not None:
         if versions.where(hot).count() * parts_per_hot_key(rows.sparkSession) <= MAX_COPIED_VERSIONS:
             rows, versions = with_salts(rows, versions, hot)
-            return _carry_nearest(rows, versions, [key, SALT], time, version_time, None, forward).drop(SALT)
+            return _carry_nearest(rows, versions, [key, SALT], time, version_time, None, forward, tasks).drop(SALT)
         # Slicing cannot separate copies of one version, so they are collapsed first.
         versions = (earliest_per_key if forward else latest_per_key)(versions, [key, version_time], [])
-    return _carry_nearest(rows, versions, [key], time, version_time, hot, forward)
+    return _carry_nearest(rows, versions, [key], time, version_time, hot, forward, tasks)
 
 
 def _carry_nearest(
-    rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, version_time: str, hot: HotKeys, forward: bool
+    rows: DataFrame,
+    versions: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    version_time: str,
+    hot: HotKeys,
+    forward: bool,
+    tasks: int | None,
 ) -> DataFrame:
     fields = name_list([version_time, *(name for name in versions.columns if name not in (*keys, version_time))])
     # A version of the row's own instant counts, so it is placed on the side that the row looks at.
@@ -43,7 +58,7 @@ def _carry_nearest(
     known = versions.selectExpr(*keys, f"{version_time} AS _time", f"{side} AS _side", f"struct({fields}) AS _version")
     nearest = {"_nearest": Running("min" if forward else "max", "_version", following=forward)}
     return (
-        with_running(stack_rows([asking, known]), keys, ["_time", "_side"], nearest, hot)
+        with_running(stack_rows([asking, known]), keys, ["_time", "_side"], nearest, hot, tasks)
         .where("_side = 0")
         .selectExpr("* EXCEPT (_time, _side, _version, _nearest)", "if(_time IS NULL, NULL, _nearest) AS nearest")
     )

@@ -26,9 +26,10 @@ def keyed_trips(trips: DataFrame, dimensions: Sequence[DataFrame]) -> DataFrame:
     keys = [dimension.columns[0] for dimension in dimensions]
     current = trips.where(f"valid_to = {OPEN_END}")
     keyed = current.selectExpr("trip_id", "trip_start_time", "trip_status", "distance_km", "fare_amount", *keys)
+    tasks = sorting_tasks(current, *dimensions)
     for key, dimension in zip(keys, dimensions):
         versions = dimension.selectExpr(key, "valid_from", "scd_id")
-        keyed = asof_join(keyed, versions, key, "trip_start_time", "valid_from", hot_keys(current, [key]))
+        keyed = asof_join(keyed, versions, key, "trip_start_time", "valid_from", hot_keys(current, [key]), tasks=tasks)
         keyed = keyed.selectExpr(f"* EXCEPT ({key}, nearest)", f"nearest.scd_id AS {key.removesuffix('_id')}_scd_id")
     return keyed
 
